@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("warehouse", "quality", "monitoring")
+PACKAGES = ("plans", "warehouse", "quality", "monitoring", "social", "roster", "streaming")
 
 
 def named_queries() -> dict[str, Query]:

@@ -4,16 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.operators.integrity import KeyModel, Tables
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's own estimate of a frame's size. For a scan it comes from the sizes of the files."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a frame is within the session's broadcast threshold."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+from brackish.operators.sizes import fits_broadcast
 
 
 def with_parents(tables: Tables, model: KeyModel, name: str) -> DataFrame:

@@ -58,7 +58,7 @@ def assign_keys(df: DataFrame, name: str, last_used: int = 0) -> DataFrame:
         .agg(F.count("*").alias("_rows"))
         .select("_file", (rows_so_far - F.col("_rows") + last_used + 1).alias("_first_key"))
     )
-    if SharedPath(df.sparkSession, path).file_count() <= MAX_BROADCAST_FILES:
+    if SharedPath(df.sparkSession, path).data_file_count() <= MAX_BROADCAST_FILES:
         first_keys = F.broadcast(first_keys)
     return rows.join(first_keys, "_file").select((F.col("_first_key") + F.col("_position")).alias(name), *df.columns)
 

@@ -22,9 +22,9 @@ def merge_runs(
     series: Sequence[str],
     start: str,
     blocks: Sequence[Column],
-    continues: Continues,
     merged: Mapping[str, Callable[[str], Column]],
     alike: Sequence[str] = (),
+    continues: Continues = lambda previous: F.lit(True),
     keep: Column | None = None,
 ) -> DataFrame:
     """Merge neighbouring segments of each series into maximal runs.

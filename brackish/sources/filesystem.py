@@ -31,9 +31,9 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._filesystem.listStatus(self._path)]
 
-    def file_count(self) -> int:
-        """Number of files at any depth below this folder."""
-        return self._filesystem.getContentSummary(self._path).getFileCount()
+    def data_file_count(self) -> int:
+        """Number of entries in this folder that Spark doesn't skip as hidden; 0 if this is a file."""
+        return len(self._filesystem.globStatus(self._path.suffix("/[^._]*")) or ())
 
     def read_text(self) -> str:
         stream = self._filesystem.open(self._path)

@@ -23,17 +23,19 @@ class KeyedTable:
     version: str | None = None
     max_folders: int = 16
 
-    def read(self, store: StoredTables) -> DataFrame:
-        """The current rows."""
+    def read(self, store: StoredTables, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those whose key occurs in `keys`."""
         folders = store.folders(self.name)
-        if len(folders) == 1:
-            return store.read(self.name)
         rows = union_all(
             store.read(self.name, [folder]).withColumn("_upsert", F.lit(number)) for number, folder in enumerate(folders)
         )
-        order = [self.version, "_upsert"] if self.version else ["_upsert"]
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, order)))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_upsert")
+        if keys is not None:
+            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
+        if len(folders) > 1:
+            order = [self.version, "_upsert"] if self.version else ["_upsert"]
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, order)))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.select(store.schema(self.name).names)
 
     def upsert(self, draft: Draft, changes: DataFrame) -> None:
         draft.append(self.name, changes)

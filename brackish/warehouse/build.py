@@ -9,7 +9,7 @@ from brackish.functions.nulls import filled
 from brackish.operators.integrity import IntegrityError, require_integrity
 from brackish.operators.keys import assign_keys
 from brackish.parallel import in_parallel
-from brackish.sources.store import Draft, TableStore
+from brackish.sources.store import Draft
 from brackish.warehouse.dimensions import KeyMap, catalogue_of, dimension_tables, key_conflicts
 from brackish.warehouse.layers import KEY_CONFLICTS, RECONCILIATION, destination, in_destination, read_warehouse
 from brackish.warehouse.model import CORE_TABLES, FLAG_TABLES, KEYS, MEASUREMENT_NEEDS
@@ -49,17 +49,16 @@ def _require_all_loaded(draft: Draft, rows: DataFrame, measurements: DataFrame)
         raise IntegrityError(f"Staged readings and measurements don't add up: {counts.asDict()}")
 
 
-def build_warehouse(store: TableStore, staged: DataFrame) -> dict[str, DataFrame]:
-    """Replace the stored warehouse by one built from `staged`, and return its twelve tables.
+def write_warehouse(draft: Draft, staged: DataFrame) -> dict[str, DataFrame]:
+    """Replace the warehouse by one built from `staged`, audit it, and return its twelve tables.
 
     Indicators and alerts of an earlier build are withdrawn with it, since they refer to its ids.
     """
     rows = in_warehouse_terms(staged)
-    with store.draft() as draft:
-        tables = write_core_tables(draft, rows)
-        draft.withdraw(*map(destination, FLAG_TABLES))
-        in_parallel(
-            store.spark,
-            [partial(require_integrity, tables, KEYS), partial(_require_all_loaded, draft, rows, tables["measurement"])],
-        )
+    tables = write_core_tables(draft, rows)
+    draft.withdraw(*map(destination, FLAG_TABLES))
+    in_parallel(
+        draft.spark,
+        [partial(require_integrity, tables, KEYS), partial(_require_all_loaded, draft, rows, tables["measurement"])],
+    )
     return tables

@@ -96,8 +96,8 @@ def stage_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, audit and store the twelve warehouse tables, and count their rows."""
-    staged = stage(read_table(spark, data_dir, "readings"))
-    return row_counts(build.build_warehouse(TableStore.temporary(spark), staged))
+    with TableStore.temporary(spark).draft() as draft:
+        return row_counts(build.write_warehouse(draft, stage(read_table(spark, data_dir, "readings"))))
 
 
 def value_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
