@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("plans", "warehouse", "quality", "monitoring", "social", "roster", "streaming")
+PACKAGES = ("plans", "warehouse", "quality", "monitoring", "social", "roster", "streaming", "learning")
 
 
 def named_queries() -> dict[str, Query]:

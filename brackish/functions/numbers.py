@@ -31,6 +31,15 @@ def exact_mean(value: Column) -> Column:
     return rounded_mean(F.sum(value), F.count(value))
 
 
+def float_mean(value: Column) -> Column:
+    """Aggregate: the unrounded mean of decimals. They are added exactly, so it doesn't depend on their order."""
+    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+
+
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def rounded_gap(first: Column, second: Column, places: int = 2) -> Column:
     """The distance between two values after each has been rounded."""
     return F.abs(F.round(first, places) - F.round(second, places))

@@ -1,5 +1,7 @@
 """Calendar expressions on timestamps without a zone. None of them depends on the session's time zone."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def day_block(timestamp: Column | str, days: int) -> Column:
     return F.floor(F.unix_date(date_of(timestamp)) / days)
 
 
+def season(day: Column) -> tuple[Column, Column]:
+    """The time of year as a point on a circle, so that a model sees December next to January."""
+    angle = F.dayofyear(day) * (2 * math.pi / 365.25)
+    return F.sin(angle), F.cos(angle)
+
+
 def whole_seconds(interval: Column) -> Column:
     """The difference of two timestamps in seconds, without the fraction."""
     return interval.cast("bigint")

@@ -15,28 +15,29 @@ def for_scoring(text: Column, emoji: EmojiSet) -> Column:
     return emoji.blank(T.strip_html(T.strip_links(T.lowercase(text))))
 
 
-def _bare_words(text: Column, emoji: EmojiSet) -> Column:
-    return T.strip_underscores(T.blank_punctuation(emoji.blank(text)))
-
-
-def forum_words(text: Column, emoji: EmojiSet) -> Column:
-    """The bare words of a forum comment, without user handles. The words of hashtags stay."""
+def forum_prose(text: Column) -> Column:
+    """A forum comment in lower case, without quote marks, links, tags and user handles."""
     unquoted = T.blank_literal(T.lowercase(text), _QUOTE_MARK)
-    return _bare_words(T.strip_forum_handles(T.strip_html(T.strip_links(unquoted))), emoji)
+    return T.strip_forum_handles(T.strip_html(T.strip_links(unquoted)))
 
 
-def microblog_words(text: Column, emoji: EmojiSet) -> Column:
-    """The bare words of a microblog post, without hashtags and mentions."""
+def microblog_prose(text: Column) -> Column:
+    """A microblog post in lower case, without links, tags, quote marks, hashtags and mentions."""
     unquoted = T.blank_literal(T.strip_html(T.strip_links(T.lowercase(text))), _QUOTE_MARK)
-    return _bare_words(T.strip_mentions(T.strip_hashtags(unquoted)), emoji)
+    return T.strip_mentions(T.strip_hashtags(unquoted))
+
+
+def bare_words(prose: Column, emoji: EmojiSet) -> Column:
+    """Prose with its emoji and punctuation blanked, and its underscores deleted."""
+    return T.strip_underscores(T.blank_punctuation(emoji.blank(prose)))
 
 
 def cleaned_comments(comments: DataFrame, emoji: EmojiSet) -> DataFrame:
-    """Forum comments with `clean_text` in place of `body`."""
-    return comments.withColumn("clean_text", forum_words(F.col("body"), emoji)).drop("body")
+    """Forum comments with their bare words as `clean_text` in place of `body`."""
+    return comments.withColumn("clean_text", bare_words(forum_prose(F.col("body")), emoji)).drop("body")
 
 
 def cleaned_posts(posts: DataFrame, emoji: EmojiSet) -> DataFrame:
-    """The microblog posts that have a text, with `clean_text` in place of `description`."""
+    """The microblog posts that have a text, with their bare words as `clean_text` in place of `description`."""
     text = F.col("description")
-    return posts.where(text.isNotNull()).withColumn("clean_text", microblog_words(text, emoji)).drop("description")
+    return posts.where(text.isNotNull()).withColumn("clean_text", bare_words(microblog_prose(text), emoji)).drop(text)
