@@ -29,10 +29,14 @@ def split_records(content: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes; null unless each is free of quotes or wholly quoted."""
+    """The fields of a record, still in their quotes. They mean something only if the record `is_well_quoted`."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    well_quoted = record.rlike(rf"^(?>{_FIELD})(?:,{_FIELD})*+\z")
-    return F.when(~record.contains('"'), F.split(record, ",")).when(well_quoted, with_quotes)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def is_well_quoted(record: Column, fields: Column) -> Column:
+    """Whether each field is free of quotes or wholly quoted. If not, splitting has skipped some of the record."""
+    return F.concat_ws(",", fields) == record
 
 
 def field_text(field: Column) -> Column:
@@ -41,12 +45,7 @@ def field_text(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
 
-def convert(text: Column, data_type: str) -> Column:
-    """The text as a value of a Spark type; null if it is spelled otherwise or doesn't fit. Decimals are rounded."""
-    if data_type == "string":
-        return text
-    return F.when(text.rlike(_SPELLINGS[data_type.partition("(")[0]]), text.try_cast(data_type))
-
-
 def fails_to_convert(text: Column, data_type: str) -> Column:
-    return text.isNotNull() & convert(text, data_type).isNull()
+    """Whether a filled text is misspelled for a Spark type or doesn't fit it. A decimal is rounded to fit."""
+    spelled_right = text.rlike(_SPELLINGS[data_type.partition("(")[0]])
+    return text.isNotNull() & ~(spelled_right & text.try_cast(data_type).isNotNull())

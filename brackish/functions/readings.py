@@ -3,14 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE = r"\d\d\d\d-\d\d-\d\d"
 # Eighteen digits always fit a bigint.
-_KEY_NUMBER = "[0-9]{1,18}"
+_KEY_NUMBER = r"\d{1,18}"
+
+
+def longer_than(text: Column, limit: int) -> Column:
+    """Whether a text has more than `limit` code points. They are counted only if it has that many bytes."""
+    return (F.octet_length(text) > limit) & (F.length(text) > limit)
 
 
 def split_period(period: Column) -> tuple[Column, Column]:
-    """The two dates of a period that `is_period` accepts."""
-    return F.substring(period, 1, 10).try_cast("date"), F.substring(period, 15, 10).try_cast("date")
+    """The two dates of a period that `is_period` accepts. That is ASCII, so it can be cut by bytes."""
+    start, end = (F.substring(period.cast("binary"), at, 10).cast("string").try_cast("date") for at in (1, 15))
+    return start, end
 
 
 def is_period(period: Column) -> Column:
@@ -27,7 +33,7 @@ def split_sensor(sensor: Column) -> tuple[Column, Column]:
 
 def is_sensor_label(sensor: Column) -> Column:
     """Whether the text is 'model-serial', with a numeric serial and perhaps further fields."""
-    return sensor.rlike(rf"^[^-]*+-{_KEY_NUMBER}(?:-|\z)")
+    return sensor.rlike(rf"^[^-]*-{_KEY_NUMBER}(?:-|\z)")
 
 
 def sensor_label(model: Column, serial: Column) -> Column:

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brackish.monitoring import oxygen, sensors, series, temperature
 from brackish.sources.tables import read_table
 from brackish.warehouse.dimensions import placed_leases
-from brackish.warehouse.staging import sound_rows
-from brackish.warehouse.views import sensor_readings
+from brackish.warehouse.staging import sensor_readings, sound_descriptions
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +13,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensor_readings(sound_rows(_readings(spark, data_dir)))
+    return sensor_readings(_readings(spark, data_dir))
 
 
 def bay_temperature_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +63,8 @@ def oxygen_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lease_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bloom alerts that concerned each lease holder."""
-    rows = sound_rows(_readings(spark, data_dir))
-    return oxygen.lease_exposure(placed_leases(rows), sensor_readings(rows))
+    readings = _readings(spark, data_dir)
+    return oxygen.lease_exposure(placed_leases(sound_descriptions(readings)), sensor_readings(readings))
 
 
 def deployment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def deployment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_deployment_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that put one sensor at two stations on the same day."""
-    return sensors.double_bookings(_wide(spark, data_dir))
+    return sensors.double_bookings(sound_descriptions(_readings(spark, data_dir)))
 
 
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

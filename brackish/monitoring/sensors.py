@@ -9,7 +9,7 @@ from brackish.functions.times import date_of, day_block, whole_seconds
 from brackish.operators.intervals import clashing_stays
 from brackish.operators.sequences import with_neighbours
 from brackish.scratch import materialize
-from brackish.warehouse.model import PERIOD, STATION
+from brackish.warehouse.model import MEASUREMENT_NEEDS, PERIOD, STATION
 
 BLOCK_DAYS = 14
 
@@ -53,10 +53,14 @@ def coverage(wide: DataFrame) -> DataFrame:
     )
 
 
-def double_bookings(wide: DataFrame) -> DataFrame:
-    """Stays of a sensor at a station that overlap with a stay of the same sensor at another station."""
+def double_bookings(descriptions: DataFrame) -> DataFrame:
+    """Stays of a sensor at a station that overlap with a stay of the same sensor at another station.
+
+    Any rows in warehouse terms will do, such as a catalogue. Those that wouldn't reach the wide view are ignored.
+    """
     start, end = PERIOD
-    stays = wide.where(F.col(start) <= F.col(end)).select("sns_id", *STATION, *PERIOD).distinct()
+    measured = descriptions.where(filled(*MEASUREMENT_NEEDS, "sns_id") & (F.col(start) <= F.col(end)))
+    stays = measured.select("sns_id", *STATION, *PERIOD).distinct()
     return clashing_stays(materialize(stays, "stays"), "sns_id", STATION, start, end)
 
 

@@ -63,9 +63,14 @@ def assign_keys(df: DataFrame, name: str, last_used: int = 0) -> DataFrame:
     return rows.join(first_keys, "_file").select((F.col("_first_key") + F.col("_position")).alias(name), *df.columns)
 
 
+def largest_key(df: DataFrame, name: str) -> int:
+    """The last key that a table has used; 0 if it is empty."""
+    return df.agg(F.max(name)).first()[0] or 0
+
+
 def continue_keys(new: DataFrame, existing: DataFrame, name: str) -> DataFrame:
     """Number new rows on from the largest key in `existing`, as if both tables drew from one sequence."""
-    return assign_keys(new, name, existing.agg(F.max(name)).first()[0] or 0)
+    return assign_keys(new, name, largest_key(existing, name))
 
 
 def last_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

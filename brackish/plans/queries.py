@@ -12,7 +12,8 @@ from brackish.sources.tables import read_table
 
 def water_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered files through all three layers, and count the rows of every stored table."""
-    return water_quality.process(TableStore.temporary(spark), lambda: read_table(spark, data_dir, "reading_lines"))
+    lines = spread(read_table(spark, data_dir, "reading_lines"), "file_id", "line_no")
+    return water_quality.process(TableStore.temporary(spark), lambda: lines)
 
 
 def social_text_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from brackish.sources.files import folder_fingerprint, read_numbered_lines
 from brackish.sources.store import Draft, StoredTables, TableStore
 from brackish.warehouse import layers, views
 from brackish.warehouse.alerts import located_measurements, write_flags
+from brackish.warehouse.batch import Batch
 from brackish.warehouse.build import write_warehouse
 from brackish.warehouse.deliveries import load_files
 from brackish.warehouse.layers import read_warehouse
@@ -46,7 +47,7 @@ def process(store: TableStore, read_lines: Callable[[], DataFrame], input_versio
     steps = {
         "load": lambda draft: load_files(draft, read_lines()),
         "stage": lambda draft: draft.replace_all(transformed_tables(draft.read(layers.SOURCE_READINGS))),
-        "normalise": lambda draft: write_warehouse(draft, draft.read(layers.STAGED_READINGS)),
+        "normalise": lambda draft: write_warehouse(draft, Batch.from_staged(draft.read(layers.STAGED_READINGS))),
         "flag": _flag_low_oxygen,
         "snapshot": lambda draft: write_snapshot(draft, views.wide_view(read_warehouse(draft))),
         "report": _write_reports,

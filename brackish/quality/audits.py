@@ -11,7 +11,7 @@ from brackish.operators.profile import distinct_values
 from brackish.operators.sets import union_labelled
 from brackish.warehouse.corrections import READING_IDENTITY
 from brackish.warehouse.model import STATION
-from brackish.warehouse.staging import is_faulty, reading_rules
+from brackish.warehouse.staging import DESCRIPTION, LOOKUP_COLUMNS, is_faulty, reading_rules
 
 # Values that people use as if they were keys, and what each of them ought to determine.
 INFORMAL_KEYS = {
@@ -21,19 +21,6 @@ INFORMAL_KEYS = {
     "position": (("lc_latitude", "lc_longitude"), STATION),
 }
 
-# The source columns without which a sound row doesn't become a measurement.
-LOOKUP_COLUMNS = (
-    "waterbody",
-    "station",
-    "latitude",
-    "longitude",
-    "mooring",
-    "deployment_period",
-    "variable",
-    "units",
-    "depth",
-)
-
 
 def fault_summary(quarantined: DataFrame) -> DataFrame:
     """For each column and reason, how many quarantined rows have that fault, and with how many different values."""
@@ -58,28 +45,25 @@ def ambiguous_keys(catalogue: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def row_accounts(readings: DataFrame) -> DataFrame:
-    """Per waterbody, how many source rows reach the staged table, the fact table and the wide view. One scan."""
-    fates = readings.select(
-        "waterbody", is_faulty().alias("faulty"), filled(*LOOKUP_COLUMNS).alias("complete"), "sensor"
-    )
-    staged, complete = ~F.col("faulty"), F.col("complete")
+    """Per waterbody, how many source rows reach the staged table, the fact table and the wide view.
+
+    A row's description decides its fate, so one scan counts the descriptions and only those are judged.
+    """
+    staged, complete = F.col("staged"), filled(*LOOKUP_COLUMNS)
+    fates = {
+        "n_source": F.lit(True),
+        "n_quarantined": ~staged,
+        "n_staged": staged,
+        "n_lost": staged & ~complete,
+        "n_facts": staged & complete,
+        "n_wide": staged & complete & filled("sensor"),
+    }
     return (
-        fates.groupBy("waterbody", "faulty", "complete", F.isnotnull("sensor").alias("has_sensor"))
+        readings.groupBy(*DESCRIPTION)
         .count()
+        .withColumn("staged", ~is_faulty())
         .groupBy("waterbody")
-        .agg(
-            *(
-                F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name)
-                for name, condition in {
-                    "n_source": F.lit(True),
-                    "n_quarantined": ~staged,
-                    "n_staged": staged,
-                    "n_lost": staged & ~complete,
-                    "n_facts": staged & complete,
-                    "n_wide": staged & complete & F.col("has_sensor"),
-                }.items()
-            )
-        )
+        .agg(*(F.sum(F.when(fate, F.col("count")).otherwise(0)).alias(name) for name, fate in fates.items()))
     )
 
 

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from brackish.functions.times import reading_year
 from brackish.operators.profile import profile_tables
+from brackish.operators.sizes import spread
 from brackish.parallel import in_parallel
 from brackish.quality import audits, estimates
 from brackish.quality.references import check_references
 from brackish.scratch import materialize
 from brackish.sources.store import TableStore
 from brackish.sources.tables import read_table
+from brackish.warehouse.batch import Batch
 from brackish.warehouse.deliveries import accepted_lines, bad_lines, typed_readings
-from brackish.warehouse.dimensions import catalogue_of, sensor_models
+from brackish.warehouse.dimensions import sensor_models
 from brackish.warehouse.layers import QUARANTINE
-from brackish.warehouse.staging import quarantine, sound_rows
+from brackish.warehouse.staging import quarantine, sound_descriptions
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,20 +30,20 @@ def reading_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leases, serials, station names, positions and comment ids that would multiply rows if joined on."""
-    catalogue = catalogue_of(sound_rows(_readings(spark, data_dir)))
+    catalogue = materialize(sound_descriptions(_readings(spark, data_dir)), "catalogue")
     return audits.ambiguous_keys(catalogue, read_table(spark, data_dir, "forum_comments"))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each foreign key, how many delivered rows refer to a parent that the stored readings don't supply."""
 
-    def delivered_rows() -> DataFrame:
-        lines = read_table(spark, data_dir, "reading_lines")
+    def delivery() -> Batch:
+        lines = spread(read_table(spark, data_dir, "reading_lines"), "file_id", "line_no")
         accepted = accepted_lines(lines, materialize(bad_lines(lines), "bad-lines"))
-        return materialize(sound_rows(materialize(typed_readings(accepted), "delivered")), "delivered")
+        return Batch.from_source(materialize(typed_readings(accepted), "delivered"))
 
-    delivered, stored = in_parallel(spark, [delivered_rows, lambda: catalogue_of(sound_rows(_readings(spark, data_dir)))])
-    return check_references(TableStore.temporary(spark), delivered, stored)
+    delivered, stored = in_parallel(spark, [delivery, lambda: Batch.from_source(_readings(spark, data_dir))])
+    return check_references(TableStore.temporary(spark), delivered, stored.catalogue)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensor labels survive being split into model and serial and put together again."""
     readings = _readings(spark, data_dir)
-    return audits.compare_sensor_labels(readings, sensor_models(sound_rows(readings)))
+    return audits.compare_sensor_labels(readings, sensor_models(sound_descriptions(readings)))
 
 
 def distinct_source_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from brackish.functions.oxygen import HYPOXIA_LIMITS, LOW_OXYGEN_LIMITS, measure
 from brackish.operators.integrity import orphan_rows
 from brackish.operators.profile import row_counts
 from brackish.operators.sets import union_labelled
+from brackish.scratch import materialize
 from brackish.sources.store import TableStore
-from brackish.warehouse.dimensions import catalogue_of, placed_leases, sensor_models
+from brackish.warehouse.batch import Batch
+from brackish.warehouse.dimensions import placed_leases, sensor_models
 from brackish.warehouse.model import KEYS, MEASUREMENT_NEEDS, NATURAL_KEYS, inherited_columns
-from brackish.warehouse.views import sensor_readings
 
 ORPHANS = "reports/orphans"
 
@@ -22,9 +23,10 @@ RELATIONSHIPS = [(child, parent) for child, keys in KEYS.items() for parent in k
 _PARENT_KEYS = {**NATURAL_KEYS, "sensor": ("sns_id",)}
 
 
-def _children(rows: DataFrame) -> dict[str, DataFrame]:
+def _children(batch: Batch) -> dict[str, DataFrame]:
     """The rows that each table with a foreign key would get from these readings, with values in place of ids."""
-    catalogue = catalogue_of(rows)
+    catalogue = batch.catalogue
+    measured = materialize(batch.readings_of(catalogue.where(filled(*MEASUREMENT_NEEDS))), "delivered")
     return {
         **{
             name: catalogue.where(filled(*inherited_columns(name))).select(*NATURAL_KEYS[name]).distinct()
@@ -32,16 +34,16 @@ def _children(rows: DataFrame) -> dict[str, DataFrame]:
         },
         "lease": placed_leases(catalogue).drop("n_stations"),
         "sensor": sensor_models(catalogue).drop("n_models"),
-        "measurement": rows.where(filled(*MEASUREMENT_NEEDS)),
-        "indicant": sensor_readings(rows).where(measurement_within(LOW_OXYGEN_LIMITS)),
-        "alert": sensor_readings(rows).where(measurement_within(HYPOXIA_LIMITS)),
+        "measurement": measured,
+        "indicant": measured.where(filled("sns_id") & measurement_within(LOW_OXYGEN_LIMITS)),
+        "alert": measured.where(filled("sns_id") & measurement_within(HYPOXIA_LIMITS)),
     }
 
 
-def check_references(store: TableStore, delivered: DataFrame, stored_catalogue: DataFrame) -> DataFrame:
+def check_references(store: TableStore, delivered: Batch, stored_catalogue: DataFrame) -> DataFrame:
     """Store the orphans of each relationship, and return for each the number of children and of orphans.
 
-    `delivered` are readings in warehouse terms, and `stored_catalogue` describes those already in the warehouse.
+    `stored_catalogue` describes the readings that are already in the warehouse.
     """
     children = _children(delivered)
     referring, orphans = {}, {}

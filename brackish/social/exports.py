@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brackish.functions.csv import convert, fails_to_convert, field_text, split_fields, split_records
-from brackish.functions.nulls import any_of
+from brackish.functions.csv import split_records
+from brackish.operators.records import typed_values, with_fault, with_field_texts
 from brackish.sources.store import Draft
 
 # The header calls the second column 'community.name'.
 EXPORT_COLUMNS = {"id": "string", "community": "string", "created_utc": "bigint", "body": "string", "votes": "bigint"}
-# The ways in which an export writes a missing value.
-MISSING_FIELDS = ("", '""', "NA", '"NA"')
+# The ways in which an export writes a missing value, quoted or not.
+MISSING_TEXTS = ("", "NA")
 
 COMMENTS = "source/comments"
 REJECTED_RECORDS = "rejected/comment_records"
@@ -22,27 +22,12 @@ def export_records(exports: DataFrame) -> DataFrame:
     return records.select("export_id", (F.col("position") + 1).cast("bigint").alias("record_no"), "record")
 
 
-def _parsed(records: DataFrame) -> DataFrame:
-    """Data records with the text of each field, and their `fault`: 'quoting', 'field_count', 'value' or null."""
-    # Behind a generator the record is split once; a plain alias would be split again by every filter that uses it.
-    fields = F.explode(F.array(split_fields(F.col("record")))).alias("fields")
-    raw = {name: F.get("fields", index) for index, name in enumerate(EXPORT_COLUMNS)}
-    texts = {name: F.when(~field.isin(*MISSING_FIELDS), field_text(field)) for name, field in raw.items()}
-    unfit = any_of(fails_to_convert(F.col(name), to) for name, to in EXPORT_COLUMNS.items() if to != "string")
-    fault = (
-        F.when(F.isnull("fields"), "quoting")
-        .when(F.size("fields") != len(EXPORT_COLUMNS), "field_count")
-        .when(unfit, "value")
-    )
-    return records.where(F.col("record_no") > 1).select("*", fields).withColumns(texts).withColumn("fault", fault)
-
-
 def load_exports(draft: Draft, records: DataFrame) -> DataFrame:
     """Replace the stored comments by the good records, and set the bad ones aside. Returns the comments."""
-    parsed = _parsed(records)
-    values = (convert(F.col(name), data_type).alias(name) for name, data_type in EXPORT_COLUMNS.items())
+    texts = with_field_texts(records.where(F.col("record_no") > 1), "record", EXPORT_COLUMNS, MISSING_TEXTS)
+    parsed = with_fault(texts, "record", EXPORT_COLUMNS)
     tables = {
-        COMMENTS: parsed.where(F.isnull("fault")).select("export_id", "record_no", *values),
+        COMMENTS: parsed.where(F.isnull("fault")).select("export_id", "record_no", *typed_values(EXPORT_COLUMNS)),
         REJECTED_RECORDS: parsed.where(F.isnotnull("fault")).select("export_id", "record_no", "fault", "record"),
     }
     return draft.replace_all(tables)[COMMENTS]

@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brackish.functions.nulls import filled
 from brackish.functions.oxygen import BLOOM_ALERT, HYPOXIA_LIMITS, LOW_OXYGEN_LIMITS, measurement_within
 from brackish.operators.integrity import Tables
 from brackish.operators.joins import with_parents
-from brackish.operators.keys import assign_keys, continue_keys
+from brackish.operators.keys import assign_keys, continue_keys, largest_key
 from brackish.operators.sets import conform, scan_with_children
+from brackish.parallel import in_parallel
 from brackish.sources.store import Draft, TableStore
 from brackish.warehouse.layers import destination, read_warehouse
 from brackish.warehouse.model import FLAG_TABLES, KEYS, LOCATION
@@ -19,8 +21,17 @@ HYPOXIA = "hypoxia"
 
 
 def located_measurements(tables: Tables) -> DataFrame:
-    """The rows of the wide view with the location and unit ids that an indicator refers to."""
-    return with_parents(tables, KEYS, "measurement")
+    """The measurements that have a sensor, with their variable's and unit's names and their location's id.
+
+    The two small joins come first, so that a filter on the names cuts the rows before they meet the deployments.
+    """
+    return (
+        tables["measurement"]
+        .where(filled("sns_id_fk"))
+        .join(tables["variable"], F.col("var_id_fk") == F.col("var_id"))
+        .join(tables["unit"], F.col("u_id_fk") == F.col("u_id"))
+        .join(tables["deployment"], F.col("dpl_id_fk") == F.col("dpl_id"))
+    )
 
 
 def indicator_rows(located: DataFrame, condition: Column, ind_type: str) -> DataFrame:
@@ -46,15 +57,21 @@ def write_indicators(draft: Draft, located: DataFrame, limits: Mapping[str, floa
     return draft.replace(destination("indicant"), assign_keys(low_oxygen_rows(located, limits), "ind_id"))
 
 
-def write_alerts(draft: Draft, located: DataFrame, limits: Mapping[str, float] = HYPOXIA_LIMITS) -> DataFrame:
-    """Replace the alert table by one row per hypoxic reading, numbered on from the stored indicators."""
-    alerts = continue_keys(bloom_alert_rows(located, limits), draft.read(destination("indicant")), "ind_id")
-    return draft.replace(destination("alert"), alerts)
-
-
-def write_flags(draft: Draft, located: DataFrame) -> dict[str, DataFrame]:
-    """Replace the indicators and the alerts, and return both tables."""
-    return {"indicant": write_indicators(draft, located), "alert": write_alerts(draft, located)}
+def write_flags(
+    draft: Draft,
+    located: DataFrame,
+    low_limits: Mapping[str, float] = LOW_OXYGEN_LIMITS,
+    alert_limits: Mapping[str, float] = HYPOXIA_LIMITS,
+) -> None:
+    """Replace the indicators, and the alert table by one row per hypoxic reading, numbered on from the indicators."""
+    indicators, alerts = in_parallel(
+        draft.spark,
+        [
+            lambda: write_indicators(draft, located, low_limits),
+            lambda: assign_keys(bloom_alert_rows(located, alert_limits), "ind_id"),
+        ],
+    )
+    draft.replace(destination("alert"), alerts.withColumn("ind_id", F.col("ind_id") + largest_key(indicators, "ind_id")))
 
 
 def add_indicators(store: TableStore, batch: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Building the warehouse from staged readings. It is written, then audited, and published only if the audit passes."""
+"""Building the warehouse. Its tables are written to a draft and audited there, so a failed audit publishes nothing."""
 
 from functools import partial
 
@@ -10,55 +10,60 @@ from brackish.operators.integrity import IntegrityError, require_integrity
 from brackish.operators.keys import assign_keys
 from brackish.parallel import in_parallel
 from brackish.sources.store import Draft
-from brackish.warehouse.dimensions import KeyMap, catalogue_of, dimension_tables, key_conflicts
+from brackish.warehouse.batch import Batch
+from brackish.warehouse.dimensions import KeyMap, dimension_tables, key_conflicts
 from brackish.warehouse.layers import KEY_CONFLICTS, RECONCILIATION, destination, in_destination, read_warehouse
 from brackish.warehouse.model import CORE_TABLES, FLAG_TABLES, KEYS, MEASUREMENT_NEEDS
-from brackish.warehouse.staging import in_warehouse_terms
 
 
-def measurement_rows(rows: DataFrame, key_map: KeyMap) -> DataFrame:
+def measurement_rows(batch: Batch, key_map: KeyMap) -> DataFrame:
     """The fact rows, before they get their own key: ids in place of descriptions. Repeats stay."""
-    return key_map.link(rows, "measurement").select(*KEYS["measurement"].foreign, "mes_value", "mes_timestamp")
+    readings = batch.readings_of(key_map.link(batch.catalogue, "measurement"))
+    return readings.select(*KEYS["measurement"].foreign, "mes_value", "mes_timestamp")
 
 
-def write_core_tables(draft: Draft, rows: DataFrame) -> dict[str, DataFrame]:
-    """Write the dimensions, the measurements and the report of key conflicts. Returns the twelve tables."""
-    catalogue = catalogue_of(rows)
-    key_map = KeyMap.build(catalogue)
+def write_core_tables(draft: Draft, batch: Batch) -> dict[str, DataFrame]:
+    """Replace the dimensions and the measurements, and return those twelve tables.
 
-    def write_measurements() -> None:
-        draft.replace(destination("measurement"), assign_keys(measurement_rows(rows, key_map), "mes_id"))
-
-    def write_dimensions() -> None:
-        tables = in_destination(dimension_tables(catalogue, key_map))
-        draft.replace_all({**tables, KEY_CONFLICTS: key_conflicts(catalogue)})
-
-    in_parallel(draft.spark, [write_measurements, write_dimensions])
+    Indicators and alerts of an earlier build are withdrawn with it, since they refer to its ids.
+    """
+    key_map = KeyMap.build(batch.catalogue)
+    draft.withdraw(*map(destination, FLAG_TABLES))
+    in_parallel(
+        draft.spark,
+        [
+            lambda: draft.replace(destination("measurement"), assign_keys(measurement_rows(batch, key_map), "mes_id")),
+            lambda: draft.replace_all(in_destination(dimension_tables(batch.catalogue, key_map))),
+        ],
+    )
     return read_warehouse(draft, CORE_TABLES)
 
 
-def reconciliation(rows: DataFrame, measurements: DataFrame) -> DataFrame:
+def reconciliation(batch: Batch, measurements: DataFrame) -> DataFrame:
     """One row: the staged readings, those too incomplete to become measurements, and the measurements."""
-    counts = rows.agg(F.count("*").alias("n_staged"), F.count_if(~filled(*MEASUREMENT_NEEDS)).alias("n_incomplete"))
+    counts = batch.catalogue.agg(
+        F.zeroifnull(F.sum("n_readings")).alias("n_staged"),
+        F.zeroifnull(F.sum(F.when(~filled(*MEASUREMENT_NEEDS), F.col("n_readings")))).alias("n_incomplete"),
+    )
     return counts.withColumn("n_measurements", measurements.agg(F.count("*")).scalar())
 
 
-def _require_all_loaded(draft: Draft, rows: DataFrame, measurements: DataFrame) -> None:
-    counts = draft.replace(RECONCILIATION, reconciliation(rows, measurements)).first()
+def require_all_loaded(draft: Draft, batch: Batch, measurements: DataFrame) -> None:
+    """Store the reconciliation of a batch with its measurements, and raise `IntegrityError` unless it adds up."""
+    counts = draft.replace(RECONCILIATION, reconciliation(batch, measurements)).first()
     if counts.n_staged != counts.n_incomplete + counts.n_measurements:
         raise IntegrityError(f"Staged readings and measurements don't add up: {counts.asDict()}")
 
 
-def write_warehouse(draft: Draft, staged: DataFrame) -> dict[str, DataFrame]:
-    """Replace the warehouse by one built from `staged`, audit it, and return its twelve tables.
-
-    Indicators and alerts of an earlier build are withdrawn with it, since they refer to its ids.
-    """
-    rows = in_warehouse_terms(staged)
-    tables = write_core_tables(draft, rows)
-    draft.withdraw(*map(destination, FLAG_TABLES))
+def write_warehouse(draft: Draft, batch: Batch) -> dict[str, DataFrame]:
+    """`write_core_tables`, followed by the audit of keys and row counts and the report of key conflicts."""
+    tables = write_core_tables(draft, batch)
     in_parallel(
         draft.spark,
-        [partial(require_integrity, tables, KEYS), partial(_require_all_loaded, draft, rows, tables["measurement"])],
+        [
+            partial(require_integrity, tables, KEYS),
+            partial(require_all_loaded, draft, batch, tables["measurement"]),
+            lambda: draft.replace(KEY_CONFLICTS, key_conflicts(batch.catalogue)),
+        ],
     )
     return tables

@@ -7,7 +7,7 @@ of rejected files travel between tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brackish.functions.csv import convert, fails_to_convert, field_text, split_fields
+from brackish.operators.records import typed_values, with_fault, with_field_texts
 from brackish.sources.store import Draft
 from brackish.sources.tables import READING_COLUMNS
 from brackish.warehouse.layers import LOADED_FILES, REJECTED_LINES, SOURCE_READINGS
@@ -20,34 +20,13 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_texts(lines: DataFrame) -> DataFrame:
-    """Data lines with their `fields`, and the text of each field under its column's name."""
-    # Behind a generator the line is split once; a plain alias would be split again by every filter that uses it.
-    fields = F.explode(F.array(split_fields(F.col("line")))).alias("fields")
-    texts = (field_text(F.get("fields", index)).alias(name) for index, name in enumerate(READING_COLUMNS))
-    return _data_lines(lines).select("*", fields).select("*", *texts)
+    return with_field_texts(_data_lines(lines), "line", READING_COLUMNS)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
-    """The lines that keep their file from loading.
-
-    `fault` is the first that applies of 'quoting', 'field_count' and 'value'. For 'value', `column_name` is the
-    leftmost column whose text doesn't convert or fit.
-    """
-    failing = (
-        F.when(fails_to_convert(F.col(name), data_type), name)
-        for name, data_type in READING_COLUMNS.items()
-        if data_type != "string"
-    )
-    complete = F.size("fields") == len(READING_COLUMNS)
-    fault = (
-        F.when(F.isnull("fields"), "quoting").when(~complete, "field_count").when(F.isnotnull("column_name"), "value")
-    )
-    return (
-        _with_texts(lines)
-        .withColumn("column_name", F.when(complete, F.coalesce(*failing)))
-        .select("file_id", "line_no", fault.alias("fault"), "column_name", "line")
-        .where(F.isnotnull("fault"))
-    )
+    """The lines that keep their file from loading, with their `fault` and, for a bad value, its `column_name`."""
+    judged = with_fault(_with_texts(lines), "line", READING_COLUMNS)
+    return judged.where(F.isnotnull("fault")).select("file_id", "line_no", "fault", "column_name", "line")
 
 
 def fault_report(lines: DataFrame, bad: DataFrame) -> DataFrame:
@@ -63,8 +42,7 @@ def accepted_lines(lines: DataFrame, bad: DataFrame) -> DataFrame:
 
 def typed_readings(lines: DataFrame) -> DataFrame:
     """The data lines of accepted files as `file_id`, `line_no` and the 13 typed source columns."""
-    values = (convert(F.col(name), data_type).alias(name) for name, data_type in READING_COLUMNS.items())
-    return _with_texts(lines).select("file_id", "line_no", *values)
+    return _with_texts(lines).select("file_id", "line_no", *typed_values(READING_COLUMNS))
 
 
 def file_ids(lines: DataFrame) -> DataFrame:

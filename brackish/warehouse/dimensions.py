@@ -1,7 +1,7 @@
 """The eleven dimensions and their ids.
 
-The readings are scanned once, for the catalogue: their distinct descriptions, which are few next to the readings.
-Every dimension comes from the catalogue, and all generated ids are handed out in one pass over it.
+Every dimension comes from a catalogue, the readings' distinct descriptions in warehouse terms, and all generated ids
+are handed out in one pass over it.
 """
 
 from __future__ import annotations
@@ -21,11 +21,6 @@ from brackish.scratch import materialize
 from brackish.warehouse.model import DIMENSIONS, KEYS, NATURAL_KEYS, STATION, inherited_columns, own_columns
 
 
-def catalogue_of(rows: DataFrame) -> DataFrame:
-    """The distinct descriptions among readings in warehouse terms: everything but the value and the time."""
-    return materialize(rows.drop("mes_value", "mes_timestamp").distinct(), "catalogue")
-
-
 def members_of(rows: DataFrame, dimensions: Sequence[str] = tuple(NATURAL_KEYS)) -> DataFrame:
     """One row per `dimension` and member. Columns outside the member's natural key are null.
 

@@ -14,9 +14,10 @@ from brackish.operators.keys import continue_keys
 from brackish.operators.profile import reconcile_counts
 from brackish.parallel import in_parallel
 from brackish.sources.store import Draft, StoredTables, TableStore
-from brackish.warehouse.build import measurement_rows
+from brackish.warehouse.batch import Batch
+from brackish.warehouse.build import measurement_rows, require_all_loaded
 from brackish.warehouse.deliveries import accepted_lines, bad_lines, file_ids, typed_readings
-from brackish.warehouse.dimensions import KeyMap, catalogue_of, dimension_tables
+from brackish.warehouse.dimensions import KeyMap, dimension_tables
 from brackish.warehouse.layers import (
     LOADED_FILES,
     REJECTED_LINES,
@@ -27,7 +28,7 @@ from brackish.warehouse.layers import (
     read_warehouse,
 )
 from brackish.warehouse.model import CORE_TABLES, KEYS, NATURAL_KEYS
-from brackish.warehouse.staging import in_warehouse_terms, transformed_tables
+from brackish.warehouse.staging import transformed_tables
 
 
 def unloaded_lines(store: StoredTables, lines: DataFrame) -> DataFrame:
@@ -48,16 +49,15 @@ def _append_deliveries(draft: Draft, lines: DataFrame) -> DataFrame:
 def append_staged(draft: Draft, staged: DataFrame) -> None:
     """Add staged rows to the warehouse. Stored members keep their ids, and stored leases and serials their parents."""
     stored = read_warehouse(draft, CORE_TABLES)
-    rows = in_warehouse_terms(staged)
-    catalogue, known = in_parallel(draft.spark, [partial(catalogue_of, rows), partial(KeyMap.of_tables, stored)])
-    new = known.additions(catalogue)
+    batch, known = in_parallel(draft.spark, [partial(Batch.from_staged, staged), partial(KeyMap.of_tables, stored)])
+    new = known.additions(batch.catalogue)
 
     def append_measurements() -> None:
-        facts = continue_keys(measurement_rows(rows, known + new), stored["measurement"], "mes_id")
-        draft.append(destination("measurement"), facts)
+        facts = continue_keys(measurement_rows(batch, known + new), stored["measurement"], "mes_id")
+        require_all_loaded(draft, batch, draft.append(destination("measurement"), facts))
 
     def append_dimensions() -> None:
-        tables = dimension_tables(catalogue, known + new, only=new)
+        tables = dimension_tables(batch.catalogue, known + new, only=new)
         for name in tables.keys() - NATURAL_KEYS.keys():
             tables[name] = tables[name].join(stored[name], KEYS[name].primary, "left_anti")
         draft.append_all(in_destination(tables))

@@ -13,23 +13,25 @@ from brackish.operators.joins import with_parents
 from brackish.operators.keys import assign_keys
 from brackish.operators.profile import row_counts
 from brackish.operators.sets import scan_with_children, union_labelled
+from brackish.operators.sizes import spread
 from brackish.parallel import in_parallel
+from brackish.scratch import materialize
 from brackish.sources.store import TableStore
 from brackish.sources.tables import read_table
 from brackish.warehouse import alerts, build, corrections, deliveries, dimensions, maintenance, snapshot, views
+from brackish.warehouse.batch import Batch
 from brackish.warehouse.dimensions import KeyMap
 from brackish.warehouse.incremental import load_increment
 from brackish.warehouse.layers import in_destination, read_warehouse
 from brackish.warehouse.model import (
     DEPLOYMENT,
-    DIMENSIONS,
     KEYS,
     LOCATION,
     VALUE_DIMENSIONS,
     inherited_columns,
     own_columns,
 )
-from brackish.warehouse.staging import sound_rows, stage, store_staged
+from brackish.warehouse.staging import sensor_readings, sound_descriptions, store_staged
 
 _PLACES = ("waterbody", "station", "location")
 _PLACES_AND_UNITS = (*_PLACES, "unit")
@@ -38,44 +40,46 @@ _PLACES_AND_UNITS = (*_PLACES, "unit")
 _USUAL_OXYGEN_MG_PER_L = 8
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sound_rows(read_table(spark, data_dir, "readings"))
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "readings")
 
 
-def _store_dimensions(store: TableStore, rows: DataFrame, names: Sequence[str] = DIMENSIONS) -> KeyMap:
-    catalogue = dimensions.catalogue_of(rows)
-    key_map = KeyMap.build(catalogue)
-    with store.draft() as draft:
-        draft.replace_all(in_destination(dimensions.dimension_tables(catalogue, key_map, names)))
-    return key_map
+def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sound_descriptions(_readings(spark, data_dir))
 
 
-def _located(rows: DataFrame, key_map: KeyMap) -> DataFrame:
-    return key_map.link(views.sensor_readings(rows), "indicant")
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "reading_lines"), "file_id", "line_no")
 
 
-def _stored_flags(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The indicators and alerts, and the dimensions that they refer to."""
-    store, rows = TableStore.temporary(spark), _rows(spark, data_dir)
-    key_map = _store_dimensions(store, rows, _PLACES_AND_UNITS)
+def _load_deliveries(store: TableStore, data_dir: str) -> DataFrame:
     with store.draft() as draft:
-        alerts.write_flags(draft, _located(rows, key_map))
-    return read_warehouse(store)
+        return deliveries.load_files(draft, _lines(store.spark, data_dir))
 
 
 def _stored_warehouse(spark: SparkSession, data_dir: str, with_flags: bool = False) -> TableStore:
     """A warehouse for a job to change. The job audits the keys afterwards, so they aren't audited here."""
     store = TableStore.temporary(spark)
     with store.draft() as draft:
-        tables = build.write_core_tables(draft, _rows(spark, data_dir))
+        tables = build.write_core_tables(draft, Batch.from_source(_readings(spark, data_dir)))
         if with_flags:
             alerts.write_flags(draft, alerts.located_measurements(tables))
     return store
 
 
-def _load_deliveries(store: TableStore, data_dir: str) -> DataFrame:
-    with store.draft() as draft:
-        return deliveries.load_files(draft, read_table(store.spark, data_dir, "reading_lines"))
+def _flagging(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The readings with their location and unit ids, and the dimensions that those ids refer to."""
+    readings = _readings(spark, data_dir)
+    descriptions = sound_descriptions(readings)
+    key_map = KeyMap.build(descriptions, _PLACES_AND_UNITS)
+    located = key_map.link(sensor_readings(readings), "indicant")
+    return located, dimensions.dimension_tables(descriptions, key_map, _PLACES_AND_UNITS)
+
+
+def _stored_flags(located: DataFrame) -> dict[str, DataFrame]:
+    with TableStore.temporary(located.sparkSession).draft() as draft:
+        alerts.write_flags(draft, located)
+        return read_warehouse(draft)
 
 
 def load_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,53 +89,53 @@ def load_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the senders of rejected files have to mend, line by line."""
-    lines = read_table(spark, data_dir, "reading_lines")
-    return deliveries.fault_report(lines, deliveries.bad_lines(lines))
+    bad = deliveries.bad_lines(_lines(spark, data_dir))
+    return deliveries.fault_report(read_table(spark, data_dir, "reading_lines"), bad)
 
 
 def stage_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed readings, as stored in the transformed layer beside the quarantine."""
-    return store_staged(TableStore.temporary(spark), read_table(spark, data_dir, "readings"))
+    return store_staged(TableStore.temporary(spark), _readings(spark, data_dir))
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, audit and store the twelve warehouse tables, and count their rows."""
     with TableStore.temporary(spark).draft() as draft:
-        return row_counts(build.write_warehouse(draft, stage(read_table(spark, data_dir, "readings"))))
+        return row_counts(build.write_warehouse(draft, Batch.from_source(_readings(spark, data_dir))))
 
 
 def value_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and ids of the six dimensions that have no parent."""
     columns = [column for name in VALUE_DIMENSIONS for column in own_columns(name)]
-    key_map = KeyMap.build(_rows(spark, data_dir).select(columns).distinct(), VALUE_DIMENSIONS)
+    key_map = KeyMap.build(_descriptions(spark, data_dir), VALUE_DIMENSIONS)
     label = F.coalesce(*(F.col(column).cast("string") for column in columns))
     return key_map.entries.select("dimension", label.alias("label"), F.col("id").alias("value_id"))
 
 
 def location_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location with its station and waterbody, and the ids of all three."""
-    places = _rows(spark, data_dir).select(*LOCATION).distinct()
+    places = _descriptions(spark, data_dir)
     tables = dimensions.dimension_tables(places, KeyMap.build(places, _PLACES), _PLACES)
     return with_parents(tables, KEYS, "location").select(*LOCATION, "wb_id", "st_id", "lc_id")
 
 
 def lease_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lease with its station."""
-    return dimensions.placed_leases(_rows(spark, data_dir))
+    return dimensions.placed_leases(_descriptions(spark, data_dir))
 
 
 def sensor_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every serial with its model."""
-    catalogue = dimensions.catalogue_of(_rows(spark, data_dir).select("sns_id", "m_name"))
+    catalogue = materialize(_descriptions(spark, data_dir).select("sns_id", "m_name"), "catalogue")
     sensors = KeyMap.build(catalogue, ["model"]).link(dimensions.sensor_models(catalogue), "sensor")
     return sensors.select("sns_id", F.col("m_id_fk").alias("m_id"), "m_name", "n_models")
 
 
 def measurement_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, with the station, variable, unit and depth that its ids lead to."""
-    rows = _rows(spark, data_dir)
-    key_map = KeyMap.build(dimensions.catalogue_of(rows))
-    named = facts = assign_keys(build.measurement_rows(rows, key_map), "mes_id")
+    batch = Batch.from_source(_readings(spark, data_dir))
+    key_map = KeyMap.build(batch.catalogue)
+    named = facts = assign_keys(build.measurement_rows(batch, key_map), "mes_id")
     for column, parent in KEYS["measurement"].foreign.items():
         if parent != "sensor":
             named = named.join(key_map.members(parent, column), column)
@@ -140,81 +144,86 @@ def measurement_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deployments_per_waterbody(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many times sensors were put out in each waterbody, busiest first."""
-    rows = _rows(spark, data_dir).where(filled(*inherited_columns("deployment")))
+    rows = _descriptions(spark, data_dir).where(filled(*inherited_columns("deployment")))
     return views.count_deployments(rows.select(*DEPLOYMENT).distinct())
 
 
 def wide_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the readings, and read them back through the published wide view."""
-    store, rows = TableStore.temporary(spark), _rows(spark, data_dir)
-    measurements = build.measurement_rows(rows, _store_dimensions(store, rows))
-    return views.publish_view({**read_warehouse(store), "measurement": measurements}, "wide_readings")
+    batch = Batch.from_source(_readings(spark, data_dir))
+    key_map = KeyMap.build(batch.catalogue)
+    with TableStore.temporary(spark).draft() as draft:
+        draft.replace_all(in_destination(dimensions.dimension_tables(batch.catalogue, key_map)))
+    tables = {**read_warehouse(draft), "measurement": build.measurement_rows(batch, key_map)}
+    return views.publish_view(tables, "wide_readings")
 
 
 def deployment_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three dashboard views, and read the one that lists where the deployments were."""
-    store, rows = TableStore.temporary(spark), _rows(spark, data_dir)
-    key_map = _store_dimensions(store, rows)
-    with store.draft() as draft:
-        alerts.write_flags(draft, _located(rows, key_map))
-    tables = {**read_warehouse(store), "measurement": build.measurement_rows(rows, key_map)}
+    readings = _readings(spark, data_dir)
+    batch = Batch.from_source(readings)
+    key_map = KeyMap.build(batch.catalogue)
+    tables = {
+        **dimensions.dimension_tables(batch.catalogue, key_map),
+        "measurement": build.measurement_rows(batch, key_map),
+        **_stored_flags(key_map.link(sensor_readings(readings), "indicant")),
+    }
     return views.publish_views(tables)["deployment_sites"]
 
 
 def low_oxygen_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an indicator for each reading at or below 75 percent saturation, and list them by place."""
-    store, rows = TableStore.temporary(spark), _rows(spark, data_dir)
-    key_map = _store_dimensions(store, rows, _PLACES_AND_UNITS)
-    with store.draft() as draft:
-        indicators = alerts.write_indicators(draft, _located(rows, key_map))
-    return alerts.with_place_and_unit(indicators, read_warehouse(store))
+    located, tables = _flagging(spark, data_dir)
+    with TableStore.temporary(spark).draft() as draft:
+        return alerts.with_place_and_unit(alerts.write_indicators(draft, located), tables)
 
 
 def bloom_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an alert for each hypoxic reading, and list them by place."""
-    tables = _stored_flags(spark, data_dir)
-    return alerts.with_place_and_unit(tables["alert"], tables)
+    located, tables = _flagging(spark, data_dir)
+    return alerts.with_place_and_unit(_stored_flags(located)["alert"], tables)
 
 
 def alert_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published view behind the alert map."""
-    return views.publish_view(_stored_flags(spark, data_dir), "alert_locations")
+    located, tables = _flagging(spark, data_dir)
+    return views.publish_view({**tables, **_stored_flags(located)}, "alert_locations")
 
 
 def indicators_with_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators and the alerts as one list."""
-    tables = _stored_flags(spark, data_dir)
-    listed = alerts.with_place_and_unit(scan_with_children(tables, "indicant", ["alert"]), tables)
+    located, tables = _flagging(spark, data_dir)
+    listed = alerts.with_place_and_unit(scan_with_children(_stored_flags(located), "indicant", ["alert"]), tables)
     return listed.select("ind_id", *listed.drop("ind_id").columns)
 
 
 def append_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the readings under 8 mg/L to the stored indicators, without ids or times, and total the resulting table."""
-    store, rows = TableStore.temporary(spark), _rows(spark, data_dir)
-    located = _located(rows, _store_dimensions(store, rows, _PLACES_AND_UNITS))
+    located, tables = _flagging(spark, data_dir)
+    store = TableStore.temporary(spark)
     with store.draft() as draft:
         alerts.write_indicators(draft, located)
     by_weight = (F.col("var_name") == OXYGEN) & (F.col("u_name") == MILLIGRAMS_PER_LITRE)
     batch = alerts.indicator_rows(located, by_weight & (F.col("mes_value") < _USUAL_OXYGEN_MG_PER_L), alerts.LOW_OXYGEN)
     indicators = alerts.add_indicators(store, batch.drop("ind_timestamp"))
-    return alerts.indicator_totals(alerts.with_place_and_unit(indicators, read_warehouse(store)))
+    return alerts.indicator_totals(alerts.with_place_and_unit(indicators, tables))
 
 
 def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bay comparison from the snapshot: once it is filled, after a load has made it stale, and once refreshed."""
-    store, readings = TableStore.temporary(spark), read_table(spark, data_dir, "readings")
+    store, readings = TableStore.temporary(spark), _readings(spark, data_dir)
 
     def report() -> DataFrame:
         size = snapshot.read_snapshot(store).agg(F.count("*")).scalar()
         return compare_bays(snapshot.read_snapshot(store, FIRST_BAY, SECOND_BAY)).withColumn("snapshot_rows", size)
 
-    wide = views.wide_without_warehouse(sound_rows(readings))
+    wide = views.wide_from_source(readings)
     snapshot.define_snapshot(store, wide)
     snapshot.refresh_snapshot(store, wide)
     phases = {"filled": report()}
     source = readings.unionByName(_load_deliveries(store, data_dir).select(readings.columns))
     phases["stale"] = report()
-    snapshot.refresh_snapshot(store, views.wide_without_warehouse(sound_rows(source)))
+    snapshot.refresh_snapshot(store, views.wide_from_source(source))
     phases["refreshed"] = report()
     return union_labelled(phases, "phase")
 
@@ -222,19 +231,19 @@ def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_waterbody_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the snapshot, and fetch one bay's temperatures of 2018 from that bay's folder."""
     store = TableStore.temporary(spark)
-    snapshot.refresh_snapshot(store, views.wide_without_warehouse(_rows(spark, data_dir)))
+    snapshot.refresh_snapshot(store, views.wide_from_source(_readings(spark, data_dir)))
     return slice_readings(snapshot.read_snapshot(store, FIRST_BAY), REPORT_YEAR, TEMPERATURE, FIRST_BAY)
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered files to a warehouse of the readings, and count what each table gained."""
-    return load_increment(_stored_warehouse(spark, data_dir), read_table(spark, data_dir, "reading_lines"))
+    return load_increment(_stored_warehouse(spark, data_dir), _lines(spark, data_dir))
 
 
 def reading_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the delivered files to a table of current values, and list what became of each delivered reading."""
     target, inbox = TableStore.temporary(spark), TableStore.temporary(spark)
-    start = partial(corrections.store_current_values, target, read_table(spark, data_dir, "readings"))
+    start = partial(corrections.store_current_values, target, _readings(spark, data_dir))
     _, delivered = in_parallel(spark, [start, partial(_load_deliveries, inbox, data_dir)])
     return corrections.apply_corrections(target, delivered)
 

@@ -5,9 +5,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brackish.functions.nulls import any_of, null_sentinel
-from brackish.functions.readings import is_lease_number, is_period, is_sensor_label, split_period, split_sensor
+from brackish.functions.nulls import any_of, filled, null_sentinel
+from brackish.functions.readings import (
+    is_lease_number,
+    is_period,
+    is_sensor_label,
+    longer_than,
+    split_period,
+    split_sensor,
+)
+from brackish.operators.costly import where_last
 from brackish.sources.store import TableStore
+from brackish.sources.tables import READING_COLUMNS
 from brackish.warehouse.layers import QUARANTINE, STAGED_READINGS
 
 # The widths of the warehouse's text columns, in code points.
@@ -17,6 +26,14 @@ MODEL_NAME_LIMIT = 250
 COORDINATE_TYPE = "decimal(8,5)"
 MEASURE_TYPE = "decimal(8,2)"
 
+# What was read, and when; and the same in warehouse terms.
+OBSERVATION = {name: READING_COLUMNS[name] for name in ("value", "timestamp")}
+OBSERVATION_TERMS = (f"cast(value AS {MEASURE_TYPE}) AS mes_value", "timestamp AS mes_timestamp")
+# The other source columns, which say where, how and what a sensor measured. The rules look at nothing else.
+DESCRIPTION = tuple(name for name in READING_COLUMNS if name not in OBSERVATION)
+# Those without which a sound row doesn't become a measurement.
+LOOKUP_COLUMNS = tuple(name for name in DESCRIPTION if name not in ("lease", "sensor"))
+
 
 class Rule(NamedTuple):
     """One way in which a filled source column can be unfit for the warehouse."""
@@ -31,10 +48,11 @@ class Rule(NamedTuple):
 
 def reading_rules() -> list[Rule]:
     sensor, lease = F.col("sensor"), F.col("lease")
+    model, _ = split_sensor(sensor)
     number_types = {"latitude": COORDINATE_TYPE, "longitude": COORDINATE_TYPE, "depth": MEASURE_TYPE}
     return [
-        *(Rule(name, "too_long", F.length(name) > limit) for name, limit in TEXT_LIMITS.items()),
-        Rule("sensor", "too_long", F.length(split_sensor(sensor)[0]) > MODEL_NAME_LIMIT),
+        *(Rule(name, "too_long", longer_than(F.col(name), limit)) for name, limit in TEXT_LIMITS.items()),
+        Rule("sensor", "too_long", longer_than(sensor, MODEL_NAME_LIMIT) & longer_than(model, MODEL_NAME_LIMIT)),
         *(Rule(name, "out_of_range", F.col(name).try_cast(to).isNull()) for name, to in number_types.items()),
         Rule("lease", "malformed", (lease != "NA") & ~is_lease_number(lease)),
         Rule("deployment_period", "malformed", ~is_period(F.col("deployment_period"))),
@@ -47,11 +65,11 @@ def is_faulty() -> Column:
     return any_of(rule.broken() for rule in reading_rules())
 
 
-def stage(readings: DataFrame) -> DataFrame:
-    """The sound source rows in the 15 columns of the transformed layer. Repeats and nulls stay."""
+def stage(readings: DataFrame, *carried: str) -> DataFrame:
+    """The sound source rows in the 15 columns of the transformed layer, and any `carried`. Repeats and nulls stay."""
     start, end = split_period(F.col("deployment_period"))
     model, serial = split_sensor(F.col("sensor"))
-    return readings.where(~is_faulty()).select(
+    return where_last(readings, ~is_faulty()).select(
         "waterbody",
         "station",
         null_sentinel(F.col("lease")).alias("lease"),
@@ -67,6 +85,7 @@ def stage(readings: DataFrame) -> DataFrame:
         "value",
         "units",
         "mooring",
+        *carried,
     )
 
 
@@ -93,7 +112,7 @@ def store_staged(store: TableStore, readings: DataFrame) -> DataFrame:
     return store.read(STAGED_READINGS)
 
 
-def in_warehouse_terms(staged: DataFrame) -> DataFrame:
+def in_warehouse_terms(staged: DataFrame, *carried: str) -> DataFrame:
     """Staged rows under the warehouse's column names and types, with depth and value rounded to two places."""
     return staged.selectExpr(
         "waterbody AS wb_name",
@@ -109,11 +128,31 @@ def in_warehouse_terms(staged: DataFrame) -> DataFrame:
         f"try_cast(depth AS {MEASURE_TYPE}) AS dpt_value_mt",
         "variable AS var_name",
         "units AS u_name",
-        f"cast(value AS {MEASURE_TYPE}) AS mes_value",
-        "timestamp AS mes_timestamp",
+        *OBSERVATION_TERMS,
+        *carried,
     )
 
 
-def sound_rows(readings: DataFrame) -> DataFrame:
+def sound_rows(readings: DataFrame, *carried: str) -> DataFrame:
     """Source readings staged and put in warehouse terms, without storing anything."""
-    return in_warehouse_terms(stage(readings))
+    return in_warehouse_terms(stage(readings, *carried), *carried)
+
+
+def sensor_readings(readings: DataFrame) -> DataFrame:
+    """The rows of the warehouse's wide view, without `m_name`, straight from source readings.
+
+    Normalising and joining back changes nothing but the model name, so an analysis that doesn't need it can skip
+    both steps and have its filters reach the scan.
+    """
+    return sound_rows(readings.where(filled(*LOOKUP_COLUMNS, "sensor"))).drop("ls_id", "m_name")
+
+
+def distinct_descriptions(readings: DataFrame) -> DataFrame:
+    """Source or staged rows collapsed to one per description, with `n_readings`. The value and time become null."""
+    counts = readings.groupBy(readings.drop(*OBSERVATION).columns).agg(F.count("*").alias("n_readings"))
+    return counts.withColumns({name: F.lit(None).cast(data_type) for name, data_type in OBSERVATION.items()})
+
+
+def sound_descriptions(readings: DataFrame) -> DataFrame:
+    """`sound_rows` without value and time, checked once for each description rather than once for each reading."""
+    return sound_rows(distinct_descriptions(readings.select(*READING_COLUMNS))).drop("mes_value", "mes_timestamp")

@@ -8,7 +8,8 @@ from brackish.operators.integrity import Tables
 from brackish.operators.joins import with_parents
 from brackish.scratch import materialize
 from brackish.warehouse.dimensions import sensor_models
-from brackish.warehouse.model import KEYS, LOCATION, MEASUREMENT_NEEDS, WIDE_COLUMNS
+from brackish.warehouse.model import KEYS, LOCATION, WIDE_COLUMNS
+from brackish.warehouse.staging import sensor_readings, sound_descriptions
 
 
 def wide_view(tables: Tables) -> DataFrame:
@@ -42,19 +43,10 @@ def publish_views(tables: Tables) -> dict[str, DataFrame]:
     return {name: publish_view(tables, name) for name in VIEWS}
 
 
-def sensor_readings(rows: DataFrame) -> DataFrame:
-    """The rows of the wide view, without `m_name`, taken straight from readings in warehouse terms.
-
-    Normalising and joining back changes nothing but the model name, so an analysis that doesn't need it can skip
-    both steps and have its filters reach the scan.
-    """
-    return rows.where(filled(*MEASUREMENT_NEEDS, "sns_id")).drop("ls_id", "m_name")
-
-
-def wide_without_warehouse(rows: DataFrame) -> DataFrame:
-    """The whole wide view from readings in warehouse terms, with one lookup for the model in place of ten joins."""
-    models = materialize(sensor_models(rows), "sensor-models")
-    return sensor_readings(rows).join(models, "sns_id").select(*WIDE_COLUMNS)
+def wide_from_source(readings: DataFrame) -> DataFrame:
+    """The wide view without a warehouse: source readings, with one lookup for the model in place of ten joins."""
+    models = materialize(sensor_models(sound_descriptions(readings)), "sensor-models")
+    return sensor_readings(readings).join(models, "sns_id", "left").select(*WIDE_COLUMNS)
 
 
 def count_deployments(deployments: DataFrame) -> DataFrame:
