@@ -24,18 +24,20 @@ from brackish.sources.store import TableStore
 
 MODEL = "sentiment_classifier"
 
-_WORD_SLOTS = 2**15
+# Words are hashed to about one slot for every two labelled comments, since no more weights than that can be learned.
+_MAX_WORD_SLOTS = 2**18
+_RULE_FEATURES = len(SCORES) + len(LABELS)
 
 
 def _is_labelled() -> Column:
     return F.col("hand_label").isin(*LABELS)
 
 
-def _with_features(scored: DataFrame) -> DataFrame:
+def _with_features(scored: DataFrame, word_slots: int) -> DataFrame:
     """Add `features`, which depend on nothing but the body and its rule-based scores."""
     by_rule = {f"rule_{label}": (sentiment_label(F.col("compound")) == label).cast("double") for label in LABELS}
     rows = scored.withColumns({**by_rule, "words": letter_runs(lowercase(F.col("body")))})
-    rows = HashingTF(inputCol="words", outputCol="present", numFeatures=_WORD_SLOTS, binary=True).transform(rows)
+    rows = HashingTF(inputCol="words", outputCol="present", numFeatures=word_slots, binary=True).transform(rows)
     rows = Normalizer(inputCol="present", outputCol="vocabulary").transform(rows)
     return VectorAssembler(inputCols=[*SCORES, *by_rule, "vocabulary"], outputCol="features").transform(rows)
 
@@ -43,11 +45,13 @@ def _with_features(scored: DataFrame) -> DataFrame:
 def train(scored: DataFrame) -> LogisticRegressionModel | None:
     """Learn from those of the scored comments that have a `hand_label`."""
     labelled = scored.where(_is_labelled())
-    if labelled.isEmpty():
+    n_labelled = labelled.count()
+    if not n_labelled:
         return None
+    word_slots = min(2 ** (n_labelled // 2).bit_length(), _MAX_WORD_SLOTS)
     label = F.array_position(F.lit(list(LABELS)), F.col("hand_label")) - 1.0
     regression = LogisticRegression(family="multinomial", regParam=0.003, standardization=False, maxIter=25, tol=1e-4)
-    return regression.fit(_with_features(labelled).select("features", label.alias("label")))
+    return regression.fit(_with_features(labelled, word_slots).select("features", label.alias("label")))
 
 
 def predict(model: LogisticRegressionModel | None, scored: DataFrame) -> DataFrame:
@@ -55,7 +59,8 @@ def predict(model: LogisticRegressionModel | None, scored: DataFrame) -> DataFra
     if model is None:
         return scored.withColumn("predicted", sentiment_label(F.col("compound")))
     predicted = F.get(F.lit(list(LABELS)), F.col("prediction").cast("int"))
-    return model.transform(_with_features(scored)).select(*scored.columns, predicted.alias("predicted"))
+    described = _with_features(scored, model.numFeatures - _RULE_FEATURES)
+    return model.transform(described).select(*scored.columns, predicted.alias("predicted"))
 
 
 def backtest(store: TableStore, comments: DataFrame, lexicon: DataFrame, cutoff: date) -> DataFrame:

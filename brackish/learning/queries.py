@@ -46,14 +46,19 @@ def sentiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.agreement(_classified_comments(spark, data_dir))
 
 
+def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "tagged_sentences"), "sentence_id")
+
+
 def word_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word of the held-out sentences with its given and its predicted word class."""
-    return tagger.backtest(TableStore.temporary(spark), read_table(spark, data_dir, "tagged_sentences"))
+    return tagger.backtest(TableStore.temporary(spark), _sentences(spark, data_dir))
 
 
 def context_tagged_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading terms of both platforms, picked by a tagger trained beforehand on the hand-tagged sentences."""
-    trained = tagger.Tagger.train(tagger.usable_sentences(read_table(spark, data_dir, "tagged_sentences")))
+    with TableStore.temporary(spark).draft() as draft:
+        trained = tagger.Tagger.train(draft, tagger.usable_sentences(_sentences(spark, data_dir)))
     comments = spread(keyword_filter(read_table(spark, data_dir, "forum_comments")), "row_no")
     posts = spread(read_table(spark, data_dir, "microblog_posts"), "row_no")
     return leading_terms(trained, comments, posts, WordLists(spark, data_dir))

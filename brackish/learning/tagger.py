@@ -1,29 +1,34 @@
 """A word-class tagger that reads each word in its context, so it copes with unseen and ambiguous words.
 
-It is a multinomial logistic regression on hashed clues: the word, its endings, and the endings of its neighbours (after
-Ratnaparkhi, "A Maximum Entropy Model for Part-Of-Speech Tagging", 1996). The clues come from the sentence's own array
-of words, so tagging needs no join, window or shuffle.
+Training is one aggregation: how often each tag goes with each clue, be it the word, one of its endings, or the ending
+of a neighbour. A word's own counts are smoothed with those of ever shorter endings (as in Brants, "TnT", 2000), and
+the neighbours then weigh in by naive Bayes. The model is a table, and tagging is a few joins against it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brackish.learning.evaluation import accuracies, evaluation_table
-from brackish.learning.registry import load_model, save_model
+from brackish.operators.costly import with_column_once
+from brackish.scratch import materialize
 from brackish.sources.store import Draft, StoredTables, TableStore
 
 MODEL = "word_tagger"
+CLUE_COUNTS = f"models/{MODEL}"
 
-# The model has a weight for every slot and tag, so both are bounded.
-MAX_TAGS = 256
-_CLUE_SLOTS = 2**15
+# Every row of the model has one count per tag.
+MAX_TAGS = 1000
+
+# From the most general clue about the word itself to the most specific.
+_OWN_CLUES = ("ending_1", "ending_2", "ending_3", "word")
+_NEIGHBOUR_CLUES = ("before", "after")
+# How many sightings the more general estimate is worth next to a clue's own counts.
+_OWN_SMOOTHING, _NEIGHBOUR_SMOOTHING = 1.0, 5.0
 
 
 def usable_sentences(sentences: DataFrame) -> DataFrame:
@@ -33,71 +38,88 @@ def usable_sentences(sentences: DataFrame) -> DataFrame:
 
 
 def _words_with_clues(sentences: DataFrame, *kept: Column | str) -> DataFrame:
-    """One row per word of `words`, with `word_no` from 1, the `word`, the `kept` columns, and hashed `features`."""
-    word = F.col("word")
-    before, after = (F.right(F.get("words", F.col("index") + side), F.lit(3)) for side in (-1, 1))
-    clues = {
-        "word": word,
-        **{f"ending{length}": F.right(word, F.lit(length)) for length in (1, 2, 3, 4)},
-        "digit": word.rlike(r"\p{N}"),
-        "before": before,
-        "after": after,
-    }
-    rows = sentences.select("*", F.posexplode("words").alias("index", "word")).select(
+    """One row per word of `words`, with the `kept` columns, `word_no` from 1, and a column for each clue."""
+
+    def neighbour(side: int) -> Column:
+        return F.coalesce(F.substring(F.get("words", F.col("index") + side), -3, 3), F.lit(""))
+
+    return sentences.select("*", F.posexplode_outer("words").alias("index", "word")).where(F.isnotnull("word")).select(
         *kept,
         (F.col("index") + 1).alias("word_no"),
-        word,
-        F.array(*(F.concat_ws("=", F.lit(name), clue) for name, clue in clues.items())).alias("clues"),
+        "word",
+        *(F.substring("word", -length, length).alias(f"ending_{length}") for length in (1, 2, 3)),
+        neighbour(-1).alias("before"),
+        neighbour(1).alias("after"),
     )
-    return HashingTF(inputCol="clues", outputCol="features", numFeatures=_CLUE_SLOTS).transform(rows).drop("clues")
 
 
 def _given_tag() -> Column:
     return F.get("tags", "index").alias("tag")
 
 
+def _smoothed(clue: str, index: Column, fallback: Column, strength: float) -> Column:
+    """The chance of one tag given a clue, drawn towards `fallback` where the clue is rare."""
+    seen = F.coalesce(F.get(f"{clue}_counts", index), F.lit(0.0))
+    return (seen + strength * fallback) / (F.coalesce(f"{clue}_total", F.lit(0.0)) + strength)
+
+
 @dataclass(frozen=True)
 class Tagger:
-    """A trained model and the tags that its classes stand for. Trained on nothing, it predicts null."""
+    """`clues` has `(clue, value, counts, total)`, with one count for each tag of `tag_totals` in alphabetical order."""
 
-    model: LogisticRegressionModel | None
-    tags: Sequence[str]
+    clues: DataFrame
+    tag_totals: Mapping[str, int]
 
     @classmethod
-    def train(cls, sentences: DataFrame) -> Tagger:
-        """Learn from usable sentences with `words` and `tags`."""
-        tags = sorted(row[0] for row in sentences.select(F.explode("tags")).distinct().take(MAX_TAGS + 1))
-        if len(tags) > MAX_TAGS:
+    def train(cls, draft: Draft, sentences: DataFrame) -> Tagger:
+        """Learn from usable sentences with `words` and `tags`, save the model, and return the saved copy."""
+        words = _words_with_clues(sentences, _given_tag())
+        sightings = words.unpivot("tag", [*_OWN_CLUES, *_NEIGHBOUR_CLUES], "clue", "value")
+        counts = materialize(sightings.groupBy("clue", "value", "tag").count(), "tag-counts")
+
+        totals = dict(counts.where(F.col("clue") == "ending_1").groupBy("tag").sum("count").take(MAX_TAGS + 1))
+        if len(totals) > MAX_TAGS:
             raise ValueError(f"A tagger can tell at most {MAX_TAGS} word classes apart.")
-        if not tags:
-            return cls(None, tags)
-        label = F.array_position(F.lit(tags), F.col("tag")) - 1.0
-        examples = _words_with_clues(sentences, _given_tag()).select("features", label.alias("label"))
-        regression = LogisticRegression(family="multinomial", regParam=1e-5, standardization=False, maxIter=25, tol=1e-4)
-        return cls(regression.fit(examples), tags)
+        count = F.col("count").cast("double")
+        by_tag = F.array(*(F.sum(F.when(F.col("tag") == tag, count).otherwise(0.0)) for tag in sorted(totals)))
+        model = counts.groupBy("clue", "value").agg(by_tag.cast("array<double>").alias("counts"), F.sum(count).alias("total"))
+        draft.replace(CLUE_COUNTS, model)
+        draft.set_note(CLUE_COUNTS, totals)
+        return cls.load(draft)
 
     @classmethod
     def load(cls, store: StoredTables) -> Tagger:
-        return cls(load_model(store, MODEL, LogisticRegressionModel), store.note(f"tags/{MODEL}", []))
-
-    def save(self, draft: Draft) -> None:
-        save_model(draft, MODEL, self.model)
-        draft.set_note(f"tags/{MODEL}", list(self.tags))
+        return cls(store.read(CLUE_COUNTS), store.note(CLUE_COUNTS))
 
     def tag(self, sentences: DataFrame, *kept: Column | str) -> DataFrame:
-        """One row per word of `words`: the `kept` columns, `word_no`, `word` and the `predicted` tag."""
+        """One row per word of `words`: the `kept` columns, `word_no`, `word`, and two tags.
+
+        `predicted` is the likeliest tag in this context, and null only if training saw no tag at all. `usual_tag` is
+        the word's most frequent one in training, the first by name among equals, and null for an unseen word.
+        """
         words = _words_with_clues(sentences, *kept)
-        columns = words.drop("features").columns
-        if self.model is None:
-            return words.select(*columns, F.lit(None).cast("string").alias("predicted"))
-        predicted = F.get(F.lit(list(self.tags)), F.col("prediction").cast("int"))
-        return self.model.transform(words).select(*columns, predicted.alias("predicted"))
+        columns = words.columns[: len(kept) + 2]
+        for clue in (*_OWN_CLUES, *_NEIGHBOUR_CLUES):
+            known = self.clues.where(F.col("clue") == clue).drop("clue")
+            words = words.join(known.toDF(clue, f"{clue}_counts", f"{clue}_total"), clue, "left")
+
+        def likelihood(prior: Column, index: Column) -> Column:
+            chance = prior
+            for clue in _OWN_CLUES:
+                chance = _smoothed(clue, index, chance, _OWN_SMOOTHING)
+            for clue in _NEIGHBOUR_CLUES:
+                chance *= _smoothed(clue, index, prior, _NEIGHBOUR_SMOOTHING) / prior
+            return chance
+
+        tags, n_words = sorted(self.tag_totals), sum(self.tag_totals.values())
+        priors = F.lit([self.tag_totals[tag] / n_words for tag in tags]).cast("array<double>")
 
+        def best(scores: str) -> Column:
+            position = F.array_position(scores, F.array_max(scores)).cast("int")
+            return F.get(F.lit(tags).cast("array<string>"), position - 1)
 
-def usual_tags(sentences: DataFrame) -> DataFrame:
-    """Each `word` with the `usual_tag` that it has most often; the first by name among equals."""
-    counts = sentences.select(F.inline(F.arrays_zip("words", "tags"))).toDF("word", "tag").groupBy("word", "tag").count()
-    return counts.groupBy("word").agg(F.min_by("tag", F.struct(-F.col("count"), "tag")).alias("usual_tag"))
+        scored = with_column_once(words, "scores", F.transform(priors, likelihood))
+        return scored.select(*columns, best("scores").alias("predicted"), best("word_counts").alias("usual_tag"))
 
 
 def backtest(store: TableStore, sentences: DataFrame) -> DataFrame:
@@ -107,9 +129,7 @@ def backtest(store: TableStore, sentences: DataFrame) -> DataFrame:
     """
     training, test = (usable_sentences(sentences).where(F.col("fold") == fold) for fold in ("train", "test"))
     with store.draft() as draft:
-        Tagger.train(training).save(draft)
-        tagged = Tagger.load(draft).tag(test, "sentence_id", _given_tag())
-        compared = tagged.join(usual_tags(training), "word", "left")
+        tagged = materialize(Tagger.train(draft, training).tag(test, "sentence_id", _given_tag()), "tagged-words")
         baseline = F.coalesce("usual_tag", F.lit("NOUN"))
-        draft.replace(evaluation_table(MODEL), accuracies(compared, F.col("tag"), F.col("predicted"), baseline))
+        draft.replace(evaluation_table(MODEL), accuracies(tagged, F.col("tag"), F.col("predicted"), baseline))
     return tagged.select("sentence_id", "word_no", "word", "tag", "predicted")

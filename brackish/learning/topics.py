@@ -1,16 +1,20 @@
 """The themes of a set of comments, by online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.scratch import materialize_measured
 
-# The model holds a weight for every theme and word, so it knows only so many of the most frequent words.
+# The model holds a weight for every theme and word, so it knows only so many of the most widely used words.
 VOCABULARY_SIZE = 2**16
-_PASSES = 20
+# A word in more than this share of the posts, such as a search keyword, would lead every theme alike.
+MAX_POST_SHARE = 0.1
+
+_UPDATES = 20
+_LEAST_POSTS_PER_UPDATE = 2000
 
 
 def word_bags(posts: DataFrame, tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -19,25 +23,32 @@ def word_bags(posts: DataFrame, tokens: DataFrame, stop_words: DataFrame) -> Dat
     return posts.select("row_no").join(bags, "row_no", "left").withColumn("words", F.coalesce("words", F.array()))
 
 
+def _telling_words(bags: DataFrame, n_posts: int) -> list[str]:
+    usage = bags.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    telling = usage.where(F.col("count") <= max(MAX_POST_SHARE * n_posts, 1))
+    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+
+
 def theme_mixes(bags: DataFrame, themes: int = 6, leading_words: int = 8, seed: int = 1) -> DataFrame:
     """One row per post and `theme`, with the theme's `leading_words` and its `share` of the post.
 
-    A post's shares add up to one; a post without known words has equal ones. If no post has a word, there are no rows.
+    A post's shares add up to one; a post without known words has equal ones. Without any telling word there are no
+    themes, and so no rows.
     """
-    bags, totals = materialize_measured(bags, "word-bags", n_words=F.sum(F.size("words")))
-    if not totals["n_words"]:
+    bags, totals = materialize_measured(bags, "word-bags", n_posts=F.count("*"))
+    vocabulary = _telling_words(bags, totals["n_posts"])
+    if not vocabulary:
         return bags.limit(0).selectExpr("row_no", "1 AS theme", "words AS leading_words", "1D AS share")
 
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(bags)
-    counted = vectorizer.transform(bags)
-    lda = LDA(k=themes, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0, checkpointInterval=-1)
-    model = lda.fit(counted)
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(bags)
+    # The updates add up to at least two passes over the posts.
+    batch_share = min(1.0, max(2 / _UPDATES, _LEAST_POSTS_PER_UPDATE / totals["n_posts"]))
+    model = LDA(k=themes, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0).fit(counted)
 
-    vocabulary = vectorizer.vocabulary
     described = sorted(model.describeTopics(leading_words).collect())
     names = F.lit([[vocabulary[index] for index in theme.termIndices] for theme in described])
     mixes = model.transform(counted).select("row_no", vector_to_array("topicDistribution").alias("mix"))
-    return mixes.select("*", F.posexplode("mix").alias("index", "share")).select(
+    return mixes.select("*", F.posexplode_outer("mix").alias("index", "share")).select(
         "row_no",
         (F.col("index") + 1).alias("theme"),
         F.get(names, "index").alias("leading_words"),

@@ -85,30 +85,35 @@ def weighted_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.
     """PageRank over undirected links `(node, other, weight)`, each given once: `(node, link_weight, score)`.
 
     A node's score is `1 - damping` plus `damping` times what its neighbours pass on, each sharing its score by link
-    weight; the scores average 1. Every returned score is within the relative `tolerance` of the exact one: the job
-    stops only when no equation is off by more than `tolerance * (1 - damping)`, which implies that bound.
+    weight; the scores average 1. The job stops once it can prove that every score is within the relative `tolerance`
+    of the exact one.
 
     Undirected links give the iteration real eigenvalues within `damping` of zero, so Chebyshev's acceleration applies
-    (Golub and Varga, 1961). In the worst case it needs less than a third of the plain iteration's passes.
+    (Golub and Varga, 1961). It about halves the number of passes over the links.
     """
     edges = materialize(_both_ways(links.toDF("node", "other", "weight")), "links")
     nodes, totals = materialize_measured(
         edges.groupBy("node").agg(F.sum("weight").alias("link_weight")), "nodes", mean=F.avg("link_weight")
     )
-    floor = 1 - damping
-    guess = floor + damping * F.col("link_weight") / (totals["mean"] or 1.0)
-    state = nodes.withColumns({"score": guess, "earlier": guess})
-    momentum = 1.0
+    if totals["mean"] is None:
+        return nodes.withColumn("score", F.lit(1.0))
+
+    floor, relative_weight = 1 - damping, F.col("link_weight") / totals["mean"]
+    score, earlier, implied = F.col("score"), F.col("earlier"), F.col("implied")
+    # If no equation is off by more than misfit * floor * (1 + relative weight), then no score is off by more than
+    # misfit * (exact score + relative weight). The leverage turns the second part into a share of the score.
+    checks = {
+        "misfit": F.max(F.abs(implied - score) / (floor * (1 + relative_weight))),
+        "leverage": F.max(F.abs(F.try_divide(relative_weight, score))),
+    }
+    new_score = (floor + damping * F.sum(F.col("share") * F.col("weight"))).alias("implied")
+
+    state, momentum = nodes.withColumns(dict.fromkeys(("score", "earlier"), floor + damping * relative_weight)), 1.0
     for iteration in itertools.count():
         shares = state.selectExpr("node AS other", "score / link_weight AS share")
-        received = edges.join(shares, "other").groupBy("node").agg(F.expr("sum(share * weight) AS received"))
-        state, misfit = materialize_measured(
-            received.join(state, "node").withColumn("implied", floor + damping * F.col("received")),
-            "scores",
-            largest=F.expr("max(abs(implied - score))"),
-        )
-        if (misfit["largest"] or 0.0) <= tolerance * floor:
-            return state.selectExpr("node", "link_weight", "implied AS score")
-        step = F.col("earlier") + momentum * (F.col("implied") - F.col("earlier"))
-        state = state.select("node", "link_weight", step.alias("score"), F.col("score").alias("earlier"))
+        updates = edges.join(shares, "other").groupBy("node").agg(new_score)
+        state, found = materialize_measured(updates.join(state, "node"), "scores", **checks)
+        if found["misfit"] * (1 + found["leverage"] * (1 + tolerance)) <= tolerance:
+            return state.select("node", "link_weight", implied.alias("score"))
+        state = state.withColumns({"score": earlier + momentum * (implied - earlier), "earlier": score}).drop("implied")
         momentum = 1 / (1 - damping**2 * (momentum if iteration else 2) / 4)

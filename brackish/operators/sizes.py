@@ -1,16 +1,18 @@
-"""Decisions that depend on how large a frame is."""
+"""Decisions that depend on how large a frame is. Sizes come from file listings, so asking for one runs no job."""
 
 from pyspark.sql import DataFrame
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's own estimate of a frame's size. For a scan it comes from the sizes of the files."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's own estimate of a frame's size is within the session's broadcast threshold."""
+    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a frame is within the session's broadcast threshold."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+def input_bytes(df: DataFrame) -> int:
+    """The size of everything that a frame reads."""
+    scans = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(index).computeStats().sizeInBytes()) for index in range(scans.size()))
 
 
 def _cores(df: DataFrame) -> int:
@@ -19,7 +21,7 @@ def _cores(df: DataFrame) -> int:
 
 def _leaves_cores_idle(df: DataFrame) -> bool:
     """Whether the input may have row groups for no more than a quarter of the cores. One task reads a row group."""
-    return estimated_bytes(df) < _cores(df) * df.sparkSession._jconf.filesMaxPartitionBytes() // 4
+    return input_bytes(df) < _cores(df) * df.sparkSession._jconf.filesMaxPartitionBytes() // 4
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:
@@ -30,3 +32,13 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
 def cluster_by(df: DataFrame, *key: str) -> DataFrame:
     """Partition by a unique key, and keep adaptive execution from gathering a small input into few tasks."""
     return df.repartition(_cores(df), *key) if _leaves_cores_idle(df) else df.repartition(*key)
+
+
+def gather_for_writing(df: DataFrame, column: str) -> DataFrame:
+    """Bring rows with the same value together, but split a value that has too many for one task.
+
+    Rebalancing would hand an input smaller than one split to a single task, so that is dealt out to all cores.
+    """
+    if input_bytes(df) < df.sparkSession._jconf.filesMaxPartitionBytes():
+        return df.repartition(_cores(df), column)
+    return df.hint("rebalance", column)

@@ -1,6 +1,6 @@
 """The water-quality job: delivered CSV files to a layered warehouse with alerts, views, a snapshot and two reports."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from brackish.monitoring.temperature import FIRST_BAY, SECOND_BAY, compare_bays
 from brackish.operators.integrity import require_integrity
 from brackish.operators.profile import row_counts
-from brackish.plans.steps import run_steps
+from brackish.plans.steps import Step, run_steps
 from brackish.sources.files import folder_fingerprint, read_numbered_lines
 from brackish.sources.store import Draft, StoredTables, TableStore
+from brackish.sources.tables import SCHEMAS
 from brackish.warehouse import layers, views
 from brackish.warehouse.alerts import located_measurements, write_flags
 from brackish.warehouse.batch import Batch
 from brackish.warehouse.build import write_warehouse
 from brackish.warehouse.deliveries import load_files
+from brackish.warehouse.incremental import append_files
 from brackish.warehouse.layers import read_warehouse
+from brackish.warehouse.maintenance import apply_deletions, apply_rekeys
 from brackish.warehouse.model import FLAG_TABLES, KEYS
 from brackish.warehouse.snapshot import read_snapshot, write_snapshot
 from brackish.warehouse.staging import transformed_tables
@@ -49,10 +52,40 @@ def process(store: TableStore, read_lines: Callable[[], DataFrame], input_versio
         "stage": lambda draft: draft.replace_all(transformed_tables(draft.read(layers.SOURCE_READINGS))),
         "normalise": lambda draft: write_warehouse(draft, Batch.from_staged(draft.read(layers.STAGED_READINGS))),
         "flag": _flag_low_oxygen,
+    }
+    return _run_and_publish(store, steps, input_version)
+
+
+def add_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Add the files under `input_dir` that aren't loaded yet to a built warehouse, with their indicators and alerts."""
+    steps = {"add": lambda draft: append_files(draft, read_numbered_lines(spark, input_dir))}
+    return _run_and_publish(TableStore(spark, output_dir), steps, f"add {folder_fingerprint(spark, input_dir)}")
+
+
+def apply_edits(spark: SparkSession, edits_path: str, output_dir: str) -> DataFrame:
+    """Carry out a Parquet table of maintenance requests on a built warehouse: deletions first, then new serials."""
+    edits = spark.read.schema(SCHEMAS["warehouse_edits"]).parquet(edits_path)
+    steps = {"delete": lambda draft: apply_deletions(draft, edits), "rekey": lambda draft: apply_rekeys(draft, edits)}
+    return _run_and_publish(TableStore(spark, output_dir), steps, f"edit {folder_fingerprint(spark, edits_path)}")
+
+
+def query_views(spark: SparkSession, output_dir: str, statement: str) -> DataFrame:
+    """Run Spark SQL over a built warehouse: its tables by name, its three views, and `snapshot`."""
+    store = TableStore(spark, output_dir)
+    tables = read_warehouse(store)
+    for name, table in {**tables, "snapshot": read_snapshot(store)}.items():
+        table.createOrReplaceTempView(name)
+    views.publish_views(tables)
+    return spark.sql(statement)
+
+
+def _run_and_publish(store: TableStore, steps: Mapping[str, Step], input_version: str | None) -> DataFrame:
+    """Run steps that change the warehouse, and then bring all that is derived from it up to date."""
+    derived = {
         "snapshot": lambda draft: write_snapshot(draft, views.wide_view(read_warehouse(draft))),
         "report": _write_reports,
     }
-    run_steps(store, "water_quality", steps, input_version)
+    run_steps(store, "water_quality", {**steps, **derived}, input_version)
     views.publish_views(read_warehouse(store))
     return table_sizes(store)
 

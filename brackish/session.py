@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Readings compress some twentyfold, so even a megabyte of a file is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # A hot join key is split even where that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams accept rows however late, so their state only grows and belongs on disk.

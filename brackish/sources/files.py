@@ -14,24 +14,29 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = materialize(
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             _without_carriage_return(F.col("value")).alias("line"),
         ),
         "lines",
     )
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split"))
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split"))
     shifts = (
-        lines.groupBy("file_id", "split")
+        lines.groupBy("uri", "split")
         .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
-        .select("file_id", "split", (lines_so_far - F.col("last_position")).alias("shift"))
+        .select("uri", "split", _file_id(F.col("uri")), (lines_so_far - F.col("last_position")).alias("shift"))
     )
-    return lines.join(materialize(shifts, "splits"), ["file_id", "split"]).select(
+    return lines.join(materialize(shifts, "splits"), ["uri", "split"]).select(
         "file_id", (F.col("position") + F.col("shift")).alias("line_no"), "line"
     )
 
 
+def _file_id(uri: Column) -> Column:
+    """A file's location as its owner would write it, without percent escapes."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("file_id")
+
+
 def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
@@ -39,7 +44,7 @@ def _without_carriage_return(line: Column) -> Column:
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """`(file_id, content)` for all UTF-8 files under a path."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("content"))
+    return files.select(_file_id(F.col("_metadata.file_path")), F.col("value").alias("content"))
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

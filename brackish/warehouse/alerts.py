@@ -12,7 +12,7 @@ from brackish.operators.joins import with_parents
 from brackish.operators.keys import assign_keys, continue_keys, largest_key
 from brackish.operators.sets import conform, scan_with_children
 from brackish.parallel import in_parallel
-from brackish.sources.store import Draft, TableStore
+from brackish.sources.store import Draft
 from brackish.warehouse.layers import destination, read_warehouse
 from brackish.warehouse.model import FLAG_TABLES, KEYS, LOCATION
 
@@ -74,18 +74,22 @@ def write_flags(
     draft.replace(destination("alert"), alerts.withColumn("ind_id", F.col("ind_id") + largest_key(indicators, "ind_id")))
 
 
-def add_indicators(store: TableStore, batch: DataFrame) -> DataFrame:
-    """Append rows to the stored indicators by column name, and return the whole table.
+def append_rows(draft: Draft, table: str, batch: DataFrame) -> None:
+    """Append rows to the stored 'indicant' or 'alert' table by column name, converting them to its types.
 
     The rows get ids above those of all stored indicators and alerts. If the batch has no `ind_timestamp`, all its
     rows get the time of the load.
     """
-    flags = read_warehouse(store, FLAG_TABLES)
-    rows = conform(batch, flags["indicant"].drop("ind_id").schema, {"ind_timestamp": F.localtimestamp()})
-    keyed = continue_keys(rows, scan_with_children(flags, "indicant", flags.keys() - {"indicant"}), "ind_id")
-    with store.draft() as draft:
-        draft.append(destination("indicant"), keyed)
-    return store.read(destination("indicant"))
+    flags = read_warehouse(draft, FLAG_TABLES)
+    rows = conform(batch, flags[table].drop("ind_id").schema, {"ind_timestamp": F.localtimestamp()})
+    all_flags = scan_with_children(flags, "indicant", flags.keys() - {"indicant"})
+    draft.append(destination(table), continue_keys(rows, all_flags, "ind_id"))
+
+
+def append_flags(draft: Draft, located: DataFrame) -> None:
+    """Add the indicators and alerts of new readings to the stored ones."""
+    append_rows(draft, "indicant", low_oxygen_rows(located))
+    append_rows(draft, "alert", bloom_alert_rows(located))
 
 
 def with_place_and_unit(flags: DataFrame, tables: Tables) -> DataFrame:

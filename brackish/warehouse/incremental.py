@@ -1,7 +1,7 @@
 """Merging newly delivered files into a stored warehouse.
 
 Stored rows are never rewritten: every table only gains a folder of new rows. The new rows and the record of their
-files are published in one step, so a load that stops midway has loaded nothing and can simply be run again.
+files go into one draft, so a load that stops midway has loaded nothing and can simply be run again.
 """
 
 from functools import partial
@@ -13,7 +13,8 @@ from brackish.operators.integrity import require_integrity
 from brackish.operators.keys import continue_keys
 from brackish.operators.profile import reconcile_counts
 from brackish.parallel import in_parallel
-from brackish.sources.store import Draft, StoredTables, TableStore
+from brackish.sources.store import Draft, StoredTables
+from brackish.warehouse.alerts import append_flags, located_measurements
 from brackish.warehouse.batch import Batch
 from brackish.warehouse.build import measurement_rows, require_all_loaded
 from brackish.warehouse.deliveries import accepted_lines, bad_lines, file_ids, typed_readings
@@ -27,7 +28,7 @@ from brackish.warehouse.layers import (
     in_destination,
     read_warehouse,
 )
-from brackish.warehouse.model import CORE_TABLES, KEYS, NATURAL_KEYS
+from brackish.warehouse.model import CORE_TABLES, FLAG_TABLES, KEYS, NATURAL_KEYS
 from brackish.warehouse.staging import transformed_tables
 
 
@@ -47,14 +48,19 @@ def _append_deliveries(draft: Draft, lines: DataFrame) -> DataFrame:
 
 
 def append_staged(draft: Draft, staged: DataFrame) -> None:
-    """Add staged rows to the warehouse. Stored members keep their ids, and stored leases and serials their parents."""
-    stored = read_warehouse(draft, CORE_TABLES)
+    """Add staged rows to the warehouse. Stored members keep their ids, and stored leases and serials their parents.
+
+    If the warehouse has indicators and alerts, those of the new measurements are added too.
+    """
+    stored = read_warehouse(draft)
     batch, known = in_parallel(draft.spark, [partial(Batch.from_staged, staged), partial(KeyMap.of_tables, stored)])
     new = known.additions(batch.catalogue)
 
-    def append_measurements() -> None:
+    def append_measurements() -> DataFrame:
         facts = continue_keys(measurement_rows(batch, known + new), stored["measurement"], "mes_id")
-        require_all_loaded(draft, batch, draft.append(destination("measurement"), facts))
+        added = draft.append(destination("measurement"), facts)
+        require_all_loaded(draft, batch, added)
+        return added
 
     def append_dimensions() -> None:
         tables = dimension_tables(batch.catalogue, known + new, only=new)
@@ -62,21 +68,22 @@ def append_staged(draft: Draft, staged: DataFrame) -> None:
             tables[name] = tables[name].join(stored[name], KEYS[name].primary, "left_anti")
         draft.append_all(in_destination(tables))
 
-    in_parallel(draft.spark, [append_measurements, append_dimensions])
+    measurements, _ = in_parallel(draft.spark, [append_measurements, append_dimensions])
+    if stored.keys() >= set(FLAG_TABLES):
+        append_flags(draft, located_measurements({**read_warehouse(draft), "measurement": measurements}))
 
 
-def load_increment(store: TableStore, lines: DataFrame) -> DataFrame:
+def append_files(draft: Draft, lines: DataFrame) -> DataFrame:
     """Load the files among `lines` that aren't loaded yet. Returns each table's rows before, added and after.
 
     A rejected file isn't recorded as loaded, so it can be offered again once it is mended.
     """
-    before = read_warehouse(store, CORE_TABLES)
-    if len(before) < len(CORE_TABLES):
-        raise ValueError(f"No warehouse is stored under {store.root}; build one before adding to it.")
-    with store.draft() as draft:
-        append_staged(draft, _append_deliveries(draft, unloaded_lines(store, lines)))
-        after = read_warehouse(draft, CORE_TABLES)
-        require_integrity(after, KEYS)
+    before = read_warehouse(draft)
+    if not before.keys() >= set(CORE_TABLES):
+        raise ValueError(f"No warehouse is stored under {draft.root}; build one before adding to it.")
+    append_staged(draft, _append_deliveries(draft, unloaded_lines(draft, lines)))
+    after = read_warehouse(draft)
+    require_integrity(after, KEYS)
     return reconcile_counts(before, after).selectExpr(
         "table_name", "n_before", "n_after - n_before AS n_added", "n_after"
     )

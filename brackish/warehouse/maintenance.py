@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.functions.nulls import filled
-from brackish.operators import integrity
 from brackish.operators.graphs import follow_chains
-from brackish.operators.integrity import Tables, require_integrity
+from brackish.operators.integrity import Tables, cascade_delete, cascade_rekey, require_integrity
 from brackish.operators.joins import with_parents
 from brackish.operators.profile import reconcile_counts
 from brackish.scratch import materialize
-from brackish.sources.store import TableStore
+from brackish.sources.store import Draft
 from brackish.warehouse.layers import in_destination, read_warehouse
 from brackish.warehouse.model import KEYS, STATION
 
@@ -31,13 +30,12 @@ def deletion_targets(tables: Tables, edits: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def apply_deletions(store: TableStore, edits: DataFrame) -> DataFrame:
+def apply_deletions(draft: Draft, edits: DataFrame) -> DataFrame:
     """Delete the requested rows and all that depend on them. Returns each table's rows before, deleted and after."""
-    before = read_warehouse(store)
-    with store.draft() as draft:
-        draft.replace_all(in_destination(integrity.cascade_delete(before, KEYS, deletion_targets(before, edits))))
-        after = read_warehouse(draft)
-        require_integrity(after, KEYS)
+    before = read_warehouse(draft)
+    draft.replace_all(in_destination(cascade_delete(before, KEYS, deletion_targets(before, edits))))
+    after = read_warehouse(draft)
+    require_integrity(after, KEYS)
     return reconcile_counts(before, after).selectExpr(
         "table_name", "n_before", "n_before - n_after AS n_deleted", "n_after"
     )
@@ -70,20 +68,19 @@ def judged_rekeys(sensors: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def apply_rekeys(store: TableStore, edits: DataFrame) -> DataFrame:
+def apply_rekeys(draft: Draft, edits: DataFrame) -> DataFrame:
     """Change the requested serials in the sensors and their measurements, and store the refused requests.
 
     Returns one row per sensor: its serial before and after, the outcome, and its number of measurements afterwards.
     """
-    before = read_warehouse(store)
+    before = read_warehouse(draft)
     requests = materialize(judged_rekeys(before["sensor"], edits), "rekeys")
     granted = F.isnull("refusal")
     changes = requests.where(granted).selectExpr("serial_no AS old_key", "new_serial_no AS new_key")
-    with store.draft() as draft:
-        changed = in_destination(integrity.cascade_rekey(before, KEYS, "sensor", changes))
-        draft.replace_all({**changed, REFUSED_REKEYS: requests.where(~granted)})
-        after = read_warehouse(draft)
-        require_integrity(after, KEYS)
+    changed = in_destination(cascade_rekey(before, KEYS, "sensor", changes))
+    draft.replace_all({**changed, REFUSED_REKEYS: requests.where(~granted)})
+    after = read_warehouse(draft)
+    require_integrity(after, KEYS)
 
     outcomes = before["sensor"].join(requests, F.col("sns_id") == F.col("serial_no"), "left").select(
         F.col("sns_id").alias("old_sns_id"),

@@ -21,7 +21,7 @@ from brackish.sources.tables import read_table
 from brackish.warehouse import alerts, build, corrections, deliveries, dimensions, maintenance, snapshot, views
 from brackish.warehouse.batch import Batch
 from brackish.warehouse.dimensions import KeyMap
-from brackish.warehouse.incremental import load_increment
+from brackish.warehouse.incremental import append_files
 from brackish.warehouse.layers import in_destination, read_warehouse
 from brackish.warehouse.model import (
     DEPLOYMENT,
@@ -200,13 +200,12 @@ def indicators_with_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the readings under 8 mg/L to the stored indicators, without ids or times, and total the resulting table."""
     located, tables = _flagging(spark, data_dir)
-    store = TableStore.temporary(spark)
-    with store.draft() as draft:
-        alerts.write_indicators(draft, located)
     by_weight = (F.col("var_name") == OXYGEN) & (F.col("u_name") == MILLIGRAMS_PER_LITRE)
     batch = alerts.indicator_rows(located, by_weight & (F.col("mes_value") < _USUAL_OXYGEN_MG_PER_L), alerts.LOW_OXYGEN)
-    indicators = alerts.add_indicators(store, batch.drop("ind_timestamp"))
-    return alerts.indicator_totals(alerts.with_place_and_unit(indicators, tables))
+    with TableStore.temporary(spark).draft() as draft:
+        alerts.write_indicators(draft, located)
+        alerts.append_rows(draft, "indicant", batch.drop("ind_timestamp"))
+        return alerts.indicator_totals(alerts.with_place_and_unit(read_warehouse(draft)["indicant"], tables))
 
 
 def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +236,8 @@ def snapshot_waterbody_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered files to a warehouse of the readings, and count what each table gained."""
-    return load_increment(_stored_warehouse(spark, data_dir), _lines(spark, data_dir))
+    with _stored_warehouse(spark, data_dir).draft() as draft:
+        return append_files(draft, _lines(spark, data_dir))
 
 
 def reading_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,13 +250,14 @@ def reading_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the deletion requests, and count what each table lost."""
-    store = _stored_warehouse(spark, data_dir, with_flags=True)
-    return maintenance.apply_deletions(store, read_table(spark, data_dir, "warehouse_edits"))
+    with _stored_warehouse(spark, data_dir, with_flags=True).draft() as draft:
+        return maintenance.apply_deletions(draft, read_table(spark, data_dir, "warehouse_edits"))
 
 
 def cascade_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the requests for new serials, and list what became of each sensor."""
-    return maintenance.apply_rekeys(_stored_warehouse(spark, data_dir), read_table(spark, data_dir, "warehouse_edits"))
+    with _stored_warehouse(spark, data_dir).draft() as draft:
+        return maintenance.apply_rekeys(draft, read_table(spark, data_dir, "warehouse_edits"))
 
 
 def serial_successors(spark: SparkSession, data_dir: str) -> DataFrame:

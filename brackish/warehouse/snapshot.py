@@ -7,6 +7,7 @@ empty, too long for the file system, or differ from another only in case, and th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brackish.operators.sizes import gather_for_writing
 from brackish.sources.store import Draft, StoredTables, TableStore
 from brackish.warehouse.layers import SNAPSHOT
 
@@ -19,14 +20,9 @@ def _folder_of(wb_name: Column) -> Column:
 
 
 def write_snapshot(draft: Draft, wide: DataFrame) -> None:
-    # Rebalancing gathers a small waterbody in one file and spreads a large one over many tasks. Sorting lets a scan
-    # skip the row groups of other variables, and of waterbodies that share the folder.
-    laid_out = (
-        wide.withColumn(_FOLDER, _folder_of(F.col("wb_name")))
-        .hint("rebalance", _FOLDER)
-        .sortWithinPartitions(_FOLDER, "wb_name", "var_name")
-    )
-    draft.replace(SNAPSHOT, laid_out, partition_by=[_FOLDER])
+    gathered = gather_for_writing(wide.withColumn(_FOLDER, _folder_of(F.col("wb_name"))), _FOLDER)
+    # Sorting lets a scan skip the row groups of other variables, and of waterbodies that share the folder.
+    draft.replace(SNAPSHOT, gathered.sortWithinPartitions(_FOLDER, "wb_name", "var_name"), partition_by=[_FOLDER])
 
 
 def refresh_snapshot(store: TableStore, wide: DataFrame) -> None:

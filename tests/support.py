@@ -3,10 +3,18 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow
+from pyarrow import parquet
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from brackish.plain_sql import plain_sql
 from brackish.sources.tables import SCHEMAS, table_path
@@ -52,10 +60,92 @@ def assert_same_rows(actual, expected) -> None:
         assert close, f"{exact}: {ours} is not {theirs}"
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, statement_name: str) -> None:
-    """Compare names, types and rows with those of a plain SQL statement."""
+def assert_matches_sql(df: DataFrame, data_dir: str, statement_name: str) -> int:
+    """Compare names, types and rows with those of a plain SQL statement. Returns the number of rows."""
     with duck(data_dir) as connection:
         expected = connection.sql(plain_sql(statement_name))
         types = [SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
         assert df.dtypes == list(zip(expected.columns, types)), f"{df.dtypes} against {expected.columns} {types}"
-        assert_same_rows(df, expected.fetchall())
+        expected_rows = expected.fetchall()
+    assert_same_rows(df, expected_rows)
+    return len(expected_rows)
+
+
+def write_tables(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
+    """Make a data folder. Input tables that aren't given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name in SCHEMAS:
+        parquet.write_table(_arrow_table(tables.get(name, []), SCHEMAS[name]), table_path(str(folder), name))
+    return str(folder)
+
+
+def _arrow_table(rows: Iterable[tuple], schema: str) -> pyarrow.Table:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pyarrow.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows with a DDL schema, or with that of the input table of this name."""
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def reading(**changes) -> tuple:
+    """A sound source row with some values changed. Numbers and the time may be given as text."""
+    values = {
+        "waterbody": "Shad Bay",
+        "station": "Ledge",
+        "lease": "NA",
+        "latitude": "44.5",
+        "longitude": "-63.5",
+        "deployment_period": "2018-01-01 to 2018-12-31",
+        "timestamp": "2018-06-01 00:00",
+        "sensor": "probe-1",
+        "depth": "2",
+        "variable": "Temperature",
+        "value": "10",
+        "units": "degrees Celsius",
+        "mooring": "fixed",
+        **changes,
+    }
+    for name in ("latitude", "longitude", "depth", "value"):
+        values[name] = None if values[name] is None else Decimal(str(values[name]))
+    if isinstance(values["timestamp"], str):
+        values["timestamp"] = datetime.fromisoformat(values["timestamp"])
+    return tuple(values.values())
+
+
+def oxygen(value, **changes) -> tuple:
+    return reading(**{"variable": "Dissolved Oxygen", "units": "percent saturation", "value": value, **changes})
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: list, data_type="string") -> list:
+    """The results of a column function on some values, in order."""
+    rows = frame(spark, enumerate(values), f"position int, value {data_type}")
+    return [result for _, result in sorted(rows_of(rows.select("position", expression(rows["value"]))))]
+
+
+def column(df: DataFrame, name: str) -> list:
+    """The sorted values of a column without nulls."""
+    return sorted(row[0] for row in df.select(name).collect())
+
+
+def executed_plan(df: DataFrame) -> str:
+    """Run a frame and return the plan that adaptive execution ended up with."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
