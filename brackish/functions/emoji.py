@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -39,7 +40,7 @@ class EmojiSet:
         """Turn each listed emoji into its wording, without padding. A wording is not searched for emoji again."""
         if not self.wordings:
             return text
-        wordings = F.create_map(*(F.lit(item) for entry in self.wordings.items() for item in entry))
+        wordings = F.from_json(F.lit(json.dumps(dict(self.wordings))), "map<string,string>")
         found = F.regexp_extract_all(text, F.lit(self._pattern), 0)
         pieces = F.zip_with(
             F.split(text, self._pattern),

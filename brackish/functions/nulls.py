@@ -18,7 +18,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def filled(*names: str) -> Column:
     """Whether none of the named columns is null. Unlike `dropna`, this condition reaches a Parquet scan."""
-    return all_of(F.isnotnull(name) for name in names)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names) or "true")
 
 
 def null_sentinel(text: Column, placeholder: str = "NA") -> Column:

@@ -7,7 +7,7 @@ the neighbours then weigh in by naive Bayes. The model is a table, and tagging i
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,13 +19,14 @@ from brackish.scratch import materialize
 from brackish.sources.store import Draft, StoredTables, TableStore
 
 MODEL = "word_tagger"
-CLUE_COUNTS = f"models/{MODEL}"
+CLUE_WEIGHTS = f"models/{MODEL}"
 
-# Every row of the model has one count per tag.
+# Every row of the model has one weight per tag.
 MAX_TAGS = 1000
 
 # From the most general clue about the word itself to the most specific.
-_OWN_CLUES = ("ending_1", "ending_2", "ending_3", "word")
+_ENDINGS = {"ending_1": 1, "ending_2": 2, "ending_3": 3}
+_OWN_CLUES = (*_ENDINGS, "word")
 _NEIGHBOUR_CLUES = ("before", "after")
 # How many sightings the more general estimate is worth next to a clue's own counts.
 _OWN_SMOOTHING, _NEIGHBOUR_SMOOTHING = 1.0, 5.0
@@ -37,19 +38,15 @@ def usable_sentences(sentences: DataFrame) -> DataFrame:
     return sentences.where(complete & (F.array_size("words") == F.array_size("tags")))
 
 
-def _words_with_clues(sentences: DataFrame, *kept: Column | str) -> DataFrame:
-    """One row per word of `words`, with the `kept` columns, `word_no` from 1, and a column for each clue."""
-
-    def neighbour(side: int) -> Column:
-        return F.coalesce(F.substring(F.get("words", F.col("index") + side), -3, 3), F.lit(""))
-
-    return sentences.select("*", F.posexplode_outer("words").alias("index", "word")).where(F.isnotnull("word")).select(
-        *kept,
-        (F.col("index") + 1).alias("word_no"),
-        "word",
-        *(F.substring("word", -length, length).alias(f"ending_{length}") for length in (1, 2, 3)),
-        neighbour(-1).alias("before"),
-        neighbour(1).alias("after"),
+def _words_with_clues(sentences: DataFrame) -> DataFrame:
+    """One row per word of `words`, with its sentence's columns, `word_no` from 1, and a column for each clue."""
+    words = sentences.selectExpr("*", "posexplode_outer(words) AS (index, word)").where("word IS NOT NULL")
+    return words.selectExpr(
+        "*",
+        "index + 1 AS word_no",
+        *(f"right(word, {length}) AS {ending}" for ending, length in _ENDINGS.items()),
+        "coalesce(right(get(words, index - 1), 3), '') AS before",
+        "coalesce(right(get(words, index + 1), 3), '') AS after",
     )
 
 
@@ -57,15 +54,44 @@ def _given_tag() -> Column:
     return F.get("tags", "index").alias("tag")
 
 
-def _smoothed(clue: str, index: Column, fallback: Column, strength: float) -> Column:
-    """The chance of one tag given a clue, drawn towards `fallback` where the clue is rare."""
-    seen = F.coalesce(F.get(f"{clue}_counts", index), F.lit(0.0))
-    return (seen + strength * fallback) / (F.coalesce(f"{clue}_total", F.lit(0.0)) + strength)
+def _leading_tag(tags: Sequence[str], scores: str) -> Column:
+    """The first of the tags that has the highest score in an array column."""
+    position = F.expr(f"int(array_position({scores}, array_max({scores}))) - 1")
+    return F.get(F.lit(list(tags)).cast("array<string>"), position)
+
+
+def _smoothed(counts: str, fallback: str, strength: float) -> str:
+    """SQL for the chance of tag number `i` given a clue's counts, drawn towards `fallback` where the clue is rare."""
+    return f"(coalesce({counts}.by_tag[i], 0) + {strength}D * {fallback}) / (coalesce({counts}.total, 0) + {strength}D)"
+
+
+def _clue_weights(sightings: DataFrame, tag_totals: Mapping[str, int]) -> DataFrame:
+    """Turn `(clue, value, tag, count)` into the model. Smoothing is done here, once per clue rather than per word."""
+    tags = sorted(tag_totals)
+    by_tag = F.array(*(F.sum(F.when(F.col("tag") == tag, F.col("count"))) for tag in tags)).cast("array<double>")
+    seen = F.struct(by_tag.alias("by_tag"), F.sum("count").alias("total"))
+    clues = counts = materialize(sightings.groupBy("clue", "value").agg(seen.alias("seen")), "clue-counts")
+
+    by_endings = "prior"
+    for ending, length in _ENDINGS.items():
+        general = counts.where(F.col("clue") == ending).select("value", "seen").toDF(ending, f"{ending}_seen")
+        own_ending = F.when(F.col("clue").isin(*_OWN_CLUES[length:]), F.right("value", F.lit(length)))
+        clues = clues.withColumn(ending, own_ending).join(general, ending, "left")
+        by_endings = _smoothed(f"{ending}_seen", by_endings, _OWN_SMOOTHING)
+    chance = _smoothed("seen", by_endings, _OWN_SMOOTHING)
+    lift = f"{_smoothed('seen', 'prior', _NEIGHBOUR_SMOOTHING)} / prior"
+    weights = F.expr(f"transform(priors, (prior, i) -> if(clue IN {_NEIGHBOUR_CLUES}, {lift}, {chance})) AS weights")
+    priors = F.lit([tag_totals[tag] / sum(tag_totals.values()) for tag in tags]).cast("array<double>")
+    usual_tag = _leading_tag(tags, "seen.by_tag").alias("usual_tag")
+    return clues.withColumn("priors", priors).select("clue", "value", weights, usual_tag)
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """`clues` has `(clue, value, counts, total)`, with one count for each tag of `tag_totals` in alphabetical order."""
+    """`clues` has `(clue, value, weights, usual_tag)`, with a weight for each tag of `tag_totals` in order of name.
+
+    For a word or an ending, a weight is the tag's chance. For a neighbour, it is the factor by which that changes.
+    """
 
     clues: DataFrame
     tag_totals: Mapping[str, int]
@@ -73,23 +99,21 @@ class Tagger:
     @classmethod
     def train(cls, draft: Draft, sentences: DataFrame) -> Tagger:
         """Learn from usable sentences with `words` and `tags`, save the model, and return the saved copy."""
-        words = _words_with_clues(sentences, _given_tag())
-        sightings = words.unpivot("tag", [*_OWN_CLUES, *_NEIGHBOUR_CLUES], "clue", "value")
-        counts = materialize(sightings.groupBy("clue", "value", "tag").count(), "tag-counts")
-
-        totals = dict(counts.where(F.col("clue") == "ending_1").groupBy("tag").sum("count").take(MAX_TAGS + 1))
+        clues = [*_OWN_CLUES, *_NEIGHBOUR_CLUES]
+        words = _words_with_clues(sentences).select(_given_tag(), *clues)
+        sightings = words.unpivot("tag", clues, "clue", "value").groupBy("clue", "value", "tag").count()
+        sightings = materialize(sightings, "sightings")
+        totals = dict(sightings.where("clue = 'ending_1'").groupBy("tag").sum("count").take(MAX_TAGS + 1))
         if len(totals) > MAX_TAGS:
             raise ValueError(f"A tagger can tell at most {MAX_TAGS} word classes apart.")
-        count = F.col("count").cast("double")
-        by_tag = F.array(*(F.sum(F.when(F.col("tag") == tag, count).otherwise(0.0)) for tag in sorted(totals)))
-        model = counts.groupBy("clue", "value").agg(by_tag.cast("array<double>").alias("counts"), F.sum(count).alias("total"))
-        draft.replace(CLUE_COUNTS, model)
-        draft.set_note(CLUE_COUNTS, totals)
+        draft.replace(CLUE_WEIGHTS, _clue_weights(sightings, totals))
+        draft.set_note(CLUE_WEIGHTS, totals)
         return cls.load(draft)
 
     @classmethod
     def load(cls, store: StoredTables) -> Tagger:
-        return cls(store.read(CLUE_COUNTS), store.note(CLUE_COUNTS))
+        """The tagger that was last trained into a store."""
+        return cls(store.read(CLUE_WEIGHTS), store.note(CLUE_WEIGHTS))
 
     def tag(self, sentences: DataFrame, *kept: Column | str) -> DataFrame:
         """One row per word of `words`: the `kept` columns, `word_no`, `word`, and two tags.
@@ -97,29 +121,20 @@ class Tagger:
         `predicted` is the likeliest tag in this context, and null only if training saw no tag at all. `usual_tag` is
         the word's most frequent one in training, the first by name among equals, and null for an unseen word.
         """
-        words = _words_with_clues(sentences, *kept)
-        columns = words.columns[: len(kept) + 2]
+        words = _words_with_clues(sentences)
         for clue in (*_OWN_CLUES, *_NEIGHBOUR_CLUES):
             known = self.clues.where(F.col("clue") == clue).drop("clue")
-            words = words.join(known.toDF(clue, f"{clue}_counts", f"{clue}_total"), clue, "left")
-
-        def likelihood(prior: Column, index: Column) -> Column:
-            chance = prior
-            for clue in _OWN_CLUES:
-                chance = _smoothed(clue, index, chance, _OWN_SMOOTHING)
-            for clue in _NEIGHBOUR_CLUES:
-                chance *= _smoothed(clue, index, prior, _NEIGHBOUR_SMOOTHING) / prior
-            return chance
-
-        tags, n_words = sorted(self.tag_totals), sum(self.tag_totals.values())
-        priors = F.lit([self.tag_totals[tag] / n_words for tag in tags]).cast("array<double>")
-
-        def best(scores: str) -> Column:
-            position = F.array_position(scores, F.array_max(scores)).cast("int")
-            return F.get(F.lit(tags).cast("array<string>"), position - 1)
-
-        scored = with_column_once(words, "scores", F.transform(priors, likelihood))
-        return scored.select(*columns, best("scores").alias("predicted"), best("word_counts").alias("usual_tag"))
+            words = words.join(known.toDF(clue, f"{clue}_weights", f"{clue}_tag"), clue, "left")
+        words = words.withColumn("own_weights", F.coalesce(*(f"{clue}_weights" for clue in reversed(_OWN_CLUES))))
+        tags = sorted(self.tag_totals)
+        scores = ", ".join(
+            f"coalesce(own_weights[{index}], {self.tag_totals[tag]})"
+            f" * coalesce(before_weights[{index}], 1) * coalesce(after_weights[{index}], 1)"
+            for index, tag in enumerate(tags)
+        )
+        scored = with_column_once(words, "scores", F.expr(f"cast(array({scores}) AS array<double>)"))
+        predicted = _leading_tag(tags, "scores").alias("predicted")
+        return scored.select(*kept, "word_no", "word", predicted, F.col("word_tag").alias("usual_tag"))
 
 
 def backtest(store: TableStore, sentences: DataFrame) -> DataFrame:

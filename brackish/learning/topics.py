@@ -6,6 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brackish.operators.sizes import spread
 from brackish.scratch import materialize_measured
 
 # The model holds a weight for every theme and word, so it knows only so many of the most widely used words.
@@ -40,7 +41,7 @@ def theme_mixes(bags: DataFrame, themes: int = 6, leading_words: int = 8, seed:
     if not vocabulary:
         return bags.limit(0).selectExpr("row_no", "1 AS theme", "words AS leading_words", "1D AS share")
 
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(bags)
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(spread(bags, "row_no"))
     # The updates add up to at least two passes over the posts.
     batch_share = min(1.0, max(2 / _UPDATES, _LEAST_POSTS_PER_UPDATE / totals["n_posts"]))
     model = LDA(k=themes, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0).fit(counted)

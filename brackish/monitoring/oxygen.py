@@ -26,11 +26,14 @@ def episodes(readings: DataFrame, max_gap: timedelta = timedelta(hours=24)) -> D
     """Unbroken runs of hypoxic instants per oxygen sensor, with their start, end, length and low point.
 
     An instant has the lowest of its values. A normal instant ends an episode, and so does a silence above `max_gap`.
+    So a normal instant matters only in a stretch of that length which also has a hypoxic one; no others are sorted.
     """
     series = ["waterbody", "station", "sensor", "depth", "units"]
+    stretch = F.xxhash64(*series, day_block("timestamp", max_gap.days + 1))
+    rows = oxygen_rows(readings).where(filled("sensor", "depth")).withColumn("stretch", stretch)
+    troubled = materialize(rows.where(is_hypoxic()).select("stretch").distinct(), "hypoxic-stretches")
     instants = (
-        oxygen_rows(readings)
-        .where(filled("sensor", "depth"))
+        rows.join(troubled, "stretch", "left_semi")
         .groupBy(*series, "timestamp")
         .agg(F.min("value").alias("value"))
         .withColumn("variable", F.lit(OXYGEN))

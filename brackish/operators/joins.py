@@ -19,5 +19,5 @@ def with_parents(tables: Tables, model: KeyModel, name: str) -> DataFrame:
         described = with_parents(tables, model, parent)
         if model[parent].foreign and fits_broadcast(tables[parent]):
             described = F.broadcast(described)
-        rows = rows.join(described, F.col(column) == F.col(model[parent].primary))
+        rows = rows.join(described, F.expr(f"`{column}` = `{model[parent].primary}`"))
     return rows

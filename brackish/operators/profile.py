@@ -5,42 +5,49 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brackish.operators.sets import union_labelled
+from brackish.operators.sets import union_all, union_labelled
 
 # A block of 2^20 neighbouring values of a unique integer column holds at most that many rows.
 POSITION_BLOCK_BITS = 20
 
 
+def _tallies(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`(table_name, n)` with a one for every row of every table, and a zero so that an empty table appears too."""
+    ones = union_all(df.select(F.lit(name), F.lit(1)).toDF("table_name", "n") for name, df in tables.items())
+    zeros = ones.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(tables))), F.lit(0))
+    return ones.union(zeros)
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`(table_name, n_rows)` for every table, empty ones included, counted in a single stage."""
-    rows = union_labelled({name: df.select(F.lit(1).alias("n_rows")) for name, df in tables.items()}, "table_name")
-    names = rows.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(tables))), F.lit(0))
-    return rows.union(names).groupBy("table_name").agg(F.sum("n_rows").alias("n_rows"))
+    return _tallies(tables).groupBy("table_name").agg(F.sum("n").alias("n_rows"))
 
 
 def reconcile_counts(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
     """`(table_name, n_before, n_after)` for two states of the same tables."""
-    earlier = row_counts(before).withColumnRenamed("n_rows", "n_before")
-    return earlier.join(row_counts(after).withColumnRenamed("n_rows", "n_after"), "table_name")
+    tallies = union_labelled({"before": _tallies(before), "after": _tallies(after)}, "state")
+    counts = (F.expr(f"sum(if(state = '{state}', n, 0)) AS n_{state}") for state in ("before", "after"))
+    return tallies.groupBy("table_name").agg(*counts)
 
 
 def profile_table(df: DataFrame) -> DataFrame:
     """One row per column: its name, position and type, the table's row count, and how many values are not null."""
-    numbered = df.toDF(*(f"column_{number}" for number in range(1, len(df.columns) + 1)))
-    columns = (
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(number).alias("column_no"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count(f"column_{number}").alias("non_null"),
+    plain_names = [f"column_{index}" for index in range(len(df.columns))]
+    counts = ", ".join(f"count({name})" for name in plain_names)
+    types = [data_type for _, data_type in df.dtypes]
+    return (
+        df.toDF(*plain_names)
+        .selectExpr("count(*) AS n_rows", f"array({counts}) AS counts")
+        .selectExpr("n_rows", "posexplode(counts) AS (index, non_null)")
+        .withColumns({"names": F.lit(df.columns), "types": F.lit(types)})
+        .selectExpr(
+            "names[index] AS column_name", "index + 1 AS column_no", "types[index] AS data_type", "n_rows", "non_null"
         )
-        for number, field in enumerate(df.schema, start=1)
     )
-    return numbered.agg(F.array(*columns).alias("profile")).select(F.inline("profile"))
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`profile_table` for several tables, with their `table_name`."""
     return union_labelled({name: profile_table(df) for name, df in tables.items()}, "table_name")
 
 

@@ -1,6 +1,7 @@
 """Checking CSV records against a declared schema, and converting the good ones. A schema maps names to Spark types."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +10,17 @@ from brackish.functions.csv import fails_to_convert, field_text, is_well_quoted,
 from brackish.operators.costly import with_column_once
 
 
-def with_field_texts(df: DataFrame, record: str, schema: Mapping[str, str], missing: tuple[str, ...] = ()) -> DataFrame:
-    """Add `fields`, and the text of each field under its column's name. Texts listed in `missing` become null."""
+@cache
+def _text_of_field(index: int, missing: tuple[str, ...]) -> Column:
+    field = F.get("fields", index)
+    spellings = [spelling for word in missing for spelling in (word, f'"{word}"')]
+    return F.when(~field.isin(spellings), field_text(field)) if missing else field_text(field)
 
-    def text(index: int) -> Column:
-        field = F.get("fields", index)
-        spellings = [spelling for word in missing for spelling in (word, f'"{word}"')]
-        return F.when(~field.isin(spellings), field_text(field)) if missing else field_text(field)
 
+def with_field_texts(df: DataFrame, record: str, schema: Mapping[str, str], missing: tuple[str, ...] = ()) -> DataFrame:
+    """Add `fields`, and the text of each field under its column's name. Texts listed in `missing` become null."""
     split = with_column_once(df, "fields", split_fields(F.col(record)))
-    return split.withColumns({name: text(index) for index, name in enumerate(schema)})
+    return split.withColumns({name: _text_of_field(index, missing) for index, name in enumerate(schema)})
 
 
 def with_fault(texts: DataFrame, record: str, schema: Mapping[str, str]) -> DataFrame:

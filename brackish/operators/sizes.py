@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# One task gets through a table of up to this size sooner than Spark can schedule a shuffle.
+TINY_TABLE_BYTES = 2**20
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's own estimate of a frame's size is within the session's broadcast threshold."""
@@ -34,11 +37,17 @@ def cluster_by(df: DataFrame, *key: str) -> DataFrame:
     return df.repartition(_cores(df), *key) if _leaves_cores_idle(df) else df.repartition(*key)
 
 
-def gather_for_writing(df: DataFrame, column: str) -> DataFrame:
+def unsplit_if_tiny(table: DataFrame) -> DataFrame:
+    """Read a tiny table as one partition, on which Spark plans groupings and windows without a shuffle."""
+    return table.coalesce(1) if input_bytes(table) <= TINY_TABLE_BYTES else table
+
+
+def gather_for_writing(df: DataFrame, column: str, split_by: str) -> DataFrame:
     """Bring rows with the same value together, but split a value that has too many for one task.
 
-    Rebalancing would hand an input smaller than one split to a single task, so that is dealt out to all cores.
+    Rebalancing would hand an input smaller than one split to very few tasks. That is instead cut into one range per
+    core, in which a hot value is divided along `split_by`.
     """
     if input_bytes(df) < df.sparkSession._jconf.filesMaxPartitionBytes():
-        return df.repartition(_cores(df), column)
+        return df.repartitionByRange(_cores(df), column, split_by)
     return df.hint("rebalance", column)

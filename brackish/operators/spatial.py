@@ -9,7 +9,7 @@ where neither settles it are the boxes split and looked at again.
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.operators.graphs import connected_components
@@ -17,6 +17,8 @@ from brackish.operators.sets import union_all
 from brackish.scratch import materialize, materialize_measured
 
 EARTH_RADIUS_KM = 6371.0
+# With a shorter reach, the cells would be too many to number with a bigint.
+MIN_REACH_KM = 0.02
 
 # Coordinates are integers in which a cell is 2^32 wide, and the reach is a shade more than the cell's diagonal.
 _CELL_BITS = 32
@@ -25,63 +27,58 @@ _BITS_PER_SPLIT = 2
 # Boxes with at most this many places are split straight into single places.
 _FEW_PLACES = 16
 
-_AXES = "xyz"
-# One of each two opposite steps to a cell that may be within reach.
-_FORWARD_STEPS = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+# What one step along each axis adds to a cell's number.
+_STRIDES = {"x": 2**42, "y": 2**21, "z": 1}
+# What the steps to all cells that may be within reach add to it.
+_STEPS = [
+    x * _STRIDES["x"] + y * _STRIDES["y"] + z * _STRIDES["z"] for x, y, z in itertools.product(range(-2, 3), repeat=3)
+]
 
 
 def proximity_groups(places: DataFrame, latitude: str, longitude: str, reach_km: float) -> DataFrame:
     """Add a `group` that places share exactly if hops of at most `reach_km` along the surface connect them."""
+    if reach_km < MIN_REACH_KM:
+        raise ValueError(f"The reach must be at least {MIN_REACH_KM} km.")
     radius = _REACH / (2 * math.sin(reach_km / (2 * EARTH_RADIUS_KM)))
-    north, east = F.radians(latitude), F.radians(longitude)
-    direction = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
-    point = F.struct(*(F.floor(part * radius).alias(axis) for axis, part in zip(_AXES, direction)))
-    points = materialize(places.withColumn("_point", point), "places")
+    north, east = f"radians(`{latitude}`)", f"radians(`{longitude}`)"
+    direction = {"x": f"cos({north}) * cos({east})", "y": f"cos({north}) * sin({east})", "z": f"sin({north})"}
+    point = ", ".join(f"floor({part} * {radius}D) AS {axis}" for axis, part in direction.items())
+    cell = " + ".join(f"shiftright(_point.{axis}, {_CELL_BITS}) * {stride}" for axis, stride in _STRIDES.items())
+    points = materialize(places.selectExpr("*", f"struct({point}) AS _point").withColumn("_cell", F.expr(cell)), "places")
 
-    components = connected_components(_linked_cells(points)).toDF("_cell", "_component")
-    return (
-        points.withColumn("_cell", _box_key(_CELL_BITS))
-        .join(materialize(components, "components"), "_cell", "left")
-        .select(*places.columns, F.coalesce("_component", "_cell").alias("group"))
-    )
+    components = materialize(connected_components(_linked_cells(points)), "components").toDF("_cell", "_component")
+    group = F.coalesce("_component", "_cell").alias("group")
+    return points.join(components, "_cell", "left").select(*places.columns, group)
 
 
-def _box_key(bits: int) -> Column:
-    return F.struct(*(F.shiftright(f"_point.{axis}", bits).alias(axis) for axis in _AXES))
+def _per_axis(template: str) -> str:
+    """SQL for a struct that holds, for each axis, the template with `{0}` standing for the axis."""
+    return f"struct({', '.join(f'{template.format(axis)} AS {axis}' for axis in _STRIDES)})"
 
 
-def _boxes(points: DataFrame, bits: int, parent_bits: int) -> DataFrame:
-    """`(parent, box)` for the occupied cubes of width 2^bits; a box has its key, bounds, size and one sample place."""
+def _within_reach(extent: str) -> str:
+    """SQL for whether a distance, given as a template for its extent along the axis `{0}`, is at most the reach."""
+    return " + ".join(f"pow({extent.format(axis)}, 2)" for axis in _STRIDES) + f" <= {_REACH**2}D"
 
-    def corner(bound) -> Column:
-        return F.struct(*(bound(f"_point.{axis}").alias(axis) for axis in _AXES))
 
-    return (
-        points.groupBy(_box_key(parent_bits).alias("parent"), _box_key(bits).alias("key"))
-        .agg(
-            corner(F.min).alias("low"),
-            corner(F.max).alias("high"),
-            F.min("_point").alias("sample"),
-            F.count("*").alias("size"),
-        )
-        .select("parent", F.struct("key", "low", "high", "sample", "size").alias("box"))
-    )
+def _boxes(points: DataFrame, bits: int, parent: str) -> DataFrame:
+    """`(parent, box)` for the occupied cubes of width 2^bits; a box has its key, bounds, size and one sample place."""
+    low, high = _per_axis("min(_point.{0})"), _per_axis("max(_point.{0})")
+    box = f"struct(key, {low} AS low, {high} AS high, min(_point) AS sample, count(*) AS size) AS box"
+    keyed = points.selectExpr("_point", f"{parent} AS parent", f"{_box_key(bits)} AS key")
+    return keyed.groupBy("parent", "key").agg(F.expr(box)).drop("key")
 
 
-def _within_reach(extent: str) -> Column:
-    """Whether a distance, given as an SQL template for its extent along `{0}`, is at most the reach."""
-    return F.expr(" + ".join(f"pow({extent.format(axis)}, 2)" for axis in _AXES)) <= _REACH**2
+def _box_key(bits: int) -> str:
+    return _per_axis(f"shiftright(_point.{{0}}, {bits})")
 
 
 def _nearby_cells(points: DataFrame) -> DataFrame:
-    cells = _boxes(points, _CELL_BITS, _CELL_BITS)
-    steps = ", ".join(f"struct({x} AS x, {y} AS y, {z} AS z)" for x, y, z in _FORWARD_STEPS)
-    neighbour = F.struct(*((F.col(f"cell.{axis}") + F.col(f"step.{axis}")).alias(axis) for axis in _AXES))
-    return (
-        cells.selectExpr("parent AS cell", "box AS a", f"explode(array({steps})) AS step")
-        .select("cell", "a", neighbour.alias("other_cell"))
-        .join(cells.toDF("other_cell", "b"), "other_cell")
-    )
+    """`(cell, other_cell, a, b)`: each two occupied cells that may be within reach, once, with their boxes."""
+    cells = _boxes(points, _CELL_BITS, parent="_cell")
+    neighbours = ", ".join(f"parent + {step}" for step in _STEPS if step > 0)
+    around = cells.selectExpr("parent AS cell", "box AS a", f"explode(array({neighbours})) AS other_cell")
+    return around.join(cells.toDF("other_cell", "b"), "other_cell")
 
 
 def _linked_cells(points: DataFrame) -> DataFrame:
@@ -91,20 +88,17 @@ def _linked_cells(points: DataFrame) -> DataFrame:
     does_link = _within_reach("a.sample.{0} - b.sample.{0}")
     pairs, bits, links = _nearby_cells(points), _CELL_BITS, []
     while True:
-        pairs, unsettled = materialize_measured(
-            pairs.where(may_link).withColumn("linked", does_link),
-            "box-pairs",
-            largest=F.expr("max(if(linked, NULL, greatest(a.size, b.size)))"),
+        judged = pairs.where(may_link).selectExpr(
+            *cell_pair, "a.key AS a_key", "b.key AS b_key", "greatest(a.size, b.size) AS size", f"{does_link} AS linked"
         )
-        links.append(pairs.where("linked").select(cell_pair).distinct())
+        judged, unsettled = materialize_measured(judged, "box-pairs", largest=F.expr("max(if(linked, NULL, size))"))
+        links.append(judged.where("linked").select(cell_pair).distinct())
         if unsettled["largest"] is None:
             return union_all(links)
         finer = 0 if unsettled["largest"] <= _FEW_PLACES else bits - _BITS_PER_SPLIT
-        parts, bits = _boxes(points, finer, bits), finer
+        parts, bits = _boxes(points, finer, parent=_box_key(bits)), finer
         pairs = (
-            pairs.join(links[-1], cell_pair, "left_anti")
-            .select(*cell_pair, F.col("a.key").alias("a_key"), F.col("b.key").alias("b_key"))
+            judged.join(links[-1], cell_pair, "left_anti")
             .join(parts.toDF("a_key", "a"), "a_key")
             .join(parts.toDF("b_key", "b"), "b_key")
-            .select(*cell_pair, "a", "b")
         )

@@ -9,6 +9,7 @@ from brackish.functions.times import reading_year
 from brackish.operators.integrity import key_violations
 from brackish.operators.profile import distinct_values
 from brackish.operators.sets import union_labelled
+from brackish.scratch import materialize
 from brackish.warehouse.corrections import READING_IDENTITY
 from brackish.warehouse.model import STATION
 from brackish.warehouse.staging import DESCRIPTION, LOOKUP_COLUMNS, is_faulty, reading_rules
@@ -91,9 +92,14 @@ def source_listings(readings: DataFrame) -> DataFrame:
 
 
 def repeats(readings: DataFrame) -> DataFrame:
-    """Readings stored more than once. With `n_values` above one, the copies contradict each other."""
+    """Readings stored more than once. With `n_values` above one, the copies contradict each other.
+
+    A first pass counts hashes of the identities, so only the few rows whose hash recurs are grouped in full.
+    """
+    hashed = readings.where(filled(*READING_IDENTITY)).withColumn("hash", F.xxhash64(*READING_IDENTITY))
+    recurring = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"), "recurring-hashes")
     return (
-        readings.where(filled(*READING_IDENTITY))
+        hashed.join(recurring, "hash", "left_semi")
         .groupBy(*READING_IDENTITY)
         .agg(
             F.count("*").alias("n_rows"),

@@ -1,6 +1,5 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import re
 import tempfile
 import threading
 import uuid
@@ -8,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from brackish.operators.sizes import unsplit_if_tiny
 from brackish.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="brackish-"))
     return context.getCheckpointDir()
@@ -50,7 +50,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     the table is under the session's broadcast threshold; beyond it, it is a plain shuffle join, in which adaptive
     execution splits hot keys. An aggregate joined in place would get neither.
     """
-    return write_and_read(df, scratch_folder(df.sparkSession, label))
+    return unsplit_if_tiny(write_and_read(df, scratch_folder(df.sparkSession, label)))
 
 
 def materialize_measured(df: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

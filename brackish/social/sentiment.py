@@ -1,40 +1,40 @@
 """Sentiment by lexicon and rules, after Hutto and Gilbert, "VADER" (ICWSM 2014).
 
-Each post is exploded into words that carry the little context the rules need, so nothing is sorted or windowed. The
-words are joined to the lexicon and summed back into one row per post before any shuffle. Sums are exact decimals:
-a post whose words cancel out is neutral in whatever order they are added.
+Each post is exploded into words that carry the little context the rules need, so no window is involved. The words are
+joined to the lexicon and summed back into one row per post before any shuffle. Sums are exact decimals: a post whose
+words cancel out is neutral in whatever order they are added.
 """
 
-from collections.abc import Mapping
-from decimal import Decimal
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brackish.functions.numbers import label_by_sign, rounded_ratio
-from brackish.functions.text import NON_SPACE, SPACE, lowercase
+from brackish.functions.numbers import label_by_sign
+from brackish.functions.text import NON_SPACE, SPACE
 
 # The method's published constants.
-CAPITALS_BOOST = Decimal("0.733")
-MODIFIER_BOOST = Decimal("0.293")
-MODIFIER_FADE = {1: Decimal("1"), 2: Decimal("0.95"), 3: Decimal("0.9")}
-NEGATION_FACTOR = Decimal("-0.74")
+CAPITALS_BOOST = 0.733
+MODIFIER_BOOST = 0.293
+MODIFIER_FADE = {1: 1, 2: 0.95, 3: 0.9}
+NEGATION_FACTOR = -0.74
 CONTRAST_WORD = "but"
-BEFORE_CONTRAST, AFTER_CONTRAST = Decimal("0.5"), Decimal("1.5")
-EXCLAMATION_BOOST, MAX_EXCLAMATIONS = Decimal("0.292"), 4
-QUESTION_BOOST, MANY_QUESTIONS_BOOST = Decimal("0.18"), Decimal("0.96")
+BEFORE_CONTRAST, AFTER_CONTRAST = 0.5, 1.5
+EXCLAMATION_BOOST, MAX_EXCLAMATIONS = 0.292, 4
+QUESTION_BOOST, MANY_QUESTIONS_BOOST = 0.18, 0.96
 COMPOUND_SOFTNESS = 15
 
 LABELS = ("negative", "neutral", "positive")
-SCORES = ("neg", "neu", "pos", "compound")
+SHARES = ("neg", "neu", "pos")
+SCORES = (*SHARES, "compound")
 
 # Two or more characters between white space, without the ASCII punctuation at either end.
 _WORD_END = rf"[^{SPACE}\p{{Punct}}]"
 _WORD = f"{_WORD_END}{NON_SPACE}*{_WORD_END}"
-_EXACT = "decimal(24,12)"
 
 
 def scoring_words(text: Column) -> Column:
+    """The words of a text as the lexicon would list them, but still in their own case."""
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
@@ -45,12 +45,12 @@ def sentiment_label(compound: Column) -> Column:
 
 def compound_total() -> Column:
     """Aggregate: the exact sum of the four-place compound scores."""
-    return F.sum(F.col("compound").cast("decimal(8,4)"))
+    return F.expr("sum(cast(compound AS decimal(8,4)))")
 
 
 def opinion_words(posts: DataFrame, lexicon: DataFrame, key: str, text: str) -> DataFrame:
     """One row per word with a valence: its post's key, `word_no` from 1, `token`, and the `adjusted` valence."""
-    words = _with_valence(_words_in_context(posts, key, text, {}), lexicon).where(F.isnotnull("valence"))
+    words = _with_valence(_words_in_context(posts, key, text), lexicon).where("valence IS NOT NULL")
     return _adjust(words, lexicon).select(key, "word_no", "token", F.col("adjusted").cast("double"))
 
 
@@ -61,99 +61,95 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame, key: str, text: str) -
     post's first word, so the scores don't have to be joined back.
     """
     others = {f"_kept_{index}": name for index, name in enumerate(posts.columns) if name != key}
-    riders = {"_emphasis": _emphasis(F.col(text)), **{alias: F.col(name) for alias, name in others.items()}}
-    words = _with_valence(_words_in_context(posts, key, text, riders), lexicon)
-    adjusted = F.col("adjusted")
-    sums = (
-        _adjust(words.where((F.col("word_no") == 1) | F.isnotnull("valence")), lexicon)
-        .groupBy(key)
-        .agg(
-            *(F.first(name, ignorenulls=True).alias(name) for name in riders),
-            F.max("n_words").alias("_n_words"),
-            F.count_if(adjusted != 0).alias("_n_opinions"),
-            F.sum(F.when(adjusted != 0, adjusted).otherwise(0)).alias("_balance"),
-            F.sum(F.when(adjusted > 0, adjusted + 1).otherwise(0)).alias("_for"),
-            F.sum(F.when(adjusted < 0, 1 - adjusted).otherwise(0)).alias("_against"),
-        )
-    )
-    return _with_scores(sums).withColumnsRenamed(others).select(*posts.columns, *SCORES)
-
-
-def _in_capitals(word: Column) -> Column:
-    return ~word.rlike(r"\p{Ll}") & word.rlike(r"\p{Lu}")
-
-
-def _emphasis(text: Column) -> Column:
-    def count(mark: str) -> Column:
-        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
-
-    exclaiming = F.least(count("!"), F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION_BOOST
-    asking = F.when(count("?") > 3, MANY_QUESTIONS_BOOST).when(count("?") > 1, count("?") * QUESTION_BOOST)
-    return exclaiming + asking.otherwise(0)
-
-
-def _words_in_context(posts: DataFrame, key: str, text: str, riders: Mapping[str, Column]) -> DataFrame:
+    riders = {"_emphasis": _emphasis(text), **{alias: F.col(name) for alias, name in others.items()}}
+    words = _with_valence(_words_in_context(posts.withColumns(riders), key, text, list(riders)), lexicon)
+    totals = [
+        *(f"first({name}) IGNORE NULLS AS {name}" for name in riders),
+        "max(n_words) AS n_words",
+        "count_if(adjusted != 0) AS n_opinions",
+        "sum(coalesce(adjusted, 0.0)) AS balance",
+        "sum(if(adjusted > 0, adjusted + 1, 0.0)) AS in_favour",
+        "sum(if(adjusted < 0, 1 - adjusted, 0.0)) AS against",
+    ]
+    sums = _adjust(words.where("word_no = 1 OR valence IS NOT NULL"), lexicon).groupBy(key).agg(*map(F.expr, totals))
+    scored = _with_scores(sums).select(key, *others, *SCORES)
+    return scored.withColumnsRenamed(others).select(*posts.columns, *SCORES)
+
+
+def _in_capitals(word: str) -> str:
+    return rf"({word} NOT RLIKE r'\p{{Ll}}' AND {word} RLIKE r'\p{{Lu}}')"
+
+
+def _emphasis(text: str) -> Column:
+    exclamations, questions = (f"(octet_length(`{text}`) - octet_length(replace(`{text}`, '{m}')))" for m in "!?")
+    return F.expr(f"""
+        least({exclamations}, {MAX_EXCLAMATIONS}) * {EXCLAMATION_BOOST} + CASE
+            WHEN {questions} > 3 THEN {MANY_QUESTIONS_BOOST}
+            WHEN {questions} > 1 THEN {questions} * {QUESTION_BOOST}
+            ELSE 0.0
+        END
+    """)
+
+
+def _words_in_context(posts: DataFrame, key: str, text: str, riders: Sequence[str] = ()) -> DataFrame:
     """One row per word, or one without a token for a post that has none. `riders` are filled on the first row only."""
-    split = posts.select(key, scoring_words(F.col(text)).alias("words"), *(v.alias(name) for name, v in riders.items()))
-    described = split.withColumn("tokens", F.transform("words", lowercase)).withColumns(
-        {
-            "contrast_no": F.array_position("tokens", CONTRAST_WORD),
-            "mixed_case": F.exists("words", lambda word: ~_in_capitals(word)),
-        }
-    )
-    index = F.zeroifnull("index")
-    return described.select("*", F.posexplode_outer("tokens").alias("index", "token")).select(
-        key,
-        (index + 1).alias("word_no"),
-        "token",
-        F.get("words", index).alias("word"),
-        *(F.get("tokens", index - distance).alias(f"before_{distance}") for distance in MODIFIER_FADE),
-        "contrast_no",
-        "mixed_case",
-        F.array_size("words").alias("n_words"),
-        *(F.when(index == 0, F.col(name)).alias(name) for name in riders),
+    return (
+        posts.select(key, *riders, scoring_words(F.col(text)).alias("words"))
+        .selectExpr("*", "transform(words, word -> lower(word)) AS tokens")
+        .selectExpr(
+            "*",
+            f"nullif(array_position(tokens, '{CONTRAST_WORD}'), 0) AS contrast_no",
+            f"exists(words, word -> NOT {_in_capitals('word')}) AS mixed_case",
+        )
+        .selectExpr("*", "posexplode_outer(tokens) AS (index, token)")
+        .selectExpr(
+            f"`{key}`",
+            "coalesce(index, 0) + 1 AS word_no",
+            "token",
+            "get(words, index) AS word",
+            *(f"get(tokens, index - {distance}) AS before_{distance}" for distance in MODIFIER_FADE),
+            "contrast_no",
+            "mixed_case",
+            "array_size(words) AS n_words",
+            *(f"if(index > 0, NULL, {name}) AS {name}" for name in riders),
+        )
     )
 
 
 def _with_valence(words: DataFrame, lexicon: DataFrame) -> DataFrame:
-    return words.join(lexicon.where(F.col("kind") == "valence").select("token", "valence"), "token", "left")
+    return words.join(lexicon.where("kind = 'valence'").select("token", "valence"), "token", "left")
 
 
 def _adjust(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add `adjusted`: the valence after capitals, boosters and dampeners, negations, and contrast, in that order."""
-    modifiers = lexicon.where(F.col("kind") != "valence").select("token", "kind")
-    nothing, unchanged = Decimal(0), Decimal(1)
-    boost = F.when(F.col("mixed_case") & _in_capitals(F.col("word")), CAPITALS_BOOST).otherwise(nothing)
-    factor = (
-        F.when(F.col("word_no") < F.col("contrast_no"), BEFORE_CONTRAST)
-        .when(F.col("contrast_no").between(1, F.col("word_no") - 1), AFTER_CONTRAST)
-        .otherwise(unchanged)
+    modifiers = lexicon.where("kind != 'valence'").selectExpr(
+        "token",
+        f"CASE kind WHEN 'booster' THEN {MODIFIER_BOOST} WHEN 'dampener' THEN -{MODIFIER_BOOST} END AS boost",
+        f"CASE kind WHEN 'negation' THEN {NEGATION_FACTOR} END AS factor",
     )
+    boosts = [f"if(mixed_case AND {_in_capitals('word')}, {CAPITALS_BOOST}, 0.0)"]
+    factors = [f"if(word_no < contrast_no, {BEFORE_CONTRAST}, if(word_no > contrast_no, {AFTER_CONTRAST}, 1.0))"]
     for distance, fade in MODIFIER_FADE.items():
-        words = words.join(modifiers.toDF(f"before_{distance}", f"kind_{distance}"), f"before_{distance}", "left")
-        kind, step = F.col(f"kind_{distance}"), MODIFIER_BOOST * fade
-        boost += F.when(kind == "booster", step).when(kind == "dampener", -step).otherwise(nothing)
-        factor *= F.when(kind == "negation", NEGATION_FACTOR).otherwise(unchanged)
-    valence = F.col("valence")
-    boosted = valence + F.signum(valence).cast("decimal(1,0)") * boost
-    return words.withColumn("adjusted", (boosted * factor).cast("decimal(17,12)"))
+        before, boost, factor = (f"{name}_{distance}" for name in ("before", "boost", "factor"))
+        words = words.join(modifiers.toDF(before, boost, factor), before, "left")
+        boosts.append(f"coalesce({boost} * {fade}, 0.0)")
+        factors.append(f"coalesce({factor}, 1.0)")
+    boosted = f"valence + cast(sign(valence) AS decimal(1,0)) * ({' + '.join(boosts)})"
+    return words.selectExpr("*", f"cast(({boosted}) * {' * '.join(factors)} AS decimal(17,12)) AS adjusted")
 
 
 def _with_scores(sums: DataFrame) -> DataFrame:
-    emphasis, balance, n_words = F.col("_emphasis"), F.col("_balance"), F.col("_n_words")
-    in_favour, against = F.col("_for"), F.col("_against")
-    weights = {
-        "neg": F.when(against > in_favour, against + emphasis).otherwise(against),
-        "neu": n_words - F.col("_n_opinions"),
-        "pos": F.when(in_favour > against, in_favour + emphasis).otherwise(in_favour),
-    }
-    strength = F.when(balance > 0, balance + emphasis).when(balance < 0, balance - emphasis).otherwise(balance)
-    weighed = sums.withColumns(
-        {"_strength": strength.cast("double"), **{name: weight.cast(_EXACT) for name, weight in weights.items()}}
+    """Emphasis goes to the side that already leads. The shares are rounded exactly, by integer division."""
+    weighed = sums.selectExpr(
+        "*",
+        "cast(against + if(against > in_favour, _emphasis, 0.0) AS decimal(24,12)) AS neg",
+        "cast(n_words - n_opinions AS decimal(24,12)) AS neu",
+        "cast(in_favour + if(in_favour > against, _emphasis, 0.0) AS decimal(24,12)) AS pos",
+        "double(balance + if(balance > 0, _emphasis, if(balance < 0, -_emphasis, 0.0))) AS strength",
     )
-    total, strength = F.col("neg") + F.col("neu") + F.col("pos"), F.col("_strength")
-    scores = {name: rounded_ratio(F.col(name), total, 3).cast("double") for name in weights}
-    scores["compound"] = F.round(strength / F.sqrt(strength * strength + COMPOUND_SOFTNESS), 4)
+    total = "(neg + neu + pos)"
+    scores = {name: f"(({name} * 2000 + {total}) DIV ({total} * 2)) / 1000" for name in SHARES}
+    scores["compound"] = f"round(strength / sqrt(strength * strength + {COMPOUND_SOFTNESS}), 4)"
     return weighed.withColumns(
-        {name: F.when(n_words > 0, score).when(n_words == 0, 0.0) for name, score in scores.items()}
+        {name: F.expr(f"CASE WHEN n_words > 0 THEN {sql} WHEN n_words = 0 THEN 0 END") for name, sql in scores.items()}
     )

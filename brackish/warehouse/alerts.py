@@ -12,6 +12,7 @@ from brackish.operators.joins import with_parents
 from brackish.operators.keys import assign_keys, continue_keys, largest_key
 from brackish.operators.sets import conform, scan_with_children
 from brackish.parallel import in_parallel
+from brackish.scratch import materialize
 from brackish.sources.store import Draft
 from brackish.warehouse.layers import destination, read_warehouse
 from brackish.warehouse.model import FLAG_TABLES, KEYS, LOCATION
@@ -63,15 +64,22 @@ def write_flags(
     low_limits: Mapping[str, float] = LOW_OXYGEN_LIMITS,
     alert_limits: Mapping[str, float] = HYPOXIA_LIMITS,
 ) -> None:
-    """Replace the indicators, and the alert table by one row per hypoxic reading, numbered on from the indicators."""
+    """Replace the indicators, and the alert table by one row per hypoxic reading, numbered on from the indicators.
+
+    One scan picks out the few readings that either table needs.
+    """
+    flagged = located.where(measurement_within(low_limits) | measurement_within(alert_limits))
+    needed = (*KEYS["indicant"].foreign, "var_name", "u_name", "mes_value", "mes_timestamp")
+    flagged = materialize(flagged.select(*needed), "flagged")
     indicators, alerts = in_parallel(
         draft.spark,
         [
-            lambda: write_indicators(draft, located, low_limits),
-            lambda: assign_keys(bloom_alert_rows(located, alert_limits), "ind_id"),
+            lambda: write_indicators(draft, flagged, low_limits),
+            lambda: assign_keys(bloom_alert_rows(flagged, alert_limits), "ind_id"),
         ],
     )
-    draft.replace(destination("alert"), alerts.withColumn("ind_id", F.col("ind_id") + largest_key(indicators, "ind_id")))
+    continued = F.col("ind_id") + largest_key(indicators, "ind_id")
+    draft.replace(destination("alert"), alerts.withColumn("ind_id", continued))
 
 
 def append_rows(draft: Draft, table: str, batch: DataFrame) -> None:

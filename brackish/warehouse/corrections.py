@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from brackish.functions.nulls import filled
 from brackish.operators.keys import last_per_key
+from brackish.scratch import materialize
 from brackish.sources.keyed import KeyedTable
 from brackish.sources.store import TableStore
 
@@ -24,10 +25,14 @@ def store_current_values(store: TableStore, readings: DataFrame) -> None:
         draft.replace_all({CURRENT_VALUES.name: values, UNIDENTIFIED_READINGS: readings.where(~identified)})
 
 
-def correction_outcomes(current: DataFrame, delivered: DataFrame) -> DataFrame:
-    """For each delivered reading: its `old_value`, the `new_value` of its latest delivery, and the `outcome`."""
-    identified = delivered.where(filled(*READING_IDENTITY)).select(*READING_IDENTITY, "file_id", "line_no", "value")
-    latest = last_per_key(identified, READING_IDENTITY, ["file_id", "line_no"])
+def latest_deliveries(delivered: DataFrame) -> DataFrame:
+    """Each delivered reading's identity, with the `value` on its last line in its latest file."""
+    identified = delivered.where(filled(*READING_IDENTITY))
+    return last_per_key(identified, READING_IDENTITY, ["file_id", "line_no"]).select(*READING_IDENTITY, "value")
+
+
+def correction_outcomes(current: DataFrame, latest: DataFrame) -> DataFrame:
+    """For each of the `latest_deliveries`: the reading's `old_value`, its `new_value`, and the `outcome`."""
     stored = current.select(*READING_IDENTITY, F.col("value").alias("old_value"), F.lit(True).alias("known"))
     outcome = (
         F.when(F.isnull("known"), "inserted").when(F.equal_null("old_value", "value"), "unchanged").otherwise("updated")
@@ -38,11 +43,15 @@ def correction_outcomes(current: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def apply_corrections(store: TableStore, delivered: DataFrame) -> DataFrame:
-    """Upsert loaded deliveries into the table and return their outcomes. Only the changed readings are written."""
+    """Upsert loaded deliveries into the table and return their outcomes.
+
+    Only the changed readings are written, and the stored table isn't shuffled while the delivery is small.
+    """
+    latest = materialize(latest_deliveries(delivered), "corrections")
     with store.draft() as draft:
         outcomes = draft.replace_all(
             {
-                OUTCOMES: correction_outcomes(CURRENT_VALUES.read(store), delivered),
+                OUTCOMES: correction_outcomes(CURRENT_VALUES.read(store, keys=latest), latest),
                 UNIDENTIFIED_CORRECTIONS: delivered.where(~filled(*READING_IDENTITY)),
             }
         )[OUTCOMES]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.functions.nulls import filled
@@ -27,13 +27,14 @@ def members_of(rows: DataFrame, dimensions: Sequence[str] = tuple(NATURAL_KEYS))
     A member needs the values that name its parents. In its own values, null counts like any other.
     """
     columns = list(dict.fromkeys(column for name in dimensions for column in NATURAL_KEYS[name]))
-    present = F.array_compact(F.array(*(F.when(filled(*inherited_columns(name)), name) for name in dimensions)))
+    present = F.array(*(F.when(filled(*inherited_columns(name)), name) for name in dimensions))
 
-    def if_in_key(column: str) -> Column:
-        users = [name for name in dimensions if column in NATURAL_KEYS[name]]
-        return F.when(F.col("dimension").isin(users), F.col(column)).alias(column)
+    def if_in_key(column: str) -> str:
+        users = ", ".join(f"'{name}'" for name in dimensions if column in NATURAL_KEYS[name])
+        return f"if(dimension IN ({users}), {column}, NULL) AS {column}"
 
-    return rows.withColumn("dimension", F.explode(present)).select("dimension", *map(if_in_key, columns)).distinct()
+    members = rows.withColumn("dimension", F.explode(present)).where(filled("dimension"))
+    return members.selectExpr("dimension", *map(if_in_key, columns)).distinct()
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,8 @@ class KeyMap:
 
     def members(self, dimension: str, id_name: str | None = None) -> DataFrame:
         """A dimension's members as their id and natural key."""
-        member_id = F.col("id").alias(id_name or KEYS[dimension].primary)
-        return self.entries.where(F.col("dimension") == dimension).select(member_id, *NATURAL_KEYS[dimension])
+        member_id = f"id AS {id_name or KEYS[dimension].primary}"
+        return self.entries.where(f"dimension = '{dimension}'").selectExpr(member_id, *NATURAL_KEYS[dimension])
 
     def link(self, rows: DataFrame, table: str) -> DataFrame:
         """Add the foreign keys of `table` to rows that name their parents by value. Rows with a null there drop out."""

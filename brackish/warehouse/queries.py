@@ -1,6 +1,5 @@
-"""Named warehouse jobs over a data folder. Those that store tables use a temporary store, and build only what they need."""
+"""Named warehouse jobs over a data folder. They use a temporary store, and build only the tables they need."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,7 +165,7 @@ def deployment_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {
         **dimensions.dimension_tables(batch.catalogue, key_map),
         "measurement": build.measurement_rows(batch, key_map),
-        **_stored_flags(key_map.link(sensor_readings(readings), "indicant")),
+        "alert": alerts.bloom_alert_rows(key_map.link(sensor_readings(readings), "alert")),
     }
     return views.publish_views(tables)["deployment_sites"]
 
@@ -187,7 +186,7 @@ def bloom_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published view behind the alert map."""
     located, tables = _flagging(spark, data_dir)
-    return views.publish_view({**tables, **_stored_flags(located)}, "alert_locations")
+    return views.publish_view({**tables, "alert": alerts.bloom_alert_rows(located)}, "alert_locations")
 
 
 def indicators_with_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

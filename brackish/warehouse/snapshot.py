@@ -20,7 +20,7 @@ def _folder_of(wb_name: Column) -> Column:
 
 
 def write_snapshot(draft: Draft, wide: DataFrame) -> None:
-    gathered = gather_for_writing(wide.withColumn(_FOLDER, _folder_of(F.col("wb_name"))), _FOLDER)
+    gathered = gather_for_writing(wide.withColumn(_FOLDER, _folder_of(F.col("wb_name"))), _FOLDER, "mes_timestamp")
     # Sorting lets a scan skip the row groups of other variables, and of waterbodies that share the folder.
     draft.replace(SNAPSHOT, gathered.sortWithinPartitions(_FOLDER, "wb_name", "var_name"), partition_by=[_FOLDER])
 

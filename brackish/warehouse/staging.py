@@ -1,5 +1,6 @@
 """Cleansing source readings: split the compound fields, and quarantine rows that the warehouse could not store."""
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +47,9 @@ class Rule(NamedTuple):
         return F.isnotnull(self.column) & self.offends
 
 
+@cache
 def reading_rules() -> list[Rule]:
+    """All the checks that a source row must pass to be staged."""
     sensor, lease = F.col("sensor"), F.col("lease")
     model, _ = split_sensor(sensor)
     number_types = {"latitude": COORDINATE_TYPE, "longitude": COORDINATE_TYPE, "depth": MEASURE_TYPE}
@@ -60,16 +63,26 @@ def reading_rules() -> list[Rule]:
     ]
 
 
+@cache
 def is_faulty() -> Column:
     """Whether a source row breaks any rule; never null."""
     return any_of(rule.broken() for rule in reading_rules())
 
 
-def stage(readings: DataFrame, *carried: str) -> DataFrame:
-    """The sound source rows in the 15 columns of the transformed layer, and any `carried`. Repeats and nulls stay."""
+@cache
+def _faults() -> Column:
+    found = (
+        F.when(rule.broken(), F.expr(f"struct('{rule.column}' AS column_name, '{rule.reason}' AS reason)"))
+        for rule in reading_rules()
+    )
+    return F.array_compact(F.array(*found))
+
+
+@cache
+def _staged_columns() -> list[Column | str]:
     start, end = split_period(F.col("deployment_period"))
     model, serial = split_sensor(F.col("sensor"))
-    return where_last(readings, ~is_faulty()).select(
+    return [
         "waterbody",
         "station",
         null_sentinel(F.col("lease")).alias("lease"),
@@ -85,19 +98,17 @@ def stage(readings: DataFrame, *carried: str) -> DataFrame:
         "value",
         "units",
         "mooring",
-        *carried,
-    )
+    ]
+
+
+def stage(readings: DataFrame, *carried: str) -> DataFrame:
+    """The sound source rows in the 15 columns of the transformed layer, and any `carried`. Repeats and nulls stay."""
+    return where_last(readings, ~is_faulty()).select(*_staged_columns(), *carried)
 
 
 def quarantine(readings: DataFrame) -> DataFrame:
     """The rows that `stage` leaves out, unchanged, with all their `faults` as `(column_name, reason)`."""
-    rules = reading_rules()
-    faults = (
-        F.when(rule.broken(), F.struct(F.lit(rule.column).alias("column_name"), F.lit(rule.reason).alias("reason")))
-        for rule in rules
-    )
-    faulty = readings.where(any_of(rule.broken() for rule in rules))
-    return faulty.withColumn("faults", F.array_compact(F.array(*faults)))
+    return readings.where(is_faulty()).withColumn("faults", _faults())
 
 
 def transformed_tables(readings: DataFrame) -> dict[str, DataFrame]:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brackish.functions.nulls import filled
 from brackish.operators.integrity import Tables
 from brackish.operators.joins import with_parents
 from brackish.scratch import materialize
