@@ -28,6 +28,11 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(rf"\G(?:\r?\n)*+(?!\z)({_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+)"), 1)
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a record that begins with this line goes on after it, in the middle of a quoted field."""
+    return line.rlike(rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z')
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes. They mean something only if the record `is_well_quoted`."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

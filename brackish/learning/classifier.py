@@ -68,13 +68,15 @@ def backtest(store: TableStore, comments: DataFrame, lexicon: DataFrame, cutoff:
 
     The stored evaluation has the accuracy, and that of always giving the earlier comments' most frequent label.
     """
-    current = latest_comments(comments).where(filled("body", "created_at")).select("id", "created_at", "body", "hand_label")
-    scored = materialize(score_sentiment(current, lexicon, "id", "body"), "scored-comments")
-    earlier = scored.where(date_of("created_at") < cutoff)
+    is_later = date_of("created_at") >= cutoff
+    needed = latest_comments(comments).where(filled("body", "created_at") & (is_later | _is_labelled()))
+    scored = score_sentiment(needed.select("id", "created_at", "body", "hand_label"), lexicon, "id", "body")
+    scored = materialize(scored, "scored-comments")
+    earlier = scored.where(~is_later)
     with store.draft() as draft:
         save_model(draft, MODEL, train(earlier))
-        later = predict(load_model(draft, MODEL, LogisticRegressionModel), scored.where(date_of("created_at") >= cutoff))
-        usual_label = earlier.where(_is_labelled()).agg(F.mode("hand_label", deterministic=True)).scalar()
+        later = predict(load_model(draft, MODEL, LogisticRegressionModel), scored.where(is_later))
+        usual_label = earlier.agg(F.mode("hand_label", deterministic=True)).scalar()
         report = accuracies(later.where(_is_labelled()), F.col("hand_label"), F.col("predicted"), usual_label)
         draft.replace(evaluation_table(MODEL), report)
     return later

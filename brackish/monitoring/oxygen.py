@@ -11,7 +11,7 @@ from brackish.functions.times import date_of, day_block
 from brackish.operators.sequences import merge_runs
 from brackish.operators.spatial import proximity_groups
 from brackish.scratch import materialize
-from brackish.warehouse.model import STATION
+from brackish.warehouse.model import PERIOD, STATION
 
 BLOCK_DAYS = 7
 
@@ -113,3 +113,22 @@ def lease_exposure(leases: DataFrame, wide: DataFrame) -> DataFrame:
     )
     exposure = leases.join(alerts, list(STATION), "left").fillna(0, ["n_alerts", "alert_days"])
     return exposure.select("ls_id", *alerts.columns)
+
+
+def alert_doubts(wide: DataFrame) -> DataFrame:
+    """For each station with bloom alerts, how many of them probably say nothing about the water.
+
+    A negative value is impossible, and is an error code. A reading outside its deployment period was taken on land.
+    """
+    impossible = F.col("mes_value") < 0
+    out_of_water = ~date_of("mes_timestamp").between(*map(F.col, PERIOD))
+    return (
+        wide.where(measurement_within(HYPOXIA_LIMITS))
+        .groupBy(*STATION)
+        .agg(
+            F.count("*").alias("n_alerts"),
+            F.count_if(impossible).alias("n_impossible"),
+            F.count_if(out_of_water).alias("n_out_of_water"),
+            F.count_if(impossible | out_of_water).alias("n_doubtful"),
+        )
+    )

@@ -80,3 +80,18 @@ def sensor_deployment_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lone temperatures more than five degrees off their neighbours' median."""
     return sensors.spikes(_readings(spark, data_dir))
+
+
+def stuck_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a sensor repeated one value eight times or more, and so wasn't measuring."""
+    return sensors.flat_lines(_readings(spark, data_dir))
+
+
+def logging_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each sensor fell silent for more than a day, and when it came back."""
+    return sensors.pauses(_wide(spark, data_dir))
+
+
+def doubtful_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each station's bloom alerts come from error codes or from sensors out of the water."""
+    return oxygen.alert_doubts(_wide(spark, data_dir))

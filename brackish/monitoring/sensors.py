@@ -1,4 +1,6 @@
-"""The health of the sensors and their records: gaps, spikes, and sensors said to be in two places at once."""
+"""The health of the sensors and their records: gaps, spikes, stuck probes, and sensors in two places at once."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,28 +9,30 @@ from brackish.functions.nulls import filled
 from brackish.functions.oxygen import TEMPERATURE
 from brackish.functions.times import date_of, day_block, whole_seconds
 from brackish.operators.intervals import clashing_stays
-from brackish.operators.sequences import with_neighbours
+from brackish.operators.sequences import merge_runs, with_neighbours
 from brackish.scratch import materialize
 from brackish.warehouse.model import MEASUREMENT_NEEDS, PERIOD, STATION
 
 BLOCK_DAYS = 14
 
+# One sensor at one station for one deployment period.
+_STAY = (*STATION, "sns_id", *PERIOD)
+
 
 def coverage(wide: DataFrame) -> DataFrame:
     """How well each sensor covered each period at a station: days with data, longest silence, readings outside it.
 
     Silences are found within each day and then between days, so no window spans a whole deployment's readings.
     """
-    stay = [*STATION, "sns_id", *PERIOD]
     time, day = F.col("mes_timestamp"), F.col("day")
     instants = (
-        wide.groupBy(*stay, time)
+        wide.groupBy(*_STAY, time)
         .agg(F.count("*").alias("n_rows"), F.count("mes_value").alias("n_values"))
         .withColumn("day", date_of(time))
     )
     days = (
-        instants.withColumn("silence", time - F.lag(time).over(Window.partitionBy(*stay, day).orderBy(time)))
-        .groupBy(*stay, day)
+        instants.withColumn("silence", time - F.lag(time).over(Window.partitionBy(*_STAY, day).orderBy(time)))
+        .groupBy(*_STAY, day)
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_values").alias("n_values"),
@@ -37,12 +41,12 @@ def coverage(wide: DataFrame) -> DataFrame:
             F.max("silence").alias("silence"),
         )
     )
-    since_last_day = F.col("first_at") - F.lag("last_at").over(Window.partitionBy(*stay).orderBy(day))
+    since_last_day = F.col("first_at") - F.lag("last_at").over(Window.partitionBy(*_STAY).orderBy(day))
     start, end = map(F.col, PERIOD)
     planned = day.between(start, end)
     return (
         days.withColumn("silence", F.greatest("silence", since_last_day))
-        .groupBy(*stay)
+        .groupBy(*_STAY)
         .agg(
             F.greatest(F.datediff(end, start) + 1, F.lit(0)).cast("bigint").alias("days_planned"),
             F.sum("n_rows").alias("n_rows"),
@@ -53,6 +57,24 @@ def coverage(wide: DataFrame) -> DataFrame:
     )
 
 
+def pauses(wide: DataFrame, days: int = 1) -> DataFrame:
+    """Each silence of more than so many `days` between two readings of a sensor's stay, with its length in seconds.
+
+    Such a silence never lies within one date, so the first and last reading of each date are all that is needed.
+    """
+    dates = (
+        wide.where(filled("mes_timestamp"))
+        .groupBy(*_STAY, date_of("mes_timestamp").alias("day"))
+        .agg(F.min("mes_timestamp").alias("resumed_at"), F.max("mes_timestamp").alias("last_at"))
+    )
+    silence = F.col("resumed_at") - F.col("paused_at")
+    return (
+        dates.withColumn("paused_at", F.lag("last_at").over(Window.partitionBy(*_STAY).orderBy("day")))
+        .where(silence > timedelta(days=days))
+        .select(*_STAY, "paused_at", "resumed_at", whole_seconds(silence).alias("pause_s"))
+    )
+
+
 def double_bookings(descriptions: DataFrame) -> DataFrame:
     """Stays of a sensor at a station that overlap with a stay of the same sensor at another station.
 
@@ -64,17 +86,37 @@ def double_bookings(descriptions: DataFrame) -> DataFrame:
     return clashing_stays(materialize(stays, "stays"), "sns_id", STATION, start, end)
 
 
+def _instants(readings: DataFrame, series: list[str]) -> DataFrame:
+    """One row per series and time, with the greatest of its values."""
+    complete = readings.where(filled(*series, "timestamp", "value"))
+    return complete.groupBy(*series, "timestamp").agg(F.max("value").alias("value"))
+
+
+def flat_lines(readings: DataFrame, min_instants: int = 8) -> DataFrame:
+    """Runs of at least `min_instants` in which a sensor gave the very same value, as a stuck probe does.
+
+    An instant has the greatest of its values, and the time between instants doesn't matter.
+    """
+    series = ["waterbody", "station", "sensor", "depth", "variable", "units"]
+    instants = _instants(readings, series)
+    return merge_runs(
+        instants.selectExpr(*series, "value", "timestamp AS started_at", "timestamp AS ended_at", "1 AS n_instants"),
+        series,
+        "started_at",
+        blocks=[day_block("started_at", BLOCK_DAYS)],
+        merged={"ended_at": F.max, "n_instants": F.sum},
+        alike=["value"],
+        keep=F.col("n_instants") >= min_instants,
+    )
+
+
 def spikes(readings: DataFrame, jump: float = 5, reach: int = 2) -> DataFrame:
     """Temperatures more than `jump` away from the median of themselves and the `reach` instants on either side.
 
     An instant has the greatest of its values. The first and last `reach` instants of a series aren't judged.
     """
     series = ["waterbody", "station", "sensor", "depth"]
-    instants = (
-        readings.where((F.col("variable") == TEMPERATURE) & filled(*series, "timestamp", "value"))
-        .groupBy(*series, "timestamp")
-        .agg(F.max("value").alias("value"))
-    )
+    instants = _instants(readings.where(F.col("variable") == TEMPERATURE), series)
     median = F.sort_array("neighbourhood")[reach]
     is_spike = F.abs(F.col("value") - median) > jump
     found = with_neighbours(instants, series, "timestamp", day_block("timestamp", BLOCK_DAYS), "value", reach, is_spike)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from brackish.functions.nulls import filled
 from brackish.functions.numbers import rounded_mean
 from brackish.functions.oxygen import OXYGEN, TEMPERATURE
-from brackish.functions.times import date_of
+from brackish.functions.times import date_of, day_block
 from brackish.operators.sequences import carry_forward
+from brackish.scratch import materialize
 
 
 def daily_series(readings: DataFrame, trailing_days: int = 7) -> DataFrame:
@@ -47,14 +48,20 @@ def daily_series(readings: DataFrame, trailing_days: int = 7) -> DataFrame:
 def pair_oxygen_with_temperature(readings: DataFrame, max_age: timedelta = timedelta(hours=6)) -> DataFrame:
     """Every oxygen reading with the latest temperature at its station and depth, if that is at most `max_age` old.
 
-    Among temperatures of one instant the greatest counts. The lookup runs over distinct instants, and the oxygen
-    readings are joined to it afterwards, so copies of a reading never pile up in a window.
+    Among temperatures of one instant the greatest counts. Temperatures from days on which no oxygen reading could use
+    them are left out first. The lookup then runs over distinct instants, and the oxygen readings are joined to it
+    afterwards, so copies of a reading never pile up in a window.
     """
     series = ["waterbody", "station", "depth"]
-    variable = F.col("variable")
+    variable, time = F.col("variable"), F.col("timestamp")
     usable = readings.where(variable.isin(OXYGEN, TEMPERATURE) & filled(*series, "timestamp", "value"))
-    instants = usable.groupBy(*series, "timestamp").agg(
-        F.max(F.when(variable == TEMPERATURE, F.col("value"))).alias("temperature")
+    oxygen = usable.where(variable == OXYGEN).select(*series, time, "units", F.col("value").alias("oxygen"))
+
+    own_days, earliest_days = (F.xxhash64(*series, day_block(at, max_age.days + 1)) for at in (time, time - max_age))
+    wanted = materialize(oxygen.select(F.explode(F.array(own_days, earliest_days)).alias("days")).distinct(), "days")
+    instants = (
+        usable.join(wanted, own_days == F.col("days"), "left_semi")
+        .groupBy(*series, time)
+        .agg(F.max(F.when(variable == TEMPERATURE, F.col("value"))).alias("temperature"))
     )
-    oxygen = usable.where(variable == OXYGEN).select(*series, "timestamp", "units", F.col("value").alias("oxygen"))
     return oxygen.join(carry_forward(instants, series, "timestamp", "temperature", max_age), [*series, "timestamp"])

@@ -9,6 +9,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brackish.operators.sets import union_all
 from brackish.scratch import materialize, materialize_measured
 
 
@@ -106,13 +107,18 @@ def weighted_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.
         "misfit": F.max(F.abs(implied - score) / (floor * (1 + relative_weight))),
         "leverage": F.max(F.abs(F.try_divide(relative_weight, score))),
     }
-    new_score = (floor + damping * F.sum(F.col("share") * F.col("weight"))).alias("implied")
+    # A node's own row is summed up with what its neighbours pass on, which spares a join.
+    gathered = [
+        *(F.max(name).alias(name) for name in ("link_weight", "score", "earlier")),
+        (floor + damping * F.sum("passed_on")).alias("implied"),
+    ]
 
     state, momentum = nodes.withColumns(dict.fromkeys(("score", "earlier"), floor + damping * relative_weight)), 1.0
     for iteration in itertools.count():
         shares = state.selectExpr("node AS other", "score / link_weight AS share")
-        updates = edges.join(shares, "other").groupBy("node").agg(new_score)
-        state, found = materialize_measured(updates.join(state, "node"), "scores", **checks)
+        passed_on = edges.join(shares, "other").selectExpr("node", "share * weight AS passed_on")
+        updated = union_all([passed_on, state], fill_missing=True).groupBy("node").agg(*gathered)
+        state, found = materialize_measured(updated, "scores", **checks)
         if found["misfit"] * (1 + found["leverage"] * (1 + tolerance)) <= tolerance:
             return state.select("node", "link_weight", implied.alias("score"))
         state = state.withColumns({"score": earlier + momentum * (implied - earlier), "earlier": score}).drop("implied")

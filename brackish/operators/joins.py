@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from brackish.operators.integrity import KeyModel, Tables
 from brackish.operators.sizes import fits_broadcast
+from brackish.scratch import materialize
 
 
 def with_parents(tables: Tables, model: KeyModel, name: str) -> DataFrame:
@@ -21,3 +22,12 @@ def with_parents(tables: Tables, model: KeyModel, name: str) -> DataFrame:
             described = F.broadcast(described)
         rows = rows.join(described, F.expr(f"`{column}` = `{model[parent].primary}`"))
     return rows
+
+
+def without_keys(rows: DataFrame, excluded: DataFrame, key: str) -> DataFrame:
+    """The rows whose key doesn't occur in `excluded`.
+
+    Keys that may be too many to broadcast are stored first, since Spark won't split a hot key against an aggregate.
+    """
+    keys = excluded.select(key).distinct()
+    return rows.join(keys if fits_broadcast(keys) else materialize(keys, "excluded"), key, "left_anti")

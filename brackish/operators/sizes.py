@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 # One task gets through a table of up to this size sooner than Spark can schedule a shuffle.
-TINY_TABLE_BYTES = 2**20
+TINY_TABLE_BYTES = 2**19
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -42,12 +42,10 @@ def unsplit_if_tiny(table: DataFrame) -> DataFrame:
     return table.coalesce(1) if input_bytes(table) <= TINY_TABLE_BYTES else table
 
 
-def gather_for_writing(df: DataFrame, column: str, split_by: str) -> DataFrame:
+def gather_for_writing(df: DataFrame, column: str) -> DataFrame:
     """Bring rows with the same value together, but split a value that has too many for one task.
 
-    Rebalancing would hand an input smaller than one split to very few tasks. That is instead cut into one range per
-    core, in which a hot value is divided along `split_by`.
+    An input smaller than one split stays put: so few tasks read it that each may write a file for every value.
     """
-    if input_bytes(df) < df.sparkSession._jconf.filesMaxPartitionBytes():
-        return df.repartitionByRange(_cores(df), column, split_by)
-    return df.hint("rebalance", column)
+    small = input_bytes(df) < df.sparkSession._jconf.filesMaxPartitionBytes()
+    return df if small else df.hint("rebalance", column)

@@ -1,19 +1,20 @@
-"""The social-text study: forum exports and microblog posts to scored comments, a sentiment split and two word lists."""
+"""The social-text study: forum exports and microblog posts to scored comments, a sentiment split and leading terms."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brackish.operators.keys import assign_keys
 from brackish.operators.profile import profile_tables
 from brackish.operators.sets import union_labelled
 from brackish.parallel import in_parallel
 from brackish.plans.steps import run_steps
 from brackish.social.clouds import FORUM_TERMS, MICROBLOG_TERMS, comment_cloud, post_cloud
-from brackish.social.exports import COMMENTS, export_records, in_export_order, load_exports
+from brackish.social.exports import COMMENTS, in_export_order, load_exports, read_export_files
 from brackish.social.keywords import keyword_filter, match_counts
 from brackish.social.mood import SENTIMENT_SUMMARY, sentiment_summary, write_scored_comments
 from brackish.social.wordlists import WordLists
-from brackish.sources.files import folder_fingerprint, read_whole_files
+from brackish.sources.files import folder_fingerprint, read_inferred_csv
 from brackish.sources.store import Draft, StoredTables, TableStore
 from brackish.sources.tables import SCHEMAS
 
@@ -22,20 +23,27 @@ MATCH_COUNTS = "reports/keyword_match_counts"
 
 
 def run(spark: SparkSession, exports_dir: str, posts_path: str, word_lists_dir: str, output_dir: str) -> DataFrame:
-    """Study the CSV exports under `exports_dir` and a Parquet table of posts, and return the findings.
+    """Study the CSV exports under `exports_dir` and the posts at `posts_path`, and return the findings.
 
     Run again on unchanged files, it carries on where it stopped.
     """
     lists = WordLists(spark, word_lists_dir)
     return process(
         TableStore(spark, output_dir),
-        lambda: export_records(read_whole_files(spark, exports_dir).toDF("export_id", "content")),
-        spark.read.schema(SCHEMAS["microblog_posts"]).parquet(posts_path),
+        lambda: read_export_files(spark, exports_dir),
+        read_posts(spark, posts_path),
         lists,
         folder_fingerprint(spark, exports_dir, posts_path, *lists.paths()),
     )
 
 
+def read_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Microblog posts from a Parquet table, or from CSV with a `description` column if the path ends in '.csv'."""
+    if not path.endswith(".csv"):
+        return spark.read.schema(SCHEMAS["microblog_posts"]).parquet(path)
+    return assign_keys(read_inferred_csv(spark, path).selectExpr("string(description) AS description"), "row_no")
+
+
 def process(
     store: TableStore,
     read_records: Callable[[], DataFrame],

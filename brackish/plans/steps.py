@@ -1,12 +1,19 @@
 """Running a job as named steps that a second attempt doesn't repeat."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
+from brackish.parallel import in_parallel
 from brackish.sources.store import Draft, TableStore
 
 Step = Callable[[Draft], object]
 
 
+def side_by_side(*steps: Step) -> Step:
+    """One step made of several that don't read each other's tables."""
+    return lambda draft: in_parallel(draft.spark, [partial(step, draft) for step in steps])
+
+
 def run_steps(store: TableStore, job: str, steps: Mapping[str, Step], input_version: str | None = None) -> list[str]:
     """Run the steps in order and return the names of those that ran.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brackish.monitoring.temperature import FIRST_BAY, SECOND_BAY, compare_bays
 from brackish.operators.integrity import require_integrity
 from brackish.operators.profile import row_counts
-from brackish.plans.steps import Step, run_steps
+from brackish.plans.steps import Step, run_steps, side_by_side
 from brackish.sources.files import folder_fingerprint, read_numbered_lines
 from brackish.sources.store import Draft, StoredTables, TableStore
 from brackish.sources.tables import SCHEMAS
@@ -20,7 +20,7 @@ from brackish.warehouse.deliveries import load_files
 from brackish.warehouse.incremental import append_files
 from brackish.warehouse.layers import read_warehouse
 from brackish.warehouse.maintenance import apply_deletions, apply_rekeys
-from brackish.warehouse.model import FLAG_TABLES, KEYS
+from brackish.warehouse.model import CORE_TABLES, FLAG_TABLES, KEYS
 from brackish.warehouse.snapshot import read_snapshot, write_snapshot
 from brackish.warehouse.staging import transformed_tables
 
@@ -51,9 +51,8 @@ def process(store: TableStore, read_lines: Callable[[], DataFrame], input_versio
         "load": lambda draft: load_files(draft, read_lines()),
         "stage": lambda draft: draft.replace_all(transformed_tables(draft.read(layers.SOURCE_READINGS))),
         "normalise": lambda draft: write_warehouse(draft, Batch.from_staged(draft.read(layers.STAGED_READINGS))),
-        "flag": _flag_low_oxygen,
     }
-    return _run_and_publish(store, steps, input_version)
+    return _run_and_publish(store, steps, input_version, _flag_low_oxygen)
 
 
 def add_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -79,13 +78,12 @@ def query_views(spark: SparkSession, output_dir: str, statement: str) -> DataFra
     return spark.sql(statement)
 
 
-def _run_and_publish(store: TableStore, steps: Mapping[str, Step], input_version: str | None) -> DataFrame:
+def _run_and_publish(
+    store: TableStore, steps: Mapping[str, Step], input_version: str | None, *also_derived: Step
+) -> DataFrame:
     """Run steps that change the warehouse, and then bring all that is derived from it up to date."""
-    derived = {
-        "snapshot": lambda draft: write_snapshot(draft, views.wide_view(read_warehouse(draft))),
-        "report": _write_reports,
-    }
-    run_steps(store, "water_quality", {**steps, **derived}, input_version)
+    derive = side_by_side(_refresh_snapshot_and_bay_report, _write_deployment_report, *also_derived)
+    run_steps(store, "water_quality", {**steps, "derive": derive}, input_version)
     views.publish_views(read_warehouse(store))
     return table_sizes(store)
 
@@ -95,13 +93,13 @@ def _flag_low_oxygen(draft: Draft) -> None:
     require_integrity(read_warehouse(draft, ("waterbody", "station", "location", "unit", *FLAG_TABLES)), KEYS)
 
 
-def _write_reports(draft: Draft) -> None:
-    draft.replace_all(
-        {
-            DEPLOYMENT_REPORT: views.count_deployments(views.sites_view(read_warehouse(draft))),
-            BAY_REPORT: compare_bays(read_snapshot(draft, FIRST_BAY, SECOND_BAY)),
-        }
-    )
+def _refresh_snapshot_and_bay_report(draft: Draft) -> None:
+    write_snapshot(draft, views.wide_view(read_warehouse(draft, CORE_TABLES)))
+    draft.replace(BAY_REPORT, compare_bays(read_snapshot(draft, FIRST_BAY, SECOND_BAY)))
+
+
+def _write_deployment_report(draft: Draft) -> None:
+    draft.replace(DEPLOYMENT_REPORT, views.count_deployments(views.sites_view(read_warehouse(draft, CORE_TABLES))))
 
 
 def table_sizes(store: StoredTables) -> DataFrame:

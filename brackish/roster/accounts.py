@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brackish.operators.joins import without_keys
+
 SUFFIX_DIGITS = 2
 
 
@@ -33,4 +35,4 @@ def name_collisions(accounts: DataFrame) -> DataFrame:
 
 def passing_lines(lines: DataFrame, duplicates: DataFrame) -> DataFrame:
     """The lines of the lists that have no duplicate entry. Any other list is stopped as a whole."""
-    return lines.join(duplicates.select("list_id").distinct(), "list_id", "left_anti")
+    return without_keys(lines, duplicates, "list_id")

@@ -1,11 +1,13 @@
-"""Staff lists as `(list_id, line_no, line)`, with one 'First - Last; email' to a line: cleaning, duplicates, parsing."""
+"""Cleaning, checking and parsing staff lists `(list_id, line_no, line)`, whose lines read 'First - Last; email'."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brackish.functions.nulls import all_of
 from brackish.functions.text import SPACE, lowercase
+from brackish.operators.costly import with_column_once
 from brackish.operators.sequences import merge_runs
+from brackish.operators.sizes import spread
 
 FIRST_STEM_LETTERS = 2
 LAST_STEM_LETTERS = 5
@@ -45,8 +47,8 @@ def adjacent_duplicates(lines: DataFrame) -> DataFrame:
 
 def _partition(text: Column, separator: Column) -> tuple[Column, Column]:
     """The text before and after the first separator. Without one, nothing comes after."""
-    parts = F.split(text, separator, 2)
-    return F.get(parts, 0), F.coalesce(F.get(parts, 1), F.lit(""))
+    at = F.position(separator, F.concat(text, separator))
+    return F.left(text, at - 1), F.substr(text, at + F.length(separator))
 
 
 def _first_letters(text: Column, count: int) -> Column:
@@ -59,17 +61,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The names part at the first ' - ', or else at the first '-', so hyphenated names stay whole where they can.
     """
     name, address = _partition(F.col("clean_line"), F.lit(";"))
-    named = clean_lines(lines).withColumns({"name": name, "email": F.regexp_replace(address, f"[;{SPACE}]++", "")})
+    named = clean_lines(spread(lines, "list_id", "line_no")).withColumn("name", name)
     first, last = _partition(F.col("name"), F.when(F.col("name").contains(" - "), " - ").otherwise("-"))
-    stemmed = named.withColumns(
-        {"first_stem": _first_letters(first, FIRST_STEM_LETTERS), "last_stem": _first_letters(last, LAST_STEM_LETTERS)}
-    )
-    fields = ("first_stem", "last_stem", "email")
-    well_formed = all_of(F.col(field) != "" for field in fields)
-    return stemmed.select(
+    fields = {
+        "first_stem": _first_letters(first, FIRST_STEM_LETTERS),
+        "last_stem": _first_letters(last, LAST_STEM_LETTERS),
+        "email": F.regexp_replace(address, f"[;{SPACE}]++", ""),
+    }
+    parsed = with_column_once(named, "entry", F.struct(*(value.alias(field) for field, value in fields.items())))
+    well_formed = all_of(F.col("entry")[field] != "" for field in fields)
+    return parsed.select(
         "list_id",
         "line_no",
         "clean_line",
-        *(F.when(well_formed, F.col(field)).alias(field) for field in fields),
+        *(F.when(well_formed, F.col("entry")[field]).alias(field) for field in fields),
         well_formed.alias("well_formed"),
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from brackish.roster import accounts, lists
-from brackish.scratch import materialize
 from brackish.sources.tables import read_table
 
 
@@ -25,5 +24,5 @@ def roster_adjacent_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account names that would go to more than one person."""
     lines = read_table(spark, data_dir, "roster_lines")
-    passing = accounts.passing_lines(lines, materialize(lists.duplicate_lines(lines).select("list_id"), "stopped"))
+    passing = accounts.passing_lines(lines, lists.duplicate_lines(lines))
     return accounts.name_collisions(accounts.account_names(lists.parse_lines(passing)))

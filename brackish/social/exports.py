@@ -1,10 +1,11 @@
 """Loading forum comments from CSV exports, in which quoted text may span lines. A bad record spoils no other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish.functions.csv import split_records
 from brackish.operators.records import typed_values, with_fault, with_field_texts
+from brackish.sources.multiline import read_csv_records
 from brackish.sources.store import Draft
 
 # The header calls the second column 'community.name'.
@@ -16,16 +17,25 @@ COMMENTS = "source/comments"
 REJECTED_RECORDS = "rejected/comment_records"
 
 
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`(export_id, record_no, record, unclosed)` for the records after the headers. The files may be of any size."""
+    return read_csv_records(spark, folder).withColumnRenamed("file_id", "export_id")
+
+
 def export_records(exports: DataFrame) -> DataFrame:
-    """Cut whole files `(export_id, content)` into `(export_id, record_no, record)`. The header is record 1."""
+    """The same as `read_export_files`, from a table of whole files `(export_id, content)`.
+
+    Here the rest of a file after an open quote is one record, which shows its fault without being marked.
+    """
     records = exports.select("export_id", F.posexplode(split_records(F.col("content"))).alias("position", "record"))
-    return records.select("export_id", (F.col("position") + 1).cast("bigint").alias("record_no"), "record")
+    after_header = records.where("position > 0")
+    return after_header.selectExpr("export_id", "bigint(position + 1) AS record_no", "record", "false AS unclosed")
 
 
 def load_exports(draft: Draft, records: DataFrame) -> DataFrame:
     """Replace the stored comments by the good records, and set the bad ones aside. Returns the comments."""
-    texts = with_field_texts(records.where(F.col("record_no") > 1), "record", EXPORT_COLUMNS, MISSING_TEXTS)
-    parsed = with_fault(texts, "record", EXPORT_COLUMNS)
+    judged = with_fault(with_field_texts(records, "record", EXPORT_COLUMNS, MISSING_TEXTS), "record", EXPORT_COLUMNS)
+    parsed = judged.withColumn("fault", F.when(F.col("unclosed"), "quoting").otherwise(F.col("fault")))
     tables = {
         COMMENTS: parsed.where(F.isnull("fault")).select("export_id", "record_no", *typed_values(EXPORT_COLUMNS)),
         REJECTED_RECORDS: parsed.where(F.isnotnull("fault")).select("export_id", "record_no", "fault", "record"),

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from brackish.functions.nulls import filled
 from brackish.functions.numbers import rounded_ratio
-from brackish.functions.text import distinct_hashtags
+from brackish.functions.text import distinct_hashtags, letter_runs
 from brackish.functions.times import date_of
 from brackish.operators.keys import last_per_key
+from brackish.scratch import materialize
 from brackish.social.cleaning import for_scoring
 from brackish.social.keywords import MICROPLASTICS_IN_WATER, Topic, on_topic
 from brackish.social.sentiment import SCORES, compound_total, score_sentiment, sentiment_label
@@ -81,3 +82,25 @@ def hashtag_mood(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_posts"), *_mood_aggregates())
         .drop("n_neutral")
     )
+
+
+def unlisted_word_leanings(comments: DataFrame, lists: WordLists) -> DataFrame:
+    """For each word that is neither in the lexicon nor a stop word: the negative and positive comments that use it.
+
+    Opinion words keep the company of their like, so a word that leans far to one side may belong in the lexicon.
+    `leaning` is the number of standard errors by which its share of positive uses exceeds that of all these words.
+    """
+    listed = lists.lexicon.select("token").union(lists.stop_words)
+    counts = materialize(
+        score_comments(latest_comments(comments).select("id", "body"), lists)
+        .where("compound != 0")
+        .select("compound", F.explode(F.array_distinct(letter_runs(F.col("body")))).alias("token"))
+        .join(listed, "token", "left_anti")
+        .groupBy("token")
+        .agg(F.expr("count_if(compound < 0) AS n_negative"), F.expr("count_if(compound > 0) AS n_positive")),
+        "word-uses",
+    )
+    uses = F.col("n_negative") + F.col("n_positive")
+    usual = counts.agg(F.sum("n_positive") / F.sum(uses)).scalar()
+    leaning = F.try_divide(F.col("n_positive") - uses * usual, F.sqrt(uses * usual * (1 - usual)))
+    return counts.withColumn("leaning", leaning)

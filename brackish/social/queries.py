@@ -122,6 +122,11 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return mood.hashtag_mood(spread(_posts(spark, data_dir), "row_no"), WordLists(spark, data_dir).lexicon)
 
 
+def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the lexicon lacks, with how far each leans towards negative or positive comments."""
+    return mood.unlisted_word_leanings(_comments(spark, data_dir), WordLists(spark, data_dir))
+
+
 def content_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nouns, proper nouns and adjectives of the keyword matches, with their positions."""
     comments = spread(_matches(spark, data_dir), "row_no").select("row_no", "body")

@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from brackish.scratch import materialize
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, keep_returns: bool = False) -> DataFrame:
     """`(file_id, line_no, line)` for all files under a path. Lines count from 1 and come without their LF or CRLF.
 
-    A large file is read in splits by many tasks. Each task numbers its own lines, and the splits' sizes then give the
-    number at which each split starts.
+    With `keep_returns`, only the LF is removed. A large file is read in splits by many tasks. Each task numbers its
+    own lines, and the splits' sizes then give the number at which each split starts.
     """
+    text = F.col("value")
     lines = materialize(
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
-            _without_carriage_return(F.col("value")).alias("line"),
+            (text if keep_returns else without_carriage_return(text)).alias("line"),
         ),
         "lines",
     )
@@ -37,16 +38,11 @@ def _file_id(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("file_id")
 
 
-def _without_carriage_return(line: Column) -> Column:
+def without_carriage_return(line: Column) -> Column:
+    """The line without the CR that is left of a CRLF at its end."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """`(file_id, content)` for all UTF-8 files under a path."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(_file_id(F.col("_metadata.file_path")), F.col("value").alias("content"))
-
-
 def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Trusted CSV files with a header and one record to a line. A bad value or a wrong header fails the read.
 

@@ -7,7 +7,9 @@ of rejected files travel between tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brackish.operators.joins import without_keys
 from brackish.operators.records import typed_values, with_fault, with_field_texts
+from brackish.scratch import materialize
 from brackish.sources.store import Draft
 from brackish.sources.tables import READING_COLUMNS
 from brackish.warehouse.layers import LOADED_FILES, REJECTED_LINES, SOURCE_READINGS
@@ -32,12 +34,12 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 def fault_report(lines: DataFrame, bad: DataFrame) -> DataFrame:
     """The bad lines with `lines_rejected`, the number of data lines that their file had."""
     sizes = _data_lines(lines).groupBy("file_id").agg(F.count("*").alias("lines_rejected"))
-    return bad.join(sizes, "file_id")
+    return bad.join(materialize(sizes, "file-sizes"), "file_id")
 
 
 def accepted_lines(lines: DataFrame, bad: DataFrame) -> DataFrame:
     """All lines of the files that have no bad line."""
-    return lines.join(bad.select("file_id").distinct(), "file_id", "left_anti")
+    return without_keys(lines, bad, "file_id")
 
 
 def typed_readings(lines: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brackish.functions.nulls import filled
 from brackish.operators.integrity import Tables
 from brackish.operators.joins import with_parents
-from brackish.scratch import materialize
+from brackish.warehouse.batch import Batch
 from brackish.warehouse.dimensions import sensor_models
-from brackish.warehouse.model import KEYS, LOCATION, WIDE_COLUMNS
-from brackish.warehouse.staging import sensor_readings, sound_descriptions
+from brackish.warehouse.model import KEYS, LOCATION, MEASUREMENT_NEEDS, WIDE_COLUMNS
 
 
 def wide_view(tables: Tables) -> DataFrame:
@@ -43,9 +43,10 @@ def publish_views(tables: Tables) -> dict[str, DataFrame]:
 
 
 def wide_from_source(readings: DataFrame) -> DataFrame:
-    """The wide view without a warehouse: source readings, with one lookup for the model in place of ten joins."""
-    models = materialize(sensor_models(sound_descriptions(readings)), "sensor-models")
-    return sensor_readings(readings).join(models, "sns_id", "left").select(*WIDE_COLUMNS)
+    """The wide view without a warehouse: source readings, with one lookup of their description in place of ten."""
+    batch = Batch.from_source(readings)
+    complete = batch.catalogue.where(filled(*MEASUREMENT_NEEDS)).drop("m_name")
+    return batch.readings_of(complete.join(sensor_models(batch.catalogue), "sns_id")).select(*WIDE_COLUMNS)
 
 
 def count_deployments(deployments: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ ROSTER_ENTRIES = [
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     return {
-        "readings": _readings(rng, 2500),
+        "readings": _readings(rng, 2500) + _stuck_probe(),
         "reading_lines": _reading_lines(rng),
         "warehouse_edits": _edits(rng),
         "forum_comments": _comments(rng),
@@ -134,6 +134,15 @@ def _readings(rng: random.Random, count: int) -> list[tuple]:
     return rows
 
 
+def _stuck_probe() -> list[tuple]:
+    """Seven equal values and then eight, every second day."""
+    place = ("Shad Bay", "Ledge", "NA", Decimal("44.5"), Decimal("44.5"), "2019-05-01 to 2019-05-31")
+    return [
+        (*place, datetime(2019, 5, 2 * step + 1), "probe-1", Decimal(1), "Salinity", Decimal(value), "PSU", "fixed")
+        for step, value in enumerate([30] * 7 + [31] * 8)
+    ]
+
+
 def csv_field(value) -> str:
     if value is None:
         return ""

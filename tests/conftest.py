@@ -5,13 +5,16 @@ from brackish.sources.store import TableStore
 from tests.awkward import awkward_tables
 from tests.support import data_folder, write_tables
 
+# Thousands of tiny jobs never repay the optimising compiler or a large young generation.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn384m -XX:MetaspaceSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "4g",
-        # Thousands of tiny jobs never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.maxMetadataStringLength": "2000",

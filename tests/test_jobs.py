@@ -77,6 +77,11 @@ def test_the_social_study_reads_export_files_and_is_not_repeated(spark, tmp_path
     assert {social_text.COLUMN_PROFILE, social_text.MATCH_COUNTS} <= set(TableStore(spark, arguments[-1]).names())
 
 
+def test_posts_can_be_read_from_csv(spark, tmp_path):
+    (tmp_path / "posts.csv").write_text('user.name,description\na,"two\nlines"\nb,NA\n')
+    assert_same_rows(social_text.read_posts(spark, str(tmp_path / "posts.csv")), [(1, "two\nlines"), (2, None)])
+
+
 def test_a_rerun_of_the_roster_job_replaces_its_text_manifest(spark, tmp_path, awkward_dir):
     inbox, output = write_line_files(awkward_dir, "roster_lines", tmp_path / "inbox"), str(tmp_path / "output")
     for _ in range(2):

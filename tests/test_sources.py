@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,11 +6,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from brackish.functions.csv import leaves_quote_open, split_records
 from brackish.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize
 from brackish.sources.files import folder_fingerprint, read_inferred_csv, read_numbered_lines, read_typed_csv
 from brackish.sources.keyed import KeyedTable
+from brackish.sources.multiline import read_csv_records
 from brackish.sources.store import TableStore
-from tests.support import assert_same_rows, column, frame, rows_of, session_settings
+from tests.support import assert_same_rows, column, evaluate, frame, rows_of, session_settings
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -96,3 +99,23 @@ def test_the_fingerprint_changes_only_with_the_files(spark, tmp_path):
     assert folder_fingerprint(spark, str(tmp_path)) == before
     (tmp_path / "a.txt").write_text("ab")
     assert folder_fingerprint(spark, str(tmp_path)) != before
+
+
+@pytest.mark.parametrize("block_lines", [1, 3, 1000])
+def test_records_read_in_blocks_equal_those_cut_from_whole_files(spark, tmp_path, block_lines):
+    # Deliberately corrupted for the test: quotes and line ends fall anywhere.
+    rng = random.Random(9)
+    pieces = ["a", "é", ",", ',"', '"', '""', "\n", "\n", "\r\n", "\r"]
+    contents = ["".join(rng.choices(pieces, k=rng.choice([0, 5, 40, 200]))) + rng.choice("a\n") for _ in range(150)]
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content.encode())
+    expected = evaluate(spark, split_records, contents)
+    open_ended = evaluate(spark, leaves_quote_open, [records[-1] if records else "" for records in expected])
+
+    found = sorted(read_csv_records(spark, str(tmp_path), block_lines).collect())
+    for number, (records, is_open) in enumerate(zip(expected, open_ended)):
+        rows = [row for row in found if Path(row.file_id).name == str(number)]
+        assert [row.record for row in rows if not row.unclosed] == records[1 : -1 if is_open else None]
+        if len(records) > 1:
+            tail = [line.removesuffix("\r") for line in records[-1].split("\n")] if is_open else []
+            assert [row.record for row in rows if row.unclosed] == list(filter(None, tail))
