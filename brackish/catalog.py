@@ -12,6 +12,7 @@ PACKAGES = ("plans", "warehouse", "quality", "monitoring", "social", "roster", "
 
 
 def named_queries() -> dict[str, Query]:
+    """The queries by name, in the order of `PACKAGES`."""
     modules = [importlib.import_module(f"brackish.{package}.queries") for package in PACKAGES]
     return {
         name: value

@@ -78,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and show the first rows of its result."""
     arguments = vars(_parser().parse_args(argv))
     action = arguments.pop("action")
     if action is None:

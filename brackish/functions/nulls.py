@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether all conditions hold; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether some condition holds; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 

@@ -37,6 +37,7 @@ def float_mean(value: Column) -> Column:
 
 
 def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The value, moved to the nearer bound if it lies outside them. Null stays null."""
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
 
 

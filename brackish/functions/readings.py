@@ -42,4 +42,5 @@ def sensor_label(model: Column, serial: Column) -> Column:
 
 
 def is_lease_number(lease: Column) -> Column:
+    """Whether the text is a number that can serve as a key. Leading zeros are allowed."""
     return lease.rlike(rf"^{_KEY_NUMBER}\z")

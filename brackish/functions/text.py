@@ -14,6 +14,7 @@ _LINK_MARKER = "[link]"
 
 
 def lowercase(text: Column) -> Column:
+    """Unicode's lower case, whatever the locale."""
     return F.lower(text)
 
 
@@ -36,6 +37,7 @@ def strip_html(text: Column, escaped: bool = False) -> Column:
 
 
 def strip_underscores(text: Column) -> Column:
+    """Delete underscores, which joins the pieces around them."""
     return F.replace(text, F.lit("_"))
 
 
@@ -45,6 +47,7 @@ def blank_punctuation(text: Column) -> Column:
 
 
 def blank_literal(text: Column, literal: str) -> Column:
+    """Turn each occurrence of a fixed text into one space."""
     return F.replace(text, F.lit(literal), F.lit(" "))
 
 
@@ -59,6 +62,7 @@ def distinct_hashtags(text: Column) -> Column:
 
 
 def strip_hashtags(text: Column) -> Column:
+    """Delete each '#' together with its word."""
     return F.regexp_replace(text, _HASHTAG, "")
 
 
@@ -73,6 +77,7 @@ def strip_mentions(text: Column) -> Column:
 
 
 def ascii_only(text: Column) -> Column:
+    """Delete all code points from 128 up."""
     return F.regexp_replace(text, r"\P{ASCII}++", "")
 
 
@@ -82,6 +87,7 @@ def split_words(text: Column) -> Column:
 
 
 def letter_runs(text: Column) -> Column:
+    """The unbroken runs of Unicode letters."""
     return F.regexp_extract_all(text, F.lit(r"\p{L}++"), 0)
 
 

@@ -13,10 +13,12 @@ def in_year(timestamp: Column, year: int) -> Column:
 
 
 def date_of(timestamp: Column | str) -> Column:
+    """The calendar date of a timestamp."""
     return (F.col(timestamp) if isinstance(timestamp, str) else timestamp).cast("date")
 
 
 def reading_year(timestamp: Column | str) -> Column:
+    """The calendar year of a timestamp."""
     return F.year(date_of(timestamp))
 
 

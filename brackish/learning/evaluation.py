@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def evaluation_table(model_name: str) -> str:
+    """The name under which a model's report is stored."""
     return f"reports/{model_name}_evaluation"
 
 

@@ -61,9 +61,11 @@ def station_days(readings: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel | None:
+    """Learn from station days whose outcome is known; None if there are none."""
     if examples.isEmpty():
         return None
-    rows = examples.select(array_to_vector("signs").alias("features"), F.col("alert_next_day").cast("double").alias("label"))
+    label = F.col("alert_next_day").cast("double").alias("label")
+    rows = examples.select(array_to_vector("signs").alias("features"), label)
     return LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4).fit(rows)
 
 

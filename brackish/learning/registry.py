@@ -20,5 +20,6 @@ def save_model(draft: Draft, name: str, model: Model | None) -> None:
 
 
 def load_model(store: StoredTables, name: str, model_class: type[Loaded]) -> Loaded | None:
+    """The current model of this name, if there is one."""
     folder = store.note(f"model/{name}")
     return model_class.load(f"{store.root}/{folder}") if folder else None

@@ -65,7 +65,8 @@ def predict(model: LinearRegressionModel | None, cases: DataFrame) -> DataFrame:
     kept = cases.drop("temperature").columns
     if model is None:
         return cases.select(*kept, F.lit(_SATURATED).alias("estimate"))
-    return model.transform(cases.withColumn("features", _features())).select(*kept, F.col("prediction").alias("estimate"))
+    estimated = model.transform(cases.withColumn("features", _features()))
+    return estimated.select(*kept, F.col("prediction").alias("estimate"))
 
 
 def backtest(store: TableStore, readings: DataFrame, cutoff: date) -> DataFrame:

@@ -64,7 +64,8 @@ def zones(readings: DataFrame, reach_km: float = 2.0) -> DataFrame:
     A zone is named by its site with the smallest latitude, then longitude. Positions off the globe are left out.
     """
     on_globe = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-    sites = readings.where(is_hypoxic() & on_globe).groupBy("latitude", "longitude").agg(F.count("*").alias("n_readings"))
+    hypoxic = readings.where(is_hypoxic() & on_globe)
+    sites = hypoxic.groupBy("latitude", "longitude").agg(F.count("*").alias("n_readings"))
     grouped = proximity_groups(sites, "latitude", "longitude", reach_km)
     corner = F.struct(F.col("latitude").alias("zone_latitude"), F.col("longitude").alias("zone_longitude"))
     named = grouped.groupBy("group").agg(F.min(corner).alias("corner"), F.count("*").alias("zone_sites"))

@@ -56,7 +56,8 @@ def compare_by_depth(temperatures: DataFrame, first: Side, second: Side, within:
         .agg(*means, (F.bool_or(first.rows) & F.bool_or(second.rows)).alias("on_both_sides"))
         .where("on_both_sides")
         .drop("on_both_sides")
-        .withColumns({"temp_difference": rounded_gap(first_mean, second_mean).cast("decimal(8,2)"), "higher_temp_in": warmer})
+        .withColumn("temp_difference", rounded_gap(first_mean, second_mean).cast("decimal(8,2)"))
+        .withColumn("higher_temp_in", warmer)
     )
 
 
@@ -70,7 +71,8 @@ def compare_bays(wide: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
 
 def compare_years(wide: DataFrame, first_year: int, second_year: int) -> DataFrame:
     """Each waterbody's mean temperatures in two years, depth by depth."""
-    sides = (Side(in_year(F.col("mes_timestamp"), year), str(year), f"mean_{year}") for year in (first_year, second_year))
+    time = F.col("mes_timestamp")
+    sides = (Side(in_year(time, year), str(year), f"mean_{year}") for year in (first_year, second_year))
     return compare_by_depth(wide.where(F.col("var_name") == TEMPERATURE), *sides, within=["wb_name"])
 
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brackish.operators.sizes import unsplit_if_tiny
 from brackish.scratch import scratch_folder, write_and_read
 from brackish.sources.filesystem import SharedPath
 
@@ -54,7 +55,8 @@ def assign_keys(df: DataFrame, name: str, last_used: int = 0) -> DataFrame:
     )
     rows_so_far = F.sum("_rows").over(Window.orderBy("_file"))
     first_keys = (
-        rows.groupBy("_file")
+        unsplit_if_tiny(rows)
+        .groupBy("_file")
         .agg(F.count("*").alias("_rows"))
         .select("_file", (rows_so_far - F.col("_rows") + last_used + 1).alias("_first_key"))
     )

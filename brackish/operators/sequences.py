@@ -38,6 +38,7 @@ def merge_runs(
     """
     keep = F.lit(True) if keep is None else keep
     runs = segments.withColumns({"_first": F.lit(True), "_last": F.lit(True)})
+    aggregates = {start: F.min, **merged, "_first": F.max, "_last": F.max}
     for block in [*blocks, F.lit(0)]:
         # A run that touches no rim of its block is complete, and passes through in a partition of its own.
         at_rim = F.col("_first") | F.col("_last")
@@ -61,7 +62,7 @@ def merge_runs(
             )
             .withColumn("_run", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy(*partition, "_run", *alike)
-            .agg(*(how(name).alias(name) for name, how in {start: F.min, **merged, "_first": F.max, "_last": F.max}.items()))
+            .agg(*(how(name).alias(name) for name, how in aggregates.items()))
         )
     return runs.where(keep).select(*series, start, *alike, *merged)
 
@@ -103,7 +104,8 @@ def carry_forward(points: DataFrame, series: Sequence[str], time: str, value: st
     days = 4 * (max_age.days + 1)
     home, last_served = day_block(time, days), day_block(F.col(time) + F.lit(max_age), days)
     spills = F.isnotnull(value) & (last_served != home)
-    blocked = points.withColumn("_block", F.explode(F.when(spills, F.array(home, last_served)).otherwise(F.array(home))))
+    served = F.when(spills, F.array(home, last_served)).otherwise(F.array(home))
+    blocked = points.withColumn("_block", F.explode(served))
 
     so_far = Window.partitionBy(*series, "_block").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     latest = F.last(value, ignorenulls=True).over(so_far)

@@ -44,7 +44,8 @@ def proximity_groups(places: DataFrame, latitude: str, longitude: str, reach_km:
     direction = {"x": f"cos({north}) * cos({east})", "y": f"cos({north}) * sin({east})", "z": f"sin({north})"}
     point = ", ".join(f"floor({part} * {radius}D) AS {axis}" for axis, part in direction.items())
     cell = " + ".join(f"shiftright(_point.{axis}, {_CELL_BITS}) * {stride}" for axis, stride in _STRIDES.items())
-    points = materialize(places.selectExpr("*", f"struct({point}) AS _point").withColumn("_cell", F.expr(cell)), "places")
+    points = places.selectExpr("*", f"struct({point}) AS _point").withColumn("_cell", F.expr(cell))
+    points = materialize(points, "places")
 
     components = materialize(connected_components(_linked_cells(points)), "components").toDF("_cell", "_component")
     group = F.coalesce("_component", "_cell").alias("group")

@@ -15,6 +15,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_plain_sql(name: str) -> bool:
+    """Whether there is a statement of this name."""
     return name in _files()
 
 

@@ -9,5 +9,6 @@ WITH arrivals AS (
     FROM arrivals
     GROUP BY waterbody
 )
-SELECT waterbody, n_source, n_source - n_staged AS n_quarantined, n_staged, n_staged - n_facts AS n_lost, n_facts, n_wide
+SELECT waterbody, n_source, n_source - n_staged AS n_quarantined, n_staged, n_staged - n_facts AS n_lost,
+    n_facts, n_wide
 FROM counts

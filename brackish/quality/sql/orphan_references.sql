@@ -5,11 +5,16 @@ WITH relationships (child_table, parent_table) AS (
         ('indicant', 'unit'), ('alert', 'location'), ('alert', 'unit')
 ), parents AS (
     SELECT DISTINCT true AS known,
-        unnest(['waterbody', 'station', 'location', 'deployment', 'mooring', 'model', 'sensor', 'variable', 'unit', 'depth'])
+        unnest([
+            'waterbody', 'station', 'location', 'deployment', 'mooring', 'model', 'sensor', 'variable', 'unit', 'depth'
+        ])
             AS parent_table,
         unnest([
             [wb_name], [wb_name, st_name], [wb_name, st_name, lc_latitude::TEXT, lc_longitude::TEXT],
-            [wb_name, st_name, lc_latitude::TEXT, lc_longitude::TEXT, mo_type, dpl_start_date::TEXT, dpl_end_date::TEXT],
+            [
+                wb_name, st_name, lc_latitude::TEXT, lc_longitude::TEXT, mo_type,
+                dpl_start_date::TEXT, dpl_end_date::TEXT
+            ],
             [mo_type], [m_name], [sns_id::TEXT], [var_name], [u_name], [dpt_value_mt::TEXT]
         ]) AS parent
     FROM {{sound_rows}}

@@ -14,10 +14,12 @@ MICROBLOG_TERMS = "reports/microblog_terms"
 
 
 def comment_tokens(comments: DataFrame, lists: WordLists) -> DataFrame:
+    """One row per noun, proper noun and adjective of each forum comment's cleaned `body`."""
     return content_tokens(cleaned_comments(comments, lists.emoji), lists.tags)
 
 
 def post_tokens(posts: DataFrame, lists: WordLists) -> DataFrame:
+    """One row per noun, proper noun and adjective of each microblog post's cleaned `description`."""
     return content_tokens(cleaned_posts(posts, lists.emoji), lists.tags)
 
 

@@ -18,10 +18,12 @@ MICROPLASTICS_IN_WATER: Topic = (
 
 
 def on_topic(text: Column, topic: Topic = MICROPLASTICS_IN_WATER) -> Column:
+    """Whether a text has one spelling from each of the topic's groups."""
     return all_of(any_of(text.contains(spelling) for spelling in group) for group in topic)
 
 
 def keyword_filter(comments: DataFrame, topic: Topic = MICROPLASTICS_IN_WATER, text: str = "body") -> DataFrame:
+    """The rows whose text is on the topic. A null text never is."""
     return comments.where(on_topic(F.col(text), topic))
 
 

@@ -62,7 +62,8 @@ def monthly_mood(comments: DataFrame, lists: WordLists, topic: Topic = MICROPLAS
     dated = (
         latest_comments(comments)
         .where(filled("body", "created_at"))
-        .withColumns({"month_start": F.trunc(date_of("created_at"), "month"), "on_topic": on_topic(F.col("body"), topic)})
+        .withColumn("month_start", F.trunc(date_of("created_at"), "month"))
+        .withColumn("on_topic", on_topic(F.col("body"), topic))
     )
     return (
         score_comments(dated, lists)

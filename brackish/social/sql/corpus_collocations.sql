@@ -10,7 +10,10 @@ WITH terms AS {{corpus_terms}}, counts AS (
 )
 SELECT first_word, second_word, n,
     2 * list_sum(list_transform(
-        [[1, n, a, n / a], [1, b - n, total - a, (b - n) / (total - a)], [-1, n, a, b / total], [-1, b - n, total - a, b / total]],
+        [
+            [1, n, a, n / a], [1, b - n, total - a, (b - n) / (total - a)],
+            [-1, n, a, b / total], [-1, b - n, total - a, b / total]
+        ],
         lambda p: p[1] * (p[2] * ln(greatest(p[4], 1e-10)) + (p[3] - p[2]) * ln(greatest(1 - p[4], 1e-10)))
     )) AS score
 FROM figures

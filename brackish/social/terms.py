@@ -132,7 +132,8 @@ def top_terms_by(tokens: DataFrame, stop_words: DataFrame, label: str, size: int
         _countable(tokens, stop_words)
         .groupBy("stem", label)
         .agg(F.bool_or("is_singular").alias("is_singular"), F.count("*").alias("n"))
-        .select(label, _term(F.bool_or("is_singular").over(same_stem)), "n", (F.col("n") / labelled_total).alias("share"))
+        .withColumn("share", F.col("n") / labelled_total)
+        .select(label, _term(F.bool_or("is_singular").over(same_stem)), "n", "share")
         .where(F.isnotnull(label))
         .select(label, "term", rank.alias("term_rank"), "n", "share")
         .where(F.col("term_rank") <= size)
@@ -142,10 +143,11 @@ def top_terms_by(tokens: DataFrame, stop_words: DataFrame, label: str, size: int
 def contrast_terms(forum: DataFrame, microblog: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each term's count in the tokens of both platforms, and the `ratio` of its two rates, smoothed by adding one."""
     sources = {"n_forum": forum.select("token"), "n_microblog": microblog.select("token")}
+    by_source = [F.count_if(F.col("counted_in") == name).alias(name) for name in sources]
     counts = materialize(
         _countable(union_labelled(sources, "counted_in"), stop_words)
         .groupBy("stem")
-        .agg(_term(F.bool_or("is_singular")), *(F.count_if(F.col("counted_in") == name).alias(name) for name in sources))
+        .agg(_term(F.bool_or("is_singular")), *by_source)
         .drop("stem"),
         "terms",
     )

@@ -20,6 +20,7 @@ class WordLists:
     folder: str
 
     def paths(self) -> list[str]:
+        """Where the four lists are stored."""
         names = ("sentiment_lexicon", "word_tags", "stop_words", "emoji_names")
         return [table_path(self.folder, name) for name in names]
 
@@ -35,8 +36,10 @@ class WordLists:
 
     @cached_property
     def stop_words(self) -> DataFrame:
+        """`(token)`: the words that never count as terms."""
         return read_table(self.spark, self.folder, "stop_words")
 
     @cached_property
     def emoji(self) -> EmojiSet:
+        """The listed emoji with their wordings."""
         return EmojiSet.from_table(read_table(self.spark, self.folder, "emoji_names"))

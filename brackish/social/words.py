@@ -50,7 +50,9 @@ def centrality(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     return weighted_rank(links).withColumnRenamed("node", "token")
 
 
-def frequent_words(texts: DataFrame, text: str, stop_words: DataFrame, share: float = 1e-3, error: float = 1e-4) -> DataFrame:
+def frequent_words(
+    texts: DataFrame, text: str, stop_words: DataFrame, share: float = 1e-3, error: float = 1e-4
+) -> DataFrame:
     """The words that make up about `share` or more of all `n_total` words, found with a sketch of fixed size.
 
     `n_estimate` is off by at most `error * n_total`. Every word at or above the share is found, and none that is more

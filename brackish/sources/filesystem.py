@@ -23,6 +23,7 @@ class SharedPath:
         return SharedPath(self._spark, f"{self._location}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._filesystem.exists(self._path)
 
     def child_names(self) -> list[str]:
@@ -36,6 +37,7 @@ class SharedPath:
         return len(self._filesystem.globStatus(self._path.suffix("/[^._]*")) or ())
 
     def read_text(self) -> str:
+        """The whole content of this small UTF-8 file."""
         stream = self._filesystem.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -27,7 +27,8 @@ class KeyedTable:
         """The current rows: all of them, or those whose key occurs in `keys`."""
         folders = store.folders(self.name)
         rows = union_all(
-            store.read(self.name, [folder]).withColumn("_upsert", F.lit(number)) for number, folder in enumerate(folders)
+            store.read_folders(self.name, [folder]).withColumn("_upsert", F.lit(number))
+            for number, folder in enumerate(folders)
         )
         if keys is not None:
             rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
@@ -38,6 +39,7 @@ class KeyedTable:
         return rows.select(store.schema(self.name).names)
 
     def upsert(self, draft: Draft, changes: DataFrame) -> None:
+        """Let the rows of `changes` replace the stored rows with their keys, creating the table if need be."""
         draft.append(self.name, changes)
         if len(draft.folders(self.name)) >= self.max_folders:
             self.compact(draft)

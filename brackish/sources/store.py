@@ -27,15 +27,18 @@ from brackish.sources.filesystem import SharedPath
 class StoredTables:
     """The tables and notes that one manifest lists. Table names may have a layer, as in 'source/readings'."""
 
-    def __init__(self, spark: SparkSession, root: str, manifest: dict[str, dict]) -> None:
+    def __init__(self, spark: SparkSession, root: str, manifest: dict, scans: Mapping[str, DataFrame]) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifest = manifest
+        # Opening a table lists all its files, so each is opened once until it changes.
+        self._scans = dict(scans)
 
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
 
     def names(self) -> list[str]:
+        """The names of all tables."""
         return sorted(self._manifest["tables"])
 
     def folders(self, name: str) -> list[str]:
@@ -43,11 +46,18 @@ class StoredTables:
         return [f"{self.root}/{name}/{folder}" for folder in self._entry(name)["folders"]]
 
     def schema(self, name: str) -> StructType:
+        """The columns with which a table was written."""
         return StructType.fromJson(self._entry(name)["schema"])
 
-    def read(self, name: str, folders: list[str] | None = None) -> DataFrame:
-        """Scan a table, or some of its folders. The result keeps showing these rows after the table has changed."""
-        return self.spark.read.load(folders or self.folders(name), self._entry(name)["format"], self.schema(name))
+    def read(self, name: str) -> DataFrame:
+        """Scan a table. The result keeps showing these rows after the table has changed."""
+        if name not in self._scans:
+            self._scans[name] = self.read_folders(name, self.folders(name))
+        return self._scans[name]
+
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        """Scan some of a table's folders."""
+        return self.spark.read.load(folders, self._entry(name)["format"], self.schema(name))
 
     def note(self, key: str, default: Any = None) -> Any:
         """A small value that a job recorded along with its tables, such as the last batch it finished."""
@@ -79,7 +89,7 @@ class Draft(StoredTables):
             raise ValueError(f"Cannot append {offered} to {name!r}, which holds {stored}.")
         entry = self._entry(name)
         entry["folders"].append(self._write(name, df, (), entry["format"]))
-        return self.read(name, self.folders(name)[-1:])
+        return self.read_folders(name, self.folders(name)[-1:])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`replace` several tables side by side."""
@@ -93,13 +103,16 @@ class Draft(StoredTables):
         """Stop listing tables. Their files stay where they are."""
         for name in names:
             self._manifest["tables"].pop(name, None)
+            self._scans.pop(name, None)
 
     def set_note(self, key: str, value: Any) -> None:
+        """Record a small JSON value, to be published with the tables."""
         self._manifest["notes"][key] = value
 
     def _write(self, name: str, df: DataFrame, partition_by: Sequence[str], file_format: str) -> str:
         folder = f"v-{uuid.uuid4().hex[:12]}"
         df.write.save(f"{self.root}/{name}/{folder}", file_format, partitionBy=list(partition_by) or None)
+        self._scans.pop(name, None)
         return folder
 
 
@@ -111,7 +124,7 @@ class TableStore(StoredTables):
         published = [name for name in self._manifests.child_names() if name.endswith(".json")]
         self._version = max((int(name.removesuffix(".json")) for name in published), default=0)
         empty = {"tables": {}, "notes": {}}
-        super().__init__(spark, root, json.loads(self._file(self._version).read_text()) if published else empty)
+        super().__init__(spark, root, json.loads(self._file(self._version).read_text()) if published else empty, {})
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> TableStore:
@@ -121,11 +134,11 @@ class TableStore(StoredTables):
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Collect changes, and publish them together if the block ends without an error."""
-        draft = Draft(self.spark, self.root, copy.deepcopy(self._manifest))
+        draft = Draft(self.spark, self.root, copy.deepcopy(self._manifest), self._scans)
         yield draft
         self._file(self._version + 1).publish_text(json.dumps(draft._manifest))
         self._version += 1
-        self._manifest = draft._manifest
+        self._manifest, self._scans = draft._manifest, draft._scans
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a single table and return a scan of it."""

@@ -39,6 +39,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -1,50 +1,56 @@
 """Backfill each streaming job from a table of a data folder, and return what the job then has stored."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brackish.social.wordlists import WordLists
 from brackish.sources.store import TableStore
+from brackish.sources.tables import read_table
 from brackish.streaming import posts, readings
 from brackish.streaming.arrivals import backfill
+from brackish.streaming.runner import StreamJob, state_partitions_for
+
+
+def _backfilled(
+    spark: SparkSession, data_dir: str, table: str, make_job: Callable[[DataFrame], StreamJob]
+) -> TableStore:
+    state_partitions = state_partitions_for(read_table(spark, data_dir, table))
+    return make_job(backfill(spark, data_dir, table)).catch_up(TableStore.temporary(spark), state_partitions)
 
 
 def stream_reading_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the staged and the quarantined rows after all readings have streamed in."""
-    job = readings.ingest(backfill(spark, data_dir, "readings"))
-    return readings.ingest_totals(job.catch_up(TableStore.temporary(spark)))
+    return readings.ingest_totals(_backfilled(spark, data_dir, "readings", readings.ingest))
 
 
 def stream_bloom_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised on the way, one for each distinct hypoxic reading."""
-    job = readings.raise_alerts(backfill(spark, data_dir, "readings"))
-    return job.catch_up(TableStore.temporary(spark)).read(readings.RAISED_ALERTS)
+    return _backfilled(spark, data_dir, "readings", readings.raise_alerts).read(readings.RAISED_ALERTS)
 
 
 def stream_depth_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of daily mean temperatures by waterbody and depth."""
-    job = readings.track_daily_means(backfill(spark, data_dir, "readings"))
-    return readings.DAILY_MEANS.read(job.catch_up(TableStore.temporary(spark)))
+    return readings.DAILY_MEANS.read(_backfilled(spark, data_dir, "readings", readings.track_daily_means))
 
 
 def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of where each sensor was last heard from, and what it read."""
-    job = readings.track_sensors(backfill(spark, data_dir, "readings"))
-    return readings.SENSOR_STATUS.read(job.catch_up(TableStore.temporary(spark)))
+    return readings.SENSOR_STATUS.read(_backfilled(spark, data_dir, "readings", readings.track_sensors))
 
 
 def stream_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each station's spells of hypoxia."""
-    job = readings.track_incidents(backfill(spark, data_dir, "readings"))
-    return readings.INCIDENTS.read(job.catch_up(TableStore.temporary(spark)))
+    return readings.INCIDENTS.read(_backfilled(spark, data_dir, "readings", readings.track_incidents))
 
 
 def stream_comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of scores for the comments on microplastics in water."""
-    job = posts.track_sentiment(backfill(spark, data_dir, "forum_comments"), WordLists(spark, data_dir))
-    return posts.COMMENT_SCORES.read(job.catch_up(TableStore.temporary(spark)))
+    track = partial(posts.track_sentiment, lists=WordLists(spark, data_dir))
+    return posts.COMMENT_SCORES.read(_backfilled(spark, data_dir, "forum_comments", track))
 
 
 def stream_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of hashtag use per sliding week."""
-    job = posts.track_hashtags(backfill(spark, data_dir, "microblog_posts"))
-    return posts.HASHTAG_COUNTS.read(job.catch_up(TableStore.temporary(spark)))
+    return posts.HASHTAG_COUNTS.read(_backfilled(spark, data_dir, "microblog_posts", posts.track_hashtags))

@@ -38,7 +38,8 @@ def ingest(readings: DataFrame) -> StreamJob:
 
 def ingest_totals(store: StoredTables) -> DataFrame:
     """What the transformed layer holds per waterbody and year: rows in either table, and the staged values' sum."""
-    tables = {name: store.read(name).select("waterbody", "timestamp", "value") for name in (STAGED_READINGS, QUARANTINE)}
+    columns = ["waterbody", "timestamp", "value"]
+    tables = {name: store.read(name).select(columns) for name in (STAGED_READINGS, QUARANTINE)}
     staged = F.col("stored_in") == STAGED_READINGS
     return (
         union_labelled(tables, "stored_in")
@@ -55,7 +56,8 @@ def raise_alerts(readings: DataFrame) -> StreamJob:
     """Append an alert for each hypoxic reading in the batch that first brings it. The state is one key per alert."""
     alerts = (
         readings.where(is_hypoxic() & filled(*_PLACE, "timestamp"))
-        .select(*_PLACE, "sensor", "depth", "units", F.col("timestamp").alias("alert_time"), F.col("value").cast(MEASURE_TYPE))
+        .withColumns({"alert_time": F.col("timestamp"), "value": F.col("value").cast(MEASURE_TYPE)})
+        .select(*_PLACE, "sensor", "depth", "units", "alert_time", "value")
         .dropDuplicates()
         .withColumn("alert", F.lit(BLOOM_ALERT))
     )
@@ -101,7 +103,11 @@ def _extend_incidents(draft: Draft, hypoxic: DataFrame) -> None:
     # The readings of one calendar day always share an incident, so a station brings at most one row per day.
     spells = (
         hypoxic.groupBy(*_PLACE, date_of("timestamp").alias("day"))
-        .agg(F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count("*").alias("n_readings"))
+        .agg(
+            F.min("timestamp").alias("started_at"),
+            F.max("timestamp").alias("ended_at"),
+            F.count("*").alias("n_readings"),
+        )
         .drop("day")
     )
     if INCIDENTS.name in draft:

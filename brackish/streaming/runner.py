@@ -4,14 +4,29 @@ Spark's checkpoint says which files make up a batch, and replays the last batch
 batch's number in the same step that publishes its tables, so a replayed batch is recognised and changes nothing.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from brackish.operators.sizes import input_bytes
+from brackish.session import session_settings
 from brackish.sources.store import Draft, TableStore
 
+# How much input is worth a state partition of its own, and how much one should have to take at most.
+_LEAST_BYTES_PER_PARTITION, _MOST_BYTES_PER_PARTITION = 2**21, 2**30
+
+
+def state_partitions_for(history: DataFrame) -> int:
+    """Into how many partitions to divide the state of a stream that has to take in this table.
+
+    Each of them writes to the checkpoint in every batch, and Spark never adapts their number.
+    """
+    size, cores = input_bytes(history), history.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, math.ceil(size / _LEAST_BYTES_PER_PARTITION)), size // _MOST_BYTES_PER_PARTITION)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -22,20 +37,27 @@ class StreamJob:
     write: Callable[[Draft, DataFrame], object]
     output_mode: str = "append"
 
-    def start(self, store: TableStore, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. With an `interval` such as '1 minute' it runs on; without, it ends once it has caught up."""
+    def start(
+        self, store: TableStore, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume. With an `interval` such as '1 minute' it runs on; without, it ends once it has caught up.
+
+        The first start fixes the number of `state_partitions`, by default at the session's shuffle partitions.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.changes.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{store.root}/_checkpoints/{self.name}")
-            .foreachBatch(lambda batch, batch_id: self._write_once(store, batch, batch_id))
-            .trigger(**trigger)
-            .start()
-        )
-
-    def catch_up(self, store: TableStore) -> TableStore:
+        settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with session_settings(self.changes.sparkSession, settings):
+            return (
+                self.changes.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{store.root}/_checkpoints/{self.name}")
+                .foreachBatch(lambda batch, batch_id: self._write_once(store, batch, batch_id))
+                .trigger(**trigger)
+                .start()
+            )
+
+    def catch_up(self, store: TableStore, state_partitions: int | None = None) -> TableStore:
         """Process all files that have arrived, then stop."""
-        self.start(store).awaitTermination()
+        self.start(store, state_partitions=state_partitions).awaitTermination()
         return store
 
     def _write_once(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:

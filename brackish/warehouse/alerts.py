@@ -46,10 +46,12 @@ def indicator_rows(located: DataFrame, condition: Column, ind_type: str) -> Data
 
 
 def low_oxygen_rows(located: DataFrame, limits: Mapping[str, float] = LOW_OXYGEN_LIMITS) -> DataFrame:
+    """An indicator, still without its id, for every oxygen reading at or below the limit for its unit."""
     return indicator_rows(located, measurement_within(limits), LOW_OXYGEN)
 
 
 def bloom_alert_rows(located: DataFrame, limits: Mapping[str, float] = HYPOXIA_LIMITS) -> DataFrame:
+    """An alert, still without its id, for every hypoxic reading."""
     return indicator_rows(located, measurement_within(limits), HYPOXIA).withColumn("al_type", F.lit(BLOOM_ALERT))
 
 

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from brackish.operators.sizes import fits_broadcast
 from brackish.scratch import materialize
 from brackish.sources.tables import READING_COLUMNS
-from brackish.warehouse.staging import OBSERVATION, OBSERVATION_TERMS, distinct_descriptions, in_warehouse_terms, sound_rows
+from brackish.warehouse.staging import (
+    OBSERVATION,
+    OBSERVATION_TERMS,
+    distinct_descriptions,
+    in_warehouse_terms,
+    sound_rows,
+)
 
 _FINGERPRINT = ["fingerprint_1", "fingerprint_2"]
 
@@ -41,6 +47,7 @@ class Batch:
 
     @classmethod
     def from_staged(cls, staged: DataFrame) -> Batch:
+        """From rows of the transformed layer, which need no further checks."""
         return cls._split(staged, in_warehouse_terms)
 
     @classmethod

@@ -19,6 +19,7 @@ RECONCILIATION = "reports/reconciliation"
 
 
 def destination(table: str) -> str:
+    """The name under which a warehouse table is stored."""
     return f"destination/{table}"
 
 

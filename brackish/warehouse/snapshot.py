@@ -20,6 +20,7 @@ def _folder_of(wb_name: Column) -> Column:
 
 
 def write_snapshot(draft: Draft, wide: DataFrame) -> None:
+    """Make rows of the wide view the snapshot's whole content, as part of a larger change."""
     gathered = gather_for_writing(wide.withColumn(_FOLDER, _folder_of(F.col("wb_name"))), _FOLDER)
     # Sorting lets a scan skip the row groups of other variables, and of waterbodies that share the folder.
     draft.replace(SNAPSHOT, gathered.sortWithinPartitions(_FOLDER, "wb_name", "var_name"), partition_by=[_FOLDER])

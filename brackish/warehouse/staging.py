@@ -44,6 +44,7 @@ class Rule(NamedTuple):
     offends: Column
 
     def broken(self) -> Column:
+        """Whether a source row breaks this rule. A null value breaks none."""
         return F.isnotnull(self.column) & self.offends
 
 

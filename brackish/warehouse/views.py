@@ -39,6 +39,7 @@ def publish_view(tables: Tables, name: str) -> DataFrame:
 
 
 def publish_views(tables: Tables) -> dict[str, DataFrame]:
+    """`publish_view` for all of `VIEWS`."""
     return {name: publish_view(tables, name) for name in VIEWS}
 
 

@@ -24,7 +24,10 @@ PERIODS = (
         "",
     ],
 )
-SENSORS = (["probe-1", "probe-2", "gauge-3"], ["gauge-001-x", "-4", "probe", "a-b-1", "p-5 ", "m" * 251 + "-6", "m-7-" + "x" * 300])
+SENSORS = (
+    ["probe-1", "probe-2", "gauge-3"],
+    ["gauge-001-x", "-4", "probe", "a-b-1", "p-5 ", "m" * 251 + "-6", "m-7-" + "x" * 300],
+)
 DEPTHS = (["1", "2.5", "5"], ["1.004", "1.005", "-0.004", "999999.994", "999999.995"])
 MOORINGS = (["fixed", "float"], ["", "m" * 50, "m" * 51])
 MEASURES = [
@@ -40,7 +43,8 @@ PIECES = [
     *"microplastic Micro-plastics MICROPLASTIC ocean Lake flake water the and s of".split(),
     *"good GOOD Good bad BAD meh zero void very VERY barely not isn't but BUT (but) \"good\" good!! bad?? ?".split(),
     *"net nets glass glasses bus gas ga 12 ²³ 3rd swim green snake_case café NAÏVE İYİ ΟΔΟΣ Straße 海洋 𝐀𝐁 x".split(),
-    *"http://a.example/x xhttps:y http bit.ly/a bit-ly/ [link] <b> </b> < > &gt; &lt;i&gt; u/some-one menu/items u/x".split(),
+    *"http://a.example/x xhttps:y http bit.ly/a bit-ly/ [link] <b> </b> < > &gt; &lt;i&gt;".split(),
+    *"u/some-one menu/items u/x".split(),
     *"@some_one me@example.org @4x #Sea #sea_2 ##x # #é #e\u0301x 🌊 👍 👍🏽 1️⃣ 🐙 $1 \\ , NA".split(),
     *["food chain"] * 4,
     "nets net",
@@ -76,7 +80,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "tagged_sentences": _sentences(rng),
         "roster_lines": _roster_lines(rng),
         "sentiment_lexicon": [
-            *((token, "valence", Decimal(value)) for token, value in [("good", "1.9"), ("bad", "-1.9"), ("meh", "-0.2")]),
+            ("good", "valence", Decimal("1.9")),
+            ("bad", "valence", Decimal("-1.9")),
+            ("meh", "valence", Decimal("-0.2")),
             ("zero", "valence", Decimal(0)),
             ("naïve", "valence", Decimal(-4)),
             ("void", "valence", None),
@@ -206,7 +212,14 @@ def _comment_id(rng: random.Random) -> str | None:
 def _comments(rng: random.Random) -> list[tuple]:
     labels = ["negative", "neutral", "positive", "Positive", None]
     return [
-        (number, _comment_id(rng), rng.choice(["sea", "Sea", None]), _or_null(rng, _time(rng)), _text(rng), rng.choice(labels))
+        (
+            number,
+            _comment_id(rng),
+            rng.choice(["sea", "Sea", None]),
+            _or_null(rng, _time(rng)),
+            _text(rng),
+            rng.choice(labels),
+        )
         for number in rng.sample(range(-(2**23), 2**23), 300)
     ]
 

@@ -10,7 +10,8 @@ from tests.support import frame, reading
 
 def test_quantiles_are_values_of_the_group_within_one_percent_of_their_rank(spark):
     rng = random.Random(9)
-    groups = {"large": [rng.randint(-99_999, 99_999) / 1000 for _ in range(20_000)], "tied": [1] * 95 + [2] * 5, "": [0.001]}
+    large = [rng.randint(-99_999, 99_999) / 1000 for _ in range(20_000)]
+    groups = {"large": large, "tied": [1] * 95 + [2] * 5, "": [0.001]}
     rows = [reading(waterbody=name, value=value) for name, values in groups.items() for value in [*values, None]]
     found = estimates.value_quantiles(frame(spark, [*rows, reading(units=None)], "readings").repartition(6)).collect()
     assert {row.waterbody: row.n_values for row in found} == {name: len(values) for name, values in groups.items()}

@@ -26,9 +26,11 @@ EMOJI = EmojiSet({"👍": "up", "👍🏽": "up_tan", "1️⃣": "key_$1", "🌊
     ("function", "cases"),
     [
         (text.lowercase, {"CAFÉ": "café", "İ": "i\u0307", "ΟΔΟΣ": "οδος"}),
-        (text.strip_links, {"like the ocean": "like the ocean", "a xhttp://b c http": "a x c http", "bit-ly/x [link]": " "}),
+        (text.strip_links, {"like the ocean": "like the ocean", "bit-ly/x [link]": " "}),
+        (text.strip_links, {"a xhttp://b c http": "a x c http"}),
         (partial(text.strip_links, edge_trim=True), {"like the ocean": "e the ocea"}),
-        (text.strip_html, {"<b>x</b> &lt;i&gt;": "x &lt;i&gt;", "<a\n<b>>": "<a\n>", "<a\rb>c": "c", "<$1 \\": "<$1 \\"}),
+        (text.strip_html, {"<b>x</b> &lt;i&gt;": "x &lt;i&gt;", "<$1 \\": "<$1 \\"}),
+        (text.strip_html, {"<a\n<b>>": "<a\n>", "<a\rb>c": "c"}),
         (partial(text.strip_html, escaped=True), {"&lt;i&gt;x&lt;/i&gt;": "x"}),
         (text.blank_punctuation, {"café,a_b": "café a_b", "e\u0301²𝐀🌊": "e ²𝐀 "}),
         (text.strip_underscores, {"a__b_": "ab"}),
@@ -95,7 +97,8 @@ def test_csv_written_by_the_standard_library_is_read_back_exactly(spark):
 def test_a_stray_quote_spoils_its_own_record_and_an_open_one_the_rest(spark):
     assert evaluate(spark, split_records, ['\na"b,c\n\r\nd,"e\nf,g\n']) == [['a"b,c', 'd,"e\nf,g\n']]
     records = ['a,"b""c",', 'a"b', '"a"b', '"a', ""]
-    assert evaluate(spark, lambda record: is_well_quoted(record, split_fields(record)), records) == [True, False, False, False, True]
+    verdicts = evaluate(spark, lambda record: is_well_quoted(record, split_fields(record)), records)
+    assert verdicts == [True, False, False, False, True]
 
 
 def test_only_plainly_written_values_that_fit_convert(spark):
@@ -108,7 +111,8 @@ def test_means_are_rounded_once_and_half_away_from_zero(spark):
     cases = [(Decimal("499.99"), 100_000), (Decimal("-0.01"), 2), (Decimal("4999999999.999"), 10**12)]
     cases += [(Decimal(rng.randint(-9999, 9999)).scaleb(-3), rng.randint(1, 9)) for _ in range(300)]
     totals = frame(spark, [*cases, (None, 0)], "total decimal(18,3), n bigint")
-    means = {(total, n): mean for total, n, mean in rows_of(totals.withColumn("mean", rounded_mean(totals.total, totals.n)))}
+    found = totals.withColumn("mean", rounded_mean(totals.total, totals.n))
+    means = {(total, n): mean for total, n, mean in rows_of(found)}
     assert means == {(None, 0): None} | {(t, n): (t / n).quantize(Decimal("0.01"), ROUND_HALF_UP) for t, n in cases}
 
 

@@ -87,4 +87,5 @@ def test_places_are_grouped_as_comparing_all_pairs_would_group_them(spark):
 
     links = [pair for pair in itertools.combinations(places, 2) if kilometres_between(*pair) <= 2]
     found = proximity_groups(frame(spark, places, "north double, east double"), "north", "east", 2.0)
-    assert groups_by_label(((north, east), group) for north, east, group in rows_of(found)) == groups_by_flooding(places, links)
+    groups = groups_by_label(((north, east), group) for north, east, group in rows_of(found))
+    assert groups == groups_by_flooding(places, links)

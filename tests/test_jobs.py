@@ -19,7 +19,8 @@ from tests.support import assert_matches_sql, assert_same_rows, duck, frame, oxy
 
 def write_line_files(data_dir: str, table: str, folder: Path) -> str:
     files = defaultdict(str)
-    for file_id, _, line in sorted(tuple(row.values()) for row in parquet.read_table(table_path(data_dir, table)).to_pylist()):
+    rows = parquet.read_table(table_path(data_dir, table)).to_pylist()
+    for file_id, _, line in sorted(tuple(row.values()) for row in rows):
         files[file_id] += f"{line}\n"
     return write_files(files, folder)
 
@@ -43,7 +44,9 @@ def test_finished_steps_are_skipped_only_for_the_same_input(store):
     assert ran == [["second"], [], *[["first", "second"]] * 3]
 
 
-def test_a_warehouse_is_built_despite_a_stop_then_extended_edited_and_queried(spark, tmp_path, awkward_dir, monkeypatch):
+def test_a_warehouse_is_built_despite_a_stop_then_extended_edited_and_queried(
+    spark, tmp_path, awkward_dir, monkeypatch
+):
     inbox, output = write_line_files(awkward_dir, "reading_lines", tmp_path / "inbox"), str(tmp_path / "output")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(water_quality, "write_warehouse", stop)
@@ -58,7 +61,8 @@ def test_a_warehouse_is_built_despite_a_stop_then_extended_edited_and_queried(sp
             statement = f"WITH readings AS ({plain_sql('load_reading_files')}) FROM ({plain_sql(Path(report).name)})"
             assert_same_rows(store.read(report), connection.sql(statement).fetchall())
 
-    write_files({999: "header\r\n" + ",".join(map(csv_field, oxygen(5, station="Late", sensor="probe-808")))}, Path(inbox))
+    late_line = ",".join(map(csv_field, oxygen(5, station="Late", sensor="probe-808")))
+    write_files({999: f"header\r\n{late_line}"}, Path(inbox))
     main(["add-deliveries", inbox, output])
     edits = str(tmp_path / "edits")
     frame(spark, [(1, "rekey_sensor", None, None, 808, 909)], "warehouse_edits").write.parquet(edits)
@@ -88,9 +92,11 @@ def test_a_rerun_of_the_roster_job_replaces_its_text_manifest(spark, tmp_path, a
         main(["roster", inbox, output])
     store = TableStore(spark, output)
     (folder,) = store.folders(roster.MANIFEST)
-    written = [(line,) for path in Path(folder).glob("part-*") for line in path.read_text(encoding="utf-8").splitlines()]
+    parts = [path.read_text(encoding="utf-8") for path in Path(folder).glob("part-*")]
+    written = [(line,) for part in parts for line in part.splitlines()]
     with duck(awkward_dir) as connection:
-        assert_same_rows(written, connection.sql(f"SELECT manifest_line FROM ({plain_sql('roster_accounts')})").fetchall())
+        expected = connection.sql(f"SELECT manifest_line FROM ({plain_sql('roster_accounts')})").fetchall()
+    assert_same_rows(written, expected)
     assert sum(row.n_accounts for row in store.read(roster.ACCOUNTS_PER_LIST).collect()) == len(written)
     assert not store.read(roster.DUPLICATES).isEmpty() and not store.read(roster.MALFORMED_LINES).isEmpty()
 

@@ -18,7 +18,8 @@ from brackish.operators.integrity import (
 from brackish.operators.keys import assign_keys, continue_keys, last_per_key, number_distinct
 from brackish.operators.profile import profile_table, row_counts, rows_at
 from brackish.operators.sets import conform, scan_with_children
-from tests.support import assert_same_rows, column, frame, rows_of, session_settings
+from brackish.session import session_settings
+from tests.support import assert_same_rows, column, frame, rows_of
 
 MODEL = {
     "bay": TableKeys("bay_id"),
@@ -33,7 +34,9 @@ def tables(spark):
         "bay": frame(spark, [(1,), (2,)], "bay_id bigint"),
         "buoy": frame(spark, [(10, 1), (20, 2), (30, None)], "buoy_id bigint, bay_fk bigint"),
         "visit": frame(
-            spark, [(1, 10, 1), (2, 20, 1), (3, 20, 2), (4, None, None)], "visit_id bigint, buoy_fk bigint, home_fk bigint"
+            spark,
+            [(1, 10, 1), (2, 20, 1), (3, 20, 2), (4, None, None)],
+            "visit_id bigint, buoy_fk bigint, home_fk bigint",
         ),
     }
 
@@ -92,7 +95,8 @@ def test_null_repeated_and_missing_keys_are_all_found(spark, tables):
 
 def test_a_deletion_follows_every_path_down_and_none_up(tables):
     left = cascade_delete(tables, MODEL, {"bay": tables["bay"].where("bay_id = 1")})
-    assert {name: column(df, MODEL[name].primary) for name, df in left.items()} == {"bay": [2], "buoy": [20, 30], "visit": [3, 4]}
+    remaining_keys = {name: column(df, MODEL[name].primary) for name, df in left.items()}
+    assert remaining_keys == {"bay": [2], "buoy": [20, 30], "visit": [3, 4]}
     assert list(cascade_delete(tables, MODEL, {"visit": tables["visit"]})) == ["visit"]
 
 
@@ -110,7 +114,8 @@ def test_a_parent_is_read_with_or_without_its_children(spark):
 
 def test_rows_are_fitted_to_a_table_by_name(spark):
     schema = frame(spark, [], "a bigint, b string, c string").schema
-    assert rows_of(conform(frame(spark, [("7",)], "a string"), schema, {"a": F.lit(0), "b": F.lit(1)})) == [(7, "1", None)]
+    fitted = conform(frame(spark, [("7",)], "a string"), schema, {"a": F.lit(0), "b": F.lit(1)})
+    assert rows_of(fitted) == [(7, "1", None)]
     with pytest.raises(ValueError, match="no columns"):
         conform(spark.range(1), schema)
 

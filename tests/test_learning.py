@@ -38,7 +38,8 @@ def test_the_forecast_beats_the_base_rate_and_ignores_later_readings(spark, stor
     forecasts = rows_of(forecast.backtest(store, frame(spark, rows + ODD_READINGS, "readings"), CUTOFF))
     hypoxic = {row[6].date(): row[10] <= 27 for row in rows}
     following = {day: hypoxic.get(day + timedelta(days=1)) for day in hypoxic if day >= CUTOFF}
-    assert {row[2]: row[3] for row in forecasts} == {day: alert for day, alert in following.items() if alert is not None}
+    known_outcomes = {day: alert for day, alert in following.items() if alert is not None}
+    assert {row[2]: row[3] for row in forecasts} == known_outcomes
     report = evaluation(store, forecast)
     assert report.error == pytest.approx(np.mean([(row[4] - row[3]) ** 2 for row in forecasts]))
     assert report.error < 0.7 * report.baseline_error
@@ -67,7 +68,8 @@ def test_oxygen_is_estimated_from_temperature_and_never_from_later_oxygen(spark,
 @pytest.mark.parametrize("first_day", [363, 365], ids=["uniform history", "no history"])
 def test_models_without_much_history_still_answer(spark, store, awkward_dir, first_day):
     days = DAYS[first_day:368]
-    readings = frame(spark, [row for day in days for row in (reading(timestamp=day), oxygen(90, timestamp=day))], "readings")
+    rows = [row for day in days for row in (reading(timestamp=day), oxygen(90, timestamp=day))]
+    readings = frame(spark, rows, "readings")
     assert [0 <= row.probability <= 0.5 for row in forecast.backtest(store, readings, CUTOFF).collect()] == [True] * 2
     assert [89 < row.estimate <= 100 for row in saturation.backtest(store, readings, CUTOFF).collect()] == [True] * 3
     comments = frame(spark, [(n, str(n), None, day, "bad", "negative") for n, day in enumerate(days)], "forum_comments")
@@ -101,7 +103,8 @@ def test_the_classifier_learns_words_that_the_lexicon_lacks(spark, store, awkwar
     bodies = itertools.cycle(verdicts.items())
     rows = [(n, str(n), None, day, *next(bodies)) for n, day in enumerate(DAYS)]
     rows += [(600, "549", None, DAYS[-1], None, None), (601, None, None, DAYS[-1], "good", None)]
-    labelled = classifier.backtest(store, frame(spark, rows, "forum_comments"), WordLists(spark, awkward_dir).lexicon, CUTOFF)
+    lexicon = WordLists(spark, awkward_dir).lexicon
+    labelled = classifier.backtest(store, frame(spark, rows, "forum_comments"), lexicon, CUTOFF)
     report = evaluation(store, classifier)
     assert labelled.count() == 184
     assert report.accuracy == 1 and report.baseline_accuracy == pytest.approx(1 / 3)
@@ -118,7 +121,8 @@ def test_the_tagger_gets_unseen_and_ambiguous_words_right(spark, store):
 
 def test_a_word_counts_as_a_term_only_where_it_is_used_as_a_noun(spark, store, awkward_dir):
     with store.draft() as draft:
-        tagger.Tagger.train(draft, tagger.usable_sentences(frame(spark, SENTENCES, "words array<string>, tags array<string>")))
+        sentences = frame(spark, SENTENCES, "words array<string>, tags array<string>")
+        tagger.Tagger.train(draft, tagger.usable_sentences(sentences))
     comments = frame(spark, [("The zestful fish. We fish the pavement!",), (None,)], "body string")
     posts = frame(spark, [("We fish the pavements 🌊 #fish",), ("",)], "description string")
     found = leading_terms(tagger.Tagger.load(store), comments, posts, WordLists(spark, awkward_dir))
@@ -132,7 +136,8 @@ def test_planted_themes_are_recovered(spark):
     rng = random.Random(11)
     bags = [(n, ["everywhere", *(f"{'ab'[n % 2]}{rng.randrange(150)}" for _ in range(20))]) for n in range(400)]
     mixes = defaultdict(list)
-    for row in topics.theme_mixes(frame(spark, [*bags, (-1, [])], "row_no int, words array<string>"), themes=2).collect():
+    posts = frame(spark, [*bags, (-1, [])], "row_no int, words array<string>")
+    for row in topics.theme_mixes(posts, themes=2).collect():
         mixes[row.row_no].append((row.share, "".join({word[0] for word in row.leading_words})))
     assert sorted(mixes.pop(-1)) == [(0.5, "a"), (0.5, "b")]
     assert [sum(share for share, _ in mix) for mix in mixes.values()] == pytest.approx([1] * 400)

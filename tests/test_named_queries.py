@@ -1,4 +1,4 @@
-"""Every named query whose result is fixed must equal its plain SQL statement, on ordinary and on awkward tables."""
+"""Every named query whose result is fixed must equal its plain SQL statement, on ordinary, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,20 +6,36 @@ import pytest
 
 from brackish.catalog import named_queries
 from brackish.plain_sql import has_plain_sql
+from brackish.session import session_settings
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
 
+# With these, every size check answers as it would for huge tables, so the plans are those of a large cluster.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "4k"}
+SIZE_DEPENDENT = [
+    "cascade_delete",
+    "snapshot_waterbody_lookup",
+    "reading_corrections_upsert",
+    "repeated_readings",
+    "hypoxia_episodes",
+    "terms_by_sentiment",
+    "roster_accounts",
+]
+
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir):
+def row_counts(request, spark, sample_dir, awkward_dir, empty_dir):
     """The selected comparisons, started a few at a time: each is a chain of tiny jobs that leaves most cores idle."""
-    folders = {"sample": sample_dir, "awkward": awkward_dir}
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
-    def compare(name: str, tables: str) -> int:
-        return assert_matches_sql(QUERIES[name](spark.newSession(), folders[tables]), folders[tables], name)
+    def compare(name: str, tables: str, settings: dict[str, str] | None = None) -> int:
+        session, folder = spark.newSession(), folders[tables]
+        with session_settings(session, settings or {}):
+            result = QUERIES[name](session, folder)
+            return assert_matches_sql(result, folder, name) if has_plain_sql(name) else len(result.collect())
 
-    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [item for item in request.session.items if "row_counts" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)
@@ -27,9 +43,21 @@ def comparisons(request, spark, sample_dir, awkward_dir):
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", list(filter(has_plain_sql, QUERIES)))
-def test_query_equals_its_plain_sql(request, comparisons, name, tables):
-    rows_compared = comparisons[request.node.name].result()
-    assert rows_compared > 0, f"The {tables} tables give {name} nothing to do."
+def test_query_equals_its_plain_sql(request, row_counts, name, tables):
+    assert row_counts[request.node.name].result() > 0, f"The {tables} tables give {name} nothing to do."
+
+
+@pytest.mark.parametrize(("tables", "settings"), [pytest.param("awkward", AS_IF_HUGE, id="as if huge")])
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_plans_for_huge_tables_give_the_same_result(request, row_counts, name, tables, settings):
+    assert row_counts[request.node.name].result() > 0
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_empty_tables(request, row_counts, name, tables):
+    n_rows = row_counts[request.node.name].result()
+    assert has_plain_sql(name) or n_rows == 0
 
 
 def test_every_query_says_what_it_is_for():

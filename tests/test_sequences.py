@@ -62,7 +62,8 @@ def test_neighbourhoods_do_not_depend_on_the_blocks(spark, width, reach):
         if points[at - reach][1] > 4
     ]
     block, keep = F.floor(F.col("position") / width), F.col("neighbourhood")[0] > 4
-    assert_same_rows(with_neighbours(as_frame(spark, all_series), ["series"], "position", block, "value", reach, keep), expected)
+    found = with_neighbours(as_frame(spark, all_series), ["series"], "position", block, "value", reach, keep)
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("max_hours", [0, 6, 50])

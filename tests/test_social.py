@@ -81,7 +81,8 @@ def test_frequent_words_keep_their_bounds_when_the_sketch_overflows(spark, lists
     vocabulary = ["".join(letters) for letters in itertools.product("bcdéf", repeat=6)]
     spoken = rng.choices(vocabulary, [1 / rank for rank in range(1, len(vocabulary) + 1)], k=40_000)
     texts = [" And 7".join(spoken[start::50]).upper() for start in range(50)] + [None, ""]
-    found = words.frequent_words(posts_of(spark, texts).repartition(5), "clean_text", lists.stop_words, 0.01, 0.002).collect()
+    posts = posts_of(spark, texts).repartition(5)
+    found = words.frequent_words(posts, "clean_text", lists.stop_words, 0.01, 0.002).collect()
     truth, total = Counter(spoken), len(spoken)
     assert {row.n_total for row in found} == {total}
     assert {word for word, n in truth.items() if n >= 0.01 * total} <= {row.word for row in found}

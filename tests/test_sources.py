@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from brackish.functions.csv import leaves_quote_open, split_records
 from brackish.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize
+from brackish.session import session_settings
 from brackish.sources.files import folder_fingerprint, read_inferred_csv, read_numbered_lines, read_typed_csv
 from brackish.sources.keyed import KeyedTable
 from brackish.sources.multiline import read_csv_records
 from brackish.sources.store import TableStore
-from tests.support import assert_same_rows, column, evaluate, frame, rows_of, session_settings
+from tests.support import assert_same_rows, column, evaluate, frame, rows_of
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -69,12 +70,14 @@ def test_upserts_replace_rows_by_key_before_and_after_compaction(spark, store, v
 
 
 def test_lines_are_numbered_in_order_when_a_file_is_read_in_many_splits(spark, tmp_path):
-    files = {"long.txt": [f"é {number}" if number % 7 else "" for number in range(3000)], "short one.txt": ["a\rb", "c"]}
+    many_lines = [f"é {number}" if number % 7 else "" for number in range(3000)]
+    files = {"long.txt": many_lines, "short one.txt": ["a\rb", "c"]}
     (tmp_path / "long.txt").write_bytes("".join(f"{line}\n" for line in files["long.txt"]).encode())
     (tmp_path / "short one.txt").write_bytes(b"a\rb\r\nc")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
         lines = read_numbered_lines(spark, str(tmp_path)).withColumn("file_id", F.substring_index("file_id", "/", -1))
-        assert_same_rows(lines, [(name, *line) for name, content in files.items() for line in enumerate(content, start=1)])
+        expected = [(name, *line) for name, content in files.items() for line in enumerate(content, start=1)]
+        assert_same_rows(lines, expected)
 
 
 def test_typed_csv_tells_empty_text_from_null_and_fails_on_a_bad_value(spark, tmp_path):

@@ -71,7 +71,8 @@ def test_a_late_reading_unites_the_incidents_that_it_bridges(spark, store, tmp_p
     def incidents_after(*times: str) -> list[tuple]:
         frame(spark, [oxygen(5, timestamp=time) for time in times], "readings").write.parquet(inbox, mode="append")
         readings.track_incidents(arriving_files(spark, inbox, "readings")).catch_up(store)
-        return sorted(rows_of(readings.INCIDENTS.read(store).selectExpr("day(started_at)", "day(ended_at)", "n_readings")))
+        incidents = readings.INCIDENTS.read(store)
+        return sorted(rows_of(incidents.selectExpr("day(started_at)", "day(ended_at)", "n_readings")))
 
     assert incidents_after("2020-05-01 12:00", "2020-05-03 12:00") == [(1, 1, 1), (3, 3, 1)]
     assert incidents_after("2020-05-02 12:00", "2020-05-04 12:00:01") == [(1, 3, 3), (4, 4, 1)]

@@ -89,8 +89,10 @@ def test_an_increment_keeps_stored_rows_and_loads_each_file_once(spark, warehous
         patch.setattr(incremental, "append_staged", stop)
         published(warehouse, incremental.append_files, lines)
 
-    added = {row.table_name: row.n_added for row in published(warehouse, incremental.append_files, lines).collect() if row.n_added}
-    assert added == {"station": 1, "location": 1, "deployment": 1, "model": 1, "measurement": 2, "indicant": 1, "alert": 1}
+    counts = published(warehouse, incremental.append_files, lines).collect()
+    added = {row.table_name: row.n_added for row in counts if row.n_added}
+    one_each = dict.fromkeys(["station", "location", "deployment", "model", "indicant", "alert"], 1)
+    assert added == {**one_each, "measurement": 2}
     assert all(before[name] <= set(rows_of(df)) for name, df in read_warehouse(warehouse).items())
     assert set(column(published(warehouse, incremental.append_files, lines), "n_added")) == {0}
     assert column(warehouse.read(layers.LOADED_FILES), "file_id") == ["1"]
