@@ -1,16 +1,18 @@
-"""The command line: the end-to-end jobs, warehouse upkeep, the streams, and the named queries."""
+"""The command line: the end-to-end jobs, warehouse upkeep, the models, the streams, and the named queries."""
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brackish.catalog import named_queries
-from brackish.plans import roster, social_text, water_quality
+from brackish.learning.queries import CUTOFF
+from brackish.plans import models, roster, social_text, water_quality
 from brackish.scratch import write_and_read
-from brackish.session import build_session
+from brackish.session import build_session, session_settings
 from brackish.social.wordlists import WordLists
-from brackish.sources.store import TableStore
+from brackish.sources.store import KEEP_SETTING, TableStore
 from brackish.streaming import posts, readings
 from brackish.streaming.arrivals import arriving_files
 
@@ -26,21 +28,28 @@ STREAMS = {
 }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame:
-    """Run a named query on a data folder, and optionally write its result to a new Parquet folder."""
-    result = named_queries()[name](spark, data_dir)
+def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None, keep_tables: str | None) -> DataFrame:
+    """Run a named query on a data folder, and optionally keep its result and the tables it stores on the way."""
+    with session_settings(spark, {KEEP_SETTING: keep_tables} if keep_tables else {}):
+        result = named_queries()[name](spark, data_dir)
     return write_and_read(result, output) if output else result
 
 
 def run_stream(
-    spark: SparkSession, name: str, input_dir: str, output_dir: str, word_lists: str | None, every: str | None
+    spark: SparkSession,
+    name: str,
+    input_dir: str,
+    output_dir: str,
+    word_lists: str | None,
+    every: str | None,
+    files_per_batch: int | None,
 ) -> None:
     """Keep a stored table current with the Parquet files that arrive in a folder."""
     table, make_job = STREAMS[name]
     if name == "sentiment" and not word_lists:
         raise SystemExit("The sentiment stream needs --word-lists.")
     lists = [WordLists(spark, word_lists)] if name == "sentiment" else []
-    job = make_job(arriving_files(spark, input_dir, table), *lists)
+    job = make_job(arriving_files(spark, input_dir, table, files_per_batch), *lists)
     job.start(TableStore(spark, output_dir), every).awaitTermination()
 
 
@@ -56,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=_summary(action), description=action.__doc__)
         subparser.set_defaults(action=action)
         if choices:
-            subparser.add_argument("name", choices=choices, metavar="name")
+            subparser.add_argument("name", choices=choices, metavar="name", help="one of: %(choices)s")
         for argument in arguments:
             subparser.add_argument(argument)
         return subparser
@@ -64,15 +73,23 @@ def _parser() -> argparse.ArgumentParser:
     command("water-quality", water_quality.run, "input_dir", "output_dir")
     command("add-deliveries", water_quality.add_deliveries, "input_dir", "output_dir")
     command("apply-edits", water_quality.apply_edits, "edits_path", "output_dir")
+    command("correct", water_quality.correct_readings, "input_dir", "output_dir")
     command("sql", water_quality.query_views, "output_dir", "statement")
     command("social-text", social_text.run, "exports_dir", "posts_path", "word_lists_dir", "output_dir")
     command("roster", roster.run, "input_dir", "output_dir")
 
+    train = command("train", models.train, "data_dir", "output_dir", choices=models.MODELS)
+    train.add_argument("--cutoff", type=date.fromisoformat, default=CUTOFF, help="first date to hold out")
+    command("outlook", models.bloom_outlook, "data_dir", "output_dir")
+
     stream = command("stream", run_stream, "input_dir", "output_dir", choices=list(STREAMS))
     stream.add_argument("--word-lists", help="folder with the word lists")
     stream.add_argument("--every", help="keep running with this interval, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
 
-    command("query", run_query, "data_dir", choices=list(named_queries())).add_argument("--output")
+    query = command("query", run_query, "data_dir", choices=list(named_queries()))
+    query.add_argument("--output", help="new Parquet folder for the result")
+    query.add_argument("--keep-tables", help="folder in which to keep quarantines, reports, models and other tables")
     commands.add_parser("list", help="List the named queries.").set_defaults(action=None)
     return parser
 

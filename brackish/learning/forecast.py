@@ -13,8 +13,9 @@ from brackish.functions.times import date_of, season
 from brackish.learning.evaluation import evaluation_table, squared_errors
 from brackish.learning.registry import load_model, save_model
 from brackish.monitoring.oxygen import oxygen_rows
+from brackish.operators.keys import last_per_key
 from brackish.scratch import materialize
-from brackish.sources.store import TableStore
+from brackish.sources.store import StoredTables, TableStore
 
 MODEL = "bloom_forecast"
 
@@ -78,6 +79,14 @@ def predict(model: LogisticRegressionModel | None, days: DataFrame) -> DataFrame
     return scored.select(*kept, vector_to_array("probability")[1].alias("probability"))
 
 
+def outlook(store: StoredTables, readings: DataFrame) -> DataFrame:
+    """Each station's latest day with oxygen readings, and the saved model's `probability` of an alert on the next."""
+    model = load_model(store, MODEL, LogisticRegressionModel)
+    if model is None:
+        raise ValueError(f"No forecast model is stored under {store.root}; train one first.")
+    return predict(model, last_per_key(station_days(readings), _PLACE, ["reading_date"]).drop("alert_next_day"))
+
+
 def backtest(store: TableStore, readings: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the readings before `cutoff`, save the model, and forecast the later days whose outcome is known.
 

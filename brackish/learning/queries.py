@@ -18,12 +18,12 @@ CUTOFF = date(2022, 1, 1)
 
 def bloom_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each station and day, the chance of a bloom alert on the next day, and whether one came."""
-    return forecast.backtest(TableStore.temporary(spark), read_table(spark, data_dir, "readings"), CUTOFF)
+    return forecast.backtest(TableStore.fresh(spark), read_table(spark, data_dir, "readings"), CUTOFF)
 
 
 def oxygen_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's estimated oxygen saturation wherever temperature was logged, beside the measured one if any."""
-    return saturation.backtest(TableStore.temporary(spark), read_table(spark, data_dir, "readings"), CUTOFF)
+    return saturation.backtest(TableStore.fresh(spark), read_table(spark, data_dir, "readings"), CUTOFF)
 
 
 def station_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def station_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _classified_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = read_table(spark, data_dir, "forum_comments")
-    return classifier.backtest(TableStore.temporary(spark), comments, WordLists(spark, data_dir).lexicon, CUTOFF)
+    return classifier.backtest(TableStore.fresh(spark), comments, WordLists(spark, data_dir).lexicon, CUTOFF)
 
 
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +52,12 @@ def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word of the held-out sentences with its given and its predicted word class."""
-    return tagger.backtest(TableStore.temporary(spark), _sentences(spark, data_dir))
+    return tagger.backtest(TableStore.fresh(spark), _sentences(spark, data_dir))
 
 
 def context_tagged_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading terms of both platforms, picked by a tagger trained beforehand on the hand-tagged sentences."""
-    with TableStore.temporary(spark).draft() as draft:
+    with TableStore.fresh(spark).draft() as draft:
         trained = tagger.Tagger.train(draft, tagger.usable_sentences(_sentences(spark, data_dir)))
     comments = spread(keyword_filter(read_table(spark, data_dir, "forum_comments")), "row_no")
     posts = spread(read_table(spark, data_dir, "microblog_posts"), "row_no")

@@ -13,13 +13,13 @@ from brackish.sources.tables import read_table
 def water_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered files through all three layers, and count the rows of every stored table."""
     lines = spread(read_table(spark, data_dir, "reading_lines"), "file_id", "line_no")
-    return water_quality.process(TableStore.temporary(spark), lambda: lines)
+    return water_quality.process(TableStore.fresh(spark), lambda: lines)
 
 
 def social_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Study the forum exports and the microblog, and list the sentiment split and the leading terms of both."""
     return social_text.process(
-        TableStore.temporary(spark),
+        TableStore.fresh(spark),
         lambda: export_records(spread(read_table(spark, data_dir, "comment_exports"), "export_id")),
         read_table(spark, data_dir, "microblog_posts"),
         WordLists(spark, data_dir),
@@ -28,4 +28,4 @@ def social_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name an account for everyone on a list without duplicates, and write the manifest."""
-    return roster.process(TableStore.temporary(spark), read_table(spark, data_dir, "roster_lines"))
+    return roster.process(TableStore.fresh(spark), read_table(spark, data_dir, "roster_lines"))

@@ -12,11 +12,11 @@ from brackish.plans.steps import Step, run_steps, side_by_side
 from brackish.sources.files import folder_fingerprint, read_numbered_lines
 from brackish.sources.store import Draft, StoredTables, TableStore
 from brackish.sources.tables import SCHEMAS
-from brackish.warehouse import layers, views
+from brackish.warehouse import corrections, layers, views
 from brackish.warehouse.alerts import located_measurements, write_flags
 from brackish.warehouse.batch import Batch
 from brackish.warehouse.build import write_warehouse
-from brackish.warehouse.deliveries import load_files
+from brackish.warehouse.deliveries import accepted_lines, bad_lines, load_files, typed_readings
 from brackish.warehouse.incremental import append_files
 from brackish.warehouse.layers import read_warehouse
 from brackish.warehouse.maintenance import apply_deletions, apply_rekeys
@@ -26,6 +26,7 @@ from brackish.warehouse.staging import transformed_tables
 
 DEPLOYMENT_REPORT = "reports/deployments_per_waterbody"
 BAY_REPORT = "reports/bay_temperature_by_depth"
+REJECTED_CORRECTIONS = "rejected/correction_lines"
 
 LAYER_TABLES = (
     layers.SOURCE_READINGS,
@@ -68,6 +69,18 @@ def apply_edits(spark: SparkSession, edits_path: str, output_dir: str) -> DataFr
     return _run_and_publish(TableStore(spark, output_dir), steps, f"edit {folder_fingerprint(spark, edits_path)}")
 
 
+def correct_readings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Upsert resent CSV files into the table of current values, and count the readings by outcome.
+
+    The table starts from the source layer of the warehouse at `output_dir`. Files with a bad line are set aside.
+    """
+    store, lines = TableStore(spark, output_dir), read_numbered_lines(spark, input_dir)
+    if corrections.CURRENT_VALUES.name not in store:
+        corrections.store_current_values(store, store.read(layers.SOURCE_READINGS))
+    accepted = accepted_lines(lines, store.save(REJECTED_CORRECTIONS, bad_lines(lines)))
+    return corrections.apply_corrections(store, typed_readings(accepted)).groupBy("outcome").count()
+
+
 def query_views(spark: SparkSession, output_dir: str, statement: str) -> DataFrame:
     """Run Spark SQL over a built warehouse: its tables by name, its three views, and `snapshot`."""
     store = TableStore(spark, output_dir)

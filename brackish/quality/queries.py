@@ -25,7 +25,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings that the warehouse could not hold, and count them by column and reason."""
-    return audits.fault_summary(TableStore.temporary(spark).save(QUARANTINE, quarantine(_readings(spark, data_dir))))
+    return audits.fault_summary(TableStore.fresh(spark).save(QUARANTINE, quarantine(_readings(spark, data_dir))))
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         return Batch.from_source(materialize(typed_readings(accepted), "delivered"))
 
     delivered, stored = in_parallel(spark, [delivery, lambda: Batch.from_source(_readings(spark, data_dir))])
-    return check_references(TableStore.temporary(spark), delivered, stored.catalogue)
+    return check_references(TableStore.fresh(spark), delivered, stored.catalogue)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_comment_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all forum exports as typed comments. The bad ones are stored beside them."""
     records = exports.export_records(spread(read_table(spark, data_dir, "comment_exports"), "export_id"))
-    with TableStore.temporary(spark).draft() as draft:
+    with TableStore.fresh(spark).draft() as draft:
         return exports.load_exports(draft, records).drop("record_no")
 
 
@@ -102,14 +102,14 @@ def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forum_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the keyword matches, one per id, with their scores and label."""
-    with TableStore.temporary(spark).draft() as draft:
+    with TableStore.fresh(spark).draft() as draft:
         return mood.write_scored_comments(draft, _matches(spark, data_dir), WordLists(spark, data_dir))
 
 
 def forum_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how the keyword matches divide into negative, neutral and positive, for a pie chart."""
     scored = mood.score_comments(mood.latest_comments(_matches(spark, data_dir)), WordLists(spark, data_dir))
-    return TableStore.temporary(spark).save(mood.SENTIMENT_SUMMARY, mood.sentiment_summary(scored)).orderBy("type")
+    return TableStore.fresh(spark).save(mood.SENTIMENT_SUMMARY, mood.sentiment_summary(scored)).orderBy("type")
 
 
 def community_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,13 +157,13 @@ def term_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 def forum_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hundred leading terms of the keyword matches."""
     cloud = clouds.comment_cloud(_matches(spark, data_dir), WordLists(spark, data_dir))
-    return TableStore.temporary(spark).save(clouds.FORUM_TERMS, cloud)
+    return TableStore.fresh(spark).save(clouds.FORUM_TERMS, cloud)
 
 
 def microblog_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hundred leading terms of the microblog."""
     cloud = clouds.post_cloud(_posts(spark, data_dir), WordLists(spark, data_dir))
-    return TableStore.temporary(spark).save(clouds.MICROBLOG_TERMS, cloud)
+    return TableStore.fresh(spark).save(clouds.MICROBLOG_TERMS, cloud)
 
 
 def terms_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

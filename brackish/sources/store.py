@@ -23,6 +23,8 @@ from brackish.parallel import in_parallel
 from brackish.scratch import scratch_folder
 from brackish.sources.filesystem import SharedPath
 
+KEEP_SETTING = "spark.brackish.keepTablesIn"
+
 
 class StoredTables:
     """The tables and notes that one manifest lists. Table names may have a layer, as in 'source/readings'."""
@@ -78,6 +80,7 @@ class Draft(StoredTables):
         """Make `df` the whole content of a table and return a scan of it."""
         folder = self._write(name, df, partition_by, file_format)
         self._manifest["tables"][name] = {"schema": df.schema.jsonValue(), "format": file_format, "folders": [folder]}
+        self._scans.pop(name, None)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -89,6 +92,7 @@ class Draft(StoredTables):
             raise ValueError(f"Cannot append {offered} to {name!r}, which holds {stored}.")
         entry = self._entry(name)
         entry["folders"].append(self._write(name, df, (), entry["format"]))
+        self._scans.pop(name, None)
         return self.read_folders(name, self.folders(name)[-1:])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -112,7 +116,6 @@ class Draft(StoredTables):
     def _write(self, name: str, df: DataFrame, partition_by: Sequence[str], file_format: str) -> str:
         folder = f"v-{uuid.uuid4().hex[:12]}"
         df.write.save(f"{self.root}/{name}/{folder}", file_format, partitionBy=list(partition_by) or None)
-        self._scans.pop(name, None)
         return folder
 
 
@@ -127,9 +130,10 @@ class TableStore(StoredTables):
         super().__init__(spark, root, json.loads(self._file(self._version).read_text()) if published else empty, {})
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> TableStore:
-        """An empty store in the shared scratch space, which lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "store"))
+    def fresh(cls, spark: SparkSession) -> TableStore:
+        """A new, empty store. It lasts as long as the application, unless `KEEP_SETTING` names a folder for it."""
+        keep_in = spark.conf.get(KEEP_SETTING, None)
+        return cls(spark, f"{keep_in}/store-{uuid.uuid4().hex[:12]}" if keep_in else scratch_folder(spark, "store"))
 
     @contextmanager
     def draft(self) -> Iterator[Draft]:

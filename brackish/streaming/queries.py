@@ -17,7 +17,7 @@ def _backfilled(
     spark: SparkSession, data_dir: str, table: str, make_job: Callable[[DataFrame], StreamJob]
 ) -> TableStore:
     state_partitions = state_partitions_for(read_table(spark, data_dir, table))
-    return make_job(backfill(spark, data_dir, table)).catch_up(TableStore.temporary(spark), state_partitions)
+    return make_job(backfill(spark, data_dir, table)).catch_up(TableStore.fresh(spark), state_partitions)
 
 
 def stream_reading_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

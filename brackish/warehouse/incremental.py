@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.operators.integrity import require_integrity
+from brackish.operators.joins import without_keys
 from brackish.operators.keys import continue_keys
 from brackish.operators.profile import reconcile_counts
 from brackish.parallel import in_parallel
@@ -41,8 +42,14 @@ def unloaded_lines(store: StoredTables, lines: DataFrame) -> DataFrame:
 
 
 def _append_deliveries(draft: Draft, lines: DataFrame) -> DataFrame:
-    """Add the sound files to the source and transformed layers, and return their staged rows."""
-    accepted = accepted_lines(lines, draft.replace(REJECTED_LINES, bad_lines(lines)))
+    """Add the sound files to the source and transformed layers, and return their staged rows.
+
+    A file's bad lines stay on record until it is offered again.
+    """
+    rejected = bad_lines(lines)
+    if REJECTED_LINES in draft:
+        rejected = rejected.unionByName(without_keys(draft.read(REJECTED_LINES), lines, "file_id"))
+    accepted = accepted_lines(lines, draft.replace(REJECTED_LINES, rejected))
     added = draft.append_all({SOURCE_READINGS: typed_readings(accepted), LOADED_FILES: file_ids(accepted)})
     return draft.append_all(transformed_tables(added[SOURCE_READINGS]))[STAGED_READINGS]
 

@@ -1,4 +1,4 @@
-"""Named warehouse jobs over a data folder. They use a temporary store, and build only the tables they need."""
+"""Named warehouse jobs over a data folder. They use a fresh store, and build only the tables they need."""
 
 from functools import partial
 
@@ -58,7 +58,7 @@ def _load_deliveries(store: TableStore, data_dir: str) -> DataFrame:
 
 def _stored_warehouse(spark: SparkSession, data_dir: str, with_flags: bool = False) -> TableStore:
     """A warehouse for a job to change. The job audits the keys afterwards, so they aren't audited here."""
-    store = TableStore.temporary(spark)
+    store = TableStore.fresh(spark)
     with store.draft() as draft:
         tables = build.write_core_tables(draft, Batch.from_source(_readings(spark, data_dir)))
         if with_flags:
@@ -76,14 +76,14 @@ def _flagging(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str,
 
 
 def _stored_flags(located: DataFrame) -> dict[str, DataFrame]:
-    with TableStore.temporary(located.sparkSession).draft() as draft:
+    with TableStore.fresh(located.sparkSession).draft() as draft:
         alerts.write_flags(draft, located)
         return read_warehouse(draft)
 
 
 def load_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed readings of all delivered files that have no bad line."""
-    return _load_deliveries(TableStore.temporary(spark), data_dir)
+    return _load_deliveries(TableStore.fresh(spark), data_dir)
 
 
 def reading_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +94,12 @@ def reading_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed readings, as stored in the transformed layer beside the quarantine."""
-    return store_staged(TableStore.temporary(spark), _readings(spark, data_dir))
+    return store_staged(TableStore.fresh(spark), _readings(spark, data_dir))
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, audit and store the twelve warehouse tables, and count their rows."""
-    with TableStore.temporary(spark).draft() as draft:
+    with TableStore.fresh(spark).draft() as draft:
         return row_counts(build.write_warehouse(draft, Batch.from_source(_readings(spark, data_dir))))
 
 
@@ -151,7 +151,7 @@ def wide_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the readings, and read them back through the published wide view."""
     batch = Batch.from_source(_readings(spark, data_dir))
     key_map = KeyMap.build(batch.catalogue)
-    with TableStore.temporary(spark).draft() as draft:
+    with TableStore.fresh(spark).draft() as draft:
         draft.replace_all(in_destination(dimensions.dimension_tables(batch.catalogue, key_map)))
     tables = {**read_warehouse(draft), "measurement": build.measurement_rows(batch, key_map)}
     return views.publish_view(tables, "wide_readings")
@@ -173,7 +173,7 @@ def deployment_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_oxygen_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an indicator for each reading at or below 75 percent saturation, and list them by place."""
     located, tables = _flagging(spark, data_dir)
-    with TableStore.temporary(spark).draft() as draft:
+    with TableStore.fresh(spark).draft() as draft:
         return alerts.with_place_and_unit(alerts.write_indicators(draft, located), tables)
 
 
@@ -201,7 +201,7 @@ def append_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     located, tables = _flagging(spark, data_dir)
     by_weight = (F.col("var_name") == OXYGEN) & (F.col("u_name") == MILLIGRAMS_PER_LITRE)
     batch = alerts.indicator_rows(located, by_weight & (F.col("mes_value") < _USUAL_OXYGEN_MG_PER_L), alerts.LOW_OXYGEN)
-    with TableStore.temporary(spark).draft() as draft:
+    with TableStore.fresh(spark).draft() as draft:
         alerts.write_indicators(draft, located)
         alerts.append_rows(draft, "indicant", batch.drop("ind_timestamp"))
         return alerts.indicator_totals(alerts.with_place_and_unit(read_warehouse(draft)["indicant"], tables))
@@ -209,7 +209,7 @@ def append_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bay comparison from the snapshot: once it is filled, after a load has made it stale, and once refreshed."""
-    store, readings = TableStore.temporary(spark), _readings(spark, data_dir)
+    store, readings = TableStore.fresh(spark), _readings(spark, data_dir)
 
     def report() -> DataFrame:
         size = snapshot.read_snapshot(store).agg(F.count("*")).scalar()
@@ -228,7 +228,7 @@ def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_waterbody_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the snapshot, and fetch one bay's temperatures of 2018 from that bay's folder."""
-    store = TableStore.temporary(spark)
+    store = TableStore.fresh(spark)
     snapshot.refresh_snapshot(store, views.wide_from_source(_readings(spark, data_dir)))
     return slice_readings(snapshot.read_snapshot(store, FIRST_BAY), REPORT_YEAR, TEMPERATURE, FIRST_BAY)
 
@@ -241,7 +241,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the delivered files to a table of current values, and list what became of each delivered reading."""
-    target, inbox = TableStore.temporary(spark), TableStore.temporary(spark)
+    target, inbox = TableStore.fresh(spark), TableStore.fresh(spark)
     start = partial(corrections.store_current_values, target, _readings(spark, data_dir))
     _, delivered = in_parallel(spark, [start, partial(_load_deliveries, inbox, data_dir)])
     return corrections.apply_corrections(target, delivered)

@@ -5,16 +5,20 @@ from pathlib import Path
 
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 
 from brackish.cli import main
+from brackish.monitoring.oxygen import oxygen_rows
 from brackish.plain_sql import plain_sql
-from brackish.plans import roster, social_text, water_quality
+from brackish.plans import models, roster, social_text, water_quality
 from brackish.plans.steps import run_steps
 from brackish.sources.store import TableStore
-from brackish.sources.tables import table_path
+from brackish.sources.tables import read_table, table_path
 from brackish.streaming.readings import RAISED_ALERTS
+from brackish.warehouse.corrections import CURRENT_VALUES
+from brackish.warehouse.layers import QUARANTINE, SOURCE_READINGS
 from tests.awkward import csv_field
-from tests.support import assert_matches_sql, assert_same_rows, duck, frame, oxygen, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, column, duck, frame, oxygen, rows_of
 
 
 def write_line_files(data_dir: str, table: str, folder: Path) -> str:
@@ -71,6 +75,25 @@ def test_a_warehouse_is_built_despite_a_stop_then_extended_edited_and_queried(
     assert rows_of(water_quality.query_views(spark, output, late)) == [(909, "algae bloom")]
 
 
+def test_resent_files_correct_the_current_values(spark, store, tmp_path):
+    store.save(SOURCE_READINGS, frame(spark, [oxygen(5)], "readings"))
+    resent = "header\n" + ",".join(map(csv_field, oxygen(6)))
+    main(["correct", write_files({1: resent, 2: "header\nbad"}, tmp_path / "inbox"), store.root])
+    corrected = TableStore(spark, store.root)
+    assert column(CURRENT_VALUES.read(corrected), "value") == [6]
+    assert column(corrected.read(water_quality.REJECTED_CORRECTIONS), "line") == ["bad"]
+
+
+def test_a_saved_forecast_model_gives_one_outlook_per_station(spark, store, awkward_dir):
+    with pytest.raises(ValueError, match="train one first"):
+        main(["outlook", awkward_dir, store.root])
+    main(["train", "bloom_forecast", awkward_dir, store.root, "--cutoff", "2020-01-01"])
+    outlook = models.bloom_outlook(spark, awkward_dir, store.root)
+    stations = oxygen_rows(read_table(spark, awkward_dir, "readings")).groupBy("waterbody", "station")
+    assert_same_rows(outlook.drop("probability"), stations.agg(F.expr("date(max(timestamp))")))
+    assert all(0 < chance < 1 for chance in column(outlook, "probability"))
+
+
 def test_the_social_study_reads_export_files_and_is_not_repeated(spark, tmp_path, awkward_dir, monkeypatch):
     contents = parquet.read_table(table_path(awkward_dir, "comment_exports")).to_pylist()
     inbox = write_files({row["export_id"]: row["content"] for row in contents}, tmp_path / "inbox")
@@ -106,6 +129,8 @@ def test_queries_and_streams_run_from_the_command_line(spark, tmp_path, awkward_
     assert "post_hashtags: The hashtags" in capsys.readouterr().out
     main(["query", "post_hashtags", awkward_dir, "--output", str(tmp_path / "hashtags")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "hashtags")), awkward_dir, "post_hashtags")
+    main(["query", "reading_violations", awkward_dir, "--keep-tables", str(tmp_path / "kept")])
+    assert [TableStore(spark, str(folder)).names() for folder in (tmp_path / "kept").iterdir()] == [[QUARANTINE]]
 
     frame(spark, [oxygen(5)] * 2, "readings").write.parquet(str(tmp_path / "inbox"))
     main(["stream", "alerts", str(tmp_path / "inbox"), str(tmp_path / "output")])
