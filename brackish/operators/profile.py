@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from brackish.operators.sets import union_all, union_labelled
 
-# A block of 2^20 neighbouring values of a unique integer column holds at most that many rows.
-POSITION_BLOCK_BITS = 20
+# A block of 2^14 neighbouring values of a unique integer column holds at most that many rows.
+POSITION_BLOCK_BITS = 14
 
 
 def _tallies(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -91,12 +91,12 @@ def unlisted_word_leanings(comments: DataFrame, lists: WordLists) -> DataFrame:
     Opinion words keep the company of their like, so a word that leans far to one side may belong in the lexicon.
     `leaning` is the number of standard errors by which its share of positive uses exceeds that of all these words.
     """
-    listed = lists.lexicon.select("token").union(lists.stop_words)
     counts = materialize(
         score_comments(latest_comments(comments).select("id", "body"), lists)
         .where("compound != 0")
         .select("compound", F.explode(F.array_distinct(letter_runs(F.col("body")))).alias("token"))
-        .join(listed, "token", "left_anti")
+        .join(lists.lexicon, "token", "left_anti")
+        .join(lists.stop_words, "token", "left_anti")
         .groupBy("token")
         .agg(F.expr("count_if(compound < 0) AS n_negative"), F.expr("count_if(compound > 0) AS n_positive")),
         "word-uses",

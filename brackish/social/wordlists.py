@@ -4,16 +4,21 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brackish.functions.emoji import EmojiSet
+from brackish.operators.sizes import input_bytes
 from brackish.sources.tables import read_table, table_path
 
+# Some two million distinct words, as Parquet.
+MAX_BROADCAST_BYTES = 2**24
+
 
 @dataclass(frozen=True)
 class WordLists:
     """The lists in a folder, each opened on first use. All tokens are in lower case.
 
-    They are joined without a hint: Spark knows the sizes of their files, and broadcasts them while they are small.
+    A list of up to `MAX_BROADCAST_BYTES` is broadcast wherever it is joined, so the words of the posts stay in place.
     """
 
     spark: SparkSession
@@ -27,19 +32,23 @@ class WordLists:
     @cached_property
     def lexicon(self) -> DataFrame:
         """`(token, kind, valence)`, where the kind is 'valence', 'booster', 'dampener' or 'negation'."""
-        return read_table(self.spark, self.folder, "sentiment_lexicon")
+        return self._lookup_table("sentiment_lexicon")
 
     @cached_property
     def tags(self) -> DataFrame:
         """`(token, tag)`: each word's usual word class."""
-        return read_table(self.spark, self.folder, "word_tags")
+        return self._lookup_table("word_tags")
 
     @cached_property
     def stop_words(self) -> DataFrame:
         """`(token)`: the words that never count as terms."""
-        return read_table(self.spark, self.folder, "stop_words")
+        return self._lookup_table("stop_words")
 
     @cached_property
     def emoji(self) -> EmojiSet:
         """The listed emoji with their wordings."""
         return EmojiSet.from_table(read_table(self.spark, self.folder, "emoji_names"))
+
+    def _lookup_table(self, name: str) -> DataFrame:
+        table = read_table(self.spark, self.folder, name)
+        return F.broadcast(table) if input_bytes(table) <= MAX_BROADCAST_BYTES else table

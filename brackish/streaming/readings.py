@@ -53,15 +53,22 @@ def ingest_totals(store: StoredTables) -> DataFrame:
 
 
 def raise_alerts(readings: DataFrame) -> StreamJob:
-    """Append an alert for each hypoxic reading in the batch that first brings it. The state is one key per alert."""
+    """Append an alert for each hypoxic reading in the batch that first brings it. The state is one row per alert.
+
+    A reading is new if the first and the last batch that brought it are the same. Unlike `dropDuplicates`, this
+    merges copies before the shuffle, so a logger that keeps resending one reading doesn't swamp a task.
+    """
+    reading = [*_PLACE, "sensor", "depth", "units", "alert_time", "value"]
     alerts = (
         readings.where(is_hypoxic() & filled(*_PLACE, "timestamp"))
         .withColumns({"alert_time": F.col("timestamp"), "value": F.col("value").cast(MEASURE_TYPE)})
-        .select(*_PLACE, "sensor", "depth", "units", "alert_time", "value")
-        .dropDuplicates()
-        .withColumn("alert", F.lit(BLOOM_ALERT))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*reading)
+        .agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
+        .where("first_batch = last_batch")
+        .select(*reading, F.lit(BLOOM_ALERT).alias("alert"))
     )
-    return StreamJob("alerts", alerts, lambda draft, batch: draft.append(RAISED_ALERTS, batch))
+    return StreamJob("alerts", alerts, lambda draft, batch: draft.append(RAISED_ALERTS, batch), "update")
 
 
 def track_daily_means(readings: DataFrame) -> StreamJob:
