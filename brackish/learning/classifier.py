@@ -29,7 +29,8 @@ _MAX_WORD_SLOTS = 2**18
 _RULE_FEATURES = len(SCORES) + len(LABELS)
 
 
-def _is_labelled() -> Column:
+def is_labelled() -> Column:
+    """Whether a comment's `hand_label` is exactly one of the three labels."""
     return F.col("hand_label").isin(*LABELS)
 
 
@@ -44,7 +45,7 @@ def _with_features(scored: DataFrame, word_slots: int) -> DataFrame:
 
 def train(scored: DataFrame) -> LogisticRegressionModel | None:
     """Learn from those of the scored comments that have a `hand_label`."""
-    labelled = scored.where(_is_labelled())
+    labelled = scored.where(is_labelled())
     n_labelled = labelled.count()
     if not n_labelled:
         return None
@@ -69,7 +70,7 @@ def backtest(store: TableStore, comments: DataFrame, lexicon: DataFrame, cutoff:
     The stored evaluation has the accuracy, and that of always giving the earlier comments' most frequent label.
     """
     is_later = date_of("created_at") >= cutoff
-    needed = latest_comments(comments).where(filled("body", "created_at") & (is_later | _is_labelled()))
+    needed = latest_comments(comments).where(filled("body", "created_at") & (is_later | is_labelled()))
     scored = score_sentiment(needed.select("id", "created_at", "body", "hand_label"), lexicon, "id", "body")
     scored = materialize(scored, "scored-comments")
     earlier = scored.where(~is_later)
@@ -77,7 +78,7 @@ def backtest(store: TableStore, comments: DataFrame, lexicon: DataFrame, cutoff:
         save_model(draft, MODEL, train(earlier))
         later = predict(load_model(draft, MODEL, LogisticRegressionModel), scored.where(is_later))
         usual_label = earlier.agg(F.mode("hand_label", deterministic=True)).scalar()
-        report = accuracies(later.where(_is_labelled()), F.col("hand_label"), F.col("predicted"), usual_label)
+        report = accuracies(later.where(is_labelled()), F.col("hand_label"), F.col("predicted"), usual_label)
         draft.replace(evaluation_table(MODEL), report)
     return later
 
@@ -90,7 +91,7 @@ def agreement(labelled: DataFrame) -> DataFrame:
         .groupBy("by_rule", "predicted")
         .agg(
             F.count("*").alias("n_comments"),
-            F.count_if(_is_labelled()).alias("n_labelled"),
+            F.count_if(is_labelled()).alias("n_labelled"),
             F.count_if(verdict == F.col("by_rule")).alias("n_rule_right"),
             F.count_if(verdict == F.col("predicted")).alias("n_model_right"),
         )

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brackish.learning import classifier, forecast, regimes, saturation, tagger, topics
+from brackish.learning import classifier, forecast, language_model, regimes, saturation, tagger, topics
 from brackish.learning.tagged_terms import leading_terms
 from brackish.operators.sizes import cluster_by, spread
 from brackish.social.clouds import comment_tokens
@@ -46,6 +46,12 @@ def sentiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.agreement(_classified_comments(spark, data_dir))
 
 
+def pretrained_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every comment's label by a word-pair language model pretrained on the forum itself, beside its rule-based one."""
+    comments = spread(read_table(spark, data_dir, "forum_comments"), "row_no")
+    return language_model.compare_with_rules(TableStore.fresh(spark), comments, WordLists(spark, data_dir), CUTOFF)
+
+
 def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "tagged_sentences"), "sentence_id")
 

@@ -1,4 +1,4 @@
-"""Estimating a day's oxygen saturation from temperature, depth and season, for places that log only temperature."""
+"""Estimating a day's oxygen saturation from temperature, depth, season and waterbody, where it isn't logged."""
 
 from datetime import date
 
@@ -17,12 +17,15 @@ from brackish.scratch import materialize
 from brackish.sources.store import TableStore
 
 MODEL = "oxygen_estimate"
+WATERBODY_OFFSETS = f"models/{MODEL}_offsets"
 
 # Temperatures outside this range are error codes or broken probes.
 _PLAUSIBLE_CELSIUS = (-5, 40)
 # Water below this depth is treated alike, which also keeps a mistyped depth from bending the fit.
 _DEEP_METRES = 50.0
 _SATURATED = 100.0
+# Neighbouring days are much alike, so an effect is only half believed when this many cases show it.
+_DOUBT_IN_CASES = 100
 
 
 def daily_cases(readings: DataFrame) -> DataFrame:
@@ -52,21 +55,31 @@ def _features() -> Column:
 def train(cases: DataFrame) -> LinearRegressionModel | None:
     """Ridge regression on the observed cases. Its normal equations take one pass over them."""
     observed = cases.where(filled("observed"))
-    lowest, highest = observed.agg(F.min("observed"), F.max("observed")).first()
-    if lowest is None:
+    n_cases, spread = observed.agg(F.count("*"), F.stddev_pop("observed")).first()
+    if not n_cases:
         return None
-    # Spark scales the penalty by the spread of the labels, and refuses one where they are all alike.
-    regression = LinearRegression(labelCol="observed", solver="normal", regParam=0.5 if lowest < highest else 0.0)
+    # Spark divides the penalty by the spread of the labels.
+    regression = LinearRegression(labelCol="observed", solver="normal", regParam=spread * _DOUBT_IN_CASES / n_cases)
     return regression.fit(observed.withColumn("features", _features()))
 
 
-def predict(model: LinearRegressionModel | None, cases: DataFrame) -> DataFrame:
-    """The cases with their `estimate`. Without a model, the water is taken to be saturated."""
-    kept = cases.drop("temperature").columns
+def _with_prediction(model: LinearRegressionModel | None, cases: DataFrame) -> DataFrame:
     if model is None:
-        return cases.select(*kept, F.lit(_SATURATED).alias("estimate"))
-    estimated = model.transform(cases.withColumn("features", _features()))
-    return estimated.select(*kept, F.col("prediction").alias("estimate"))
+        return cases.withColumn("prediction", F.lit(_SATURATED))
+    return model.transform(cases.withColumn("features", _features()))
+
+
+def waterbody_offsets(model: LinearRegressionModel | None, cases: DataFrame) -> DataFrame:
+    """By how much each waterbody's observed cases lie above what the model says for any water."""
+    offset = F.expr(f"sum(observed - prediction) / (count(*) + {_DOUBT_IN_CASES}) AS offset")
+    return _with_prediction(model, cases.where(filled("observed"))).groupBy("waterbody").agg(offset)
+
+
+def predict(model: LinearRegressionModel | None, offsets: DataFrame, cases: DataFrame) -> DataFrame:
+    """The cases with their `estimate`. Without a model, the water is taken to be saturated."""
+    estimate = (F.col("prediction") + F.zeroifnull("offset")).alias("estimate")
+    predicted = _with_prediction(model, cases).join(offsets, "waterbody", "left")
+    return predicted.select(*cases.drop("temperature").columns, estimate)
 
 
 def backtest(store: TableStore, readings: DataFrame, cutoff: date) -> DataFrame:
@@ -74,8 +87,9 @@ def backtest(store: TableStore, readings: DataFrame, cutoff: date) -> DataFrame:
     cases = materialize(daily_cases(readings), "daily-cases")
     earlier = cases.where(F.col("reading_date") < cutoff)
     model = train(earlier)
-    estimates = predict(model, cases.where(F.col("reading_date") >= cutoff))
     with store.draft() as draft:
         save_model(draft, MODEL, model)
+        offsets = draft.replace(WATERBODY_OFFSETS, waterbody_offsets(model, earlier))
+        estimates = predict(model, offsets, cases.where(F.col("reading_date") >= cutoff))
         draft.replace(evaluation_table(MODEL), squared_errors(estimates, earlier, F.col("observed"), F.col("estimate")))
     return estimates

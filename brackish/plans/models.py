@@ -1,16 +1,17 @@
 """Training models into an output folder, and putting the saved ones to work on new data."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brackish.learning import classifier, forecast, saturation, tagger
+from brackish.learning import classifier, forecast, language_model, saturation, tagger
 from brackish.learning.evaluation import evaluation_table
 from brackish.social.wordlists import WordLists
 from brackish.sources.store import TableStore
 from brackish.sources.tables import read_table
 
-MODELS = (forecast.MODEL, saturation.MODEL, classifier.MODEL, tagger.MODEL)
+MODELS = (forecast.MODEL, saturation.MODEL, classifier.MODEL, language_model.MODEL, tagger.MODEL)
 OUTLOOK = "reports/bloom_outlook"
 
 
@@ -19,17 +20,19 @@ def train(spark: SparkSession, name: str, data_dir: str, output_dir: str, cutoff
 
     The tagger holds out the fold 'test'; the others hold out everything from `cutoff` on.
     """
-    store = TableStore(spark, output_dir)
+    store, lists = TableStore(spark, output_dir), WordLists(spark, data_dir)
+    table = partial(read_table, spark, data_dir)
     match name:
         case forecast.MODEL:
-            forecast.backtest(store, read_table(spark, data_dir, "readings"), cutoff)
+            forecast.backtest(store, table("readings"), cutoff)
         case saturation.MODEL:
-            saturation.backtest(store, read_table(spark, data_dir, "readings"), cutoff)
+            saturation.backtest(store, table("readings"), cutoff)
         case classifier.MODEL:
-            comments = read_table(spark, data_dir, "forum_comments")
-            classifier.backtest(store, comments, WordLists(spark, data_dir).lexicon, cutoff)
+            classifier.backtest(store, table("forum_comments"), lists.lexicon, cutoff)
+        case language_model.MODEL:
+            language_model.compare_with_rules(store, table("forum_comments"), lists, cutoff)
         case tagger.MODEL:
-            tagger.backtest(store, read_table(spark, data_dir, "tagged_sentences"))
+            tagger.backtest(store, table("tagged_sentences"))
         case _:
             raise ValueError(f"There is no model {name!r}; choose one of {MODELS}.")
     return store.read(evaluation_table(name))

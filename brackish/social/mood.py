@@ -25,10 +25,10 @@ def latest_comments(comments: DataFrame) -> DataFrame:
     return last_per_key(comments.where(filled("id")), ["id"], ["row_no"])
 
 
-def score_comments(comments: DataFrame, lists: WordLists) -> DataFrame:
-    """Clean the `body` of comments with distinct ids, and add the scores and the label `type`."""
+def score_comments(comments: DataFrame, lists: WordLists, key: str = "id") -> DataFrame:
+    """Clean the `body` of comments with a unique `key`, and add the scores and the label `type`."""
     cleaned = comments.withColumn("body", for_scoring(F.col("body"), lists.emoji))
-    return score_sentiment(cleaned, lists.lexicon, "id", "body").withColumn("type", sentiment_label(F.col("compound")))
+    return score_sentiment(cleaned, lists.lexicon, key, "body").withColumn("type", sentiment_label(F.col("compound")))
 
 
 def write_scored_comments(draft: Draft, comments: DataFrame, lists: WordLists) -> DataFrame:

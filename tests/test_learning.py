@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from brackish.learning import classifier, forecast, queries, regimes, saturation, tagger, topics
+from brackish.learning import classifier, forecast, language_model, queries, regimes, saturation, tagger, topics
 from brackish.learning.evaluation import evaluation_table
 from brackish.learning.queries import CUTOFF
 from brackish.learning.tagged_terms import leading_terms
@@ -111,6 +111,23 @@ def test_the_classifier_learns_words_that_the_lexicon_lacks(spark, store, awkwar
     assert ("neutral", "negative", 46, 0, 46) in rows_of(classifier.agreement(labelled).drop("n_comments"))
 
 
+def test_the_language_model_learns_negation_from_earlier_labels_alone(spark, store, awkward_dir):
+    # Made-up comments in which no single word gives the label away. The later labels are all wrong on purpose.
+    verdicts = {"So clear": "positive", "so murky": "negative", "not clear": "negative", "not murky": "positive"}
+    verdicts |= {"": "neutral"}
+    rows = [
+        (n, None, None, day, body, label if day.date() < CUTOFF else "neutral")
+        for n, (day, (body, label)) in enumerate(zip(DAYS, itertools.cycle(verdicts.items())))
+    ]
+    rows += [(600, "a", None, None, "so clear " + "so murky " * 20_000, None), (601, "b", None, DAYS[0], None, None)]
+    comments, lists = frame(spark, rows, "forum_comments"), WordLists(spark, awkward_dir)
+    *found, long_text = sorted(language_model.compare_with_rules(store, comments, lists, CUTOFF).collect())
+    assert [row.predicted for row in found] == [verdicts[row[4]] for row in rows[:-2]]
+    assert [row.tuned_on for row in found] == [day.date() < CUTOFF for day in DAYS]
+    assert all(1 / 3 < row.confidence <= 1 and row.agrees == (row.predicted == "neutral") for row in found)
+    assert (long_text.row_no, long_text.predicted, long_text.tuned_on) == (600, "negative", False)
+
+
 def test_the_tagger_gets_unseen_and_ambiguous_words_right(spark, store):
     held_out = [(["we", "fish", "the", "zestful", "fish"], ["PRON", "VERB", "DET", "ADJ", "NOUN"]), (["a"], None)]
     rows = [("train", *sentence) for sentence in SENTENCES] + [("test", *sentence) for sentence in held_out]
