@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brackish.functions.nulls import filled
 from brackish.functions.oxygen import TEMPERATURE
 from brackish.functions.times import date_of, day_block, whole_seconds
+from brackish.operators.fingerprints import FINGERPRINT, fingerprinted, restore_key
 from brackish.operators.intervals import clashing_stays
 from brackish.operators.sequences import merge_runs, with_neighbours
 from brackish.scratch import materialize
@@ -87,9 +88,9 @@ def double_bookings(descriptions: DataFrame) -> DataFrame:
 
 
 def _instants(readings: DataFrame, series: list[str]) -> DataFrame:
-    """One row per series and time, with the greatest of its values."""
+    """One row per fingerprint of a series and time, with the greatest of its values."""
     complete = readings.where(filled(*series, "timestamp", "value"))
-    return complete.groupBy(*series, "timestamp").agg(F.max("value").alias("value"))
+    return fingerprinted(complete, series).groupBy(*FINGERPRINT, "timestamp").agg(F.max("value").alias("value"))
 
 
 def flat_lines(readings: DataFrame, min_instants: int = 8) -> DataFrame:
@@ -99,15 +100,16 @@ def flat_lines(readings: DataFrame, min_instants: int = 8) -> DataFrame:
     """
     series = ["waterbody", "station", "sensor", "depth", "variable", "units"]
     instants = _instants(readings, series)
-    return merge_runs(
-        instants.selectExpr(*series, "value", "timestamp AS started_at", "timestamp AS ended_at", "1 AS n_instants"),
-        series,
+    runs = merge_runs(
+        instants.selectExpr("*", "timestamp AS started_at", "timestamp AS ended_at", "1 AS n_instants"),
+        FINGERPRINT,
         "started_at",
         blocks=[day_block("started_at", BLOCK_DAYS)],
         merged={"ended_at": F.max, "n_instants": F.sum},
         alike=["value"],
         keep=F.col("n_instants") >= min_instants,
     )
+    return restore_key(runs, readings, series)
 
 
 def spikes(readings: DataFrame, jump: float = 5, reach: int = 2) -> DataFrame:
@@ -116,8 +118,16 @@ def spikes(readings: DataFrame, jump: float = 5, reach: int = 2) -> DataFrame:
     An instant has the greatest of its values. The first and last `reach` instants of a series aren't judged.
     """
     series = ["waterbody", "station", "sensor", "depth"]
-    instants = _instants(readings.where(F.col("variable") == TEMPERATURE), series)
+    temperatures = readings.where(F.col("variable") == TEMPERATURE)
     median = F.sort_array("neighbourhood")[reach]
-    is_spike = F.abs(F.col("value") - median) > jump
-    found = with_neighbours(instants, series, "timestamp", day_block("timestamp", BLOCK_DAYS), "value", reach, is_spike)
-    return found.select(*instants.columns, median.alias("local_median"))
+    found = with_neighbours(
+        _instants(temperatures, series),
+        FINGERPRINT,
+        order="timestamp",
+        block=day_block("timestamp", BLOCK_DAYS),
+        value="value",
+        reach=reach,
+        keep=F.abs(F.col("value") - median) > jump,
+    )
+    found = found.select(*FINGERPRINT, "timestamp", "value", median.alias("local_median"))
+    return restore_key(found, temperatures, series)

@@ -9,6 +9,7 @@ from brackish.functions.nulls import filled
 from brackish.functions.numbers import rounded_mean
 from brackish.functions.oxygen import OXYGEN, TEMPERATURE
 from brackish.functions.times import date_of, day_block
+from brackish.operators.fingerprints import FINGERPRINT, with_fingerprint
 from brackish.operators.sequences import carry_forward
 from brackish.scratch import materialize
 
@@ -55,13 +56,17 @@ def pair_oxygen_with_temperature(readings: DataFrame, max_age: timedelta = timed
     series = ["waterbody", "station", "depth"]
     variable, time = F.col("variable"), F.col("timestamp")
     usable = readings.where(variable.isin(OXYGEN, TEMPERATURE) & filled(*series, "timestamp", "value"))
-    oxygen = usable.where(variable == OXYGEN).select(*series, time, "units", F.col("value").alias("oxygen"))
+    usable = with_fingerprint(usable, series)
+    oxygen = usable.where(variable == OXYGEN).withColumnRenamed("value", "oxygen")
 
     own_days, earliest_days = (F.xxhash64(*series, day_block(at, max_age.days + 1)) for at in (time, time - max_age))
     wanted = materialize(oxygen.select(F.explode(F.array(own_days, earliest_days)).alias("days")).distinct(), "days")
     instants = (
         usable.join(wanted, own_days == F.col("days"), "left_semi")
-        .groupBy(*series, time)
+        .groupBy(*FINGERPRINT, time)
         .agg(F.max(F.when(variable == TEMPERATURE, F.col("value"))).alias("temperature"))
     )
-    return oxygen.join(carry_forward(instants, series, "timestamp", "temperature", max_age), [*series, "timestamp"])
+    latest = carry_forward(instants, FINGERPRINT, "timestamp", "temperature", max_age)
+    # The lookup grows with the readings, yet is so narrow that Spark could take it for small enough to broadcast.
+    paired = oxygen.join(latest.hint("merge"), [*FINGERPRINT, "timestamp"])
+    return paired.select(*series, "timestamp", "units", "oxygen", "temperature", "temperature_at")

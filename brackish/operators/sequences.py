@@ -8,14 +8,17 @@ result never depends on where the cuts fall.
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from brackish.functions.nulls import all_of
 from brackish.functions.times import day_block
 
 # Given a function that fetches a column of the preceding segment, tells whether the current segment continues its run.
 Continues = Callable[[Callable[[str], Column]], Column]
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 
 def merge_runs(
     segments: DataFrame,
@@ -45,28 +48,37 @@ def merge_runs(
         runs = runs.where(at_rim | keep).withColumns({"_block": block, "_complete": F.when(~at_rim, F.col(start))})
         partition = [*series, "_block", "_complete"]
         ordered = Window.partitionBy(*partition).orderBy(start)
-
-        def previous(name: str, ordered: Window = ordered) -> Column:
-            return F.lag(name).over(ordered)
-
-        joins = previous("_last") & F.col("_first") & continues(previous)
-        for name in alike:
-            joins &= previous(name).eqNullSafe(F.col(name))
+        # A segment that is a complete run by itself is judged at once, so that the grouping needn't hold it.
+        alone = F.col("_opens") & F.lead("_opens", default=False).over(ordered) & ~at_rim
         runs = (
-            runs.withColumns(
-                {
-                    "_opens": F.when(joins, 0).otherwise(1),
-                    "_first": F.col("_first") & previous(start).isNull(),
-                    "_last": F.col("_last") & F.lead(start).over(ordered).isNull(),
-                }
-            )
-            .withColumn("_run", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+            _mark_openings(runs, ordered, start, alike, continues)
+            .withColumns({"_run": F.count_if("_opens").over(ordered.rowsBetween(*_SO_FAR)), "_alone": alone})
+            .where(~F.col("_alone") | keep)
             .groupBy(*partition, "_run", *alike)
             .agg(*(how(name).alias(name) for name, how in aggregates.items()))
         )
     return runs.where(keep).select(*series, start, *alike, *merged)
 
 
+def _mark_openings(
+    segments: DataFrame, ordered: WindowSpec, start: str, alike: Sequence[str], continues: Continues
+) -> DataFrame:
+    """Add whether each segment `_opens` a run, and let `_first` and `_last` refer to the rims of the current block."""
+
+    def previous(name: str) -> Column:
+        return F.lag(name).over(ordered)
+
+    agrees = all_of(previous(name).eqNullSafe(F.col(name)) for name in alike)
+    joins = previous("_last") & F.col("_first") & agrees & continues(previous)
+    return segments.withColumns(
+        {
+            "_opens": ~joins.eqNullSafe(True),
+            "_first": F.col("_first") & previous(start).isNull(),
+            "_last": F.col("_last") & F.lead(start).over(ordered).isNull(),
+        }
+    )
+
+
 def with_neighbours(
     points: DataFrame,
     series: Sequence[str],
@@ -107,7 +119,7 @@ def carry_forward(points: DataFrame, series: Sequence[str], time: str, value: st
     served = F.when(spills, F.array(home, last_served)).otherwise(F.array(home))
     blocked = points.withColumn("_block", F.explode(served))
 
-    so_far = Window.partitionBy(*series, "_block").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*series, "_block").orderBy(time).rowsBetween(*_SO_FAR)
     latest = F.last(value, ignorenulls=True).over(so_far)
     latest_at = F.last(F.when(F.isnotnull(value), F.col(time)), ignorenulls=True).over(so_far)
     fresh = F.col(time) - F.col("_latest_at") <= F.lit(max_age)

@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brackish.operators.fingerprints import FINGERPRINT, with_fingerprint
 from brackish.operators.sizes import fits_broadcast
 from brackish.scratch import materialize
 from brackish.sources.tables import READING_COLUMNS
@@ -24,14 +25,6 @@ from brackish.warehouse.staging import (
     sound_rows,
 )
 
-_FINGERPRINT = ["fingerprint_1", "fingerprint_2"]
-
-
-def _fingerprints(readings: DataFrame) -> dict[str, Column]:
-    # The hash skips nulls, so each column also says whether it is null.
-    parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in readings.columns if name not in OBSERVATION)
-    return {name: F.expr(f"xxhash64({seed}, {parts})") for seed, name in enumerate(_FINGERPRINT)}
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -52,12 +45,11 @@ class Batch:
 
     @classmethod
     def _split(cls, readings: DataFrame, translate: Callable[..., DataFrame]) -> Batch:
-        fingerprints = _fingerprints(readings)
-        catalogue = translate(distinct_descriptions(readings).withColumns(fingerprints), "n_readings", *_FINGERPRINT)
-        return cls(
-            materialize(catalogue.drop("mes_value", "mes_timestamp"), "catalogue"),
-            readings.withColumns(fingerprints).selectExpr(*_FINGERPRINT, *OBSERVATION_TERMS),
-        )
+        description = readings.drop(*OBSERVATION).columns
+        described = with_fingerprint(distinct_descriptions(readings), description)
+        catalogue = translate(described, "n_readings", *FINGERPRINT).drop("mes_value", "mes_timestamp")
+        observations = with_fingerprint(readings, description).selectExpr(*FINGERPRINT, *OBSERVATION_TERMS)
+        return cls(materialize(catalogue, "catalogue"), observations)
 
     def readings_of(self, described: DataFrame) -> DataFrame:
         """Each reading of some catalogue rows, as its `mes_value` and `mes_timestamp` beside that row's columns.
@@ -65,4 +57,4 @@ class Batch:
         `described` may have lost rows and gained ids, but has no row twice; so the catalogue's size bounds it.
         """
         lookup = F.broadcast(described) if fits_broadcast(self.catalogue) else described
-        return self.observations.join(lookup, _FINGERPRINT).drop("n_readings", *_FINGERPRINT)
+        return self.observations.join(lookup, FINGERPRINT).drop("n_readings", *FINGERPRINT)
