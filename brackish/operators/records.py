@@ -1,16 +1,16 @@
 """Checking CSV records against a declared schema, and converting the good ones. A schema maps names to Spark types."""
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brackish.functions.csv import fails_to_convert, field_text, is_well_quoted, split_fields
+from brackish.functions.reuse import built_once
 from brackish.operators.costly import with_column_once
 
 
-@cache
+@built_once
 def _text_of_field(index: int, missing: tuple[str, ...]) -> Column:
     field = F.get("fields", index)
     spellings = [spelling for word in missing for spelling in (word, f'"{word}"')]

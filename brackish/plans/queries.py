@@ -20,7 +20,7 @@ def social_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Study the forum exports and the microblog, and list the sentiment split and the leading terms of both."""
     return social_text.process(
         TableStore.fresh(spark),
-        lambda: export_records(spread(read_table(spark, data_dir, "comment_exports"), "export_id")),
+        lambda: export_records(read_table(spark, data_dir, "comment_exports")),
         read_table(spark, data_dir, "microblog_posts"),
         WordLists(spark, data_dir),
     )

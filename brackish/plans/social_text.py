@@ -51,7 +51,7 @@ def process(
     lists: WordLists,
     input_version: str | None = None,
 ) -> DataFrame:
-    """The study itself. `read_records` gives `(export_id, record_no, record)` if they still need loading."""
+    """The study itself. `read_records` gives the exports' records, and is called only if they still need loading."""
     steps = {
         "load": lambda draft: load_exports(draft, read_records()),
         "analyse": lambda draft: _analyse(draft, posts, lists),

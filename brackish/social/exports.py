@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from brackish.functions.csv import split_records
 from brackish.operators.records import typed_values, with_fault, with_field_texts
+from brackish.operators.sizes import spread
 from brackish.sources.multiline import read_csv_records
 from brackish.sources.store import Draft
 
@@ -27,9 +28,12 @@ def export_records(exports: DataFrame) -> DataFrame:
 
     Here the rest of a file after an open quote is one record, which shows its fault without being marked.
     """
-    records = exports.select("export_id", F.posexplode(split_records(F.col("content"))).alias("position", "record"))
-    after_header = records.where("position > 0")
-    return after_header.selectExpr("export_id", "bigint(position + 1) AS record_no", "record", "false AS unclosed")
+    records = (
+        exports.select("export_id", F.posexplode(split_records(F.col("content"))).alias("position", "record"))
+        .where("position > 0")
+        .selectExpr("export_id", "bigint(position + 1) AS record_no", "record", "false AS unclosed")
+    )
+    return spread(records, "export_id", "record_no")
 
 
 def load_exports(draft: Draft, records: DataFrame) -> DataFrame:

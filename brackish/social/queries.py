@@ -32,7 +32,7 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_comment_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all forum exports as typed comments. The bad ones are stored beside them."""
-    records = exports.export_records(spread(read_table(spark, data_dir, "comment_exports"), "export_id"))
+    records = exports.export_records(read_table(spark, data_dir, "comment_exports"))
     with TableStore.fresh(spark).draft() as draft:
         return exports.load_exports(draft, records).drop("record_no")
 

@@ -95,6 +95,12 @@ class Draft(StoredTables):
         self._scans.pop(name, None)
         return self.read_folders(name, self.folders(name)[-1:])
 
+    def merge_latest(self, name: str, n_folders: int) -> None:
+        """Rewrite the latest few folders of an unpartitioned table as one."""
+        entry, rows = self._entry(name), self.read_folders(name, self.folders(name)[-n_folders:])
+        entry["folders"][-n_folders:] = [self._write(name, rows, (), entry["format"])]
+        self._scans.pop(name, None)
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`replace` several tables side by side."""
         return dict(zip(tables, in_parallel(self.spark, [partial(self.replace, *table) for table in tables.items()])))

@@ -17,7 +17,7 @@ from brackish.operators.sets import union_labelled
 from brackish.scratch import materialize
 from brackish.sources.keyed import KeyedTable
 from brackish.sources.store import Draft, StoredTables
-from brackish.streaming.runner import StreamJob
+from brackish.streaming.runner import StreamJob, append_batch
 from brackish.warehouse.layers import QUARANTINE, STAGED_READINGS
 from brackish.warehouse.staging import MEASURE_TYPE, transformed_tables
 
@@ -33,7 +33,7 @@ INCIDENT_GAP = timedelta(hours=24)
 
 def ingest(readings: DataFrame) -> StreamJob:
     """Append each row to the staged table or, with its faults, to the quarantine."""
-    return StreamJob("ingest", readings, lambda draft, batch: draft.append_all(transformed_tables(batch)))
+    return StreamJob("ingest", readings, lambda draft, batch: append_batch(draft, transformed_tables(batch)))
 
 
 def ingest_totals(store: StoredTables) -> DataFrame:
@@ -68,7 +68,7 @@ def raise_alerts(readings: DataFrame) -> StreamJob:
         .where("first_batch = last_batch")
         .select(*reading, F.lit(BLOOM_ALERT).alias("alert"))
     )
-    return StreamJob("alerts", alerts, lambda draft, batch: draft.append(RAISED_ALERTS, batch), "update")
+    return StreamJob("alerts", alerts, lambda draft, batch: append_batch(draft, {RAISED_ALERTS: batch}), "update")
 
 
 def track_daily_means(readings: DataFrame) -> StreamJob:

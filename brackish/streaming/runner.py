@@ -5,7 +5,7 @@ batch's number in the same step that publishes its tables, so a replayed batch i
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,20 @@ def state_partitions_for(history: DataFrame) -> int:
     return max(1, min(cores, math.ceil(size / _LEAST_BYTES_PER_PARTITION)), size // _MOST_BYTES_PER_PARTITION)
 
 
+def append_batch(draft: Draft, tables: Mapping[str, DataFrame], merge_every: int = 32) -> None:
+    """Append one batch's rows to stored tables, without leaving them a folder for every batch there ever was.
+
+    Each `merge_every` batches are merged into one folder, as are each so many of those, and so on. So the number of
+    folders, and of times that a row is rewritten, grows only with the logarithm of the number of batches.
+    """
+    for name in draft.append_all(tables):
+        n_batches = draft.note(f"batches/{name}", 0) + 1
+        draft.set_note(f"batches/{name}", n_batches)
+        while n_batches % merge_every == 0:
+            draft.merge_latest(name, merge_every)
+            n_batches //= merge_every
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of changes, and how one batch of them is written to a store. `name` tells jobs in one store apart."""

@@ -1,6 +1,5 @@
 """Cleansing source readings: split the compound fields, and quarantine rows that the warehouse could not store."""
 
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from brackish.functions.readings import (
     split_period,
     split_sensor,
 )
+from brackish.functions.reuse import built_once
 from brackish.operators.costly import where_last
 from brackish.sources.store import TableStore
 from brackish.sources.tables import READING_COLUMNS
@@ -48,7 +48,7 @@ class Rule(NamedTuple):
         return F.isnotnull(self.column) & self.offends
 
 
-@cache
+@built_once
 def reading_rules() -> list[Rule]:
     """All the checks that a source row must pass to be staged."""
     sensor, lease = F.col("sensor"), F.col("lease")
@@ -64,13 +64,13 @@ def reading_rules() -> list[Rule]:
     ]
 
 
-@cache
+@built_once
 def is_faulty() -> Column:
     """Whether a source row breaks any rule; never null."""
     return any_of(rule.broken() for rule in reading_rules())
 
 
-@cache
+@built_once
 def _faults() -> Column:
     found = (
         F.when(rule.broken(), F.expr(f"struct('{rule.column}' AS column_name, '{rule.reason}' AS reason)"))
@@ -79,7 +79,7 @@ def _faults() -> Column:
     return F.array_compact(F.array(*found))
 
 
-@cache
+@built_once
 def _staged_columns() -> list[Column | str]:
     start, end = split_period(F.col("deployment_period"))
     model, serial = split_sensor(F.col("sensor"))

@@ -13,7 +13,8 @@ from brackish.sources.store import TableStore
 from brackish.sources.tables import table_path
 from brackish.streaming import posts, readings
 from brackish.streaming.arrivals import arriving_files, backfill
-from tests.support import assert_matches_sql, frame, oxygen, rows_of
+from brackish.streaming.runner import append_batch
+from tests.support import assert_matches_sql, column, frame, oxygen, rows_of
 
 # For each plain SQL statement: the input table, the job, and how its result is read.
 JOBS = {
@@ -81,3 +82,13 @@ def test_a_late_reading_unites_the_incidents_that_it_bridges(spark, store, tmp_p
 def test_a_backfill_comes_in_several_batches(spark, store, awkward_dir):
     readings.raise_alerts(backfill(spark, awkward_dir, "readings", batches=3)).catch_up(store)
     assert len(store.folders(readings.RAISED_ALERTS)) == 3
+
+
+def test_many_batches_are_merged_into_few_folders(spark, store):
+    n_folders = []
+    for number in range(10):
+        with store.draft() as draft:
+            append_batch(draft, {"numbers": spark.range(number, number + 1)}, merge_every=3)
+        n_folders.append(len(store.folders("numbers")))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert column(store.read("numbers"), "id") == list(range(10))
