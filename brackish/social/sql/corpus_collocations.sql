@@ -4,7 +4,7 @@ WITH terms AS {{corpus_terms}}, counts AS (
     SELECT first_word, second_word, count(*) AS n
     FROM (SELECT term AS first_word, lead(term) OVER (PARTITION BY row_no ORDER BY word_no) AS second_word FROM terms)
     GROUP BY ALL
-), figures AS (
+), figures AS MATERIALIZED (
     SELECT pairs.*, x.occurrences AS a, y.occurrences AS b, (SELECT count(term) FROM terms) AS total
     FROM pairs JOIN counts AS x ON x.term = first_word JOIN counts AS y ON y.term = second_word
 )
@@ -17,4 +17,4 @@ SELECT first_word, second_word, n,
         lambda p: p[1] * (p[2] * ln(greatest(p[4], 1e-10)) + (p[3] - p[2]) * ln(greatest(1 - p[4], 1e-10)))
     )) AS score
 FROM figures
-WHERE a <> total AND b <> total AND score > 30
+WHERE greatest(a, b) < total AND score > 30

@@ -11,7 +11,7 @@ from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
 
-# With these, every size check answers as it would for huge tables, so the plans are those of a large cluster.
+# With these, tables that grow count as too large to broadcast or to deal out, as they would on a large cluster.
 AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "4k"}
 SIZE_DEPENDENT = [
     "cascade_delete",
