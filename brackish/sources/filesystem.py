@@ -22,6 +22,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute location with its scheme, which means the same on every machine."""
+        return self._filesystem.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._filesystem.exists(self._path)
