@@ -54,8 +54,8 @@ def nearest_neighbours(
 
     Both tables are `(vec_id, embedding)`, and a query is not matched with its own id. `score` is the exact cosine, and
     ties go to the smaller id. Rows take no part if their id is null, if their vector is null, zero or has a null or
-    non-finite component, or if its length isn't the commonest among `vectors`. A repeated id counts once, with its
-    best cosine. Without vectors or queries, the result is empty.
+    non-finite component, or if its length isn't the commonest among `vectors`. A repeated id counts once, with one
+    of its vectors. Without vectors or queries, the result is empty.
     """
     vectors, queries = (
         rows.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & has_direction())
@@ -166,17 +166,24 @@ def _route(rows: DataFrame, centroids: Broadcast, n_lists: int, n_shards: int) -
     return rows.mapInArrow(route, schema).withColumnRenamed("vec_id", "key")
 
 
+def _once_per_id(positions: np.ndarray, ids: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """A mask that picks one of these rows for each id, whatever their order."""
+    ordered = positions[np.lexsort([matrix[positions].sum(axis=1), ids[positions]])]
+    return np.isin(np.arange(len(ids)), ordered[run_offsets(ids[ordered])[:-1]])
+
+
 def _search_tile(
     k: int, rotation: np.ndarray, tests: list, rows: pa.RecordBatch, filed: np.ndarray, queries: np.ndarray
 ) -> Batches:
     """Scan list after list, so that each query's radius shrinks as it goes."""
     ids, (lists, offsets) = rows["key"].to_numpy(), list_values(rows["lists"])
-    scan = DimensionScan(as_matrix(rows["embedding"]), ids, k, rotation, tests)
-    is_filed = np.isin(np.arange(len(rows)), filed)
+    matrix = as_matrix(rows["embedding"])
+    scan = DimensionScan(matrix, ids, k, rotation, tests)
+    is_filed, is_query = (_once_per_id(side, ids, matrix) for side in (filed, queries))
     owners = owners_of(np.diff(offsets))
     order = np.lexsort([ids[owners], lists])
     for members in np.split(owners[order], run_offsets(lists[order])[1:-1]):
-        candidates, asking = members[is_filed[members]], members[~is_filed[members]]
+        candidates, asking = members[is_filed[members]], members[is_query[members]]
         for start in range(0, len(candidates), SCAN_ROWS):
             for first in range(0, len(asking), SCAN_ROWS):
                 scan.scan(asking[first : first + SCAN_ROWS], candidates[start : start + SCAN_ROWS])
