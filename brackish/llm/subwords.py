@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable
 from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from brackish.llm.words import split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_IDS = 2**23
-WORDS_PER_CALL = 2048
+WORDS_PER_CALL = 256
 
 # A tokenizer that gives this text the ids of its words, one after another, ignores white space.
 _SPACING_PROBE = " A  b's,\tc.\r\n\n12 é ́ -\x0b-\x0c'll "
@@ -36,7 +37,7 @@ class SubwordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         whole, _ = self._encode_whole([_SPACING_PROBE])
-        self._by_word = np.array_equal(whole, self._encode_words(_SPACING_PROBE.split())[0])
+        self._by_word = np.array_equal(whole, self._encode_whole(_SPACING_PROBE.split())[0])
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -72,8 +73,10 @@ class SubwordEncoder:
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids of the words, and how many each has."""
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        return np.array(encoding.ids, np.uint32), np.diff(np.searchsorted(token_starts, word_starts))
 
     def _encode_whole(self, texts: list[str]) -> Ragged:
         ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
