@@ -16,20 +16,23 @@ import numpy as np
 from brackish.llm.adam import Parameters
 from brackish.llm.arrays import offsets_of, owners_of, ranges, row_sums
 
-WINDOWS_PER_BATCH = 256
+WINDOWS_PER_BATCH = 640
 # With every activation within 1, logits that are kept below this need no shifting before `exp`.
 _MAX_LOGIT = 80
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """A window holds `window` tokens and scores its last `stride`. There are `branching` classes of as many slots."""
+    """A window holds `window` tokens and scores its last `stride`. There are `branching` classes of as many slots.
+
+    The defaults are small enough to train on every token of a corpus with CPUs alone.
+    """
 
     width: int = 16
-    key_width: int = 8
-    window: int = 24
-    stride: int = 16
-    branching: int = 32
+    key_width: int = 4
+    window: int = 16
+    stride: int = 12
+    branching: int = 24
 
     @property
     def n_slots(self) -> int:
@@ -78,8 +81,8 @@ class AttentionModel:
     log_shares: np.ndarray
     parameters: Parameters
 
-    def windows(self, ids: np.ndarray, offsets: np.ndarray, shuffled: bool = False) -> Iterator[Windows]:
-        """Batches of overlapping windows that have each token of the texts as a target exactly once."""
+    def windows(self, ids: np.ndarray, offsets: np.ndarray, batch_size: int = WINDOWS_PER_BATCH) -> Iterator[Windows]:
+        """Shuffled batches of overlapping windows that have each token of the texts as a target exactly once."""
         shape, sizes = self.architecture, np.diff(offsets)
         n_windows, lead = -(-sizes // shape.stride), shape.window - shape.stride + 1
         text_starts = offsets_of(lead + n_windows * shape.stride)
@@ -88,17 +91,17 @@ class AttentionModel:
         spans = np.lib.stride_tricks.sliding_window_view(padded, shape.window + 1)
         texts = owners_of(n_windows)
         starts = text_starts[texts] + ranges(0, n_windows) * shape.stride
-        order = np.random.default_rng(0).permutation(len(texts)) if shuffled else np.arange(len(texts))
-        for at in range(0, len(order), WINDOWS_PER_BATCH):
-            batch = order[at : at + WINDOWS_PER_BATCH]
+        order = np.random.default_rng(0).permutation(len(texts))
+        for at in range(0, len(order), batch_size):
+            batch = order[at : at + batch_size]
             seen = spans[starts[batch]]
             yield Windows(texts[batch], seen[:, :-1].astype(np.intp), seen[:, lead:].ravel())
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability."""
-        totals = row_sums(self.log_shares[ids], offsets)
+        totals, tables = row_sums(self.log_shares[ids], offsets), self._tables()
         for windows in self.windows(ids, offsets):
-            predicted = self._predict(self._attend(windows.inputs).hidden, windows.targets)
+            predicted = self._predict(self._attend(tables, windows.inputs).hidden, windows.targets)
             by_level = np.log(predicted.odds.ravel()[predicted.chosen]) - np.log(predicted.totals)
             texts = windows.texts[predicted.places // self.architecture.stride]
             totals += np.bincount(texts, by_level[::2] + by_level[1::2], len(totals))
@@ -110,9 +113,9 @@ class AttentionModel:
         embedding = given["embedding"]
         return np.tanh(embedding @ given["query"]), np.tanh(embedding @ given["key"]), embedding @ given["value"]
 
-    def _attend(self, inputs: np.ndarray) -> _Attended:
+    def _attend(self, tables: tuple[np.ndarray, ...], inputs: np.ndarray) -> _Attended:
         shape, own = self.architecture, inputs[:, -self.architecture.stride :]
-        queries, keys, values = (table.take(at, axis=0) for table, at in zip(self._tables(), (own, inputs, inputs)))
+        queries, keys, values = (table.take(at, axis=0) for table, at in zip(tables, (own, inputs, inputs)))
         distances = shape.distances()
         weights = queries @ keys.transpose(0, 2, 1)
         np.exp(weights, out=weights)
@@ -127,7 +130,7 @@ class AttentionModel:
 
     def _predict(self, hidden: np.ndarray, targets: np.ndarray) -> _Predicted:
         branching, by_slot = self.architecture.branching, self.parameters["slot_output"]
-        target_classes = (targets // branching).astype(np.uint16)
+        target_classes = (targets // branching).astype(np.min_scalar_type(branching))
         bounds = offsets_of(np.bincount(target_classes, minlength=branching)[:branching]).tolist()
         places = np.argsort(target_classes, kind="stable")[: bounds[-1]]
         classes, hidden = list(map(slice, bounds[:-1], bounds[1:])), hidden.take(places, axis=0)
@@ -143,8 +146,8 @@ class AttentionModel:
 
     def gradients(self, windows: Windows) -> Parameters:
         """The gradients of the targets' summed negative log probability."""
-        shape, given = self.architecture, self.parameters
-        attended = self._attend(windows.inputs)
+        shape, given, tables = self.architecture, self.parameters, self._tables()
+        attended = self._attend(tables, windows.inputs)
         by_output, by_hidden = self._output_gradients(attended.hidden, windows.targets)
 
         by_mixed = (by_hidden * (1 - attended.hidden**2)).reshape(-1, shape.stride, shape.width)
@@ -160,7 +163,7 @@ class AttentionModel:
             attended.weights.transpose(0, 2, 1) @ by_mixed,
         )
 
-        queries, keys, _ = self._tables()
+        queries, keys, _ = tables
         by_table = {"query": by_query * (1 - queries**2), "key": by_key * (1 - keys**2), "value": by_value}
         distances = np.maximum(shape.distances(), 0).ravel()
         return {name: given["embedding"].T @ gradient for name, gradient in by_table.items()} | {
@@ -175,7 +178,8 @@ class AttentionModel:
         errors = predicted.odds
         errors.reshape(-1, self.architecture.branching)[:] *= (1 / predicted.totals)[:, None]
         errors.ravel()[predicted.chosen] -= 1
-        by_output, by_place = np.empty_like(predicted.output), np.zeros((len(errors) + 1, hidden.shape[1]), errors.dtype)
+        by_output = np.empty_like(predicted.output)
+        by_place = np.zeros((len(errors) + 1, hidden.shape[1]), errors.dtype)
         for members, weights, gradient in zip(predicted.classes, predicted.output, by_output):
             np.dot(predicted.hidden[members].T, errors[members], out=gradient)
             np.dot(errors[members], weights.T, out=by_place[members])
@@ -231,5 +235,8 @@ def _sums_by_slot(slots: np.ndarray, n_slots: int, *by_place: np.ndarray) -> Ite
     starts = offsets_of(counts)[used]
     for vectors in by_place:
         sums = np.zeros((n_slots, vectors.shape[-1]), vectors.dtype)
-        sums[used] = np.add.reduceat(vectors.reshape(len(slots), -1).take(order, axis=0), starts)
+        # Read as complex numbers, two features are added in each step of numpy's loop.
+        pair_type = vectors.dtype if vectors.shape[-1] % 2 else np.result_type(vectors, np.complex64)
+        in_order = vectors.reshape(len(slots), -1).take(order, axis=0)
+        sums[used] = np.add.reduceat(in_order.view(pair_type), starts).view(vectors.dtype)
         yield sums

@@ -24,8 +24,10 @@ from brackish.llm.subwords import shared_encoder, tokenizer_definition, vocabula
 from brackish.llm.words import split_lowered
 from brackish.scratch import materialize, materialize_measured
 
-# One pass over the training documents in phases: each phase's share of them, and its learning rate.
-PHASES = ((1 / 8, 0.02), (1 / 4, 0.01), (5 / 8, 0.004))
+# One pass over the training documents in phases: each phase's share of them, its learning rate and its batch size.
+PHASES = ((1 / 16, 0.03, 128), (3 / 16, 0.02, 384), (3 / 4, 0.01, 640))
+# The average of many short descents learns less than that of a few long ones.
+MIN_TOKENS_PER_DESCENT = 2**21
 BROADCAST_WORDS = 2**20
 WORD_TALLY_SIZE = 2**21
 
@@ -85,20 +87,22 @@ def train_attention(encoded: DataFrame, n_ids: int, architecture: Architecture =
         ids = (packed_values(batch["ids"], _id_type(n_ids))[0] for batch in portions(batches, "ids"))
         return sum((np.bincount(portion, minlength=n_ids) for portion in ids), np.zeros(n_ids, np.int64))
 
-    model = untrained_model(architecture, sum_over_partitions(encoded.select("ids"), count, n_ids))
+    token_counts = sum_over_partitions(encoded.select("ids"), count, n_ids)
+    model = untrained_model(architecture, token_counts)
     lot, start = F.pmod(F.xxhash64("document"), F.lit(2**20)) / 2**20, 0.0
-    for share, rate in PHASES:
-        model = _descend_and_average(encoded.where((lot >= start) & (lot < start + share)).select("ids"), model, rate)
-        start += share
+    for share, rate, batch_size in PHASES:
+        n_tasks = max(1, int(share * token_counts.sum()) // MIN_TOKENS_PER_DESCENT)
+        phase = encoded.where((lot >= start) & (lot < start + share)).select("ids").coalesce(n_tasks)
+        model, start = _descend_and_average(phase, model, rate, batch_size), start + share
     return model
 
 
-def _descend_and_average(encoded: DataFrame, model: AttentionModel, rate: float) -> AttentionModel:
+def _descend_and_average(encoded: DataFrame, model: AttentionModel, rate: float, batch_size: int) -> AttentionModel:
     def descend(batches: Batches) -> np.ndarray:
         own = replace(model, parameters={name: value.copy() for name, value in model.parameters.items()})
         optimiser = Adam(own.parameters)
         for batch in portions(batches, "ids"):
-            for windows in own.windows(*packed_values(batch["ids"], _id_type(len(own.slots))), shuffled=True):
+            for windows in own.windows(*packed_values(batch["ids"], _id_type(len(own.slots))), batch_size):
                 optimiser.step(own.gradients(windows), rate)
                 own.bound_logits()
         weights = np.concatenate([[1.0], *(value.ravel() for value in own.parameters.values())])
