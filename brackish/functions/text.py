@@ -14,8 +14,8 @@ _LINK_MARKER = "[link]"
 
 
 def lowercase(text: Column) -> Column:
-    """Unicode's lower case, whatever the locale."""
-    return F.lower(text)
+    """Unicode's lower case. Without the collation, Spark would follow the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
 def strip_links(text: Column, edge_trim: bool = False) -> Column:

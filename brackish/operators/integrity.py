@@ -84,6 +84,23 @@ def require_integrity(tables: Tables, model: KeyModel) -> None:
         )
 
 
+def require_sound_additions(stored: Tables, added: Tables, model: KeyModel) -> None:
+    """`require_integrity` for rows that were added to sound tables, without auditing the stored rows again.
+
+    Of a stored parent only the primary key is read. Of any other table only the keys from the smallest added one on,
+    which Parquet's statistics find; with ids that keep growing there are none.
+    """
+    parents = {parent for name in added for parent in model[name].foreign.values()}
+    audited = {}
+    for name in parents | added.keys():
+        primary = F.col(model[name].primary)
+        keys = stored[name].select(primary)
+        if name not in parents:
+            keys = keys.where(primary >= added[name].agg(F.min(primary)).first()[0])
+        audited[name] = union_all([added.get(name, stored[name].limit(0)), keys], fill_missing=True)
+    require_integrity(audited, model)
+
+
 def cascade_delete(tables: Tables, model: KeyModel, targets: Tables) -> dict[str, DataFrame]:
     """Delete rows and, in turn, all rows that refer to them. Returns the tables that the deletion can reach.
 

@@ -1,24 +1,30 @@
 """Joining a large table to the tables it refers to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.operators.integrity import KeyModel, Tables
-from brackish.operators.sizes import fits_broadcast
+from brackish.operators.sizes import fits_broadcast, input_bytes
 from brackish.scratch import materialize
 
+# A stored lookup is broadcast whole up to this size, and beyond it only up to this many of its entries.
+MAX_LOOKUP_BYTES = 2**24
+MAX_FREQUENT_ENTRIES = 2**17
+
 
 def with_parents(tables: Tables, model: KeyModel, name: str) -> DataFrame:
     """A table's rows with the columns of all their ancestors. Rows with a null or dangling reference drop out.
 
     Each parent is joined to its own ancestors first, so the table itself meets one join per foreign key. Those joins
-    add no rows to the parent, which Spark's estimate cannot know; so the parent's own size decides on a broadcast.
-    Beyond the threshold it is a shuffle join, in which adaptive execution splits hot keys.
+    add no rows to the parent, which Spark's estimate cannot know; so the parent's own size, at the joined row width,
+    decides on a broadcast. Beyond the threshold it is a shuffle join, in which adaptive execution splits hot keys.
     """
     rows = tables[name]
     for column, parent in model[name].foreign.items():
         described = with_parents(tables, model, parent)
-        if model[parent].foreign and fits_broadcast(tables[parent]):
+        if model[parent].foreign and fits_broadcast(tables[parent], widened=described):
             described = F.broadcast(described)
         rows = rows.join(described, F.expr(f"`{column}` = `{model[parent].primary}`"))
     return rows
@@ -31,3 +37,18 @@ def without_keys(rows: DataFrame, excluded: DataFrame, key: str) -> DataFrame:
     """
     keys = excluded.select(key).distinct()
     return rows.join(keys if fits_broadcast(keys) else materialize(keys, "excluded"), key, "left_anti")
+
+
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], uses: str) -> DataFrame:
+    """Left-join rows with a very uneven key, such as words, to a stored lookup that has each key once.
+
+    The column `uses` says how common a key is, and is not added. If the lookup is too large to broadcast, its frequent
+    entries still are, and only the rows with a rare key are shuffled. So no key can swamp a task.
+    """
+    if input_bytes(lookup) <= MAX_LOOKUP_BYTES:
+        return rows.join(F.broadcast(lookup.drop(uses)), list(key), "left")
+    # No more than n keys can each make up over an n-th of all uses.
+    least_uses = (lookup.agg(F.sum(uses)).first()[0] or 0) / MAX_FREQUENT_ENTRIES
+    frequent = F.broadcast(lookup.where(F.col(uses) > least_uses).drop(uses))
+    rare = rows.join(frequent, list(key), "left_anti").join(lookup.drop(uses), list(key), "left")
+    return rows.join(frequent, list(key)).unionByName(rare)

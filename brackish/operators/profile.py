@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brackish.functions.nulls import any_of
 from brackish.operators.sets import union_all, union_labelled
 
 # A block of 2^14 neighbouring values of a unique integer column holds at most that many rows.
@@ -71,20 +72,19 @@ def distinct_values(df: DataFrame, listings: Mapping[str, Sequence[Column]]) ->
 def rows_at(df: DataFrame, order: str, positions: Sequence[int]) -> DataFrame:
     """The rows at the given positions, counted from 0 by a unique integer column, with the position as `row_index`.
 
-    Rows are counted by block, and only the blocks that hold an asked position are sorted. At most one block per
-    position is broadcast.
+    Rows are counted by block. At most one block for each position is then read again, by a range that reaches the scan.
     """
-    blocked = df.withColumn("_block", F.shiftright(order, POSITION_BLOCK_BITS))
-    sizes = blocked.groupBy("_block").agg(F.count("*").alias("_rows")).orderBy("_block").limit(max(positions) + 1)
-    first_index = F.col("_first_index")
+    block = F.shiftright(order, POSITION_BLOCK_BITS)
+    sizes = df.groupBy(block.alias("block")).agg(F.count("*").alias("n")).orderBy("block").limit(max(positions) + 1)
+    first = F.col("first_index")
     asked = (
-        sizes.withColumn("_first_index", F.sum("_rows").over(Window.orderBy("_block")) - F.col("_rows"))
-        .where(F.exists(F.lit(list(positions)), lambda at: at.between(first_index, first_index + F.col("_rows") - 1)))
-        .drop("_rows")
-    )
-    row_index = first_index + F.row_number().over(Window.partitionBy("_block").orderBy(order)) - 1
-    return (
-        blocked.join(F.broadcast(asked), "_block")
-        .select(row_index.alias("row_index"), *df.columns)
-        .where(F.col("row_index").isin(*positions))
+        sizes.withColumn("first_index", F.sum("n").over(Window.orderBy("block")) - F.col("n"))
+        .where(F.exists(F.lit(list(positions)), lambda at: at.between(first, first + F.col("n") - 1)))
+        .collect()
     )
+    width = 2**POSITION_BLOCK_BITS
+    ranges = [F.col(order).between(row.block * width, (row.block + 1) * width - 1) for row in asked]
+    first_index = F.coalesce(*(F.when(within, row.first_index) for within, row in zip(ranges, asked)), F.lit(0))
+    row_index = first_index.cast("bigint") + F.row_number().over(Window.partitionBy(block).orderBy(order)) - 1
+    indexed = df.where(any_of(ranges)).select(row_index.alias("row_index"), *df.columns)
+    return indexed.where(F.col("row_index").isin(*positions))

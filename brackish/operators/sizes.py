@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 TINY_TABLE_BYTES = 2**19
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's own estimate of a frame's size is within the session's broadcast threshold."""
+def fits_broadcast(df: DataFrame, widened: DataFrame | None = None) -> bool:
+    """Whether Spark's own estimate of a frame's size is within the session's broadcast threshold.
+
+    With `widened`, the question is asked of as many rows as `df` has, but with the columns of that frame.
+    """
     estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    growth = 1 if widened is None else widened._jdf.schema().defaultSize() / df._jdf.schema().defaultSize()
+    return estimate * growth <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -39,7 +43,8 @@ def cluster_by(df: DataFrame, *key: str) -> DataFrame:
 
 def unsplit_if_tiny(table: DataFrame) -> DataFrame:
     """Read a tiny table as one partition, on which Spark plans groupings and windows without a shuffle."""
-    return table.coalesce(1) if input_bytes(table) <= TINY_TABLE_BYTES else table
+    tiny = input_bytes(table) <= TINY_TABLE_BYTES <= table.sparkSession._jconf.filesMaxPartitionBytes()
+    return table.coalesce(1) if tiny else table
 
 
 def gather_for_writing(df: DataFrame, column: str) -> DataFrame:
