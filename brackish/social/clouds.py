@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from brackish.operators.sizes import cluster_by
 from brackish.social.cleaning import cleaned_comments, cleaned_posts
-from brackish.social.mood import latest_comments, score_comments
+from brackish.social.mood import comment_scores, latest_comments
 from brackish.social.terms import top_terms_by, word_cloud
 from brackish.social.wordlists import WordLists
 from brackish.social.words import content_tokens
@@ -35,6 +35,6 @@ def post_cloud(posts: DataFrame, lists: WordLists) -> DataFrame:
 
 def terms_per_label(comments: DataFrame, lists: WordLists) -> DataFrame:
     """The leading words of the negative, the neutral and the positive comments, each comment counted once."""
-    labels = score_comments(latest_comments(comments), lists).select("row_no", "type")
+    labels = comment_scores(latest_comments(comments), lists, "id", "row_no").select("row_no", "type")
     labelled = cluster_by(comments, "row_no").join(labels, "row_no", "left")
     return top_terms_by(comment_tokens(labelled, lists), lists.stop_words, "type")

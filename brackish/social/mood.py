@@ -11,7 +11,7 @@ from brackish.operators.keys import last_per_key
 from brackish.scratch import materialize
 from brackish.social.cleaning import for_scoring
 from brackish.social.keywords import MICROPLASTICS_IN_WATER, Topic, on_topic
-from brackish.social.sentiment import SCORES, compound_total, score_sentiment, sentiment_label
+from brackish.social.sentiment import SCORES, compound_total, score_sentiment, scores_by, sentiment_label
 from brackish.social.wordlists import WordLists
 from brackish.sources.store import Draft
 
@@ -25,10 +25,20 @@ def latest_comments(comments: DataFrame) -> DataFrame:
     return last_per_key(comments.where(filled("id")), ["id"], ["row_no"])
 
 
+def _cleaned(comments: DataFrame, lists: WordLists) -> DataFrame:
+    return comments.withColumn("body", for_scoring(F.col("body"), lists.emoji))
+
+
+def comment_scores(comments: DataFrame, lists: WordLists, *keys: str) -> DataFrame:
+    """The scores and the label `type` of each comment's cleaned `body`, beside narrow columns that tell it apart."""
+    scores = scores_by(_cleaned(comments, lists), lists.lexicon, keys, "body")
+    return scores.withColumn("type", sentiment_label(F.col("compound")))
+
+
 def score_comments(comments: DataFrame, lists: WordLists, key: str = "id") -> DataFrame:
     """Clean the `body` of comments with a unique `key`, and add the scores and the label `type`."""
-    cleaned = comments.withColumn("body", for_scoring(F.col("body"), lists.emoji))
-    return score_sentiment(cleaned, lists.lexicon, key, "body").withColumn("type", sentiment_label(F.col("compound")))
+    scored = score_sentiment(_cleaned(comments, lists), lists.lexicon, key, "body")
+    return scored.withColumn("type", sentiment_label(F.col("compound")))
 
 
 def write_scored_comments(draft: Draft, comments: DataFrame, lists: WordLists) -> DataFrame:
@@ -66,7 +76,7 @@ def monthly_mood(comments: DataFrame, lists: WordLists, topic: Topic = MICROPLAS
         .withColumn("on_topic", on_topic(F.col("body"), topic))
     )
     return (
-        score_comments(dated, lists)
+        comment_scores(dated, lists, "id", "community", "month_start", "on_topic")
         .groupBy("community", "month_start")
         .agg(*_mood_aggregates(), F.count_if("on_topic").alias("n_keyword"))
     )

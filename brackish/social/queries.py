@@ -96,8 +96,7 @@ def word_valences(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four sentiment scores of each microblog post, from its raw text."""
     posts = spread(_posts(spark, data_dir), "row_no")
-    scored = sentiment.score_sentiment(posts, WordLists(spark, data_dir).lexicon, "row_no", "description")
-    return scored.select("row_no", *sentiment.SCORES)
+    return sentiment.scores_by(posts, WordLists(spark, data_dir).lexicon, ["row_no"], "description")
 
 
 def forum_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +107,7 @@ def forum_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forum_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how the keyword matches divide into negative, neutral and positive, for a pie chart."""
-    scored = mood.score_comments(mood.latest_comments(_matches(spark, data_dir)), WordLists(spark, data_dir))
+    scored = mood.comment_scores(mood.latest_comments(_matches(spark, data_dir)), WordLists(spark, data_dir), "id")
     return TableStore.fresh(spark).save(mood.SENTIMENT_SUMMARY, mood.sentiment_summary(scored)).orderBy("type")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brackish.functions.numbers import label_by_sign
-from brackish.functions.text import NON_SPACE, SPACE
+from brackish.functions.text import NON_SPACE, SPACE, lowercase
 
 # The method's published constants.
 CAPITALS_BOOST = 0.733
@@ -50,30 +50,32 @@ def compound_total() -> Column:
 
 def opinion_words(posts: DataFrame, lexicon: DataFrame, key: str, text: str) -> DataFrame:
     """One row per word with a valence: its post's key, `word_no` from 1, `token`, and the `adjusted` valence."""
-    words = _with_valence(_words_in_context(posts, key, text), lexicon).where("valence IS NOT NULL")
+    words = _with_valence(_words_in_context(posts, [key], text), lexicon).where("valence IS NOT NULL")
     return _adjust(words, lexicon).select(key, "word_no", "token", F.col("adjusted").cast("double"))
 
 
-def score_sentiment(posts: DataFrame, lexicon: DataFrame, key: str, text: str) -> DataFrame:
-    """Add `SCORES` to posts with a unique `key`: three shares that add up to one, and a compound from -1 to 1.
+def scores_by(posts: DataFrame, lexicon: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """The `keys` and `SCORES` of each post: three shares that add up to one, and a compound from -1 to 1.
 
-    A text without words scores four zeros, and a null text four nulls. The posts' other columns ride along on each
-    post's first word, so the scores don't have to be joined back.
+    The keys are unique together, and narrow, since every word carries them. Only numbers are aggregated, so the cost
+    is linear in a text's length. A text without words scores four zeros, and a null text four nulls.
     """
-    others = {f"_kept_{index}": name for index, name in enumerate(posts.columns) if name != key}
-    riders = {"_emphasis": _emphasis(text), **{alias: F.col(name) for alias, name in others.items()}}
-    words = _with_valence(_words_in_context(posts.withColumns(riders), key, text, list(riders)), lexicon)
+    words = _words_in_context(posts.withColumn("_emphasis", _emphasis(text)), [*keys, "_emphasis"], text)
     totals = [
-        *(f"first({name}) IGNORE NULLS AS {name}" for name in riders),
+        "max(_emphasis) AS _emphasis",
         "max(n_words) AS n_words",
         "count_if(adjusted != 0) AS n_opinions",
         "sum(coalesce(adjusted, 0.0)) AS balance",
         "sum(if(adjusted > 0, adjusted + 1, 0.0)) AS in_favour",
         "sum(if(adjusted < 0, 1 - adjusted, 0.0)) AS against",
     ]
-    sums = _adjust(words.where("word_no = 1 OR valence IS NOT NULL"), lexicon).groupBy(key).agg(*map(F.expr, totals))
-    scored = _with_scores(sums).select(key, *others, *SCORES)
-    return scored.withColumnsRenamed(others).select(*posts.columns, *SCORES)
+    counted = _adjust(_with_valence(words, lexicon).where("word_no = 1 OR valence IS NOT NULL"), lexicon)
+    return _with_scores(counted.groupBy(*keys).agg(*map(F.expr, totals))).select(*keys, *SCORES)
+
+
+def score_sentiment(posts: DataFrame, lexicon: DataFrame, key: str, text: str) -> DataFrame:
+    """Add `SCORES` to posts whose `key` is unique and never null, keeping all their columns."""
+    return posts.join(scores_by(posts, lexicon, [key], text), key).select(*posts.columns, *SCORES)
 
 
 def _in_capitals(word: str) -> str:
@@ -91,11 +93,11 @@ def _emphasis(text: str) -> Column:
     """)
 
 
-def _words_in_context(posts: DataFrame, key: str, text: str, riders: Sequence[str] = ()) -> DataFrame:
-    """One row per word, or one without a token for a post that has none. `riders` are filled on the first row only."""
+def _words_in_context(posts: DataFrame, kept: Sequence[str], text: str) -> DataFrame:
+    """One row per word, or one without a token for a post that has none."""
     return (
-        posts.select(key, *riders, scoring_words(F.col(text)).alias("words"))
-        .selectExpr("*", "transform(words, word -> lower(word)) AS tokens")
+        posts.select(*kept, scoring_words(F.col(text)).alias("words"))
+        .withColumn("tokens", F.transform("words", lowercase))
         .selectExpr(
             "*",
             f"nullif(array_position(tokens, '{CONTRAST_WORD}'), 0) AS contrast_no",
@@ -103,7 +105,7 @@ def _words_in_context(posts: DataFrame, key: str, text: str, riders: Sequence[st
         )
         .selectExpr("*", "posexplode_outer(tokens) AS (index, token)")
         .selectExpr(
-            f"`{key}`",
+            *(f"`{name}`" for name in kept),
             "coalesce(index, 0) + 1 AS word_no",
             "token",
             "get(words, index) AS word",
@@ -111,7 +113,6 @@ def _words_in_context(posts: DataFrame, key: str, text: str, riders: Sequence[st
             "contrast_no",
             "mixed_case",
             "array_size(words) AS n_words",
-            *(f"if(index > 0, NULL, {name}) AS {name}" for name in riders),
         )
     )
 

@@ -7,7 +7,7 @@ from brackish.functions.nulls import filled
 from brackish.functions.text import distinct_hashtags
 from brackish.functions.times import date_of
 from brackish.social.keywords import MICROPLASTICS_IN_WATER, Topic, keyword_filter
-from brackish.social.mood import latest_comments, score_comments
+from brackish.social.mood import comment_scores, latest_comments
 from brackish.social.wordlists import WordLists
 from brackish.sources.keyed import KeyedTable
 from brackish.sources.store import Draft
@@ -21,7 +21,7 @@ def track_sentiment(comments: DataFrame, lists: WordLists, topic: Topic = MICROP
     """Upsert the score of each comment on the topic. The highest `row_no` of an id wins, even if it arrived first."""
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        scored = score_comments(latest_comments(batch), lists)
+        scored = comment_scores(latest_comments(batch), lists, "id", "row_no", "community")
         COMMENT_SCORES.upsert(draft, scored.select("id", "row_no", "community", "compound", "type"))
 
     return StreamJob("sentiment", keyword_filter(comments, topic).select("id", "row_no", "community", "body"), write)
