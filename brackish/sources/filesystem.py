@@ -59,9 +59,13 @@ class SharedPath:
         if self.exists() or not self._filesystem.rename(draft, self._path):
             raise FileExistsError(self._location)
 
+    def make_folder(self) -> None:
+        """Create this folder, unless it exists."""
+        self._filesystem.mkdirs(self._path)
+
     def make_temporary_child(self, prefix: str) -> SharedPath:
         """Create a new, uniquely named folder inside this one, to be removed when the application ends."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._filesystem.mkdirs(child._path)
+        child.make_folder()
         self._filesystem.deleteOnExit(child._path)
         return child

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brackish.functions.nulls import all_of
 from brackish.operators.sets import union_all
+from brackish.operators.sizes import input_bytes
 from brackish.sources.store import Draft, StoredTables
 
 
@@ -14,8 +16,9 @@ from brackish.sources.store import Draft, StoredTables
 class KeyedTable:
     """A stored table in which later rows replace all earlier rows with the same key.
 
-    An upsert appends its rows as a new folder, and reading picks each key's latest. With `version`, that column
-    decides which row is the latest, whichever came first. The folders are merged once there are `max_folders`.
+    An upsert appends its rows as a new folder. Reading compares versions only for the keys in those later folders; the
+    first folder is merely filtered, without a shuffle while the changed keys can be broadcast. With `version`, that
+    column decides which row is the latest, whichever came first.
     """
 
     name: str
@@ -25,26 +28,46 @@ class KeyedTable:
 
     def read(self, store: StoredTables, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key occurs in `keys`."""
-        folders = store.folders(self.name)
-        rows = union_all(
-            store.read_folders(self.name, [folder]).withColumn("_upsert", F.lit(number))
-            for number, folder in enumerate(folders)
-        )
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
-        if len(folders) > 1:
-            order = [self.version, "_upsert"] if self.version else ["_upsert"]
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, order)))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.select(store.schema(self.name).names)
+        return self._current(self._scans(store), keys)
 
     def upsert(self, draft: Draft, changes: DataFrame) -> None:
-        """Let the rows of `changes` replace the stored rows with their keys, creating the table if need be."""
+        """Let the rows of `changes` replace the stored rows with their keys, creating the table if need be.
+
+        At `max_folders`, the latest folders are merged, back to the first that is larger than all after it together.
+        So a large folder stays as it is until the changes have grown as large.
+        """
         draft.append(self.name, changes)
-        if len(draft.folders(self.name)) >= self.max_folders:
-            self.compact(draft)
+        if len(draft.folders(self.name)) >= max(self.max_folders, 2):
+            scans = self._scans(draft)
+            sizes, n_merged = list(map(input_bytes, scans)), 2
+            while n_merged < len(sizes) and sizes[-n_merged - 1] <= sum(sizes[-n_merged:]):
+                n_merged += 1
+            draft.merge_latest(self.name, n_merged, self._current(scans[-n_merged:]))
 
     def compact(self, draft: Draft) -> None:
         """Rewrite the table as one folder of current rows, which any Parquet reader can use as it is."""
         if len(draft.folders(self.name)) > 1:
             draft.replace(self.name, self.read(draft))
+
+    def _scans(self, store: StoredTables) -> list[DataFrame]:
+        return [store.read_folders(self.name, [folder]) for folder in store.folders(self.name)]
+
+    def _current(self, scans: Sequence[DataFrame], keys: DataFrame | None = None) -> DataFrame:
+        def asked(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else self._filter(rows, keys, "left_semi")
+
+        if len(scans) == 1:
+            return asked(scans[0])
+        base, *later = (scan.withColumn("_upsert", F.lit(number)) for number, scan in enumerate(scans))
+        rivals = changes = union_all(later)
+        if self.version:
+            rivals = changes.union(self._filter(base, changes, "left_semi"))
+        order = [self.version, "_upsert"] if self.version else ["_upsert"]
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, order)))
+        latest = asked(rivals).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return self._filter(asked(base), changes, "left_anti").union(latest).drop("_upsert")
+
+    def _filter(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on the key, in which null equals null."""
+        others = keys.select(*(F.col(name).alias(f"_other_{name}") for name in self.key))
+        return rows.join(others, all_of(F.equal_null(name, f"_other_{name}") for name in self.key), how)

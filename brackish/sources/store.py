@@ -10,21 +10,34 @@ from __future__ import annotations
 
 import copy
 import json
+import posixpath
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brackish.operators.sets import union_all
 from brackish.parallel import in_parallel
 from brackish.scratch import scratch_folder
+from brackish.session import session_settings
 from brackish.sources.filesystem import SharedPath
 
 KEEP_SETTING = "spark.brackish.keepTablesIn"
 
+_FILE_NAME = "_metadata.file_name"
+
+
+class Routed(NamedTuple):
+    """Rows for several tables at once. Their column `table_no` counts through `columns`, the tables' own columns."""
+
+    rows: DataFrame
+    columns: Mapping[str, Sequence[str]]
+
 
 class StoredTables:
     """The tables and notes that one manifest lists. Table names may have a layer, as in 'source/readings'."""
@@ -45,7 +58,7 @@ class StoredTables:
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table, oldest first."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._entry(name)["folders"]]
+        return [f"{self.root}/{posixpath.normpath(f'{name}/{folder}')}" for folder in self._entry(name)["folders"]]
 
     def schema(self, name: str) -> StructType:
         """The columns with which a table was written."""
@@ -59,7 +72,16 @@ class StoredTables:
 
     def read_folders(self, name: str, folders: list[str]) -> DataFrame:
         """Scan some of a table's folders."""
-        return self.spark.read.load(folders, self._entry(name)["format"], self.schema(name))
+        entry = self._entry(name)
+        # Spark finds partition values only below a single folder.
+        groups = [[folder] for folder in folders] if entry.get("partition_by") else [folders]
+        scans = (self.spark.read.load(group, entry["format"], self.schema(name)) for group in groups)
+        retired = entry.get("retired_files")
+        return union_all(scan.where(~F.col(_FILE_NAME).isin(retired)) if retired else scan for scan in scans)
+
+    def partition_columns(self, name: str) -> list[str]:
+        """The columns by which a table's folders are divided."""
+        return self._entry(name).get("partition_by", [])
 
     def note(self, key: str, default: Any = None) -> Any:
         """A small value that a job recorded along with its tables, such as the last batch it finished."""
@@ -79,28 +101,49 @@ class Draft(StoredTables):
     ) -> DataFrame:
         """Make `df` the whole content of a table and return a scan of it."""
         folder = self._write(name, df, partition_by, file_format)
-        self._manifest["tables"][name] = {"schema": df.schema.jsonValue(), "format": file_format, "folders": [folder]}
-        self._scans.pop(name, None)
+        self.withdraw(name)
+        self._enlist(name, df.schema, folder, format=file_format, partition_by=list(partition_by))
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to an unpartitioned table, creating it if need be, and return a scan of the added rows."""
+        """Add rows to a table, creating it if need be, and return a scan of the added rows."""
         if name not in self:
             return self.replace(name, df)
-        stored, offered = self.schema(name).simpleString(), df.schema.simpleString()
-        if stored != offered:
-            raise ValueError(f"Cannot append {offered} to {name!r}, which holds {stored}.")
-        entry = self._entry(name)
-        entry["folders"].append(self._write(name, df, (), entry["format"]))
-        self._scans.pop(name, None)
+        self._enlist(name, df.schema, self._write(name, df, self.partition_columns(name), self._entry(name)["format"]))
         return self.read_folders(name, self.folders(name)[-1:])
 
-    def merge_latest(self, name: str, n_folders: int) -> None:
-        """Rewrite the latest few folders of an unpartitioned table as one."""
-        entry, rows = self._entry(name), self.read_folders(name, self.folders(name)[-n_folders:])
-        entry["folders"][-n_folders:] = [self._write(name, rows, (), entry["format"])]
+    def append_routed(self, routed: Routed) -> dict[str, DataFrame]:
+        """`append` to several tables in one pass over the rows. Their new folders lie within one of the first table."""
+        home = next(iter(routed.columns))
+        # With a writer for each table, Spark needn't sort the rows first.
+        with session_settings(routed.rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+            shared = self._write(home, routed.rows, ["table_no"], "parquet")
+        for number, (name, columns) in enumerate(routed.columns.items()):
+            folder = f"{home}/{shared}/table_no={number}"
+            SharedPath(self.spark, f"{self.root}/{folder}").make_folder()
+            self._enlist(name, routed.rows.select(*columns).schema, posixpath.relpath(folder, name), format="parquet")
+        return {name: self.read_folders(name, self.folders(name)[-1:]) for name in routed.columns}
+
+    def replace_routed(self, routed: Routed) -> dict[str, DataFrame]:
+        """`replace` several tables in one pass over the rows."""
+        self.withdraw(*routed.columns)
+        return self.append_routed(routed)
+
+    def merge_latest(self, name: str, n_folders: int, rows: DataFrame | None = None) -> None:
+        """Put one folder in place of a table's latest few. It holds `rows`, by default all of theirs."""
+        entry = self._entry(name)
+        rows = self.read_folders(name, self.folders(name)[-n_folders:]) if rows is None else rows
+        entry["folders"][-n_folders:] = [self._write(name, rows, self.partition_columns(name), entry["format"])]
         self._scans.pop(name, None)
 
+    def rewrite_files(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply a change to the rows of those files of an unpartitioned table that hold any of the keys."""
+        rows, file_name = self.read(name), F.col(_FILE_NAME)
+        holders = rows.select(*keys.columns, file_name).join(keys, keys.columns, "left_semi")
+        if files := [row.file_name for row in holders.select("file_name").distinct().collect()]:
+            self.append(name, change(rows.where(file_name.isin(files))).select(rows.columns))
+            self._entry(name).setdefault("retired_files", []).extend(files)
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`replace` several tables side by side."""
         return dict(zip(tables, in_parallel(self.spark, [partial(self.replace, *table) for table in tables.items()])))
@@ -119,6 +162,14 @@ class Draft(StoredTables):
         """Record a small JSON value, to be published with the tables."""
         self._manifest["notes"][key] = value
 
+    def _enlist(self, name: str, schema: StructType, folder: str, **layout: Any) -> None:
+        self._manifest["tables"].setdefault(name, {"schema": schema.jsonValue(), "folders": [], **layout})
+        stored, offered = self.schema(name).simpleString(), schema.simpleString()
+        if stored != offered:
+            raise ValueError(f"Cannot append {offered} to {name!r}, which holds {stored}.")
+        self._entry(name)["folders"].append(folder)
+        self._scans.pop(name, None)
+
     def _write(self, name: str, df: DataFrame, partition_by: Sequence[str], file_format: str) -> str:
         folder = f"v-{uuid.uuid4().hex[:12]}"
         df.write.save(f"{self.root}/{name}/{folder}", file_format, partitionBy=list(partition_by) or None)
@@ -157,12 +208,14 @@ class TableStore(StoredTables):
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or never published versions of the stored tables."""
-        return sorted(
+        listed = {folder for name in self.names() for folder in self.folders(name)}
+        written = {
             f"{self.root}/{name}/{folder}"
             for name in self.names()
             for folder in SharedPath(self.spark, f"{self.root}/{name}").child_names()
-            if folder.startswith("v-") and folder not in self._entry(name)["folders"]
-        )
+            if folder.startswith("v-")
+        }
+        return sorted(written - listed - set(map(posixpath.dirname, listed)))
 
     def _file(self, version: int) -> SharedPath:
         return self._manifests / f"{version:010d}.json"
