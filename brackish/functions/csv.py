@@ -39,6 +39,16 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
+def split_loosely(record: Column) -> Column:
+    """The fields of any record whose quotes are closed. A quote counts only at the start of a field."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f',((?:"{_QUOTED_TEXT}")?+[^,]*+)'), 1)
+
+
+def unquoted(field: Column) -> Column:
+    """The text that a wholly quoted field stands for; any other field as it is."""
+    return F.when(field.startswith('"') & field.endswith('"'), field_text(field)).otherwise(field)
+
+
 def is_well_quoted(record: Column, fields: Column) -> Column:
     """Whether each field is free of quotes or wholly quoted. If not, splitting has skipped some of the record."""
     return F.concat_ws(",", fields) == record
@@ -46,8 +56,8 @@ def is_well_quoted(record: Column, fields: Column) -> Column:
 
 def field_text(field: Column) -> Column:
     """The text that a field stands for. An unquoted empty field is null; a quoted one is empty text."""
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+    within_quotes = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), within_quotes).when(field != "", field)
 
 
 def fails_to_convert(text: Column, data_type: str) -> Column:

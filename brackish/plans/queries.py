@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brackish.operators.sets import union_labelled
 from brackish.operators.sizes import spread
 from brackish.plans import roster, social_text, water_quality
-from brackish.social.exports import export_records
+from brackish.scratch import scratch_folder
+from brackish.social.exports import export_records, load_exports
 from brackish.social.wordlists import WordLists
 from brackish.sources.store import TableStore
 from brackish.sources.tables import read_table
+from brackish.warehouse import publishing
+from brackish.warehouse.deliveries import load_files
 
 
 def water_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,12 +20,30 @@ def water_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return water_quality.process(TableStore.fresh(spark), lambda: lines)
 
 
+def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a dashboard's own session finds in the catalog: after a load of the readings, and after adding the files."""
+    store, dashboard = TableStore.fresh(spark), spark.newSession()
+
+    def load_and_look(source: DataFrame) -> DataFrame:
+        water_quality.process_readings(store, source)
+        publishing.publish(store)
+        found = scratch_folder(spark, "published")
+        publishing.published_sizes(dashboard).write.parquet(found)
+        return spark.read.parquet(found)
+
+    readings = read_table(spark, data_dir, "readings")
+    with TableStore.fresh(spark).draft() as inbox:
+        delivered = load_files(inbox, spread(read_table(spark, data_dir, "reading_lines"), "file_id", "line_no"))
+    sources = {"first": readings, "reloaded": readings.unionByName(delivered.select(readings.columns))}
+    return union_labelled({phase: load_and_look(source) for phase, source in sources.items()}, "phase")
+
+
 def social_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Study the forum exports and the microblog, and list the sentiment split and the leading terms of both."""
     return social_text.process(
         TableStore.fresh(spark),
-        lambda: export_records(read_table(spark, data_dir, "comment_exports")),
-        read_table(spark, data_dir, "microblog_posts"),
+        lambda draft: load_exports(draft, export_records(read_table(spark, data_dir, "comment_exports"))),
+        lambda draft: read_table(spark, data_dir, "microblog_posts"),
         WordLists(spark, data_dir),
     )
 

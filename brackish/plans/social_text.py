@@ -1,61 +1,58 @@
 """The social-text study: forum exports and microblog posts to scored comments, a sentiment split and leading terms."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from brackish.operators.keys import assign_keys
 from brackish.operators.profile import profile_tables
 from brackish.operators.sets import union_labelled
 from brackish.parallel import in_parallel
-from brackish.plans.steps import run_steps
+from brackish.plans.steps import Step, run_steps
 from brackish.social.clouds import FORUM_TERMS, MICROBLOG_TERMS, comment_cloud, post_cloud
-from brackish.social.exports import COMMENTS, in_export_order, load_exports, read_export_files
+from brackish.social.exports import COMMENTS, in_export_order, load_any_exports, load_exports, read_export_files
 from brackish.social.keywords import keyword_filter, match_counts
 from brackish.social.mood import SENTIMENT_SUMMARY, sentiment_summary, write_scored_comments
 from brackish.social.wordlists import WordLists
-from brackish.sources.files import folder_fingerprint, read_inferred_csv
+from brackish.sources.files import folder_fingerprint, holds_csv
+from brackish.sources.headers import load_by_header
 from brackish.sources.store import Draft, StoredTables, TableStore
 from brackish.sources.tables import SCHEMAS
 
 COLUMN_PROFILE = "reports/column_profile"
 MATCH_COUNTS = "reports/keyword_match_counts"
+POSTS = "source/posts"
+REJECTED_POSTS = "rejected/post_records"
 
 
-def run(spark: SparkSession, exports_dir: str, posts_path: str, word_lists_dir: str, output_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession, exports_dir: str, posts_path: str, word_lists_dir: str, output_dir: str, by_header: bool = False
+) -> DataFrame:
     """Study the CSV exports under `exports_dir` and the posts at `posts_path`, and return the findings.
 
-    Run again on unchanged files, it carries on where it stopped.
+    The exports have the usual five columns, or with `by_header` any that include id, community.name and body. The posts
+    are a Parquet table, or CSV files with a `description`. Run again on unchanged files, it carries on where it stopped.
     """
+
+    def load(draft: Draft) -> DataFrame:
+        if by_header:
+            return load_any_exports(draft, exports_dir)
+        return load_exports(draft, read_export_files(spark, exports_dir))
+
     lists = WordLists(spark, word_lists_dir)
-    return process(
-        TableStore(spark, output_dir),
-        lambda: read_export_files(spark, exports_dir),
-        read_posts(spark, posts_path),
-        lists,
-        folder_fingerprint(spark, exports_dir, posts_path, *lists.paths()),
-    )
+    version = f"{folder_fingerprint(spark, exports_dir, posts_path, *lists.paths())} {by_header}"
+    return process(TableStore(spark, output_dir), load, lambda draft: read_posts(draft, posts_path), lists, version)
 
 
-def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Microblog posts from a Parquet table, or from CSV with a `description` column if the path ends in '.csv'."""
-    if not path.endswith(".csv"):
-        return spark.read.schema(SCHEMAS["microblog_posts"]).parquet(path)
-    return assign_keys(read_inferred_csv(spark, path).selectExpr("string(description) AS description"), "row_no")
+def read_posts(draft: Draft, path: str) -> DataFrame:
+    """Microblog posts from a Parquet table, or loaded from CSV files of any size with their bad records set aside."""
+    if not holds_csv(draft.spark, path):
+        return draft.spark.read.schema(SCHEMAS["microblog_posts"]).parquet(path)
+    return in_export_order(load_by_header(draft, path, {"description": "description"}, POSTS, REJECTED_POSTS))
 
 
 def process(
-    store: TableStore,
-    read_records: Callable[[], DataFrame],
-    posts: DataFrame,
-    lists: WordLists,
-    input_version: str | None = None,
+    store: TableStore, load_comments: Step, posts_of: Step, lists: WordLists, input_version: str | None = None
 ) -> DataFrame:
-    """The study itself. `read_records` gives the exports' records, and is called only if they still need loading."""
-    steps = {
-        "load": lambda draft: load_exports(draft, read_records()),
-        "analyse": lambda draft: _analyse(draft, posts, lists),
-    }
+    """The study itself. `load_comments` stores the comments and `posts_of` gives the posts, if they are still needed."""
+    steps = {"load": load_comments, "analyse": lambda draft: _analyse(draft, posts_of(draft), lists)}
     run_steps(store, "social_text", steps, input_version)
     return findings(store)
 

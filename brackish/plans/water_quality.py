@@ -9,10 +9,11 @@ from brackish.monitoring.temperature import FIRST_BAY, SECOND_BAY, compare_bays
 from brackish.operators.integrity import require_integrity
 from brackish.operators.profile import row_counts
 from brackish.plans.steps import Step, run_steps, side_by_side
+from brackish.scratch import materialize
 from brackish.sources.files import folder_fingerprint, read_numbered_lines
 from brackish.sources.store import Draft, StoredTables, TableStore
 from brackish.sources.tables import SCHEMAS
-from brackish.warehouse import corrections, layers, views
+from brackish.warehouse import corrections, layers, publishing, views
 from brackish.warehouse.alerts import located_measurements, write_flags
 from brackish.warehouse.batch import Batch
 from brackish.warehouse.build import write_warehouse
@@ -21,21 +22,14 @@ from brackish.warehouse.incremental import append_files
 from brackish.warehouse.layers import read_warehouse
 from brackish.warehouse.maintenance import apply_deletions, apply_rekeys
 from brackish.warehouse.model import CORE_TABLES, FLAG_TABLES, KEYS
+from brackish.warehouse.recalibration import correct_warehouse
 from brackish.warehouse.snapshot import read_snapshot, write_snapshot
-from brackish.warehouse.staging import transformed_tables
+from brackish.warehouse.staging import transformed_layer
 
 DEPLOYMENT_REPORT = "reports/deployments_per_waterbody"
 BAY_REPORT = "reports/bay_temperature_by_depth"
 REJECTED_CORRECTIONS = "rejected/correction_lines"
 
-LAYER_TABLES = (
-    layers.SOURCE_READINGS,
-    layers.STAGED_READINGS,
-    layers.QUARANTINE,
-    *map(layers.destination, KEYS),
-    layers.SNAPSHOT,
-)
-
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Process the CSV files under `input_dir` into the store at `output_dir`, and return the size of each table.
@@ -48,37 +42,69 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
 
 def process(store: TableStore, read_lines: Callable[[], DataFrame], input_version: str | None = None) -> DataFrame:
     """The job itself. `read_lines` gives `(file_id, line_no, line)`, and is called only if they still need loading."""
+    return _rebuild(store, lambda draft: load_files(draft, read_lines()), input_version)
+
+
+def process_readings(store: TableStore, readings: DataFrame) -> DataFrame:
+    """The same job for source readings that are typed already."""
+    return _rebuild(store, lambda draft: draft.replace(layers.SOURCE_READINGS, readings), None)
+
+
+def _rebuild(store: TableStore, load: Step, input_version: str | None) -> DataFrame:
+    def start_over(draft: Draft) -> None:
+        draft.withdraw(corrections.CURRENT_VALUES.name)
+        load(draft)
+
     steps = {
-        "load": lambda draft: load_files(draft, read_lines()),
-        "stage": lambda draft: draft.replace_all(transformed_tables(draft.read(layers.SOURCE_READINGS))),
+        "load": start_over,
+        "stage": lambda draft: draft.replace_routed(transformed_layer(draft.read(layers.SOURCE_READINGS))),
         "normalise": lambda draft: write_warehouse(draft, Batch.from_staged(draft.read(layers.STAGED_READINGS))),
     }
-    return _run_and_publish(store, steps, input_version, _flag_low_oxygen)
+    return _run_and_publish(store, steps, input_version, _refresh_snapshot_and_bay_report, _flag_low_oxygen)
 
 
 def add_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Add the files under `input_dir` that aren't loaded yet to a built warehouse, with their indicators and alerts."""
-    steps = {"add": lambda draft: append_files(draft, read_numbered_lines(spark, input_dir))}
-    return _run_and_publish(TableStore(spark, output_dir), steps, f"add {folder_fingerprint(spark, input_dir)}")
+
+    def add(draft: Draft) -> None:
+        loaded = draft.read(layers.LOADED_FILES) if layers.LOADED_FILES in draft else None
+        append_files(draft, read_numbered_lines(spark, input_dir, skipped=loaded))
+
+    version = f"add {folder_fingerprint(spark, input_dir)}"
+    return _run_and_publish(TableStore(spark, output_dir), {"add": add}, version, _write_bay_report)
 
 
 def apply_edits(spark: SparkSession, edits_path: str, output_dir: str) -> DataFrame:
     """Carry out a Parquet table of maintenance requests on a built warehouse: deletions first, then new serials."""
     edits = spark.read.schema(SCHEMAS["warehouse_edits"]).parquet(edits_path)
     steps = {"delete": lambda draft: apply_deletions(draft, edits), "rekey": lambda draft: apply_rekeys(draft, edits)}
-    return _run_and_publish(TableStore(spark, output_dir), steps, f"edit {folder_fingerprint(spark, edits_path)}")
+    version = f"edit {folder_fingerprint(spark, edits_path)}"
+    return _run_and_publish(TableStore(spark, output_dir), steps, version, _refresh_snapshot_and_bay_report)
 
 
 def correct_readings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Upsert resent CSV files into the table of current values, and count the readings by outcome.
+    """Apply resent CSV files to the current values and to the warehouse, and count the readings by outcome.
 
-    The table starts from the source layer of the warehouse at `output_dir`. Files with a bad line are set aside.
+    The table of current values starts from the source layer, and gains the readings that it lacks. In the warehouse,
+    stored measurements are corrected and their indicators and alerts raised, revised or withdrawn, but none is added;
+    that is what add-deliveries is for. The source and transformed layers stay as delivered, so a full rebuild undoes
+    all corrections. Files with a bad line are set aside.
     """
     store, lines = TableStore(spark, output_dir), read_numbered_lines(spark, input_dir)
     if corrections.CURRENT_VALUES.name not in store:
         corrections.store_current_values(store, store.read(layers.SOURCE_READINGS))
     accepted = accepted_lines(lines, store.save(REJECTED_CORRECTIONS, bad_lines(lines)))
-    return corrections.apply_corrections(store, typed_readings(accepted)).groupBy("outcome").count()
+    resent = materialize(typed_readings(accepted), "resent")
+    if layers.destination("alert") in store:
+        steps = {"correct": lambda draft: correct_warehouse(draft, resent)}
+        _run_and_publish(store, steps, None, _refresh_snapshot_and_bay_report)
+    return corrections.apply_corrections(store, resent).groupBy("outcome").count()
+
+
+def publish_to_catalog(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Register a built warehouse's layers and views in the session's catalog, and list them with their sizes."""
+    publishing.publish(TableStore(spark, output_dir))
+    return publishing.published_sizes(spark)
 
 
 def query_views(spark: SparkSession, output_dir: str, statement: str) -> DataFrame:
@@ -92,10 +118,10 @@ def query_views(spark: SparkSession, output_dir: str, statement: str) -> DataFra
 
 
 def _run_and_publish(
-    store: TableStore, steps: Mapping[str, Step], input_version: str | None, *also_derived: Step
+    store: TableStore, steps: Mapping[str, Step], input_version: str | None, *derived: Step
 ) -> DataFrame:
-    """Run steps that change the warehouse, and then bring all that is derived from it up to date."""
-    derive = side_by_side(_refresh_snapshot_and_bay_report, _write_deployment_report, *also_derived)
+    """Run steps that change the warehouse, and then those that bring what is derived from it up to date."""
+    derive = side_by_side(_write_deployment_report, *derived)
     run_steps(store, "water_quality", {**steps, "derive": derive}, input_version)
     views.publish_views(read_warehouse(store))
     return table_sizes(store)
@@ -108,6 +134,10 @@ def _flag_low_oxygen(draft: Draft) -> None:
 
 def _refresh_snapshot_and_bay_report(draft: Draft) -> None:
     write_snapshot(draft, views.wide_view(read_warehouse(draft, CORE_TABLES)))
+    _write_bay_report(draft)
+
+
+def _write_bay_report(draft: Draft) -> None:
     draft.replace(BAY_REPORT, compare_bays(read_snapshot(draft, FIRST_BAY, SECOND_BAY)))
 
 
@@ -118,5 +148,5 @@ def _write_deployment_report(draft: Draft) -> None:
 def table_sizes(store: StoredTables) -> DataFrame:
     """The number of rows in each table of the three layers."""
     layer, table = (F.split("table_name", "/")[part] for part in (0, 1))
-    counts = row_counts({name: store.read(name) for name in LAYER_TABLES})
+    counts = row_counts({name: store.read(name) for name in layers.LAYER_TABLES})
     return counts.select(layer.alias("layer"), table.alias("table_name"), "n_rows")

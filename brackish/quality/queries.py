@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from brackish.functions.times import reading_year
 from brackish.operators.profile import profile_tables
+from brackish.operators.sets import union_labelled
 from brackish.operators.sizes import spread
 from brackish.parallel import in_parallel
 from brackish.quality import audits, estimates
 from brackish.quality.references import check_references
 from brackish.scratch import materialize
+from brackish.sources.headers import records_of_contents, records_of_lines
+from brackish.sources.inference import infer_schemas
 from brackish.sources.store import TableStore
 from brackish.sources.tables import read_table
 from brackish.warehouse.batch import Batch
@@ -73,6 +76,15 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_tables({name: read_table(spark, data_dir, name) for name in names})
 
 
+def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns and types that each forum export and each delivered file turns out to have."""
+    records = {
+        "forum": records_of_contents(spread(read_table(spark, data_dir, "comment_exports"), "export_id")),
+        "readings": records_of_lines(read_table(spark, data_dir, "reading_lines")),
+    }
+    return union_labelled({source: infer_schemas(rows) for source, rows in records.items()}, "source")
+
+
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low, typical and high values per waterbody, against which to judge the alert limits."""
     return estimates.value_quantiles(_readings(spark, data_dir))

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brackish.functions.csv import split_records
 from brackish.operators.records import typed_values, with_fault, with_field_texts
 from brackish.operators.sizes import spread
+from brackish.sources.headers import MISSING_TEXTS, load_by_header, records_of_contents
 from brackish.sources.multiline import read_csv_records
-from brackish.sources.store import Draft
+from brackish.sources.store import Draft, Routed
 
 # The header calls the second column 'community.name'.
 EXPORT_COLUMNS = {"id": "string", "community": "string", "created_utc": "bigint", "body": "string", "votes": "bigint"}
-# The ways in which an export writes a missing value, quoted or not.
-MISSING_TEXTS = ("", "NA")
+# The headers of the columns that the text jobs need, and what they call them.
+COMMENT_HEADERS = {"id": "id", "community.name": "community", "body": "body"}
 
 COMMENTS = "source/comments"
 REJECTED_RECORDS = "rejected/comment_records"
@@ -28,11 +28,8 @@ def export_records(exports: DataFrame) -> DataFrame:
 
     Here the rest of a file after an open quote is one record, which shows its fault without being marked.
     """
-    records = (
-        exports.select("export_id", F.posexplode(split_records(F.col("content"))).alias("position", "record"))
-        .where("position > 0")
-        .selectExpr("export_id", "bigint(position + 1) AS record_no", "record", "false AS unclosed")
-    )
+    records = records_of_contents(exports.select("export_id", "content")).where("NOT is_header")
+    records = records.selectExpr("file_id AS export_id", "record_no", "record", "false AS unclosed")
     return spread(records, "export_id", "record_no")
 
 
@@ -40,13 +37,18 @@ def load_exports(draft: Draft, records: DataFrame) -> DataFrame:
     """Replace the stored comments by the good records, and set the bad ones aside. Returns the comments."""
     judged = with_fault(with_field_texts(records, "record", EXPORT_COLUMNS, MISSING_TEXTS), "record", EXPORT_COLUMNS)
     parsed = judged.withColumn("fault", F.when(F.col("unclosed"), "quoting").otherwise(F.col("fault")))
-    tables = {
-        COMMENTS: parsed.where(F.isnull("fault")).select("export_id", "record_no", *typed_values(EXPORT_COLUMNS)),
-        REJECTED_RECORDS: parsed.where(F.isnotnull("fault")).select("export_id", "record_no", "fault", "record"),
-    }
-    return draft.replace_all(tables)[COMMENTS]
+    bad, place = F.isnotnull("fault"), ["export_id", "record_no"]
+    kept_record, table_no = F.when(bad, F.col("record")).alias("record"), bad.cast("int").alias("table_no")
+    rows = parsed.select(*place, *typed_values(EXPORT_COLUMNS), "fault", kept_record, table_no)
+    columns = {COMMENTS: [*place, *EXPORT_COLUMNS], REJECTED_RECORDS: [*place, "fault", "record"]}
+    return draft.replace_routed(Routed(rows, columns))[COMMENTS]
+
+
+def load_any_exports(draft: Draft, folder: str) -> DataFrame:
+    """Like `load_exports`, for files of any layout whose headers name the `COMMENT_HEADERS`."""
+    return load_by_header(draft, folder, COMMENT_HEADERS, COMMENTS, REJECTED_RECORDS)
 
 
 def in_export_order(comments: DataFrame) -> DataFrame:
-    """Give loaded comments the `row_no` by which the text jobs tell them apart and know which is later."""
-    return comments.select(F.struct("export_id", "record_no").alias("row_no"), *EXPORT_COLUMNS)
+    """Turn loaded comments' first two columns, file and record, into the `row_no` that tells which comment is later."""
+    return comments.select(F.struct(*comments.columns[:2]).alias("row_no"), *comments.columns[2:])

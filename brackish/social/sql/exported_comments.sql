@@ -1,20 +1,11 @@
 -- The good records of the exports, with their position in the file.
-WITH files AS (
-    SELECT export_id, list_filter(
-        list_transform(
-            regexp_extract_all(content, '(?:"(?:[^"]|"")*(?:"|$))?[^,\n]*(?:,(?:"(?:[^"]|"")*(?:"|$))?[^,\n]*)*\n?'),
-            lambda record: regexp_replace(record, '\r?\n$', '')
-        ),
-        lambda record: record <> ''
-    )[2:] AS records
-    FROM comment_exports
-), cut AS (
-    SELECT export_id, record_no, list_transform(
+WITH cut AS (
+    SELECT file_id AS export_id, record_no, list_transform(
         regexp_extract_all(',' || record, ',("(?:[^"]|"")*"|[^",]*)', 1),
         lambda field: nullif(nullif(if(field[1] = '"', replace(field[2:-2], '""', '"'), field), ''), 'NA')
     ) AS fields
-    FROM (SELECT export_id, generate_subscripts(records, 1) AS record_no, unnest(records) AS record FROM files)
-    WHERE regexp_full_match(',' || record, '(,("([^"]|"")*"|[^",]*)){5}')
+    FROM {{export_records}}
+    WHERE record_no > 1 AND regexp_full_match(',' || record, '(,("([^"]|"")*"|[^",]*)){5}')
 )
 SELECT export_id, record_no, fields[1] AS id, fields[2] AS community,
     try_cast(regexp_extract(fields[3], '^-?[0-9]+$') AS BIGINT) AS created_utc, fields[4] AS body,

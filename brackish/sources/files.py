@@ -6,16 +6,23 @@ from pyspark.sql import functions as F
 from brackish.scratch import materialize
 
 
-def read_numbered_lines(spark: SparkSession, path: str, keep_returns: bool = False) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, path: str, keep_returns: bool = False, skipped: DataFrame | None = None
+) -> DataFrame:
     """`(file_id, line_no, line)` for all files under a path. Lines count from 1 and come without their LF or CRLF.
 
-    With `keep_returns`, only the LF is removed. A large file is read in splits by many tasks. Each task numbers its
-    own lines, and the splits' sizes then give the number at which each split starts.
+    With `keep_returns`, only the LF is removed. Files whose `file_id` is in `skipped` are not opened. A large file is
+    read in splits by many tasks. Each task numbers its own lines, and the splits' sizes then give the number at which
+    each split starts.
     """
-    text = F.col("value")
+    text, uri = F.col("value"), F.col("_metadata.file_path")
+    files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    if skipped is not None:
+        wanted = _listing(spark, path).select(uri, _file_id(uri)).join(skipped, "file_id", "left_anti")
+        files = files.where(uri.isin([row.file_path for row in wanted.collect()]))
     lines = materialize(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("uri"),
+        files.select(
+            uri.alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             (text if keep_returns else without_carriage_return(text)).alias("line"),
@@ -33,6 +40,15 @@ def read_numbered_lines(spark: SparkSession, path: str, keep_returns: bool = Fal
     )
 
 
+def _listing(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+
+
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file named '.csv', or a folder with such a file."""
+    return not _listing(spark, path).where(F.col("path").ilike("%.csv")).isEmpty()
+
+
 def _file_id(uri: Column) -> Column:
     """A file's location as its owner would write it, without percent escapes."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("file_id")
@@ -52,18 +68,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.csv(path, schema, header=True, enforceSchema=False, escape='"', nullValue="\0", mode="FAILFAST")
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files of unknown layout, for a first look: types are inferred, and quoted text may span lines.
-
-    Empty fields and 'NA' are null. Dots in column names become underscores, so that the names need no quoting.
-    """
-    table = spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"', nullValue="NA")
-    renamed = table.toDF(*(name.replace(".", "_") for name in table.columns))
-    return renamed.replace("", None)
-
-
 def folder_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short text that changes when a file under the paths is added, removed or rewritten. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    files = _listing(spark, *paths)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count}:{digest}"

@@ -20,7 +20,12 @@ _BLOCK = ["file_id", "block"]
 
 
 def read_csv_records(spark: SparkSession, path: str, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """`(file_id, record_no, record, unclosed)` for the records after each file's header. Empty lines are skipped.
+    """`read_with_headers` without the headers."""
+    return read_with_headers(spark, path, block_lines).where("NOT is_header").drop("is_header")
+
+
+def read_with_headers(spark: SparkSession, path: str, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """`(file_id, record_no, record, unclosed, is_header)` for all records of the files. Empty lines are skipped.
 
     A record's number is that of its last line. A quote that is never closed takes the rest of its file; those lines
     come one by one, marked as `unclosed`, since they may be too many for a single value.
@@ -46,8 +51,8 @@ def read_csv_records(spark: SparkSession, path: str, block_lines: int = BLOCK_LI
             without_carriage_return(F.array_join(in_order["line"], "\n")).alias("record"),
             F.bool_or(F.col("line_no") == F.col("header_start")).alias("is_header"),
         )
-        .where("record != '' AND NOT is_header")
-        .select("file_id", "record_no", "record", "unclosed")
+        .where("record != ''")
+        .select("file_id", "record_no", "record", "unclosed", "is_header")
     )
 
 

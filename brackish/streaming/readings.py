@@ -14,12 +14,11 @@ from brackish.functions.numbers import exact_mean
 from brackish.functions.oxygen import BLOOM_ALERT, TEMPERATURE, is_hypoxic
 from brackish.functions.times import date_of, reading_year
 from brackish.operators.sets import union_labelled
-from brackish.scratch import materialize
 from brackish.sources.keyed import KeyedTable
 from brackish.sources.store import Draft, StoredTables
-from brackish.streaming.runner import StreamJob, append_batch
+from brackish.streaming.runner import StreamJob, append_batch, merge_batches
 from brackish.warehouse.layers import QUARANTINE, STAGED_READINGS
-from brackish.warehouse.staging import MEASURE_TYPE, transformed_tables
+from brackish.warehouse.staging import MEASURE_TYPE, transformed_layer
 
 _PLACE = ("waterbody", "station")
 
@@ -33,7 +32,11 @@ INCIDENT_GAP = timedelta(hours=24)
 
 def ingest(readings: DataFrame) -> StreamJob:
     """Append each row to the staged table or, with its faults, to the quarantine."""
-    return StreamJob("ingest", readings, lambda draft, batch: append_batch(draft, transformed_tables(batch)))
+
+    def write(draft: Draft, batch: DataFrame) -> None:
+        merge_batches(draft, draft.append_routed(transformed_layer(batch)))
+
+    return StreamJob("ingest", readings, write)
 
 
 def ingest_totals(store: StoredTables) -> DataFrame:
@@ -53,22 +56,22 @@ def ingest_totals(store: StoredTables) -> DataFrame:
 
 
 def raise_alerts(readings: DataFrame) -> StreamJob:
-    """Append an alert for each hypoxic reading in the batch that first brings it. The state is one row per alert.
+    """Append an alert for each hypoxic reading in the batch that first brings it. The state knows every alert.
 
-    A reading is new if the first and the last batch that brought it are the same. Unlike `dropDuplicates`, this
-    merges copies before the shuffle, so a logger that keeps resending one reading doesn't swamp a task.
+    Copies are first dropped apart for each input partition, so a logger that keeps resending one reading doesn't swamp
+    the task that has the last word on it.
     """
     reading = [*_PLACE, "sensor", "depth", "units", "alert_time", "value"]
     alerts = (
         readings.where(is_hypoxic() & filled(*_PLACE, "timestamp"))
         .withColumns({"alert_time": F.col("timestamp"), "value": F.col("value").cast(MEASURE_TYPE)})
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*reading)
-        .agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
-        .where("first_batch = last_batch")
-        .select(*reading, F.lit(BLOOM_ALERT).alias("alert"))
+        .select(*reading, F.spark_partition_id().alias("lane"))
+        .dropDuplicates()
+        .drop("lane")
+        .dropDuplicates()
+        .withColumn("alert", F.lit(BLOOM_ALERT))
     )
-    return StreamJob("alerts", alerts, lambda draft, batch: append_batch(draft, {RAISED_ALERTS: batch}), "update")
+    return StreamJob("alerts", alerts, lambda draft, batch: append_batch(draft, {RAISED_ALERTS: batch}))
 
 
 def track_daily_means(readings: DataFrame) -> StreamJob:
@@ -118,8 +121,7 @@ def _extend_incidents(draft: Draft, hypoxic: DataFrame) -> None:
         .drop("day")
     )
     if INCIDENTS.name in draft:
-        spells = materialize(spells, "spells")
-        spells = spells.unionByName(INCIDENTS.read(draft, keys=spells))
+        spells = spells.unionByName(INCIDENTS.read(draft, keys=hypoxic.select(*_PLACE).distinct()))
     INCIDENTS.upsert(draft, _merge_spells(spells))
 
 

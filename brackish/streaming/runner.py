@@ -5,7 +5,7 @@ batch's number in the same step that publishes its tables, so a replayed batch i
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from brackish.sources.store import Draft, TableStore
 
 # How much input is worth a state partition of its own, and how much one should have to take at most.
 _LEAST_BYTES_PER_PARTITION, _MOST_BYTES_PER_PARTITION = 2**21, 2**30
+MERGE_EVERY = 32
 
 
 def state_partitions_for(history: DataFrame) -> int:
@@ -28,13 +29,18 @@ def state_partitions_for(history: DataFrame) -> int:
     return max(1, min(cores, math.ceil(size / _LEAST_BYTES_PER_PARTITION)), size // _MOST_BYTES_PER_PARTITION)
 
 
-def append_batch(draft: Draft, tables: Mapping[str, DataFrame], merge_every: int = 32) -> None:
-    """Append one batch's rows to stored tables, without leaving them a folder for every batch there ever was.
+def append_batch(draft: Draft, tables: Mapping[str, DataFrame], merge_every: int = MERGE_EVERY) -> None:
+    """Append one batch's rows to stored tables, without leaving them a folder for every batch there ever was."""
+    merge_batches(draft, draft.append_all(tables), merge_every)
+
+
+def merge_batches(draft: Draft, names: Iterable[str], merge_every: int = MERGE_EVERY) -> None:
+    """Count the batch that these tables have just gained, and merge their latest folders if that is due.
 
     Each `merge_every` batches are merged into one folder, as are each so many of those, and so on. So the number of
     folders, and of times that a row is rewritten, grows only with the logarithm of the number of batches.
     """
-    for name in draft.append_all(tables):
+    for name in names:
         n_batches = draft.note(f"batches/{name}", 0) + 1
         draft.set_note(f"batches/{name}", n_batches)
         while n_batches % merge_every == 0:

@@ -9,13 +9,13 @@ from brackish.functions.nulls import filled
 from brackish.functions.oxygen import BLOOM_ALERT, HYPOXIA_LIMITS, LOW_OXYGEN_LIMITS, measurement_within
 from brackish.operators.integrity import Tables
 from brackish.operators.joins import with_parents
-from brackish.operators.keys import assign_keys, continue_keys, largest_key
-from brackish.operators.sets import conform, scan_with_children
+from brackish.operators.keys import assign_keys, largest_key
+from brackish.operators.sets import conform
 from brackish.parallel import in_parallel
 from brackish.scratch import materialize
 from brackish.sources.store import Draft
-from brackish.warehouse.layers import destination, read_warehouse
-from brackish.warehouse.model import FLAG_TABLES, KEYS, LOCATION
+from brackish.warehouse.layers import append_numbered, destination, note_last_id
+from brackish.warehouse.model import KEYS, LOCATION
 
 LOW_OXYGEN = "below avg DO"
 HYPOXIA = "hypoxia"
@@ -57,6 +57,7 @@ def bloom_alert_rows(located: DataFrame, limits: Mapping[str, float] = HYPOXIA_L
 
 def write_indicators(draft: Draft, located: DataFrame, limits: Mapping[str, float] = LOW_OXYGEN_LIMITS) -> DataFrame:
     """Replace the indicator table by one row per low-oxygen reading, numbered from 1."""
+    note_last_id(draft, "ind_id", None)
     return draft.replace(destination("indicant"), assign_keys(low_oxygen_rows(located, limits), "ind_id"))
 
 
@@ -84,22 +85,20 @@ def write_flags(
     draft.replace(destination("alert"), alerts.withColumn("ind_id", continued))
 
 
-def append_rows(draft: Draft, table: str, batch: DataFrame) -> None:
+def append_rows(draft: Draft, table: str, batch: DataFrame) -> DataFrame:
     """Append rows to the stored 'indicant' or 'alert' table by column name, converting them to its types.
 
     The rows get ids above those of all stored indicators and alerts. If the batch has no `ind_timestamp`, all its
-    rows get the time of the load.
+    rows get the time of the load. Returns the added rows.
     """
-    flags = read_warehouse(draft, FLAG_TABLES)
-    rows = conform(batch, flags[table].drop("ind_id").schema, {"ind_timestamp": F.localtimestamp()})
-    all_flags = scan_with_children(flags, "indicant", flags.keys() - {"indicant"})
-    draft.append(destination(table), continue_keys(rows, all_flags, "ind_id"))
+    columns = draft.read(destination(table)).drop("ind_id").schema
+    return append_numbered(draft, table, conform(batch, columns, {"ind_timestamp": F.localtimestamp()}))
 
 
-def append_flags(draft: Draft, located: DataFrame) -> None:
-    """Add the indicators and alerts of new readings to the stored ones."""
-    append_rows(draft, "indicant", low_oxygen_rows(located))
-    append_rows(draft, "alert", bloom_alert_rows(located))
+def append_flags(draft: Draft, located: DataFrame) -> dict[str, DataFrame]:
+    """Add the indicators and alerts of new readings to the stored ones, and return the added rows by table."""
+    rows = {"indicant": low_oxygen_rows(located), "alert": bloom_alert_rows(located)}
+    return {table: append_rows(draft, table, new) for table, new in rows.items()}
 
 
 def with_place_and_unit(flags: DataFrame, tables: Tables) -> DataFrame:

@@ -12,7 +12,14 @@ from brackish.parallel import in_parallel
 from brackish.sources.store import Draft
 from brackish.warehouse.batch import Batch
 from brackish.warehouse.dimensions import KeyMap, dimension_tables, key_conflicts
-from brackish.warehouse.layers import KEY_CONFLICTS, RECONCILIATION, destination, in_destination, read_warehouse
+from brackish.warehouse.layers import (
+    KEY_CONFLICTS,
+    RECONCILIATION,
+    destination,
+    in_destination,
+    note_last_id,
+    read_warehouse,
+)
 from brackish.warehouse.model import CORE_TABLES, FLAG_TABLES, KEYS, MEASUREMENT_NEEDS
 
 
@@ -29,13 +36,14 @@ def write_core_tables(draft: Draft, batch: Batch) -> dict[str, DataFrame]:
     """
     key_map = KeyMap.build(batch.catalogue)
     draft.withdraw(*map(destination, FLAG_TABLES))
-    in_parallel(
+    measurements, _ = in_parallel(
         draft.spark,
         [
             lambda: draft.replace(destination("measurement"), assign_keys(measurement_rows(batch, key_map), "mes_id")),
             lambda: draft.replace_all(in_destination(dimension_tables(batch.catalogue, key_map))),
         ],
     )
+    note_last_id(draft, "mes_id", measurements.count())
     return read_warehouse(draft, CORE_TABLES)
 
 

@@ -7,7 +7,7 @@ from brackish.functions.nulls import filled
 from brackish.operators.keys import last_per_key
 from brackish.scratch import materialize
 from brackish.sources.keyed import KeyedTable
-from brackish.sources.store import TableStore
+from brackish.sources.store import Draft, TableStore
 
 READING_IDENTITY = ("waterbody", "station", "sensor", "depth", "variable", "units", "timestamp")
 
@@ -17,12 +17,25 @@ UNIDENTIFIED_CORRECTIONS = "rejected/unidentified_corrections"
 OUTCOMES = "reports/corrections"
 
 
+def _first_values(readings: DataFrame) -> DataFrame:
+    """Where a reading was stored several times, its greatest value counts."""
+    return readings.where(filled(*READING_IDENTITY)).groupBy(*READING_IDENTITY).agg(F.max("value").alias("value"))
+
+
 def store_current_values(store: TableStore, readings: DataFrame) -> None:
-    """Start the table from source readings. Where a reading was stored several times, its greatest value counts."""
-    identified = filled(*READING_IDENTITY)
-    values = readings.where(identified).groupBy(*READING_IDENTITY).agg(F.max("value").alias("value"))
+    """Start the table from source readings."""
+    unidentified = readings.where(~filled(*READING_IDENTITY))
     with store.draft() as draft:
-        draft.replace_all({CURRENT_VALUES.name: values, UNIDENTIFIED_READINGS: readings.where(~identified)})
+        draft.replace_all({CURRENT_VALUES.name: _first_values(readings), UNIDENTIFIED_READINGS: unidentified})
+
+
+def extend_current_values(draft: Draft, readings: DataFrame) -> None:
+    """Add newly loaded source readings to the table, if there is one. Readings that it knows keep their value."""
+    if CURRENT_VALUES.name in draft:
+        values = materialize(_first_values(readings), "first-values")
+        unknown = values.join(CURRENT_VALUES.read(draft, keys=values), list(READING_IDENTITY), "left_anti")
+        CURRENT_VALUES.upsert(draft, unknown)
+        draft.append(UNIDENTIFIED_READINGS, readings.where(~filled(*READING_IDENTITY)))
 
 
 def latest_deliveries(delivered: DataFrame) -> DataFrame:

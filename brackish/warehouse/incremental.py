@@ -9,15 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brackish.operators.integrity import require_integrity
+from brackish.operators.integrity import require_sound_additions
 from brackish.operators.joins import without_keys
-from brackish.operators.keys import continue_keys
 from brackish.operators.profile import reconcile_counts
 from brackish.parallel import in_parallel
 from brackish.sources.store import Draft, StoredTables
 from brackish.warehouse.alerts import append_flags, located_measurements
 from brackish.warehouse.batch import Batch
 from brackish.warehouse.build import measurement_rows, require_all_loaded
+from brackish.warehouse.corrections import extend_current_values
 from brackish.warehouse.deliveries import accepted_lines, bad_lines, file_ids, typed_readings
 from brackish.warehouse.dimensions import KeyMap, dimension_tables
 from brackish.warehouse.layers import (
@@ -25,12 +25,14 @@ from brackish.warehouse.layers import (
     REJECTED_LINES,
     SOURCE_READINGS,
     STAGED_READINGS,
-    destination,
+    append_numbered,
     in_destination,
     read_warehouse,
 )
 from brackish.warehouse.model import CORE_TABLES, FLAG_TABLES, KEYS, NATURAL_KEYS
-from brackish.warehouse.staging import transformed_tables
+from brackish.warehouse.snapshot import extend_snapshot
+from brackish.warehouse.staging import transformed_layer
+from brackish.warehouse.views import wide_view
 
 
 def unloaded_lines(store: StoredTables, lines: DataFrame) -> DataFrame:
@@ -51,33 +53,36 @@ def _append_deliveries(draft: Draft, lines: DataFrame) -> DataFrame:
         rejected = rejected.unionByName(without_keys(draft.read(REJECTED_LINES), lines, "file_id"))
     accepted = accepted_lines(lines, draft.replace(REJECTED_LINES, rejected))
     added = draft.append_all({SOURCE_READINGS: typed_readings(accepted), LOADED_FILES: file_ids(accepted)})
-    return draft.append_all(transformed_tables(added[SOURCE_READINGS]))[STAGED_READINGS]
+    extend_current_values(draft, added[SOURCE_READINGS])
+    return draft.append_routed(transformed_layer(added[SOURCE_READINGS]))[STAGED_READINGS]
 
 
-def append_staged(draft: Draft, staged: DataFrame) -> None:
+def append_staged(draft: Draft, staged: DataFrame) -> dict[str, DataFrame]:
     """Add staged rows to the warehouse. Stored members keep their ids, and stored leases and serials their parents.
 
-    If the warehouse has indicators and alerts, those of the new measurements are added too.
+    Its indicators, alerts and snapshot are extended too, if it has them. Returns the added rows by table.
     """
     stored = read_warehouse(draft)
     batch, known = in_parallel(draft.spark, [partial(Batch.from_staged, staged), partial(KeyMap.of_tables, stored)])
     new = known.additions(batch.catalogue)
 
     def append_measurements() -> DataFrame:
-        facts = continue_keys(measurement_rows(batch, known + new), stored["measurement"], "mes_id")
-        added = draft.append(destination("measurement"), facts)
+        added = append_numbered(draft, "measurement", measurement_rows(batch, known + new))
         require_all_loaded(draft, batch, added)
         return added
 
-    def append_dimensions() -> None:
+    def append_dimensions() -> dict[str, DataFrame]:
         tables = dimension_tables(batch.catalogue, known + new, only=new)
         for name in tables.keys() - NATURAL_KEYS.keys():
             tables[name] = tables[name].join(stored[name], KEYS[name].primary, "left_anti")
-        draft.append_all(in_destination(tables))
+        return dict(zip(tables, draft.append_all(in_destination(tables)).values()))
 
-    measurements, _ = in_parallel(draft.spark, [append_measurements, append_dimensions])
+    measurements, added = in_parallel(draft.spark, [append_measurements, append_dimensions])
+    with_new_facts = {**read_warehouse(draft), "measurement": measurements}
     if stored.keys() >= set(FLAG_TABLES):
-        append_flags(draft, located_measurements({**read_warehouse(draft), "measurement": measurements}))
+        added |= append_flags(draft, located_measurements(with_new_facts))
+    extend_snapshot(draft, wide_view(with_new_facts))
+    return {**added, "measurement": measurements}
 
 
 def append_files(draft: Draft, lines: DataFrame) -> DataFrame:
@@ -88,9 +93,7 @@ def append_files(draft: Draft, lines: DataFrame) -> DataFrame:
     before = read_warehouse(draft)
     if not before.keys() >= set(CORE_TABLES):
         raise ValueError(f"No warehouse is stored under {draft.root}; build one before adding to it.")
-    append_staged(draft, _append_deliveries(draft, unloaded_lines(draft, lines)))
-    after = read_warehouse(draft)
-    require_integrity(after, KEYS)
-    return reconcile_counts(before, after).selectExpr(
-        "table_name", "n_before", "n_after - n_before AS n_added", "n_after"
-    )
+    added = append_staged(draft, _append_deliveries(draft, unloaded_lines(draft, lines)))
+    require_sound_additions(before, added, KEYS)
+    counts = reconcile_counts(before, added).withColumnRenamed("n_after", "n_added")
+    return counts.withColumn("n_after", F.col("n_before") + F.col("n_added"))

@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from brackish.operators.integrity import Tables
-from brackish.sources.store import StoredTables
+from brackish.operators.keys import assign_keys, largest_key
+from brackish.sources.store import Draft, StoredTables
 from brackish.warehouse.model import KEYS
 
 SOURCE_READINGS = "source/readings"
@@ -23,6 +24,9 @@ def destination(table: str) -> str:
     return f"destination/{table}"
 
 
+LAYER_TABLES = (SOURCE_READINGS, STAGED_READINGS, QUARANTINE, *map(destination, KEYS), SNAPSHOT)
+
+
 def in_destination(tables: Tables) -> dict[str, DataFrame]:
     """Warehouse tables under the names by which they are stored."""
     return {destination(name): df for name, df in tables.items()}
@@ -31,3 +35,20 @@ def in_destination(tables: Tables) -> dict[str, DataFrame]:
 def read_warehouse(store: StoredTables, names: Iterable[str] = KEYS) -> dict[str, DataFrame]:
     """The warehouse tables that the store holds, under their plain names."""
     return {name: store.read(destination(name)) for name in names if destination(name) in store}
+
+
+def note_last_id(draft: Draft, key: str, value: int | None) -> None:
+    """Record the last id that a key column has given out; None if only its tables can tell."""
+    draft.set_note(f"last_id/{key}", value)
+
+
+def append_numbered(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
+    """Append rows under ids above all that their key column has given out, in any table. Returns the added rows."""
+    key = KEYS[table].primary
+    last_id = draft.note(f"last_id/{key}")
+    if last_id is None:
+        sharing = read_warehouse(draft, (name for name in KEYS if KEYS[name].primary == key))
+        last_id = max(largest_key(stored, key) for stored in sharing.values())
+    added = draft.append(destination(table), assign_keys(rows, key, last_id))
+    note_last_id(draft, key, last_id + added.count())
+    return added

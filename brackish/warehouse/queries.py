@@ -30,6 +30,7 @@ from brackish.warehouse.model import (
     inherited_columns,
     own_columns,
 )
+from brackish.warehouse.recalibration import correct_warehouse
 from brackish.warehouse.staging import sensor_readings, sound_descriptions, store_staged
 
 _PLACES = ("waterbody", "station", "location")
@@ -153,8 +154,8 @@ def wide_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     key_map = KeyMap.build(batch.catalogue)
     with TableStore.fresh(spark).draft() as draft:
         draft.replace_all(in_destination(dimensions.dimension_tables(batch.catalogue, key_map)))
-    tables = {**read_warehouse(draft), "measurement": build.measurement_rows(batch, key_map)}
-    return views.publish_view(tables, "wide_readings")
+    views.wide_from_batch(read_warehouse(draft), batch, key_map).createOrReplaceTempView("wide_readings")
+    return spark.table("wide_readings")
 
 
 def deployment_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,6 +248,14 @@ def reading_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.apply_corrections(target, delivered)
 
 
+def warehouse_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the delivered values through a warehouse of the readings, and list the measurements that changed."""
+    start = partial(_stored_warehouse, spark, data_dir, with_flags=True)
+    store, delivered = in_parallel(spark, [start, partial(_load_deliveries, TableStore.fresh(spark), data_dir)])
+    with store.draft() as draft:
+        return correct_warehouse(draft, delivered)
+
+
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the deletion requests, and count what each table lost."""
     with _stored_warehouse(spark, data_dir, with_flags=True).draft() as draft:

@@ -19,11 +19,21 @@ def _folder_of(wb_name: Column) -> Column:
     return F.pmod(F.xxhash64(wb_name), F.lit(WATERBODY_FOLDERS))
 
 
+def _laid_out(wide: DataFrame) -> DataFrame:
+    gathered = gather_for_writing(wide.withColumn(_FOLDER, _folder_of(F.col("wb_name"))), _FOLDER)
+    # Sorting lets a scan skip the row groups of other variables and years, and of waterbodies that share the folder.
+    return gathered.sortWithinPartitions(_FOLDER, "wb_name", "var_name", "mes_timestamp")
+
+
 def write_snapshot(draft: Draft, wide: DataFrame) -> None:
     """Make rows of the wide view the snapshot's whole content, as part of a larger change."""
-    gathered = gather_for_writing(wide.withColumn(_FOLDER, _folder_of(F.col("wb_name"))), _FOLDER)
-    # Sorting lets a scan skip the row groups of other variables, and of waterbodies that share the folder.
-    draft.replace(SNAPSHOT, gathered.sortWithinPartitions(_FOLDER, "wb_name", "var_name"), partition_by=[_FOLDER])
+    draft.replace(SNAPSHOT, _laid_out(wide), partition_by=[_FOLDER])
+
+
+def extend_snapshot(draft: Draft, wide: DataFrame) -> None:
+    """Add the wide rows of new measurements to the snapshot, if there is one."""
+    if SNAPSHOT in draft:
+        draft.append(SNAPSHOT, _laid_out(wide))
 
 
 def refresh_snapshot(store: TableStore, wide: DataFrame) -> None:

@@ -15,8 +15,8 @@ from brackish.functions.readings import (
     split_sensor,
 )
 from brackish.functions.reuse import built_once
-from brackish.operators.costly import where_last
-from brackish.sources.store import TableStore
+from brackish.operators.costly import where_last, with_column_once
+from brackish.sources.store import Routed, TableStore
 from brackish.sources.tables import READING_COLUMNS
 from brackish.warehouse.layers import QUARANTINE, STAGED_READINGS
 
@@ -112,15 +112,23 @@ def quarantine(readings: DataFrame) -> DataFrame:
     return readings.where(is_faulty()).withColumn("faults", _faults())
 
 
-def transformed_tables(readings: DataFrame) -> dict[str, DataFrame]:
-    """The two tables of the transformed layer by stored name. Every source row is in exactly one of them."""
-    return {STAGED_READINGS: stage(readings), QUARANTINE: quarantine(readings)}
+def transformed_layer(readings: DataFrame) -> Routed:
+    """The rows of `stage` and of `quarantine` from one scan, in which each row is judged once."""
+    faulty, staged = F.col("_faulty"), readings.select(_staged_columns()).columns
+    values = {
+        name: F.when(~faulty, value).otherwise(F.col(name) if name in readings.columns else None)
+        for name, value in zip(staged, _staged_columns())
+        if isinstance(value, Column)
+    }
+    judged = with_column_once(readings, "_faulty", is_faulty())
+    rows = judged.withColumns({**values, "faults": F.when(faulty, _faults()), "table_no": faulty.cast("int")})
+    return Routed(rows.drop("_faulty"), {STAGED_READINGS: staged, QUARANTINE: [*readings.columns, "faults"]})
 
 
 def store_staged(store: TableStore, readings: DataFrame) -> DataFrame:
     """Replace the transformed layer and return its staged rows."""
     with store.draft() as draft:
-        draft.replace_all(transformed_tables(readings))
+        draft.replace_routed(transformed_layer(readings))
     return store.read(STAGED_READINGS)
 
 
@@ -150,13 +158,13 @@ def sound_rows(readings: DataFrame, *carried: str) -> DataFrame:
     return in_warehouse_terms(stage(readings, *carried), *carried)
 
 
-def sensor_readings(readings: DataFrame) -> DataFrame:
+def sensor_readings(readings: DataFrame, *carried: str) -> DataFrame:
     """The rows of the warehouse's wide view, without `m_name`, straight from source readings.
 
     Normalising and joining back changes nothing but the model name, so an analysis that doesn't need it can skip
     both steps and have its filters reach the scan.
     """
-    return sound_rows(readings.where(filled(*LOOKUP_COLUMNS, "sensor"))).drop("ls_id", "m_name")
+    return sound_rows(readings.where(filled(*LOOKUP_COLUMNS, "sensor")), *carried).drop("ls_id", "m_name")
 
 
 def distinct_descriptions(readings: DataFrame) -> DataFrame:

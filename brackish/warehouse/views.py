@@ -4,12 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.functions.nulls import filled
+from brackish.operators.fingerprints import FINGERPRINT
 from brackish.operators.integrity import Tables
 from brackish.operators.joins import with_parents
 from brackish.warehouse.batch import Batch
-from brackish.warehouse.dimensions import sensor_models
+from brackish.warehouse.dimensions import KeyMap, sensor_models
 from brackish.warehouse.model import KEYS, LOCATION, MEASUREMENT_NEEDS, WIDE_COLUMNS
 
+SITE_COLUMNS = (*LOCATION, "dpl_id")
+ALERT_COLUMNS = (
+    *LOCATION,
+    "al_type AS alert",
+    "ind_type AS indicant",
+    "ind_value_p AS value",
+    "ind_timestamp AS alert_time",
+)
+
 
 def wide_view(tables: Tables) -> DataFrame:
     """One row per measurement that has a sensor, with its place, deployment, sensor, depth, variable and unit."""
@@ -18,14 +28,12 @@ def wide_view(tables: Tables) -> DataFrame:
 
 def sites_view(tables: Tables) -> DataFrame:
     """One row per deployment, with its waterbody, station and coordinates."""
-    return with_parents(tables, KEYS, "deployment").select(*LOCATION, "dpl_id")
+    return with_parents(tables, KEYS, "deployment").select(*SITE_COLUMNS)
 
 
 def alerts_view(tables: Tables) -> DataFrame:
     """One row per alert, with its waterbody, station and coordinates."""
-    return with_parents(tables, KEYS, "alert").selectExpr(
-        *LOCATION, "al_type AS alert", "ind_type AS indicant", "ind_value_p AS value", "ind_timestamp AS alert_time"
-    )
+    return with_parents(tables, KEYS, "alert").selectExpr(*ALERT_COLUMNS)
 
 
 VIEWS = {"wide_readings": wide_view, "deployment_sites": sites_view, "alert_locations": alerts_view}
@@ -43,6 +51,13 @@ def publish_views(tables: Tables) -> dict[str, DataFrame]:
     return {name: publish_view(tables, name) for name in VIEWS}
 
 
+def wide_from_batch(dimensions: Tables, batch: Batch, key_map: KeyMap) -> DataFrame:
+    """The wide view of facts that aren't stored. Their descriptions meet the dimensions, so they need just one join."""
+    references = key_map.link(batch.catalogue, "measurement").select(*FINGERPRINT, *KEYS["measurement"].foreign)
+    described = with_parents({**dimensions, "measurement": references}, KEYS, "measurement")
+    return batch.readings_of(described).select(*WIDE_COLUMNS)
+
+
 def wide_from_source(readings: DataFrame) -> DataFrame:
     """The wide view without a warehouse: source readings, with one lookup of their description in place of ten."""
     batch = Batch.from_source(readings)
