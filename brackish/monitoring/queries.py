@@ -41,6 +41,11 @@ def daily_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_series(_readings(spark, data_dir))
 
 
+def hourly_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor's readings on one hourly clock, with gaps of up to six hours bridged."""
+    return series.hourly_series(_readings(spark, data_dir))
+
+
 def oxygen_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each oxygen reading beside the water's temperature, since warm water holds less oxygen."""
     return series.pair_oxygen_with_temperature(_readings(spark, data_dir))

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from brackish.functions.nulls import filled
 from brackish.functions.oxygen import TEMPERATURE
 from brackish.functions.times import date_of, day_block, whole_seconds
-from brackish.operators.fingerprints import FINGERPRINT, fingerprinted, restore_key
+from brackish.monitoring.series import BLOCK_DAYS, SENSOR_SERIES, series_instants
+from brackish.operators.fingerprints import FINGERPRINT, restore_key
 from brackish.operators.intervals import clashing_stays
 from brackish.operators.sequences import merge_runs, with_neighbours
 from brackish.scratch import materialize
 from brackish.warehouse.model import MEASUREMENT_NEEDS, PERIOD, STATION
 
-BLOCK_DAYS = 14
-
 # One sensor at one station for one deployment period.
 _STAY = (*STATION, "sns_id", *PERIOD)
 
@@ -87,19 +86,12 @@ def double_bookings(descriptions: DataFrame) -> DataFrame:
     return clashing_stays(materialize(stays, "stays"), "sns_id", STATION, start, end)
 
 
-def _instants(readings: DataFrame, series: list[str]) -> DataFrame:
-    """One row per fingerprint of a series and time, with the greatest of its values."""
-    complete = readings.where(filled(*series, "timestamp", "value"))
-    return fingerprinted(complete, series).groupBy(*FINGERPRINT, "timestamp").agg(F.max("value").alias("value"))
-
-
 def flat_lines(readings: DataFrame, min_instants: int = 8) -> DataFrame:
     """Runs of at least `min_instants` in which a sensor gave the very same value, as a stuck probe does.
 
     An instant has the greatest of its values, and the time between instants doesn't matter.
     """
-    series = ["waterbody", "station", "sensor", "depth", "variable", "units"]
-    instants = _instants(readings, series)
+    instants = series_instants(readings, SENSOR_SERIES)
     runs = merge_runs(
         instants.selectExpr("*", "timestamp AS started_at", "timestamp AS ended_at", "1 AS n_instants"),
         FINGERPRINT,
@@ -109,7 +101,7 @@ def flat_lines(readings: DataFrame, min_instants: int = 8) -> DataFrame:
         alike=["value"],
         keep=F.col("n_instants") >= min_instants,
     )
-    return restore_key(runs, readings, series)
+    return restore_key(runs, readings, SENSOR_SERIES)
 
 
 def spikes(readings: DataFrame, jump: float = 5, reach: int = 2) -> DataFrame:
@@ -121,7 +113,7 @@ def spikes(readings: DataFrame, jump: float = 5, reach: int = 2) -> DataFrame:
     temperatures = readings.where(F.col("variable") == TEMPERATURE)
     median = F.sort_array("neighbourhood")[reach]
     found = with_neighbours(
-        _instants(temperatures, series),
+        series_instants(temperatures, series),
         FINGERPRINT,
         order="timestamp",
         block=day_block("timestamp", BLOCK_DAYS),

@@ -1,18 +1,60 @@
 """Time series over source readings, with their values as stored."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brackish.functions.nulls import filled
-from brackish.functions.numbers import rounded_mean
+from brackish.functions.numbers import rounded_mean, rounded_ratio
 from brackish.functions.oxygen import OXYGEN, TEMPERATURE
 from brackish.functions.times import date_of, day_block
-from brackish.operators.fingerprints import FINGERPRINT, with_fingerprint
+from brackish.operators.fingerprints import FINGERPRINT, fingerprinted, restore_key, with_fingerprint
 from brackish.operators.sequences import carry_forward
 from brackish.scratch import materialize
 
+BLOCK_DAYS = 14
+SENSOR_SERIES = ("waterbody", "station", "sensor", "depth", "variable", "units")
+
+_HOUR_SECONDS = 3600
+
+
+def series_instants(readings: DataFrame, series: Sequence[str]) -> DataFrame:
+    """One row per fingerprint of a series and time, with the greatest of its values."""
+    complete = readings.where(filled(*series, "timestamp", "value"))
+    return fingerprinted(complete, series).groupBy(*FINGERPRINT, "timestamp").agg(F.max("value").alias("value"))
+
+
+def hourly_series(readings: DataFrame, max_gap: timedelta = timedelta(hours=6)) -> DataFrame:
+    """Each sensor series at the full hours that are one of its instants, or lie between two at most `max_gap` apart.
+
+    Between instants the value is on their straight line, rounded once. Series are cut into blocks of days, and the
+    instants near the start of a block are copied into the one before, so that no window spans a whole series.
+    """
+    time, days, epoch = F.col("timestamp"), BLOCK_DAYS * (max_gap.days + 1), F.lit("1970-01-01").cast("timestamp_ntz")
+    blocks = F.array_distinct(F.array(day_block(time, days), day_block(time - max_gap, days)))
+    in_block = Window.partitionBy(*FINGERPRINT, "block").orderBy(time)
+    start, end, hour = F.col("start"), F.col("end"), (F.col("hour_no") * _HOUR_SECONDS).cast("decimal(18,6)")
+    first_hour = F.ceil(start / _HOUR_SECONDS)
+    bridged = end - start <= F.lit(max_gap).cast("decimal(18,6)")
+    last_hour = F.when(bridged, F.ceil(end / _HOUR_SECONDS) - 1).otherwise(F.floor(start / _HOUR_SECONDS))
+    on_line = rounded_ratio(F.col("value") * (end - hour) + F.col("next_value") * (hour - start), end - start, 3)
+    hours = (
+        series_instants(readings, SENSOR_SERIES)
+        .select("*", (time - epoch).cast("decimal(18,6)").alias("start"), F.explode(blocks).alias("block"))
+        .withColumns({"end": F.lead(start).over(in_block), "next_value": F.lead("value").over(in_block)})
+        .where((F.col("block") == day_block(time, days)) & (first_hour <= last_hour))
+        .withColumn("hour_no", F.explode(F.sequence(first_hour.cast("bigint"), last_hour.cast("bigint"))))
+        .select(
+            *FINGERPRINT,
+            (epoch + F.col("hour_no") * F.lit(timedelta(hours=1))).alias("hour_at"),
+            F.when(hour > start, on_line.cast("decimal(8,3)")).otherwise(F.col("value")).alias("value"),
+            (hour > start).alias("interpolated"),
+        )
+    )
+    return restore_key(hours, readings, SENSOR_SERIES)
+
 
 def daily_series(readings: DataFrame, trailing_days: int = 7) -> DataFrame:
     """Each day's count, range and mean per station, variable, unit and depth, with the mean of the trailing days.
