@@ -12,6 +12,8 @@ from brackish.plans import models, roster, social_text, water_quality
 from brackish.scratch import write_and_read
 from brackish.session import build_session, session_settings
 from brackish.social.wordlists import WordLists
+from brackish.sources.headers import load_by_header
+from brackish.sources.inference import infer_folder
 from brackish.sources.store import KEEP_SETTING, TableStore
 from brackish.streaming import posts, readings
 from brackish.streaming.arrivals import arriving_files
@@ -35,6 +37,13 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None,
     return write_and_read(result, output) if output else result
 
 
+def load_csv(spark: SparkSession, input_dir: str, output_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Store the named columns of CSV files of any layout as 'source/records', and bad records as 'rejected/records'."""
+    wanted = {header: header.replace(".", "_") for header in columns}
+    with TableStore(spark, output_dir).draft() as draft:
+        return load_by_header(draft, input_dir, wanted, "source/records", "rejected/records")
+
+
 def run_stream(
     spark: SparkSession,
     name: str,
@@ -75,12 +84,19 @@ def _parser() -> argparse.ArgumentParser:
     command("apply-edits", water_quality.apply_edits, "edits_path", "output_dir")
     command("correct", water_quality.correct_readings, "input_dir", "output_dir")
     command("sql", water_quality.query_views, "output_dir", "statement")
-    command("social-text", social_text.run, "exports_dir", "posts_path", "word_lists_dir", "output_dir")
+    command("publish", water_quality.publish_to_catalog, "output_dir")
+    study = command("social-text", social_text.run, "exports_dir", "posts_path", "word_lists_dir", "output_dir")
+    study.add_argument("--by-header", action="store_true", help="find the exports' columns by their names")
     command("roster", roster.run, "input_dir", "output_dir")
+    command("infer-csv", infer_folder, "input_dir")
+    command("load-csv", load_csv, "input_dir", "output_dir").add_argument("columns", nargs="+")
 
     train = command("train", models.train, "data_dir", "output_dir", choices=models.MODELS)
     train.add_argument("--cutoff", type=date.fromisoformat, default=CUTOFF, help="first date to hold out")
     command("outlook", models.bloom_outlook, "data_dir", "output_dir")
+    command("annotate", models.annotate_posts, "models_dir", "posts_path", "word_lists_dir", "output_dir")
+    command("label-comments", models.label_comments, "models_dir", "data_dir", "output_dir")
+    command("tagged-terms", models.tagged_terms, "models_dir", "data_dir", "output_dir")
 
     stream = command("stream", run_stream, "input_dir", "output_dir", choices=list(STREAMS))
     stream.add_argument("--word-lists", help="folder with the word lists")

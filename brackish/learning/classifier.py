@@ -20,13 +20,12 @@ from brackish.learning.registry import load_model, save_model
 from brackish.scratch import materialize
 from brackish.social.mood import latest_comments
 from brackish.social.sentiment import LABELS, SCORES, score_sentiment, sentiment_label
-from brackish.sources.store import TableStore
+from brackish.sources.store import Draft, StoredTables, TableStore
 
 MODEL = "sentiment_classifier"
 
-# Words are hashed to about one slot for every two labelled comments, since no more weights than that can be learned.
-_MAX_WORD_SLOTS = 2**18
-_RULE_FEATURES = len(SCORES) + len(LABELS)
+# Every word is hashed to one of this many features, however many comments there are.
+WORD_SLOTS = 2**16
 
 
 def is_labelled() -> Column:
@@ -34,11 +33,11 @@ def is_labelled() -> Column:
     return F.col("hand_label").isin(*LABELS)
 
 
-def _with_features(scored: DataFrame, word_slots: int) -> DataFrame:
+def _with_features(scored: DataFrame) -> DataFrame:
     """Add `features`, which depend on nothing but the body and its rule-based scores."""
     by_rule = {f"rule_{label}": (sentiment_label(F.col("compound")) == label).cast("double") for label in LABELS}
     rows = scored.withColumns({**by_rule, "words": letter_runs(lowercase(F.col("body")))})
-    rows = HashingTF(inputCol="words", outputCol="present", numFeatures=word_slots, binary=True).transform(rows)
+    rows = HashingTF(inputCol="words", outputCol="present", numFeatures=WORD_SLOTS, binary=True).transform(rows)
     rows = Normalizer(inputCol="present", outputCol="vocabulary").transform(rows)
     return VectorAssembler(inputCols=[*SCORES, *by_rule, "vocabulary"], outputCol="features").transform(rows)
 
@@ -46,13 +45,11 @@ def _with_features(scored: DataFrame, word_slots: int) -> DataFrame:
 def train(scored: DataFrame) -> LogisticRegressionModel | None:
     """Learn from those of the scored comments that have a `hand_label`."""
     labelled = scored.where(is_labelled())
-    n_labelled = labelled.count()
-    if not n_labelled:
+    if labelled.isEmpty():
         return None
-    word_slots = min(2 ** (n_labelled // 2).bit_length(), _MAX_WORD_SLOTS)
     label = F.array_position(F.lit(list(LABELS)), F.col("hand_label")) - 1.0
     regression = LogisticRegression(family="multinomial", regParam=0.003, standardization=False, maxIter=25, tol=1e-4)
-    return regression.fit(_with_features(labelled, word_slots).select("features", label.alias("label")))
+    return regression.fit(_with_features(labelled).select("features", label.alias("label")))
 
 
 def predict(model: LogisticRegressionModel | None, scored: DataFrame) -> DataFrame:
@@ -60,8 +57,23 @@ def predict(model: LogisticRegressionModel | None, scored: DataFrame) -> DataFra
     if model is None:
         return scored.withColumn("predicted", sentiment_label(F.col("compound")))
     predicted = F.get(F.lit(list(LABELS)), F.col("prediction").cast("int"))
-    described = _with_features(scored, model.numFeatures - _RULE_FEATURES)
-    return model.transform(described).select(*scored.columns, predicted.alias("predicted"))
+    return model.transform(_with_features(scored)).select(*scored.columns, predicted.alias("predicted"))
+
+
+def _scored(comments: DataFrame, lexicon: DataFrame, needed: Column) -> DataFrame:
+    dated = latest_comments(comments).where(filled("body", "created_at") & needed)
+    scored = score_sentiment(dated.select("id", "created_at", "body", "hand_label"), lexicon, "id", "body")
+    return materialize(scored, "scored-comments")
+
+
+def train_and_save(draft: Draft, comments: DataFrame, lexicon: DataFrame, cutoff: date) -> None:
+    """Learn from the labelled comments before `cutoff`, and save the model."""
+    save_model(draft, MODEL, train(_scored(comments, lexicon, is_labelled() & (date_of("created_at") < cutoff))))
+
+
+def predict_with_saved(store: StoredTables, scored: DataFrame) -> DataFrame:
+    """`predict` by the model that was last saved in a store."""
+    return predict(load_model(store, MODEL, LogisticRegressionModel), scored)
 
 
 def backtest(store: TableStore, comments: DataFrame, lexicon: DataFrame, cutoff: date) -> DataFrame:
@@ -70,13 +82,11 @@ def backtest(store: TableStore, comments: DataFrame, lexicon: DataFrame, cutoff:
     The stored evaluation has the accuracy, and that of always giving the earlier comments' most frequent label.
     """
     is_later = date_of("created_at") >= cutoff
-    needed = latest_comments(comments).where(filled("body", "created_at") & (is_later | is_labelled()))
-    scored = score_sentiment(needed.select("id", "created_at", "body", "hand_label"), lexicon, "id", "body")
-    scored = materialize(scored, "scored-comments")
+    scored = _scored(comments, lexicon, is_later | is_labelled())
     earlier = scored.where(~is_later)
     with store.draft() as draft:
         save_model(draft, MODEL, train(earlier))
-        later = predict(load_model(draft, MODEL, LogisticRegressionModel), scored.where(is_later))
+        later = predict_with_saved(draft, scored.where(is_later))
         usual_label = earlier.agg(F.mode("hand_label", deterministic=True)).scalar()
         report = accuracies(later.where(is_labelled()), F.col("hand_label"), F.col("predicted"), usual_label)
         draft.replace(evaluation_table(MODEL), report)

@@ -4,7 +4,8 @@ Pretraining counts how often each word follows another, which says how often to
 by what factor each label's texts depart from that, first for single words and then for pairs such as 'not good'. A
 text gets the label under which it is likeliest. No lexicon is involved, so this is a second opinion on the rules.
 
-The model is a set of tables and scoring is two joins, so neither the vocabulary nor a text's length is limited.
+The model is a set of tables, so neither the vocabulary nor a text's length is limited. Scoring is two lookups, which
+shuffle no more than the rare words and pairs. Training and scoring are separate steps that share only the saved model.
 """
 
 from datetime import date
@@ -17,10 +18,11 @@ from brackish.functions.text import letter_runs
 from brackish.functions.times import date_of
 from brackish.learning.classifier import agreement, is_labelled
 from brackish.learning.evaluation import evaluation_table
+from brackish.operators.joins import with_lookup
 from brackish.operators.sets import union_all
 from brackish.scratch import materialize, materialize_measured
-from brackish.social.mood import score_comments
-from brackish.social.sentiment import LABELS
+from brackish.social.cleaning import for_scoring
+from brackish.social.sentiment import LABELS, scores_by, sentiment_label
 from brackish.social.wordlists import WordLists
 from brackish.sources.store import Draft, StoredTables, TableStore
 
@@ -32,7 +34,7 @@ MODEL_LABELS = "sentiment/model_labels"
 
 _PAIR = ["before", "word"]
 # Sightings added to both the seen and the expected count, so that a rare word or pair says little.
-_WORD_SMOOTHING, _PAIR_SMOOTHING = 5, 10
+WORD_SMOOTHING, PAIR_SMOOTHING = 5, 10
 
 
 def _word_pairs(texts: DataFrame, *kept: str) -> DataFrame:
@@ -51,7 +53,9 @@ def pretrain(draft: Draft, texts: DataFrame) -> None:
     draft.replace(PAIR_COUNTS, _word_pairs(texts).groupBy(*_PAIR).agg(F.count("*").alias("n")))
 
 
-def tune(draft: Draft, labelled: DataFrame) -> None:
+def tune(
+    draft: Draft, labelled: DataFrame, word_smoothing: float = WORD_SMOOTHING, pair_smoothing: float = PAIR_SMOOTHING
+) -> None:
     """Store, for each label, the logarithm of how much more often than expected its texts use each word and pair."""
     by_label = [F.count_if(F.col("hand_label") == label).alias(label) for label in LABELS]
     seen = _word_pairs(labelled, "hand_label").groupBy(*_PAIR).agg(*by_label)
@@ -61,26 +65,27 @@ def tune(draft: Draft, labelled: DataFrame) -> None:
     expected = {label: F.col("n") * (totals[label] / max(totals["n"], 1)) for label in LABELS}
 
     word_weights = [
-        F.log((F.col(label) + _WORD_SMOOTHING) / (expected[label] + _WORD_SMOOTHING)).alias(label) for label in LABELS
+        F.log((F.col(label) + word_smoothing) / (expected[label] + word_smoothing)).alias(label) for label in LABELS
     ]
-    words = draft.replace(WORD_WEIGHTS, pairs.groupBy("word").agg(*sums.values()).select("word", *word_weights))
+    words = draft.replace(WORD_WEIGHTS, pairs.groupBy("word").agg(*sums.values()).select("word", "n", *word_weights))
 
     # A pair's weight is only what its two words don't already explain.
     explained = {label: expected[label] * F.expr(f"exp(first_{label} + second_{label})") for label in LABELS}
     pair_weights = [
-        F.log((F.col(label) + _PAIR_SMOOTHING) / (explained[label] + _PAIR_SMOOTHING)).alias(label) for label in LABELS
+        F.log((F.col(label) + pair_smoothing) / (explained[label] + pair_smoothing)).alias(label) for label in LABELS
     ]
-    firsts, seconds = _weights_as(words, "first").withColumnRenamed("word", "before"), _weights_as(words, "second")
-    draft.replace(PAIR_WEIGHTS, pairs.join(firsts, "before").join(seconds, "word").select(*_PAIR, *pair_weights))
+    for column, role in zip(_PAIR, ("first", "second")):
+        weights = _weights_as(words, role).withColumnsRenamed({"word": column, "n": "uses"})
+        pairs = with_lookup(pairs, weights, [column], "uses")
+    draft.replace(PAIR_WEIGHTS, pairs.select(*_PAIR, "n", *pair_weights))
 
 
 def predict(store: StoredTables, texts: DataFrame, key: str) -> DataFrame:
     """By the stored model: each text's `key`, its `predicted` label, and that label's chance as `confidence`."""
     evidence = F.array(*(F.expr(f"sum(zeroifnull(word_{label}) + zeroifnull(pair_{label}))") for label in LABELS))
+    words = with_lookup(_word_pairs(texts, key), _weights_as(store.read(WORD_WEIGHTS), "word"), ["word"], "n")
     return (
-        _word_pairs(texts, key)
-        .join(_weights_as(store.read(WORD_WEIGHTS), "word"), "word", "left")
-        .join(_weights_as(store.read(PAIR_WEIGHTS), "pair"), _PAIR, "left")
+        with_lookup(words, _weights_as(store.read(PAIR_WEIGHTS), "pair"), _PAIR, "n")
         .groupBy(key)
         .agg(evidence.alias("evidence"))
         .selectExpr(
@@ -91,29 +96,39 @@ def predict(store: StoredTables, texts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def compare_with_rules(store: TableStore, comments: DataFrame, lists: WordLists, cutoff: date) -> DataFrame:
-    """Pretrain on all comments, tune on the labelled ones before `cutoff`, and label every comment that has a body.
+def cleaned_bodies(comments: DataFrame, lists: WordLists) -> DataFrame:
+    """The comments that have a `body`, with it cleaned as the model and the rules expect it."""
+    cleaned = comments.where(filled("body")).withColumn("body", for_scoring(F.col("body"), lists.emoji))
+    return materialize(cleaned.select("row_no", "id", "created_at", "hand_label", "body"), "cleaned-comments")
+
+
+def train(store: TableStore, comments: DataFrame, lists: WordLists, cutoff: date) -> None:
+    """Pretrain on the comments before `cutoff`, tune on the labelled ones among them, and save the model."""
+    earlier = cleaned_bodies(comments.where(date_of("created_at") < cutoff), lists)
+    with store.draft() as draft:
+        pretrain(draft, earlier)
+        tune(draft, earlier.where(is_labelled()))
+        draft.set_note(PAIR_WEIGHTS, cutoff.isoformat())
+
 
-    Each comes with its rule-based score and label, and says whether it was `tuned_on`. The stored evaluation crosses
-    the two labels of all the others.
+def label_comments(saved: StoredTables, comments: DataFrame, lists: WordLists) -> DataFrame:
+    """Label every comment that has a body by a saved model, beside its rule-based score and label. Nothing is learned.
+
+    `tuned_on` marks the labelled comments that are older than the model's cutoff, and so can't be used to judge it.
     """
-    cleaned = score_comments(comments.where(filled("body")).drop("community"), lists, "row_no")
-    tuned_on = F.coalesce(is_labelled() & (date_of("created_at") < cutoff), F.lit(False))
-    cleaned = materialize(cleaned.withColumn("tuned_on", tuned_on), "cleaned-comments")
+    cleaned = cleaned_bodies(comments, lists)
+    predicted = predict(saved, cleaned, "row_no")
+    tuned_on = is_labelled() & (date_of("created_at") < date.fromisoformat(saved.note(PAIR_WEIGHTS)))
+    kept = ["row_no", "id", "hand_label", "tuned_on"]
+    scores = scores_by(cleaned.withColumn("tuned_on", tuned_on.eqNullSafe(True)), lists.lexicon, kept, "body")
+    compared = scores.join(predicted, "row_no").withColumn("by_rule", sentiment_label(F.col("compound")))
+    return compared.selectExpr(*kept, "predicted", "confidence", "compound", "by_rule", "predicted = by_rule AS agrees")
+
+
+def compare_with_rules(store: TableStore, comments: DataFrame, lists: WordLists, cutoff: date) -> DataFrame:
+    """`train`, then store `label_comments`. The stored evaluation crosses the labels of those it wasn't tuned on."""
+    train(store, comments, lists, cutoff)
     with store.draft() as draft:
-        pretrain(draft, cleaned)
-        tune(draft, cleaned.where("tuned_on"))
-        compared = cleaned.join(predict(draft, cleaned, "row_no"), "row_no").selectExpr(
-            "row_no",
-            "id",
-            "hand_label",
-            "tuned_on",
-            "predicted",
-            "confidence",
-            "compound",
-            "type AS by_rule",
-            "predicted = type AS agrees",
-        )
-        compared = draft.replace(MODEL_LABELS, compared)
+        compared = draft.replace(MODEL_LABELS, label_comments(store, comments, lists))
         draft.replace(evaluation_table(MODEL), agreement(compared.where("NOT tuned_on")))
     return compared

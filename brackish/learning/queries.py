@@ -1,12 +1,15 @@
 """Named models over a data folder. Those that look ahead learn from before 2022 and are judged on what came later."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brackish.learning import classifier, forecast, language_model, regimes, saturation, tagger, topics
+from brackish.learning.annotation import ANNOTATED_POSTS, annotate
 from brackish.learning.tagged_terms import leading_terms
 from brackish.operators.sizes import cluster_by, spread
+from brackish.parallel import in_parallel
 from brackish.social.clouds import comment_tokens
 from brackish.social.keywords import keyword_filter
 from brackish.social.wordlists import WordLists
@@ -46,10 +49,16 @@ def sentiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.agreement(_classified_comments(spark, data_dir))
 
 
-def pretrained_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every comment's label by a word-pair language model pretrained on the forum itself, beside its rule-based one."""
-    comments = spread(read_table(spark, data_dir, "forum_comments"), "row_no")
-    return language_model.compare_with_rules(TableStore.fresh(spark), comments, WordLists(spark, data_dir), CUTOFF)
+def pretrained_model_sentiment(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Every comment's label by the language model saved in `models_dir`, beside its rule-based one.
+
+    No weights come with the library, so without that folder a model is first trained on the comments before 2022.
+    """
+    comments, lists = spread(read_table(spark, data_dir, "forum_comments"), "row_no"), WordLists(spark, data_dir)
+    if not models_dir:
+        language_model.train(store := TableStore.fresh(spark), comments, lists, CUTOFF)
+        models_dir = store.root
+    return language_model.label_comments(TableStore(spark, models_dir), comments, lists)
 
 
 def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,15 +70,32 @@ def word_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagger.backtest(TableStore.fresh(spark), _sentences(spark, data_dir))
 
 
-def context_tagged_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leading terms of both platforms, picked by a tagger trained beforehand on the hand-tagged sentences."""
-    with TableStore.fresh(spark).draft() as draft:
-        trained = tagger.Tagger.train(draft, tagger.usable_sentences(_sentences(spark, data_dir)))
+def context_tagged_word_cloud(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """The leading terms of both platforms, picked by the tagger saved in `models_dir`.
+
+    No weights come with the library, so without that folder a tagger is first trained on the hand-tagged sentences.
+    """
+    if not models_dir:
+        with TableStore.fresh(spark).draft() as draft:
+            tagger.Tagger.train(draft, tagger.usable_sentences(_sentences(spark, data_dir)))
+        models_dir = draft.root
+    trained = tagger.Tagger.load(TableStore(spark, models_dir))
     comments = spread(keyword_filter(read_table(spark, data_dir, "forum_comments")), "row_no")
     posts = spread(read_table(spark, data_dir, "microblog_posts"), "row_no")
     return leading_terms(trained, comments, posts, WordLists(spark, data_dir))
 
 
+def annotate_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a tagger and a sentiment model, then store each microblog post with the tags and label they give."""
+    lists, comments = WordLists(spark, data_dir), read_table(spark, data_dir, "forum_comments")
+    sentences = tagger.usable_sentences(_sentences(spark, data_dir)).where("fold = 'train'")
+    with TableStore.fresh(spark).draft() as draft:
+        train_classifier = partial(classifier.train_and_save, draft, comments, lists.lexicon, CUTOFF)
+        in_parallel(spark, [partial(tagger.Tagger.train, draft, sentences), train_classifier])
+    posts = spread(read_table(spark, data_dir, "microblog_posts"), "row_no")
+    return TableStore.fresh(spark).save(ANNOTATED_POSTS, annotate(TableStore(spark, draft.root), posts, lists))
+
+
 def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of the comments on microplastics in water, and each comment's mix of them."""
     lists = WordLists(spark, data_dir)

@@ -20,6 +20,8 @@ def save_model(draft: Draft, name: str, model: Model | None) -> None:
 
 
 def load_model(store: StoredTables, name: str, model_class: type[Loaded]) -> Loaded | None:
-    """The current model of this name, if there is one."""
-    folder = store.note(f"model/{name}")
+    """The current model of this name; None if its training had nothing to learn from."""
+    folder = store.note(f"model/{name}", default="")
+    if folder == "":
+        raise ValueError(f"No model {name!r} is stored under {store.root}; train one first.")
     return model_class.load(f"{store.root}/{folder}") if folder else None

@@ -25,7 +25,7 @@ _PLAUSIBLE_CELSIUS = (-5, 40)
 _DEEP_METRES = 50.0
 _SATURATED = 100.0
 # Neighbouring days are much alike, so an effect is only half believed when this many cases show it.
-_DOUBT_IN_CASES = 100
+DOUBT_IN_CASES = 100
 
 
 def daily_cases(readings: DataFrame) -> DataFrame:
@@ -52,14 +52,14 @@ def _features() -> Column:
     return array_to_vector(F.array(warmth, unknown, depth, warmth * depth, *season(F.col("reading_date"))))
 
 
-def train(cases: DataFrame) -> LinearRegressionModel | None:
+def train(cases: DataFrame, doubt: float = DOUBT_IN_CASES) -> LinearRegressionModel | None:
     """Ridge regression on the observed cases. Its normal equations take one pass over them."""
     observed = cases.where(filled("observed"))
     n_cases, spread = observed.agg(F.count("*"), F.stddev_pop("observed")).first()
     if not n_cases:
         return None
     # Spark divides the penalty by the spread of the labels.
-    regression = LinearRegression(labelCol="observed", solver="normal", regParam=spread * _DOUBT_IN_CASES / n_cases)
+    regression = LinearRegression(labelCol="observed", solver="normal", regParam=spread * doubt / n_cases)
     return regression.fit(observed.withColumn("features", _features()))
 
 
@@ -69,9 +69,11 @@ def _with_prediction(model: LinearRegressionModel | None, cases: DataFrame) -> D
     return model.transform(cases.withColumn("features", _features()))
 
 
-def waterbody_offsets(model: LinearRegressionModel | None, cases: DataFrame) -> DataFrame:
+def waterbody_offsets(
+    model: LinearRegressionModel | None, cases: DataFrame, doubt: float = DOUBT_IN_CASES
+) -> DataFrame:
     """By how much each waterbody's observed cases lie above what the model says for any water."""
-    offset = F.expr(f"sum(observed - prediction) / (count(*) + {_DOUBT_IN_CASES}) AS offset")
+    offset = F.expr(f"sum(observed - prediction) / (count(*) + {doubt}) AS offset")
     return _with_prediction(model, cases.where(filled("observed"))).groupBy("waterbody").agg(offset)
 
 

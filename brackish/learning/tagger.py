@@ -2,7 +2,8 @@
 
 Training is one aggregation: how often each tag goes with each clue, be it the word, one of its endings, or the ending
 of a neighbour. A word's own counts are smoothed with those of ever shorter endings (as in Brants, "TnT", 2000), and
-the neighbours then weigh in by naive Bayes. The model is a table, and tagging is a few joins against it.
+the neighbours then weigh in by naive Bayes. The model is two tables. That of the endings is small and is broadcast,
+as are the frequent words, so tagging shuffles no more than the rare words, once.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 
 from brackish.learning.evaluation import accuracies, evaluation_table
 from brackish.operators.costly import with_column_once
+from brackish.operators.joins import with_lookup
 from brackish.scratch import materialize
-from brackish.sources.store import Draft, StoredTables, TableStore
+from brackish.sources.store import Draft, Routed, StoredTables, TableStore
 
 MODEL = "word_tagger"
-CLUE_WEIGHTS = f"models/{MODEL}"
+WORD_WEIGHTS = f"models/{MODEL}_words"
+ENDING_WEIGHTS = f"models/{MODEL}_endings"
 
 # Every row of the model has one weight per tag.
 MAX_TAGS = 1000
@@ -83,17 +86,18 @@ def _clue_weights(sightings: DataFrame, tag_totals: Mapping[str, int]) -> DataFr
     weights = F.expr(f"transform(priors, (prior, i) -> if(clue IN {_NEIGHBOUR_CLUES}, {lift}, {chance})) AS weights")
     priors = F.lit([tag_totals[tag] / sum(tag_totals.values()) for tag in tags]).cast("array<double>")
     usual_tag = _leading_tag(tags, "seen.by_tag").alias("usual_tag")
-    return clues.withColumn("priors", priors).select("clue", "value", weights, usual_tag)
+    return clues.withColumn("priors", priors).select("clue", "value", weights, usual_tag, "seen.total")
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """`clues` has `(clue, value, weights, usual_tag)`, with a weight for each tag of `tag_totals` in order of name.
+    """Both tables have `(clue, value, weights, usual_tag, total)`, with a weight for each tag in order of name.
 
     For a word or an ending, a weight is the tag's chance. For a neighbour, it is the factor by which that changes.
     """
 
-    clues: DataFrame
+    words: DataFrame
+    endings: DataFrame
     tag_totals: Mapping[str, int]
 
     @classmethod
@@ -106,14 +110,16 @@ class Tagger:
         totals = dict(sightings.where("clue = 'ending_1'").groupBy("tag").sum("count").take(MAX_TAGS + 1))
         if len(totals) > MAX_TAGS:
             raise ValueError(f"A tagger can tell at most {MAX_TAGS} word classes apart.")
-        draft.replace(CLUE_WEIGHTS, _clue_weights(sightings, totals))
-        draft.set_note(CLUE_WEIGHTS, totals)
+        weights = _clue_weights(sightings, totals)
+        routed = weights.withColumn("table_no", F.expr("int(clue != 'word')"))
+        draft.replace_routed(Routed(routed, dict.fromkeys((WORD_WEIGHTS, ENDING_WEIGHTS), weights.columns)))
+        draft.set_note(WORD_WEIGHTS, totals)
         return cls.load(draft)
 
     @classmethod
     def load(cls, store: StoredTables) -> Tagger:
         """The tagger that was last trained into a store."""
-        return cls(store.read(CLUE_WEIGHTS), store.note(CLUE_WEIGHTS))
+        return cls(store.read(WORD_WEIGHTS), store.read(ENDING_WEIGHTS), store.note(WORD_WEIGHTS))
 
     def tag(self, sentences: DataFrame, *kept: Column | str) -> DataFrame:
         """One row per word of `words`: the `kept` columns, `word_no`, `word`, and two tags.
@@ -122,9 +128,14 @@ class Tagger:
         the word's most frequent one in training, the first by name among equals, and null for an unseen word.
         """
         words = _words_with_clues(sentences)
-        for clue in (*_OWN_CLUES, *_NEIGHBOUR_CLUES):
-            known = self.clues.where(F.col("clue") == clue).drop("clue")
-            words = words.join(known.toDF(clue, f"{clue}_weights", f"{clue}_tag"), clue, "left")
+        # The word comes first, so that the rows are still narrow if some have to be shuffled. The other columns of a
+        # sentence are picked before that, so that its arrays don't travel with each word.
+        clues = ["word", *_ENDINGS, *_NEIGHBOUR_CLUES]
+        kept_names = words.select(*kept).columns
+        words = words.select(*kept, "word_no", *clues)
+        for clue in clues:
+            known = (self.words if clue == "word" else self.endings).where(F.col("clue") == clue).drop("clue")
+            words = with_lookup(words, known.toDF(clue, f"{clue}_weights", f"{clue}_tag", "total"), [clue], "total")
         words = words.withColumn("own_weights", F.coalesce(*(f"{clue}_weights" for clue in reversed(_OWN_CLUES))))
         tags = sorted(self.tag_totals)
         scores = ", ".join(
@@ -134,7 +145,7 @@ class Tagger:
         )
         scored = with_column_once(words, "scores", F.expr(f"cast(array({scores}) AS array<double>)"))
         predicted = _leading_tag(tags, "scores").alias("predicted")
-        return scored.select(*kept, "word_no", "word", predicted, F.col("word_tag").alias("usual_tag"))
+        return scored.select(*kept_names, "word_no", "word", predicted, F.col("word_tag").alias("usual_tag"))
 
 
 def backtest(store: TableStore, sentences: DataFrame) -> DataFrame:

@@ -1,21 +1,21 @@
-"""The themes of a set of comments, by online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
+"""The themes of a set of comments, by latent Dirichlet allocation over all their words.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+Every word of every post is divided among the themes. An iteration divides it anew, by what the post's other words and
+the word's other uses say (Asuncion et al., "On Smoothing and Inference for Topic Models", 2009, where it is CVB0).
+Those divisions and the word-by-theme weights are tables, so neither the posts nor the vocabulary are limited.
+"""
+
+from collections.abc import Sequence
 
-from brackish.operators.sizes import spread
-from brackish.scratch import materialize_measured
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-# The model holds a weight for every theme and word, so it knows only so many of the most widely used words.
-VOCABULARY_SIZE = 2**16
-# A word in more than this share of the posts, such as a search keyword, would lead every theme alike.
-MAX_POST_SHARE = 0.1
+from brackish.operators.joins import with_lookup
+from brackish.scratch import materialize, materialize_measured
 
-_UPDATES = 20
-_LEAST_POSTS_PER_UPDATE = 2000
+# How many words of each theme a post is granted beforehand, and how many uses of each word a theme.
+POST_PRIOR, WORD_PRIOR = 0.1, 0.01
+MAX_ITERATIONS = 200
 
 
 def word_bags(posts: DataFrame, tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -24,34 +24,78 @@ def word_bags(posts: DataFrame, tokens: DataFrame, stop_words: DataFrame) -> Dat
     return posts.select("row_no").join(bags, "row_no", "left").withColumn("words", F.coalesce("words", F.array()))
 
 
-def _telling_words(bags: DataFrame, n_posts: int) -> list[str]:
-    usage = bags.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = usage.where(F.col("count") <= max(MAX_POST_SHARE * n_posts, 1))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-
-
-def theme_mixes(bags: DataFrame, themes: int = 6, leading_words: int = 8, seed: int = 1) -> DataFrame:
+def theme_mixes(
+    bags: DataFrame, themes: int = 6, leading_words: int = 8, tolerance: float = 0.02, seed: int = 1
+) -> DataFrame:
     """One row per post and `theme`, with the theme's `leading_words` and its `share` of the post.
 
-    A post's shares add up to one; a post without known words has equal ones. Without any telling word there are no
-    themes, and so no rows.
+    A post's shares add up to one; a post without words has equal ones. Training ends when an iteration moves the words
+    by less than `tolerance` times their distance from an even division, or else after `MAX_ITERATIONS`.
     """
-    bags, totals = materialize_measured(bags, "word-bags", n_posts=F.count("*"))
-    vocabulary = _telling_words(bags, totals["n_posts"])
-    if not vocabulary:
-        return bags.limit(0).selectExpr("row_no", "1 AS theme", "words AS leading_words", "1D AS share")
-
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(spread(bags, "row_no"))
-    # The updates add up to at least two passes over the posts.
-    batch_share = min(1.0, max(2 / _UPDATES, _LEAST_POSTS_PER_UPDATE / totals["n_posts"]))
-    model = LDA(k=themes, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0).fit(counted)
-
-    described = sorted(model.describeTopics(leading_words).collect())
-    names = F.lit([[vocabulary[index] for index in theme.termIndices] for theme in described])
-    mixes = model.transform(counted).select("row_no", vector_to_array("topicDistribution").alias("mix"))
-    return mixes.select("*", F.posexplode_outer("mix").alias("index", "share")).select(
+    names = [f"theme_{number}" for number in range(themes)]
+    bags = materialize(bags, "word-bags")
+    uses = bags.selectExpr("row_no", "explode(words) AS word").groupBy("row_no", "word").agg(F.count("*").alias("n"))
+    drawn = F.pmod(F.xxhash64("word", F.lit(seed)), F.lit(themes))
+    uses = materialize(uses.withColumns({name: (drawn == at).cast("double") for at, name in enumerate(names)}), "uses")
+    for _ in range(MAX_ITERATIONS):
+        uses, step = _divide_anew(uses, names)
+        if not step["moved"] or step["moved"] <= tolerance * step["uneven"]:
+            break
+
+    sums = [F.zeroifnull(F.sum(F.col("n") * F.col(name))) + POST_PRIOR for name in names]
+    mixes = bags.select("row_no").join(uses, "row_no", "left").groupBy("row_no")
+    mixes = mixes.agg(F.array(*sums).alias("mix"), (F.zeroifnull(F.sum("n")) + themes * POST_PRIOR).alias("total"))
+    leaders = F.lit(_leading_words(uses, names, leading_words)).cast("array<array<string>>")
+    return mixes.select("row_no", "total", F.posexplode("mix")).select(
         "row_no",
-        (F.col("index") + 1).alias("theme"),
-        F.get(names, "index").alias("leading_words"),
-        F.when(F.array_max("mix") > 0, F.col("share")).otherwise(1 / themes).alias("share"),
+        (F.col("pos") + 1).alias("theme"),
+        F.get(leaders, "pos").alias("leading_words"),
+        (F.col("col") / F.col("total")).alias("share"),
+    )
+
+
+def _word_weights(uses: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict]:
+    """Each word's `n_uses` and how many of them each theme has, with the same for all words and their number."""
+    weights = uses.groupBy("word").agg(
+        F.sum("n").alias("n_uses"), *(F.expr(f"sum(n * {name}) AS word_{name}") for name in names)
     )
+    totals = {column: F.zeroifnull(F.sum(column)) for column in weights.columns[1:]}
+    return materialize_measured(weights, "word-weights", n_words=F.count("*"), **totals)
+
+
+def _divide_anew(uses: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict]:
+    """One iteration, and how far it `moved` the words and how `uneven` it left them."""
+    weights, totals = _word_weights(uses, names)
+    in_post = {f"post_{name}": F.expr(f"sum(n * {name}) OVER (PARTITION BY row_no)") for name in names}
+    odds = {
+        f"odds_{name}": F.expr(f"(post_{name} - {name} + {POST_PRIOR}) * (word_{name} - {name} + {WORD_PRIOR})")
+        / (totals[f"word_{name}"] + totals["n_words"] * WORD_PRIOR - F.col(name))
+        for name in names
+    }
+    divided = (
+        with_lookup(uses, weights, ["word"], "n_uses")
+        .withColumns(in_post)
+        .withColumns(odds)
+        .withColumn("odds", F.expr(" + ".join(odds)))
+        .selectExpr(
+            "row_no",
+            "word",
+            "n",
+            *(f"odds_{name} / odds AS {name}" for name in names),
+            f"{' + '.join(f'abs(odds_{name} / odds - {name})' for name in names)} AS moved",
+        )
+    )
+    uneven = " + ".join(f"abs({name} - 1 / {len(names)})" for name in names)
+    return materialize_measured(divided, "uses", moved=F.expr("sum(n * moved)"), uneven=F.expr(f"sum(n * ({uneven}))"))
+
+
+def _leading_words(uses: DataFrame, names: Sequence[str], n_words: int) -> list[list[str]]:
+    """Each theme's words by their uses times the logarithm of their lift, so a word that all themes use leads none."""
+    weights, totals = _word_weights(uses, names)
+    shares = F.lit([totals[f"word_{name}"] / max(totals["n_uses"], 1) for name in names])
+    by_theme = weights.select("word", "n_uses", F.posexplode(F.array(weights.columns[2:])).alias("theme", "weight"))
+    lift = F.try_divide("weight", F.col("n_uses") * F.get(shares, "theme"))
+    most_telling = Window.partitionBy("theme").orderBy(F.desc(F.col("weight") * F.log(lift)), "word")
+    leading = by_theme.withColumn("rank", F.row_number().over(most_telling)).where(F.col("rank") <= n_words)
+    ranked = sorted(leading.select("rank", "theme", "word").collect())
+    return [[row.word for row in ranked if row.theme == theme] for theme in range(len(names))]

@@ -5,7 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brackish.learning import classifier, forecast, language_model, saturation, tagger
+from brackish.learning import classifier, forecast, language_model, queries, saturation, tagger
+from brackish.learning.annotation import ANNOTATED_POSTS, annotate
 from brackish.learning.evaluation import evaluation_table
 from brackish.social.wordlists import WordLists
 from brackish.sources.store import TableStore
@@ -13,6 +14,7 @@ from brackish.sources.tables import read_table
 
 MODELS = (forecast.MODEL, saturation.MODEL, classifier.MODEL, language_model.MODEL, tagger.MODEL)
 OUTLOOK = "reports/bloom_outlook"
+TAGGED_TERMS = "reports/tagged_terms"
 
 
 def train(spark: SparkSession, name: str, data_dir: str, output_dir: str, cutoff: date) -> DataFrame:
@@ -43,3 +45,23 @@ def bloom_outlook(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
     store = TableStore(spark, output_dir)
     outlook = store.save(OUTLOOK, forecast.outlook(store, read_table(spark, data_dir, "readings")))
     return outlook.orderBy("probability", ascending=False)
+
+
+def annotate_posts(
+    spark: SparkSession, models_dir: str, posts_path: str, word_lists_dir: str, output_dir: str
+) -> DataFrame:
+    """Store a Parquet table of `(row_no, description)` with word classes and a label from the saved models."""
+    posts, lists = spark.read.parquet(posts_path), WordLists(spark, word_lists_dir)
+    return TableStore(spark, output_dir).save(ANNOTATED_POSTS, annotate(TableStore(spark, models_dir), posts, lists))
+
+
+def label_comments(spark: SparkSession, models_dir: str, data_dir: str, output_dir: str) -> DataFrame:
+    """Store a data folder's comments with the saved language model's labels beside the rule-based ones."""
+    labelled = queries.pretrained_model_sentiment(spark, data_dir, models_dir)
+    return TableStore(spark, output_dir).save(language_model.MODEL_LABELS, labelled)
+
+
+def tagged_terms(spark: SparkSession, models_dir: str, data_dir: str, output_dir: str) -> DataFrame:
+    """Store the leading nouns and adjectives of a data folder's comments and posts, as the saved tagger picks them."""
+    terms = queries.context_tagged_word_cloud(spark, data_dir, models_dir)
+    return TableStore(spark, output_dir).save(TAGGED_TERMS, terms)
