@@ -19,6 +19,9 @@ from brackish.plain_sql import plain_sql
 from brackish.sources.tables import SCHEMAS, table_path
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# With these, every table counts as too large to broadcast, to deal out or to read in one task, as on a large cluster.
+AS_IF_HUGE = {**NO_AUTOMATIC_BROADCAST, "spark.sql.files.maxPartitionBytes": "4k"}
 
 
 def data_folder(scale: str) -> str:

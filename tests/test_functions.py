@@ -58,7 +58,17 @@ EMOJI = EmojiSet({"👍": "up", "👍🏽": "up_tan", "1️⃣": "key_$1", "🌊
 def test_text_function_gives_the_known_result_and_keeps_null(spark, function, cases):
     *results, of_null = evaluate(spark, function, [*cases, None])
     assert results == list(cases.values())
-    assert not of_null
+    assert of_null is None
+
+
+def test_lower_case_ignores_the_locale_of_the_jvm(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert evaluate(spark, text.lowercase, ["PLASTIC é"]) == ["plastic é"]
+    finally:
+        locale.setDefault(usual)
 
 
 def test_long_texts_neither_overflow_the_stack_nor_take_quadratic_time(spark):

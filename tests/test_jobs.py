@@ -15,7 +15,7 @@ from brackish.plans.steps import run_steps
 from brackish.sources.store import TableStore
 from brackish.sources.tables import read_table, table_path
 from brackish.streaming.readings import RAISED_ALERTS
-from brackish.warehouse.corrections import CURRENT_VALUES
+from brackish.warehouse.corrections import CURRENT_VALUES, OUTCOMES
 from brackish.warehouse.layers import QUARANTINE, SOURCE_READINGS
 from tests.awkward import csv_field
 from tests.support import assert_matches_sql, assert_same_rows, column, duck, frame, oxygen, rows_of
@@ -84,6 +84,24 @@ def test_resent_files_correct_the_current_values(spark, store, tmp_path):
     assert column(corrected.read(water_quality.REJECTED_CORRECTIONS), "line") == ["bad"]
 
 
+def test_readings_added_after_a_correction_can_be_corrected_too(spark, tmp_path):
+    def files(name: str, **values: int) -> str:
+        lines = (",".join(map(csv_field, oxygen(value, station=station))) for station, value in values.items())
+        return write_files({1: "\n".join(["header", *lines])}, tmp_path / name)
+
+    output = str(tmp_path / "output")
+    water_quality.run(spark, files("first", A=5), output)
+    water_quality.correct_readings(spark, files("resent", A=95), output)
+    water_quality.add_deliveries(spark, files("later", B=50, C=50), output)
+    water_quality.correct_readings(spark, files("resent later", B=60), output)
+
+    store, values = TableStore(spark, output), [("A", 95), ("B", 60), ("C", 50)]
+    assert rows_of(store.read(OUTCOMES).select("old_value", "new_value", "outcome")) == [(50, 60, "updated")]
+    assert_same_rows(CURRENT_VALUES.read(store).select("station", "value"), values)
+    assert_same_rows(water_quality.query_views(spark, output, "SELECT st_name, mes_value FROM snapshot"), values)
+    assert water_quality.query_views(spark, output, "FROM alert_locations").isEmpty()
+
+
 def test_a_saved_forecast_model_gives_one_outlook_per_station(spark, store, awkward_dir):
     with pytest.raises(ValueError, match="train one first"):
         main(["outlook", awkward_dir, store.root])
@@ -104,9 +122,13 @@ def test_the_social_study_reads_export_files_and_is_not_repeated(spark, tmp_path
     assert {social_text.COLUMN_PROFILE, social_text.MATCH_COUNTS} <= set(TableStore(spark, arguments[-1]).names())
 
 
-def test_posts_can_be_read_from_csv(spark, tmp_path):
-    (tmp_path / "posts.csv").write_text('user.name,description\na,"two\nlines"\nb,NA\n')
-    assert_same_rows(social_text.read_posts(spark, str(tmp_path / "posts.csv")), [(1, "two\nlines"), (2, None)])
+def test_posts_can_be_read_from_a_folder_of_csv_files(store, tmp_path):
+    (folder := tmp_path / "posts").mkdir()
+    (folder / "2020.csv").write_text('user.name,description\na,"two\nlines"\nb,NA\n')
+    (folder / "2021.csv").write_text("description\nthree\n")
+    with store.draft() as draft:
+        posts = sorted(social_text.read_posts(draft, str(folder)).collect())
+    assert [post.description for post in posts] == ["two\nlines", None, "three"]
 
 
 def test_a_rerun_of_the_roster_job_replaces_its_text_manifest(spark, tmp_path, awkward_dir):

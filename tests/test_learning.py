@@ -13,8 +13,10 @@ from brackish.learning import classifier, forecast, language_model, queries, reg
 from brackish.learning.evaluation import evaluation_table
 from brackish.learning.queries import CUTOFF
 from brackish.learning.tagged_terms import leading_terms
+from brackish.operators import joins
+from brackish.session import session_settings
 from brackish.social.wordlists import WordLists
-from tests.support import assert_same_rows, frame, oxygen, reading, rows_of
+from tests.support import AS_IF_HUGE, assert_same_rows, executed_plan, frame, oxygen, reading, rows_of
 
 DAYS = [datetime(2021, 1, 1) + timedelta(days=number) for number in range(550)]
 ODD_READINGS = [oxygen(None), oxygen(1, timestamp=None), oxygen(1, station=None), oxygen(1, units="PSU")]
@@ -136,6 +138,19 @@ def test_the_tagger_gets_unseen_and_ambiguous_words_right(spark, store):
     assert tuple(evaluation(store, tagger)) == (5, 1.0, 0.6)
 
 
+def test_tagging_shuffles_only_rare_words_and_only_once(spark, store, monkeypatch):
+    with store.draft() as draft:
+        sentences = tagger.usable_sentences(frame(spark, SENTENCES, "words array<string>, tags array<string>"))
+        rare = spark.range(9000).selectExpr("array(md5(string(id)) || 'ful') AS words", "array('ADJ') AS tags")
+        trained = tagger.Tagger.train(draft, sentences.union(rare))
+    expected = rows_of(trained.tag(sentences))
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", 100_000)
+    monkeypatch.setattr(joins, "MAX_FREQUENT_ENTRIES", 1000)
+    with session_settings(spark, AS_IF_HUGE):
+        assert executed_plan(tagged := trained.tag(sentences)).count("SortMergeJoin") == 1
+    assert_same_rows(tagged, expected)
+
+
 def test_a_word_counts_as_a_term_only_where_it_is_used_as_a_noun(spark, store, awkward_dir):
     with store.draft() as draft:
         sentences = frame(spark, SENTENCES, "words array<string>, tags array<string>")
@@ -159,3 +174,16 @@ def test_planted_themes_are_recovered(spark):
     assert sorted(mixes.pop(-1)) == [(0.5, "a"), (0.5, "b")]
     assert [sum(share for share, _ in mix) for mix in mixes.values()] == pytest.approx([1] * 400)
     assert Counter((n % 2, max(mix)[1]) for n, mix in mixes.items()) == {(0, "a"): 200, (1, "b"): 200}
+
+
+def test_a_post_of_rare_words_gets_its_theme_however_large_the_vocabulary(spark):
+    def words(theme: str, numbers) -> list[str]:
+        return [f"{theme}{number}" for number in numbers]
+
+    # Each post has its theme's thirty common words, and twelve that occur nowhere else but in the last two posts.
+    bags = [(n, words("ab"[n % 2], [*range(30), *range(30 + 12 * n, 42 + 12 * n)])) for n in range(5600)]
+    bags += [(-2 + odd, words("ab"[odd], range(60_030 + 12 * odd, 67_000, 240))) for odd in (0, 1)]
+    assert len({word for _, bag in bags for word in bag}) > 2**16
+    mixes = topics.theme_mixes(frame(spark, bags, "row_no int, words array<string>"), themes=2)
+    found = mixes.where("row_no < 0 AND share > 0.9").selectExpr("row_no", "left(leading_words[0], 1)")
+    assert_same_rows(found, [(-2, "a"), (-1, "b")])

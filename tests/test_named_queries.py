@@ -7,22 +7,10 @@ import pytest
 from brackish.catalog import named_queries
 from brackish.plain_sql import has_plain_sql
 from brackish.session import session_settings
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql
 
 QUERIES = named_queries()
 
-# With these, tables that grow count as too large to broadcast or to deal out, as they would on a large cluster.
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "4k"}
-SIZE_DEPENDENT = [
-    "cascade_delete",
-    "snapshot_waterbody_lookup",
-    "reading_corrections_upsert",
-    "repeated_readings",
-    "hypoxia_episodes",
-    "terms_by_sentiment",
-    "roster_accounts",
-]
-
 
 @pytest.fixture(scope="module")
 def row_counts(request, spark, sample_dir, awkward_dir, empty_dir):
@@ -48,7 +36,7 @@ def test_query_equals_its_plain_sql(request, row_counts, name, tables):
 
 
 @pytest.mark.parametrize(("tables", "settings"), [pytest.param("awkward", AS_IF_HUGE, id="as if huge")])
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+@pytest.mark.parametrize("name", list(filter(has_plain_sql, QUERIES)))
 def test_plans_for_huge_tables_give_the_same_result(request, row_counts, name, tables, settings):
     assert row_counts[request.node.name].result() > 0
 

@@ -5,10 +5,11 @@ import re
 from brackish.monitoring import queries as monitoring
 from brackish.session import session_settings
 from brackish.social import queries as social
-from brackish.social import wordlists
-from tests.support import executed_plan
-
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+from brackish.social import mood, wordlists
+from brackish.sources.tables import read_table
+from brackish.warehouse import queries as warehouse
+from brackish.warehouse.staging import transformed_layer
+from tests.support import AS_IF_HUGE, NO_AUTOMATIC_BROADCAST, executed_plan
 
 
 def test_the_bay_comparison_is_one_filtered_scan_without_a_join(spark, awkward_dir):
@@ -34,3 +35,30 @@ def test_word_lists_are_broadcast_only_while_they_are_small(spark, awkward_dir,
 def test_copies_of_a_comment_id_are_dropped_before_the_shuffle(spark, awkward_dir):
     plan = executed_plan(social.community_sentiment_trend(spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+def test_scoring_neither_sorts_words_nor_carries_the_text_with_them(spark, awkward_dir):
+    comments = mood.latest_comments(read_table(spark, awkward_dir, "forum_comments"))
+    plan = executed_plan(mood.score_comments(comments, wordlists.WordLists(spark, awkward_dir)))
+    assert "SortAggregate" not in plan and not re.search(r"Aggregate.*body", plan)
+
+
+def test_a_preview_reads_only_the_ranges_that_it_shows(spark, awkward_dir):
+    scans = re.findall(r"PushedFilters: (.*), ReadSchema", executed_plan(social.comment_preview(spark, awkward_dir)))
+    assert len(scans) == 2 and all("LessThanOrEqual(row_no" in pushed for pushed in scans)
+
+
+def test_staging_and_quarantining_share_one_scan(spark, awkward_dir):
+    plan = executed_plan(transformed_layer(read_table(spark, awkward_dir, "readings")).rows)
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_wide_readings_meet_their_dimensions_in_one_join(spark, awkward_dir):
+    with session_settings(spark, AS_IF_HUGE):
+        node = warehouse.wide_readings(spark, awkward_dir)._jdf.queryExecution().optimizedPlan()
+    above_facts = []
+    while node.children().size():
+        above_facts.append(node.nodeName())
+        children = map(node.children().apply, range(node.children().size()))
+        node = next(child for child in children if "timestamp" in child.output().toString())
+    assert above_facts.count("Join") == 1

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from brackish.plain_sql import plain_sql
-from brackish.social import exports, queries, terms, words
+from brackish.social import exports, mood, queries, terms, words
 from brackish.social.sentiment import opinion_words, score_sentiment
 from brackish.social.wordlists import WordLists
 from tests.support import assert_same_rows, column, duck, frame, rows_of
@@ -54,6 +54,14 @@ def test_scores_of_emphatic_balanced_empty_and_missing_texts(spark, lists):
     assert {row[1]: row[2:] for row in rows_of(scored)} == cases
 
 
+def test_unlisted_words_lean_the_way_of_the_comments_that_use_them(spark, lists):
+    bodies = ["good clear clear sea", "good clear and", "bad murky sea", "bad murky", "neutral murky"]
+    comments = frame(spark, [(n, str(n), None, None, body, None) for n, body in enumerate(bodies)], "forum_comments")
+    # Half of all uses are positive, so two uses that are both positive lie 1 / sqrt(2 / 4) standard errors above.
+    expected = [("clear", 0, 2, math.sqrt(2)), ("sea", 1, 1, 0.0), ("murky", 2, 0, -math.sqrt(2))]
+    assert_same_rows(mood.unlisted_word_leanings(comments, lists), expected)
+
+
 def test_a_plural_is_folded_only_into_a_singular_that_is_counted(spark, lists):
     tokens = words.content_tokens(posts_of(spark, ["nets nets gas ga 12 glass", "net nets glas swim s"]), lists.tags)
     expected = [("net", 4, 2), ("gas", 1, 1), ("glass", 1, 1), ("glas", 1, 1), ("s", 1, 1)]

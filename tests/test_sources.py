@@ -1,4 +1,5 @@
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from brackish.functions.csv import leaves_quote_open, split_records
 from brackish.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize
 from brackish.session import session_settings
-from brackish.sources.files import folder_fingerprint, read_inferred_csv, read_numbered_lines, read_typed_csv
+from brackish.sources.files import folder_fingerprint, read_numbered_lines, read_typed_csv
+from brackish.sources.headers import load_by_header
+from brackish.sources.inference import infer_folder, read_inferred_csv
 from brackish.sources.keyed import KeyedTable
 from brackish.sources.multiline import read_csv_records
-from brackish.sources.store import TableStore
-from tests.support import assert_same_rows, column, evaluate, frame, rows_of
+from brackish.sources.store import Routed, TableStore
+from tests.support import assert_same_rows, column, evaluate, executed_plan, frame, rows_of
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -62,11 +65,57 @@ def test_appending_keeps_stored_rows_and_refuses_other_columns(spark, store):
 @pytest.mark.parametrize(("version", "winner"), [(None, (1, 2)), ("version", (1, 9))])
 def test_upserts_replace_rows_by_key_before_and_after_compaction(spark, store, version, winner):
     table = KeyedTable("t", ["id"], version, max_folders=3)
-    for changes in ([(1, 1), (2, 1), (None, 1)], [(1, 9), (3, 1)], [], [(1, 2), (None, 2)]):
+    steps = [
+        ([(1, 1), (2, 1), (None, 1)], [(1, 1), (2, 1), (None, 1)]),
+        ([(1, 9), (3, 1)], [(1, 9), (2, 1), (3, 1), (None, 1)]),
+        ([], [(1, 9), (2, 1), (3, 1), (None, 1)]),
+        ([(1, 2), (None, 2)], [winner, (2, 1), (3, 1), (None, 2)]),
+        ([(1, 2)], [winner, (2, 1), (3, 1), (None, 2)]),
+    ]
+    for changes, current in steps:
         with store.draft() as draft:
             table.upsert(draft, frame(spark, changes, "id int, version int"))
-    assert len(store.folders("t")) == 2
-    assert_same_rows(table.read(store), [winner, (2, 1), (3, 1), (None, 2)])
+        assert len(store.folders("t")) < 3
+        assert_same_rows(table.read(store), current)
+
+
+def test_small_upserts_neither_rewrite_nor_shuffle_a_large_table(spark, store):
+    table, bases = KeyedTable("t", ["id"], max_folders=3), set()
+    for number, n_rows in enumerate([50_000, 1, 1, 1]):
+        with store.draft() as draft:
+            table.upsert(draft, spark.range(n_rows).withColumn("upsert", F.lit(number)))
+        bases.add(store.folders("t")[0])
+    assert len(bases) == 1
+    assert_same_rows(table.read(store).groupBy("upsert").count(), [(0, 49_999), (3, 1)])
+    above_base, _ = executed_plan(table.read(store)).split(Path(bases.pop()).name)
+    assert not re.search("Exchange|Window", above_base)
+
+
+def test_rows_are_routed_to_several_tables_of_which_some_may_stay_empty(spark, store):
+    rows = spark.range(4).selectExpr("id", "-id AS negated", "int(id % 2) AS table_no")
+    with store.draft() as draft:
+        draft.replace_routed(Routed(rows, {"a/even": ["id"], "b/odd": ["negated"], "none": ["id"]}))
+    reopened = TableStore(spark, store.root)
+    assert [sorted(rows_of(reopened.read(name))) for name in reopened.names()] == [[(0,), (2,)], [(-3,), (-1,)], []]
+    assert reopened.unused_folders() == []
+
+
+def test_only_the_files_that_hold_a_changed_row_are_rewritten(spark, store):
+    store.save("t", spark.range(0, 40, numPartitions=4))
+    for gone in (3, 4):
+        with store.draft() as draft:
+            draft.rewrite_files("t", spark.range(gone, gone + 1), lambda rows: rows.where(F.col("id") != gone))
+    assert column(TableStore(spark, store.root).read("t"), "id") == [0, 1, 2, *range(5, 40)]
+    assert store.read_folders("t", store.folders("t")[-1:]).count() == 8
+
+
+def test_skipped_files_are_not_opened(spark, tmp_path):
+    # Deliberately corrupted for the test: opening this file would fail.
+    (tmp_path / "loaded one.gz").write_text("not gzip")
+    loaded = frame(spark, [(f"file:{tmp_path}/loaded one.gz",)], "file_id string")
+    assert read_numbered_lines(spark, str(tmp_path), skipped=loaded).isEmpty()
+    (tmp_path / "new one.txt").write_text("a")
+    assert column(read_numbered_lines(spark, str(tmp_path), skipped=loaded), "line") == ["a"]
 
 
 def test_lines_are_numbered_in_order_when_a_file_is_read_in_many_splits(spark, tmp_path):
@@ -92,8 +141,30 @@ def test_typed_csv_tells_empty_text_from_null_and_fails_on_a_bad_value(spark, tm
 def test_inferred_csv_reads_text_over_several_lines(spark, tmp_path):
     (tmp_path / "a.csv").write_text('community.name,votes\n"two\nlines",1\nNA,NA\n"",2\n')
     table = read_inferred_csv(spark, str(tmp_path))
-    assert table.dtypes == [("community_name", "string"), ("votes", "int")]
-    assert rows_of(table) == [("two\nlines", 1), (None, None), (None, 2)]
+    assert table.dtypes == [("community_name", "string"), ("votes", "bigint")]
+    assert_same_rows(table, [("two\nlines", 1), (None, None), (None, 2)])
+
+
+def test_each_file_gets_its_own_columns_and_types(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('n,x,"",t\n+1,9223372036854775808,NA,1\n"-2",2,,1e3\ntoo,few\n')
+    (tmp_path / "b.csv").write_text("n\n")
+    (tmp_path / "c.csv").write_text('"never closed\n1\n')
+    columns = [(1, "n", "bigint", 2, 2), (2, "x", "double", 2, 2), (3, "", None, 2, 0), (4, "t", "string", 2, 2)]
+    assert rows_of(infer_folder(spark, str(tmp_path)).drop("file_id")) == [*columns, (1, "n", None, 0, 0)]
+
+
+def test_columns_are_picked_by_header_from_a_file_that_is_read_in_many_splits(spark, store, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    records = "".join(f'"line\r\n""{number}""","x,y",{number},other\r\n' for number in range(500))
+    (inbox / "long.csv").write_bytes(f'"body",extra,id,id\r\n{records}too,few\r\n"open'.encode())
+    (inbox / "plain.csv").write_text('id,body\nNA,5" of rain')
+    (inbox / "lacking.csv").write_text("id,text\n1,a")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}), store.draft() as draft:
+        assert spark.read.text(str(inbox / "long.csv")).rdd.getNumPartitions() > 5
+        loaded = load_by_header(draft, str(inbox), {"id": "key", "body": "text"}, "loaded", "bad/records")
+    expected = [(str(number), f'line\r\n"{number}"') for number in range(500)]
+    assert_same_rows(loaded.select("key", "text"), [*expected, (None, '5" of rain')])
+    assert column(store.read("bad/records"), "fault") == ["field_count", "missing_column", "quoting"]
 
 
 def test_the_fingerprint_changes_only_with_the_files(spark, tmp_path):

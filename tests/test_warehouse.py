@@ -13,6 +13,7 @@ from brackish.sources.store import TableStore
 from brackish.warehouse import alerts, build, corrections, incremental, layers, maintenance, snapshot, views
 from brackish.warehouse.batch import Batch
 from brackish.warehouse.layers import read_warehouse
+from brackish.warehouse.recalibration import UNMATCHED, correct_warehouse
 from brackish.warehouse.staging import store_staged
 from tests.awkward import csv_field
 from tests.support import assert_same_rows, column, frame, oxygen, reading, rows_of
@@ -99,6 +100,35 @@ def test_an_increment_keeps_stored_rows_and_loads_each_file_once(spark, warehous
     assert column(warehouse.read(layers.REJECTED_LINES), "file_id") == [2]
 
 
+def test_an_increment_audits_its_own_rows_and_not_the_stored_facts(spark, warehouse, monkeypatch):
+    facts = layers.destination("measurement")
+    warehouse.save(facts, warehouse.read(facts).withColumn("u_id_fk", F.col("u_id_fk") + 100))
+    published(warehouse, incremental.append_files, delivery(spark, {1: [reading()]}))
+
+    sound = incremental.measurement_rows
+    orphaned = F.col("dpt_id_fk") + 100
+    monkeypatch.setattr(incremental, "measurement_rows", lambda *given: sound(*given).withColumn("dpt_id_fk", orphaned))
+    with pytest.raises(IntegrityError, match="^depth has 0 null, 0 repeated and 1 missing keys$"):
+        published(warehouse, incremental.append_files, delivery(spark, {2: [reading()]}))
+
+
+def test_corrections_keep_ids_and_raise_revise_and_withdraw_flags(spark, warehouse):
+    def flags_after(value: str) -> tuple:
+        resent = frame(spark, [oxygen(value), oxygen(1, timestamp=None), oxygen(1, depth=9)], "readings")
+        changes = published(warehouse, correct_warehouse, resent.selectExpr("*", "1 AS file_id", "2 AS line_no"))
+        tables = read_warehouse(warehouse)
+        stored = (dict(rows_of(tables[name].select("ind_id", "ind_value_p"))) for name in ("indicant", "alert"))
+        return rows_of(changes.select("indicator_change", "alert_change")), *stored
+
+    identities = rows_of(read_warehouse(warehouse)["measurement"].drop("mes_value"))
+    assert flags_after("20") == ([("raised", "raised")], {1: 27, 3: 20}, {2: 27, 4: 20})
+    assert flags_after("20.004") == ([], {1: 27, 3: 20}, {2: 27, 4: 20})
+    assert flags_after("50") == ([("revised", "withdrawn")], {1: 27, 3: 50}, {2: 27})
+    assert flags_after("10") == ([("revised", "raised")], {1: 27, 3: 10}, {2: 27, 5: 10})
+    assert_same_rows(read_warehouse(warehouse)["measurement"].drop("mes_value"), identities)
+    assert warehouse.read(UNMATCHED).count() == 2
+
+
 def test_appended_indicators_get_unused_ids_and_one_load_time(spark, warehouse):
     stored = rows_of(warehouse.read(layers.destination("indicant")))
     batch = frame(spark, [("7.125", 1), ("6", 1)], "ind_value_p string, lc_id_fk int")
