@@ -57,13 +57,7 @@ def nearest_neighbours(
     non-finite component, or if its length isn't the commonest among `vectors`. A repeated id counts once, with one
     of its vectors. Without vectors or queries, the result is empty.
     """
-    vectors, queries = (
-        rows.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & has_direction())
-        for rows in (vectors, queries)
-    )
-    lengths = vectors.groupBy(F.size("embedding").alias("dimension")).count()
-    dimension, n_vectors = lengths.orderBy(F.desc("count"), "dimension").first() or (0, 0)
-    vectors, queries = (rows.where(F.size("embedding") == dimension) for rows in (vectors, queries))
+    vectors, queries, dimension, n_vectors = _taking_part(vectors, queries)
     if not (n_queries := queries.count()):
         return vectors.sparkSession.createDataFrame([], RESULT)
 
@@ -80,16 +74,41 @@ def nearest_neighbours(
     probing = _route(queries, centroids, n_probes, n_shards).withColumn("side", F.lit(GUEST))
     members = materialize(filed.union(probing), "inverted-file").withColumn("load", F.lit(1))
 
-    ends = range(settings.block_columns, dimension + settings.block_columns, settings.block_columns)
-    tests = [
-        (slice(end - settings.block_columns, end), critical_share(end, dimension, settings.significance)) for end in ends
-    ]
+    blocks = [slice(start, start + settings.block_columns) for start in range(0, dimension, settings.block_columns)]
+    tests = [(block, critical_share(block.stop, dimension, settings.significance)) for block in blocks]
     search = partial(_search_tile, k, random_rotation(dimension, settings.seed), tests)
     found = map_tiles(assign_tiles(members, slice_rows), search, "query_id long, vec_id long, score double")
     once_each = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return _top(once_each, k).select("query_id", "rank", "vec_id", "score")
 
 
+def measure_recall(
+    vectors: DataFrame, queries: DataFrame, found: DataFrame, k: int = 5, sample_queries: int = 256, seed: int = 1
+) -> float | None:
+    """The share of true neighbours that a search has `found`, by brute force for a sample of its queries.
+
+    The seed should differ from the search's own, so that the sample isn't the one that it was calibrated on.
+    """
+    vectors, queries, _, _ = _taking_part(vectors, queries)
+    if not (n_queries := queries.count()):
+        return None
+    trial = _sample(queries, n_queries, sample_queries, seed)
+    query_id = F.get(F.lit(trial["vec_id"].to_numpy()), F.col("query_id").cast("int")).alias("query_id")
+    true = _true_neighbours(vectors, trial, k).select(query_id, "vec_id")
+    return true.join(found, ["query_id", "vec_id"], "left").selectExpr("avg(int(rank IS NOT NULL))").first()[0]
+
+
+def _taking_part(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+    """The usable rows of both tables, their dimension, and the number of usable vectors."""
+    vectors, queries = (
+        rows.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & has_direction())
+        for rows in (vectors, queries)
+    )
+    lengths = vectors.groupBy(F.size("embedding").alias("dimension")).count()
+    dimension, n_vectors = lengths.orderBy(F.desc("count"), "dimension").first() or (0, 0)
+    return *(rows.where(F.size("embedding") == dimension) for rows in (vectors, queries)), dimension, n_vectors
+
+
 def _top(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
@@ -128,8 +147,8 @@ def fit_centroids(units: np.ndarray, n_lists: int) -> np.ndarray:
     return centroids[np.unique(_nearest_lists(units, centroids, 1))]
 
 
-def _probes_needed(vectors: DataFrame, trial: pa.RecordBatch, centroids: np.ndarray, k: int, recall: float) -> int:
-    """Find the trial queries' true neighbours among all vectors, and see how many lists it takes to reach them."""
+def _true_neighbours(vectors: DataFrame, trial: pa.RecordBatch, k: int) -> DataFrame:
+    """The k nearest of all vectors for each of a few queries, whose position is the `query_id`."""
     ids, units = trial["vec_id"].to_numpy(), _units(trial)
 
     def brute_force(batches: Batches) -> Batches:
@@ -141,10 +160,15 @@ def _probes_needed(vectors: DataFrame, trial: pa.RecordBatch, centroids: np.ndar
             yield found.append_column("score", pa.array(cosines[owners, best])).filter(cosines[owners, best] > -np.inf)
 
     schema = f"{vectors.schema.toNullable().toDDL()}, query_id long, score double"
-    if not len(true := _top(vectors.mapInArrow(brute_force, schema), k).toArrow()):
+    return _top(vectors.mapInArrow(brute_force, schema), k)
+
+
+def _probes_needed(vectors: DataFrame, trial: pa.RecordBatch, centroids: np.ndarray, k: int, recall: float) -> int:
+    """How many lists the trial queries must probe to reach this share of their true neighbours."""
+    if not len(true := _true_neighbours(vectors, trial, k).toArrow()):
         return len(centroids)
     true = true.combine_chunks().to_batches()[0]
-    turn_of_list = np.argsort(_nearest_lists(units, centroids, len(centroids)), axis=1)
+    turn_of_list = np.argsort(_nearest_lists(_units(trial), centroids, len(centroids)), axis=1)
     turns = turn_of_list[true["query_id"].to_numpy(), _nearest_lists(_units(true), centroids, 1)[:, 0]]
     return int(np.quantile(turns, recall, method="higher")) + 1
 

@@ -9,7 +9,7 @@ from brackish.llm import queries
 from brackish.llm.dimension_scan import DimensionScan, critical_share, random_rotation
 from brackish.llm.embedding_dedup import embedding_components
 from brackish.llm.lattice import NEIGHBOURS, LatticeHash, nearest_lattice_points
-from brackish.llm.neighbours import SearchSettings, nearest_neighbours
+from brackish.llm.neighbours import SearchSettings, measure_recall, nearest_neighbours
 from brackish.llm.vectors import unit_rows
 from brackish.session import session_settings
 from tests.llm.support import NO_BROADCASTS, SMALL_BATCHES, brute_force_links, sample_rows, table
@@ -33,7 +33,8 @@ def true_components(rows: list[tuple]) -> list[tuple]:
     return [(row[0], n_links, component, row[0] == component) for row, (n_links, component) in zip(rows, links)]
 
 
-def assert_good_neighbours(found: list[tuple], rows: list[tuple], every: int) -> None:
+def assert_good_neighbours(found: list[tuple], rows: list[tuple], every: int) -> float:
+    """Returns the recall."""
     cosines, places, hits = cosines_of(rows), {row[0]: place for place, row in enumerate(rows)}, []
     for query in (vec_id for vec_id in places if vec_id % every == 0):
         scores = {vec_id: cosines[places[query], place] for vec_id, place in places.items() if vec_id != query}
@@ -44,6 +45,7 @@ def assert_good_neighbours(found: list[tuple], rows: list[tuple], every: int) ->
         true = sorted(scores, key=lambda vec_id: (-scores[vec_id], vec_id))[:5]
         hits += [vec_id in true for _, vec_id, _ in own]
     assert len(hits) == len(found) and np.mean(hits) >= 0.9
+    return np.mean(hits)
 
 
 def test_decoding_finds_the_nearest_point_of_the_lattice():
@@ -130,4 +132,6 @@ def test_empty_tables_give_empty_results(spark):
 def test_the_sample_embeddings_equal_brute_force(spark, sample_dir):
     rows = sample_rows(sample_dir, "embeddings")
     assert_same_rows(queries.embedding_duplicates(spark, sample_dir), true_components(rows))
-    assert_good_neighbours(rows_of(queries.embedding_neighbours(spark, sample_dir)), rows, every=50)
+    embeddings, found = table(spark, rows, "embeddings"), queries.embedding_neighbours(spark, sample_dir)
+    recall = assert_good_neighbours(rows_of(found), rows, every=50)
+    assert measure_recall(embeddings, embeddings.where("vec_id % 50 = 0"), found) == pytest.approx(recall)
