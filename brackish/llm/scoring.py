@@ -44,7 +44,7 @@ def score_documents(
     docs: DataFrame, architecture: Architecture = Architecture(), tokenizer_file: str | None = None
 ) -> DataFrame:
     """Both scores: `(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, n_subwords)`."""
-    modelled = attention_scores(docs, architecture, tokenizer_file).repartition("document")
+    modelled = attention_scores(docs, architecture, tokenizer_file)
     once_each = modelled.groupBy("document").agg(*(F.max(name).alias(name) for name in ("score", "n_subwords")))
     both = unigram_scores(docs).join(once_each, "document")
     return both.select("document.doc_id", *both.columns[1:])
