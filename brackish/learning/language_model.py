@@ -34,7 +34,7 @@ MODEL_LABELS = "sentiment/model_labels"
 
 _PAIR = ["before", "word"]
 # Sightings added to both the seen and the expected count, so that a rare word or pair says little.
-WORD_SMOOTHING, PAIR_SMOOTHING = 5, 10
+WORD_SMOOTHING, PAIR_SMOOTHING = 20, 10
 
 
 def _word_pairs(texts: DataFrame, *kept: str) -> DataFrame:

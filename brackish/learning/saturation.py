@@ -1,6 +1,7 @@
 """Estimating a day's oxygen saturation from temperature, depth, season and waterbody, where it isn't logged."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -13,6 +14,7 @@ from brackish.functions.oxygen import OXYGEN, PERCENT_SATURATION, TEMPERATURE
 from brackish.functions.times import date_of, season
 from brackish.learning.evaluation import evaluation_table, squared_errors
 from brackish.learning.registry import save_model
+from brackish.parallel import in_parallel
 from brackish.scratch import materialize
 from brackish.sources.store import TableStore
 
@@ -24,8 +26,9 @@ _PLAUSIBLE_CELSIUS = (-5, 40)
 # Water below this depth is treated alike, which also keeps a mistyped depth from bending the fit.
 _DEEP_METRES = 50.0
 _SATURATED = 100.0
-# Neighbouring days are much alike, so an effect is only half believed when this many cases show it.
-DOUBT_IN_CASES = 100
+# Neighbouring days are much alike, so an effect is only half believed when `doubt` cases show it. These are tried.
+DOUBTS = (10, 100, 1000)
+_VALIDATION_SHARE = 0.25
 
 
 def daily_cases(readings: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def _features() -> Column:
     return array_to_vector(F.array(warmth, unknown, depth, warmth * depth, *season(F.col("reading_date"))))
 
 
-def train(cases: DataFrame, doubt: float = DOUBT_IN_CASES) -> LinearRegressionModel | None:
+def train(cases: DataFrame, doubt: float) -> LinearRegressionModel | None:
     """Ridge regression on the observed cases. Its normal equations take one pass over them."""
     observed = cases.where(filled("observed"))
     n_cases, spread = observed.agg(F.count("*"), F.stddev_pop("observed")).first()
@@ -69,9 +72,7 @@ def _with_prediction(model: LinearRegressionModel | None, cases: DataFrame) -> D
     return model.transform(cases.withColumn("features", _features()))
 
 
-def waterbody_offsets(
-    model: LinearRegressionModel | None, cases: DataFrame, doubt: float = DOUBT_IN_CASES
-) -> DataFrame:
+def waterbody_offsets(model: LinearRegressionModel | None, cases: DataFrame, doubt: float) -> DataFrame:
     """By how much each waterbody's observed cases lie above what the model says for any water."""
     offset = F.expr(f"sum(observed - prediction) / (count(*) + {doubt}) AS offset")
     return _with_prediction(model, cases.where(filled("observed"))).groupBy("waterbody").agg(offset)
@@ -84,14 +85,29 @@ def predict(model: LinearRegressionModel | None, offsets: DataFrame, cases: Data
     return predicted.select(*cases.drop("temperature").columns, estimate)
 
 
+def choose_doubt(cases: DataFrame) -> float:
+    """The one of `DOUBTS` with which the older observed cases best estimate the latest quarter of them."""
+    observed, day = cases.where(filled("observed")), F.unix_date("reading_date")
+    split = observed.agg(F.percentile(day, 1 - _VALIDATION_SHARE)).first()[0]
+    older, latest = observed.where(day < split), observed.where(day >= split)
+
+    def error(doubt: float) -> float:
+        model = train(older, doubt)
+        estimates = predict(model, waterbody_offsets(model, older, doubt), latest)
+        return estimates.selectExpr("zeroifnull(avg(pow(estimate - observed, 2)))").first()[0]
+
+    return min(zip(in_parallel(cases.sparkSession, [partial(error, doubt) for doubt in DOUBTS]), DOUBTS))[1]
+
+
 def backtest(store: TableStore, readings: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the days before `cutoff`, store the model and its evaluation, and estimate all later cases."""
     cases = materialize(daily_cases(readings), "daily-cases")
     earlier = cases.where(F.col("reading_date") < cutoff)
-    model = train(earlier)
+    doubt = choose_doubt(earlier)
+    model = train(earlier, doubt)
     with store.draft() as draft:
         save_model(draft, MODEL, model)
-        offsets = draft.replace(WATERBODY_OFFSETS, waterbody_offsets(model, earlier))
+        offsets = draft.replace(WATERBODY_OFFSETS, waterbody_offsets(model, earlier, doubt))
         estimates = predict(model, offsets, cases.where(F.col("reading_date") >= cutoff))
         draft.replace(evaluation_table(MODEL), squared_errors(estimates, earlier, F.col("observed"), F.col("estimate")))
     return estimates

@@ -5,6 +5,7 @@ the word's other uses say (Asuncion et al., "On Smoothing and Inference for Topi
 Those divisions and the word-by-theme weights are tables, so neither the posts nor the vocabulary are limited.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,8 @@ from brackish.scratch import materialize, materialize_measured
 
 # How many words of each theme a post is granted beforehand, and how many uses of each word a theme.
 POST_PRIOR, WORD_PRIOR = 0.1, 0.01
+# Before themes emerge, the words also move little, but ever more. So several calm iterations in a row are asked for.
+CALM_ITERATIONS = 5
 MAX_ITERATIONS = 200
 
 
@@ -25,21 +28,24 @@ def word_bags(posts: DataFrame, tokens: DataFrame, stop_words: DataFrame) -> Dat
 
 
 def theme_mixes(
-    bags: DataFrame, themes: int = 6, leading_words: int = 8, tolerance: float = 0.02, seed: int = 1
+    bags: DataFrame, themes: int = 6, leading_words: int = 8, tolerance: float = 0.05, seed: int = 1
 ) -> DataFrame:
     """One row per post and `theme`, with the theme's `leading_words` and its `share` of the post.
 
-    A post's shares add up to one; a post without words has equal ones. Training ends when an iteration moves the words
-    by less than `tolerance` times their distance from an even division, or else after `MAX_ITERATIONS`.
+    A post's shares add up to one; a post without words has equal ones. Training ends once it has calmed down: when the
+    words move ever less, and by less than `tolerance` times their distance from an even division.
     """
     names = [f"theme_{number}" for number in range(themes)]
     bags = materialize(bags, "word-bags")
     uses = bags.selectExpr("row_no", "explode(words) AS word").groupBy("row_no", "word").agg(F.count("*").alias("n"))
-    drawn = F.pmod(F.xxhash64("word", F.lit(seed)), F.lit(themes))
+    # Drawing a theme for each whole word, or each whole post, would start next to a false resting point.
+    drawn = F.pmod(F.xxhash64("row_no", "word", F.lit(seed)), F.lit(themes))
     uses = materialize(uses.withColumns({name: (drawn == at).cast("double") for at, name in enumerate(names)}), "uses")
+    moved, n_calm = math.inf, 0
     for _ in range(MAX_ITERATIONS):
         uses, step = _divide_anew(uses, names)
-        if not step["moved"] or step["moved"] <= tolerance * step["uneven"]:
+        n_calm = n_calm + 1 if step["moved"] <= min(moved, tolerance * step["uneven"]) else 0
+        if not (moved := step["moved"]) or n_calm == CALM_ITERATIONS:
             break
 
     sums = [F.zeroifnull(F.sum(F.col("n") * F.col(name))) + POST_PRIOR for name in names]
@@ -86,7 +92,8 @@ def _divide_anew(uses: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict
         )
     )
     uneven = " + ".join(f"abs({name} - 1 / {len(names)})" for name in names)
-    return materialize_measured(divided, "uses", moved=F.expr("sum(n * moved)"), uneven=F.expr(f"sum(n * ({uneven}))"))
+    moved, uneven = (F.expr(f"zeroifnull(sum(n * ({distance})))") for distance in ("moved", uneven))
+    return materialize_measured(divided, "uses", moved=moved, uneven=uneven)
 
 
 def _leading_words(uses: DataFrame, names: Sequence[str], n_words: int) -> list[list[str]]:
