@@ -102,5 +102,6 @@ def sum_over_partitions(df: DataFrame, kernel: Callable[[Batches], np.ndarray],
     def subtotal(batches: Batches) -> Batches:
         return as_row(total(vector.as_py() for batch in batches for vector in batch["vector"]))
 
-    partial = df.mapInArrow(lambda batches: as_row(kernel(batches)), "vector binary")
-    return total(row.vector for row in partial.repartition(SUMMING_TASKS).mapInArrow(subtotal, partial.schema).collect())
+    vectors = df.mapInArrow(lambda batches: as_row(kernel(batches)), "vector binary")
+    subtotals = vectors.repartition(SUMMING_TASKS).mapInArrow(subtotal, vectors.schema)
+    return total(row.vector for row in subtotals.collect())

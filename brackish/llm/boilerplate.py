@@ -52,9 +52,9 @@ def remove_boilerplate(
     """Remove from documents `(doc_id, text, ...)` every line that occurs on at least `min_sites` sites.
 
     Returns every row with all its columns, the shortened `text`, and the number of removed lines in `count_column`.
-    Lines end at a line feed and compare without the blanks, tabs and carriage returns around them. Blank lines
-    stay. A null text stays null, and a text of boilerplate alone becomes empty. Null is one site. Repeated rows and
-    null ids are cleaned like any other row.
+    Lines end at a line feed and compare without the blanks, tabs and carriage returns around them. Blank lines stay. A
+    null text stays null, and a text of boilerplate alone becomes empty. Null is one site. Repeated rows, null ids and
+    texts of any length are cleaned like all others. Further columns may have any names; an empty table stays empty.
     """
     occurrences = materialize(line_occurrences(docs, site), "lines")
     boilerplate = stored_lookup(widespread_lines(occurrences, min_sites, sketch_bits), "boilerplate")

@@ -53,7 +53,8 @@ def _shared_start(one: str, other: str) -> int:
 
 def _locate_text(template: Template, messages: Sequence[Message], at: int, formatted: str) -> tuple[int, int] | None:
     """Where the text of one message stands in the rendering of all; None if the template leaves it out."""
-    one, other = (template([*messages[:at], Message(messages[at].role, probe), *messages[at + 1 :]]) for probe in _PROBES)
+    stand_ins = (Message(messages[at].role, probe) for probe in _PROBES)
+    one, other = (template([*messages[:at], stand_in, *messages[at + 1 :]]) for stand_in in stand_ins)
     if one == other:
         return None
     start = min(_shared_start(one, other), _shared_start(one, formatted))
@@ -96,7 +97,8 @@ def format_conversations(
     repeated numbers bring more rows than that. Parts sort by `part`, and most conversations are a single one.
 
     Rows go by `turn`, null last, and then by role and text. A null role or text is empty. Repeated rows are separate
-    turns, and rows with a null `conv_id` are one conversation.
+    turns, and rows with a null `conv_id` are one conversation. No text is cut, and further columns are ignored.
+    Without rows, the result is empty.
     """
 
     def format_parts(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -34,7 +34,8 @@ def embedding_components(
 
     Vectors are compared if they have the same length and the same value, not null, in the column `within`. One that
     is null, zero or has a null or non-finite component links with nothing. Rows with a null id are left out. Every
-    other row gets a result, and repeated rows link with each other. Copies are recognised by 64-bit hashes.
+    other row gets a result, and repeated rows link with each other. Further columns are ignored, and an empty table
+    gives no rows. Copies are recognised by 64-bit hashes.
     """
     scope = F.col(within) if within else F.lit(0)
     group = F.xxhash64(scope, F.size("embedding"))

@@ -60,7 +60,8 @@ def jaccard_components(
 
     Words end at ASCII white space, and A to Z count as lower case. A text of fewer than `n_words` words is one shingle.
     A null text, or one without words, has none and links with nothing. Rows with a null id are left out. Every other
-    row gets a result, and repeated rows link with each other. Shingles and sets are told apart by 64-bit hashes.
+    row gets a result, and repeated rows link with each other. Texts count whole, further columns are ignored, and an
+    empty table gives no rows. Shingles and sets are told apart by 64-bit hashes.
     """
     ratio = as_ratio(threshold)
     texts = spread_documents(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL"))

@@ -52,7 +52,7 @@ class LanguageIdentifier:
         """Add or replace `lang_pred` and `score`, its probability; only `text` has a bearing on them.
 
         A text that is null or has no letter gets `und` and 0, as do all texts if no language was learned. Ties go to
-        the language that sorts first. Every row is kept, also if repeated.
+        the language that sorts first. Every row is kept, also if repeated, with further columns of any name.
         """
         verdict = unused_name(docs, "verdict")
         judged = spread_documents(docs).withColumn(verdict, self._verdict())

@@ -57,7 +57,7 @@ class LatticeHash:
     _tables: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def _table(self, table: int, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The projection, the factors of a linear hash of cells, and what each step to a neighbour adds to that hash."""
+        """The projection, the factors of a linear hash of cells, and what a step to each neighbour adds to it."""
         if (table, dimension) not in self._tables:
             random = np.random.default_rng([self.seed, table, dimension])
             scale = self.jitter / max(math.sqrt(2 - 2 * self.threshold), 1e-3)

@@ -6,7 +6,8 @@ their target shares, so the mix can simply be cut off at the budget.
 
 Odd rows: a null source is a source like any other. Rows with the same source and id, null included, are one document
 of their summed size and are drawn together. A document without words is never drawn. An empty corpus gives an empty
-mix. The result depends on the rows and the seed, not on their order or partitioning.
+mix. No document is cut, however long, and further columns may have any names. Ties go by source and id, so the result
+depends on the rows and the seed, not on their order or partitioning.
 """
 
 import math

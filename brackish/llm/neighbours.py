@@ -55,7 +55,7 @@ def nearest_neighbours(
     Both tables are `(vec_id, embedding)`, and a query is not matched with its own id. `score` is the exact cosine, and
     ties go to the smaller id. Rows take no part if their id is null, if their vector is null, zero or has a null or
     non-finite component, or if its length isn't the commonest among `vectors`. A repeated id counts once, with one
-    of its vectors. Without vectors or queries, the result is empty.
+    of its vectors. Further columns are ignored. Without vectors or queries, the result is empty.
     """
     vectors, queries, dimension, n_vectors = _taking_part(vectors, queries)
     if not (n_queries := queries.count()):

@@ -30,7 +30,7 @@ def cut_pieces(
 
     A document is its ids followed by `end_id`, so a null or empty text is that id alone. One that exceeds the capacity
     is cut into full pieces and a rest. `ids` holds little-endian unsigned 32-bit integers. Every row is a document,
-    also if it is repeated or has a null id.
+    also if it is repeated or has a null id. Further columns are ignored, and an empty table has no pieces.
     """
     encode = shared_encoder(docs.sparkSession, tokenizer_definition(tokenizer_file))
 

@@ -3,6 +3,8 @@
 The scorers take `(doc_id, text, held_out)`, learn from every row whose `held_out` is not true, and score every
 whole text. A to Z count as lower case, a null text as empty, and each text ends with an end token. Every row counts
 and gets a score, also if it is repeated or has a null id. With nothing to learn from, all tokens are equally likely.
+Further columns are ignored, and an empty table gives no scores.
+
 A single scorer's result has `document`, a key of id and text.
 """
 

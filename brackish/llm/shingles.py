@@ -77,7 +77,8 @@ class SparseRows(NamedTuple):
             entry_columns = np.repeat(step, one.heights[step])
             repeats = other.heights[entry_columns]
             cells = np.repeat(one.rows_in(step), repeats) * len(right) + other.rows_in(entry_columns)
-            product += np.bincount(cells, np.repeat(weights[entry_columns], repeats), product.size).reshape(-1, len(right))
+            sums = np.bincount(cells, np.repeat(weights[entry_columns], repeats), product.size)
+            product += sums.reshape(product.shape)
         return product.astype(np.int64)
 
     def _by_column(self, rows: np.ndarray, columns: np.ndarray, n_columns: int) -> "_SparseColumns":

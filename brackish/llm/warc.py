@@ -55,7 +55,8 @@ def write_archives(
 
     The payload is the html in UTF-8, or empty for null. Among equal payloads of at least `min_revisit_bytes`, the page
     with the smallest id is a response, and the others are revisits that refer to it. Rows that repeat that id, or have
-    a null id, are responses too. Characters that a URI may not hold are percent-encoded, and a null url is `about:blank`.
+    a null id, are responses too. Characters that a URI may not hold are percent-encoded, and a null url becomes
+    `about:blank`. Pages of any length are stored whole, further columns are ignored, and no pages give no archive.
 
     Each task writes one archive and names it when it is complete, so a second attempt replaces the first.
     """
@@ -86,7 +87,9 @@ def write_archives(
 
 
 def _resolve(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(location, safe="/:@"))
+    """The file system and path for one of Hadoop's locations, which aren't escaped and call S3 's3a'."""
+    scheme, _, rest = quote(location, safe="/:@").partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
 def _write_archive(folder: str, date: str, pages: Iterator[tuple]) -> Iterator[tuple]:

@@ -16,7 +16,7 @@ _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 
 class Record(NamedTuple):
-    """A gzip member at `offset`, `length` bytes long. Header names are in lower case. `fault` is null if it is sound."""
+    """A gzip member at `offset`, `length` bytes long. Header names are in lower case. A sound one has no `fault`."""
 
     offset: int
     length: int

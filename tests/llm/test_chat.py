@@ -12,7 +12,8 @@ from brackish.llm.chat_templates import CONTROL_STRINGS, Message, bracket_templa
 from tests.llm.support import sample_rows, table
 from tests.support import assert_same_rows
 
-TEXTS = strategies.lists(strategies.sampled_from([*CONTROL_STRINGS, *"\\[<ab\n🌊", "INST]", "/s>"]), max_size=8).map("".join)
+FRAGMENTS = [*CONTROL_STRINGS, *"\\[<ab\n🌊", "INST]", "/s>"]
+TEXTS = strategies.lists(strategies.sampled_from(FRAGMENTS), max_size=8).map("".join)
 MESSAGES = strategies.builds(Message, strategies.sampled_from(["system", "user", "assistant"]) | TEXTS, TEXTS)
 DIALOGUE = [Message("system", "Be brief"), Message("user", " user "), Message("assistant", "(hm) a")] * 2
 

@@ -47,7 +47,8 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark, id
     docs = table(spark, [document(None, text, lang="wrong") for text, _ in cases], "documents")
     predicted = identifier.predict(docs)
     assert identifier.languages == ("down", "ru", "up")
-    assert_same_rows(predicted.select("text", "lang_pred", *CLASHING_NAMES), [(*case, *CLASHING_NAMES) for case in cases])
+    assert_same_rows(predicted.select("text", "lang_pred"), cases)
+    assert_same_rows(predicted.drop("lang_pred", "score"), docs)
     assert all(row.score == 0 if row.lang_pred == "und" else 0.8 < row.score <= 1 for row in predicted.collect())
 
 

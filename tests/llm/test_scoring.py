@@ -24,7 +24,8 @@ def model():
     """Random weights in double precision, and more ids than slots."""
     rng = np.random.default_rng(5)
     start = untrained_model(Architecture(width=6, key_width=3, window=7, stride=4, branching=4), np.arange(N_IDS))
-    return replace(start, parameters={name: rng.normal(0, 0.7, value.shape) for name, value in start.parameters.items()})
+    weights = {name: rng.normal(0, 0.7, value.shape) for name, value in start.parameters.items()}
+    return replace(start, parameters=weights)
 
 
 def log_probability(model, ids) -> float:

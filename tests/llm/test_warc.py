@@ -7,8 +7,9 @@ import io
 import random
 
 import pytest
+from pyspark import TaskContext
 
-from brackish.llm import queries
+from brackish.llm import queries, warc
 from brackish.llm.audits import page_digests
 from brackish.llm.warc import read_archives, write_archives
 from brackish.llm.warc_records import read_records, record_member
@@ -79,11 +80,26 @@ def test_odd_pages_come_back_byte_for_byte(spark, tmp_path, min_revisit_bytes, s
     found = records.collect()
     payloads = {row.headers["warc-record-id"]: row.payload for row in found}
     assert long_page.encode() in payloads.values()
-    assert {payloads[row.headers["warc-refers-to"]] for row in found if "warc-profile" in row.headers} <= {b"<p>hot", b""}
+    revisited = {payloads[row.headers["warc-refers-to"]] for row in found if row.headers["warc-type"] == "revisit"}
+    assert revisited - {b""} == {b"<p>hot"}
     with pytest.raises(FileExistsError):
         write_archives(table(spark, rows, "pages"), folder)
 
 
+def test_a_task_that_fails_after_writing_its_archive_leaves_no_second_one(spark, tmp_path, monkeypatch):
+    write_archive = warc._write_archive
+
+    def failing_once(*arguments):
+        yield from write_archive(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    monkeypatch.setattr(warc, "_write_archive", failing_once)
+    rows, folder = [(page_id, None, f"page {page_id % 5}") for page_id in range(20)], str(tmp_path / "archives")
+    write_archives(table(spark, rows, "pages").repartition(2), folder)
+    assert_same_rows(page_digests(read_archives(spark, folder)), expected_digests(rows))
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_archives(table(spark, [], "pages"), str(tmp_path / "archives")).isEmpty()
     assert read_archives(spark, str(tmp_path / "archives")).isEmpty()
