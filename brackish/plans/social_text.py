@@ -23,12 +23,17 @@ REJECTED_POSTS = "rejected/post_records"
 
 
 def run(
-    spark: SparkSession, exports_dir: str, posts_path: str, word_lists_dir: str, output_dir: str, by_header: bool = False
+    spark: SparkSession,
+    exports_dir: str,
+    posts_path: str,
+    word_lists_dir: str,
+    output_dir: str,
+    by_header: bool = False,
 ) -> DataFrame:
     """Study the CSV exports under `exports_dir` and the posts at `posts_path`, and return the findings.
 
     The exports have the usual five columns, or with `by_header` any that include id, community.name and body. The posts
-    are a Parquet table, or CSV files with a `description`. Run again on unchanged files, it carries on where it stopped.
+    are Parquet, or CSV files with a `description`. Run again on unchanged files, it carries on where it stopped.
     """
 
     def load(draft: Draft) -> DataFrame:
@@ -51,7 +56,7 @@ def read_posts(draft: Draft, path: str) -> DataFrame:
 def process(
     store: TableStore, load_comments: Step, posts_of: Step, lists: WordLists, input_version: str | None = None
 ) -> DataFrame:
-    """The study itself. `load_comments` stores the comments and `posts_of` gives the posts, if they are still needed."""
+    """The study itself. `load_comments` stores the comments and `posts_of` gives the posts, if still needed."""
     steps = {"load": load_comments, "analyse": lambda draft: _analyse(draft, posts_of(draft), lists)}
     run_steps(store, "social_text", steps, input_version)
     return findings(store)

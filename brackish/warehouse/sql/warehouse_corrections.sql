@@ -17,6 +17,6 @@ WITH corrections AS (
 SELECT * EXCLUDE (low, hypoxic),
     if(old_value <= low, if(new_value <= low, 'revised', 'withdrawn'), if(new_value <= low, 'raised', 'none'))
         AS indicator_change,
-    if(old_value <= hypoxic, if(new_value <= hypoxic, 'revised', 'withdrawn'), if(new_value <= hypoxic, 'raised', 'none'))
-        AS alert_change
+    if(old_value <= hypoxic, if(new_value <= hypoxic, 'revised', 'withdrawn'),
+        if(new_value <= hypoxic, 'raised', 'none')) AS alert_change
 FROM changed
