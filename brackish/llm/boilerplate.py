@@ -38,6 +38,8 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int =
     estimates = occurrences.groupBy("line").agg(estimate.alias("sites"))
     estimates = materialize(estimates.where(sites >= min_sites - doubt), "line-spread")
     doubtful = occurrences.join(estimates.where(sites < min_sites + doubt), "line", "left_semi")
+    # Spark would not split a hot line in the join if a grouping by line came right after it.
+    doubtful = materialize(doubtful.select("line", "site"), "doubtful-lines")
     counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites"))
     return estimates.where(sites >= min_sites + doubt).union(counted.where(sites >= min_sites)).select("line")
 
