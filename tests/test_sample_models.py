@@ -14,10 +14,14 @@ from brackish.learning.annotation import ANNOTATED_POSTS
 from brackish.learning.language_model import MODEL_LABELS
 from brackish.plain_sql import plain_sql
 from brackish.plans.models import TAGGED_TERMS
+from brackish.session import session_settings
 from brackish.social.sentiment import LABELS
 from brackish.sources.store import TableStore
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, duck, write_tables
+from tests.support import AS_IF_HUGE, assert_same_rows, duck, write_tables
+
+# The models' own tests use the plans for small tables, so these use the others.
+WITHOUT_SHORTCUTS = {**AS_IF_HUGE, "spark.sql.files.maxPartitionBytes": "128k"}
 
 DAILY_OXYGEN = """
     SELECT waterbody, station, timestamp::DATE AS day, bool_or(round(value, 2) <= if(units = 'mg/L', 3, 27)) AS alert
@@ -55,8 +59,9 @@ def results(request, spark, sample_dir):
     """The schema and rows of the query that each selected test names, started a few at a time."""
 
     def run(name: str) -> tuple[str, list]:
-        result = named_queries()[name](spark.newSession(), sample_dir)
-        return ", ".join(map(" ".join, result.dtypes)), result.collect()
+        with session_settings(session := spark.newSession(), WITHOUT_SHORTCUTS):
+            result = named_queries()[name](session, sample_dir)
+            return ", ".join(map(" ".join, result.dtypes)), result.collect()
 
     selected = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
     with ThreadPoolExecutor(4) as pool:

@@ -2,10 +2,19 @@
 
 from collections import Counter
 
+import pytest
+
 from brackish.plain_sql import plain_sql
+from brackish.session import session_settings
 from brackish.warehouse import queries
 from brackish.warehouse.model import VALUE_DIMENSIONS
-from tests.support import assert_matches_sql, assert_same_rows, column, duck
+from tests.support import AS_IF_HUGE, assert_matches_sql, assert_same_rows, column, duck
+
+
+@pytest.fixture(autouse=True, params=[{}, AS_IF_HUGE], ids=["as small", "as if huge"])
+def plan_settings(request, spark):
+    with session_settings(spark, request.param):
+        yield
 
 
 def select(data_dir: str, columns: str, statement_name: str) -> list[tuple]:
