@@ -20,9 +20,10 @@ def split_period(period: Column) -> tuple[Column, Column]:
 
 
 def is_period(period: Column) -> Column:
-    """Whether the text is 'yyyy-MM-dd to yyyy-MM-dd' with two real dates, in either order."""
+    """Whether the text is 'yyyy-MM-dd to yyyy-MM-dd' with two real dates, in either order; null for null."""
     start, end = split_period(period)
-    return period.rlike(rf"^{_DATE} to {_DATE}\z") & start.isNotNull() & end.isNotNull()
+    well_spelled = period.rlike(rf"^{_DATE} to {_DATE}\z")
+    return F.when(period.isNotNull(), well_spelled & start.isNotNull() & end.isNotNull())
 
 
 def split_sensor(sensor: Column) -> tuple[Column, Column]:
