@@ -102,7 +102,7 @@ class AttentionModel:
         totals, tables = row_sums(self.log_shares[ids], offsets), self._tables()
         for windows in self.windows(ids, offsets):
             predicted = self._predict(self._attend(tables, windows.inputs).hidden, windows.targets)
-            by_level = np.log(predicted.odds.ravel()[predicted.chosen]) - np.log(predicted.totals)
+            by_level = np.log(predicted.odds.take(predicted.chosen)) - np.log(predicted.totals)
             texts = windows.texts[predicted.places // self.architecture.stride]
             totals += np.bincount(texts, by_level[::2] + by_level[1::2], len(totals))
         return totals
@@ -123,7 +123,7 @@ class AttentionModel:
         weights *= (1 / _last_axis_sums(weights))[..., None]
         hidden = weights @ values
         hidden += self.parameters["embedding"].take(own, axis=0)
-        hidden = np.tanh(hidden, out=hidden).reshape(-1, shape.width)
+        hidden = _tanh_in_place(hidden).reshape(-1, shape.width)
         # The first feature is constant, so that its output weights are the biases.
         hidden[:, 0] = 1
         return _Attended(queries, keys, values, weights, hidden)
@@ -150,7 +150,9 @@ class AttentionModel:
         attended = self._attend(tables, windows.inputs)
         by_output, by_hidden = self._output_gradients(attended.hidden, windows.targets)
 
-        by_mixed = (by_hidden * (1 - attended.hidden**2)).reshape(-1, shape.stride, shape.width)
+        slopes = np.square(attended.hidden, out=attended.hidden)
+        by_hidden *= np.subtract(1, slopes, out=slopes)
+        by_mixed = by_hidden.reshape(-1, shape.stride, shape.width)
         by_score = by_mixed @ attended.values.transpose(0, 2, 1)
         by_score -= _last_axis_sums(by_score * attended.weights)[..., None]
         by_score *= attended.weights
@@ -222,6 +224,15 @@ def untrained_model(architecture: Architecture, token_counts: np.ndarray, seed:
     )
 
 
+def _tanh_in_place(values: np.ndarray) -> np.ndarray:
+    """As 1 - 2 / (exp(2x) + 1), which numpy computes faster than `tanh`. An overflow rightly gives 1."""
+    values *= 2
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    return np.subtract(1, np.divide(2, values, out=values), out=values)
+
+
 def _last_axis_sums(values: np.ndarray) -> np.ndarray:
     """Over a short axis, a product with ones is several times as fast as `sum`."""
     return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])

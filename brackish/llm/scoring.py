@@ -1,11 +1,6 @@
-"""Scoring documents with language models that are learned from the corpus itself.
+"""Scoring documents with a self-attention language model that is trained on the corpus itself, and with word counts.
 
-The scorers take `(doc_id, text, held_out)`, learn from every row whose `held_out` is not true, and score every
-whole text. A to Z count as lower case, a null text as empty, and each text ends with an end token. Every row counts
-and gets a score, also if it is repeated or has a null id. With nothing to learn from, all tokens are equally likely.
-Further columns are ignored, and an empty table gives no scores.
-
-A single scorer's result has `document`, a key of id and text.
+The texts are read twice: to count the words, and to store each document's subword ids. Training and scoring read those.
 """
 
 import math
@@ -18,60 +13,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.llm.adam import Adam
-from brackish.llm.arrays import find_sorted, list_column, packed_column, packed_values, row_sums, run_offsets
+from brackish.llm.arrays import packed_column, packed_values
 from brackish.llm.attention import Architecture, AttentionModel, untrained_model
 from brackish.llm.batches import Batches, portions, sum_over_partitions
-from brackish.llm.frames import spread_documents, version_key
+from brackish.llm.frames import spread_documents
 from brackish.llm.subwords import shared_encoder, tokenizer_definition, vocabulary_size
-from brackish.llm.words import split_lowered
-from brackish.scratch import materialize, materialize_measured
+from brackish.llm.word_counts import BROADCAST_WORDS, WORD_SUMS, WordCounts, count_words
+from brackish.llm.words import split_words
+from brackish.scratch import materialize
 
 # One pass over the training documents in phases: each phase's share of them, its learning rate and its batch size.
 PHASES = ((1 / 16, 0.03, 128), (3 / 16, 0.02, 384), (3 / 4, 0.01, 640))
 # The average of many short descents learns less than that of a few long ones.
 MIN_TOKENS_PER_DESCENT = 2**21
-BROADCAST_WORDS = 2**20
-WORD_TALLY_SIZE = 2**21
 
 _FIXED_POINT = 2**20
-_ROW = "document struct<doc_id: long, text_hash: long>, held_out boolean"
-
-
-def _keyed_texts(docs: DataFrame) -> DataFrame:
-    texts = docs.selectExpr("cast(doc_id AS long) AS doc_id", "text", "coalesce(held_out, false) AS held_out")
-    return spread_documents(texts).select(version_key().alias("document"), "held_out", "text")
 
 
 def score_documents(
-    docs: DataFrame, architecture: Architecture = Architecture(), tokenizer_file: str | None = None
-) -> DataFrame:
-    """Both scores: `(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, n_subwords)`."""
-    modelled = attention_scores(docs, architecture, tokenizer_file)
-    once_each = modelled.groupBy("document").agg(*(F.max(name).alias(name) for name in ("score", "n_subwords")))
-    both = unigram_scores(docs).join(once_each, "document")
-    return both.select("document.doc_id", *both.columns[1:])
-
-
-def attention_scores(
-    docs: DataFrame, architecture: Architecture = Architecture(), tokenizer_file: str | None = None
+    docs: DataFrame,
+    architecture: Architecture = Architecture(),
+    tokenizer_file: str | None = None,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> DataFrame:
-    """`(document, held_out, n_subwords, score)`: each text's log10 probability under a self-attention model."""
-    encoded, n_ids = encode_documents(docs, tokenizer_file)
-    return score_encoded(encoded, train_attention(encoded.where("NOT held_out"), n_ids, architecture))
+    """Learn from every row `(doc_id, text, held_out)` whose `held_out` is not true, and score every whole text.
 
+    Returns `(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, n_subwords)`. `score` is the text's
+    log10 probability under the attention model, and `base_score` that under add-one word counts, as a baseline.
 
-def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> tuple[DataFrame, int]:
-    """Tokenize once and store `(document, held_out, ids)`. Also returns the number of ids, the last being the end."""
+    A to Z count as lower case, a null text as empty, and each text ends with an end token. Every row counts and gets a
+    score, also if it is repeated or has a null id. With nothing to learn from, all tokens are equally likely. Further
+    columns are ignored, and an empty table gives no scores.
+    """
+    texts = docs.selectExpr("cast(doc_id AS long) AS doc_id", "coalesce(held_out, false) AS held_out", "text")
+    texts = spread_documents(texts)
+    counts = count_words(texts.where("NOT held_out"), broadcast_words)
+    encoded, n_ids = encode_documents(texts, counts, tokenizer_file)
+    model = train_attention(encoded.where("NOT held_out"), n_ids, architecture)
+    scored = counts.with_base_scores(score_encoded(encoded.drop("rare_words"), model), encoded)
+    baseline = ["n_tokens", "n_known", "train_tokens", "base_score"]
+    return scored.select("doc_id", "held_out", *baseline, "score", "n_subwords")
+
+
+def encode_documents(texts: DataFrame, counts: WordCounts, tokenizer_file: str | None = None) -> tuple[DataFrame, int]:
+    """Store each text's `ids`, its `WORD_SUMS` and a `row` number. Also returns how many ids there are."""
     definition = tokenizer_definition(tokenizer_file)
-    encode, end_id = shared_encoder(docs.sparkSession, definition), vocabulary_size(definition)
+    encode, end_id = shared_encoder(texts.sparkSession, definition), vocabulary_size(definition)
+    word_sums = counts.shared_lookup()
 
     def tokenize(batches: Batches) -> Batches:
         for batch in portions(batches, "text"):
-            ids, offsets = encode(pc.ascii_lower(batch["text"]))
+            lowered = pc.ascii_lower(batch["text"])
+            ids, offsets = encode(lowered, words := split_words(lowered))
             ended = np.insert(ids.astype(_id_type(end_id + 1)), offsets[1:], end_id)
-            yield batch.drop_columns("text").append_column("ids", packed_column(ended, offsets + range(len(offsets))))
+            ids = packed_column(ended, offsets + np.arange(len(offsets)))
+            kept = {name: batch[name] for name in ("doc_id", "held_out")}
+            yield pa.record_batch({**kept, "ids": ids, **word_sums(words)})
 
-    return materialize(_keyed_texts(docs).mapInArrow(tokenize, f"{_ROW}, ids binary"), "subwords"), end_id + 1
+    encoded = texts.mapInArrow(tokenize, f"doc_id long, held_out boolean, ids binary, {WORD_SUMS}")
+    return materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "subwords"), end_id + 1
 
 
 def _id_type(n_ids: int) -> np.dtype:
@@ -91,7 +91,7 @@ def train_attention(encoded: DataFrame, n_ids: int, architecture: Architecture =
 
     token_counts = sum_over_partitions(encoded.select("ids"), count, n_ids)
     model = untrained_model(architecture, token_counts)
-    lot, start = F.pmod(F.xxhash64("document"), F.lit(2**20)) / 2**20, 0.0
+    lot, start = F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) / 2**20, 0.0
     for share, rate, batch_size in PHASES:
         n_tasks = max(1, int(share * token_counts.sum()) // MIN_TOKENS_PER_DESCENT)
         phase = encoded.where((lot >= start) & (lot < start + share)).select("ids").coalesce(n_tasks)
@@ -130,86 +130,5 @@ def score_encoded(encoded: DataFrame, model: AttentionModel) -> DataFrame:
             counted = batch.drop_columns("ids").append_column("n_subwords", pa.array(np.diff(offsets)))
             yield counted.append_column("score", pa.array(model.log_probabilities(ids, offsets) / math.log(10)))
 
-    return encoded.mapInArrow(score, f"{_ROW}, n_subwords long, score double")
-
-
-def unigram_scores(docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
-    """`(document, held_out, n_tokens, n_known, train_tokens, base_score)` under add-one word counts, as a baseline.
-
-    The `broadcast_words` most frequent words are looked up in place. The others are joined to the table of all counts;
-    being rare, they make few rows and no hot key. Words are told apart by 64-bit hashes.
-    """
-    texts = _keyed_texts(docs)
-    tallies = texts.where("NOT held_out").select("text").mapInArrow(_tally_words, "word long, count long")
-    counts, seen = materialize_measured(
-        tallies.groupBy("word").agg(F.sum("count").alias("count")),
-        "word-counts",
-        words=F.zeroifnull(F.sum("count")),
-        distinct=F.count("*"),
-    )
-    n_ends = docs.where("held_out IS NOT TRUE").count()
-    train_tokens, n_distinct = seen["words"] + n_ends, seen["distinct"] + bool(n_ends)
-
-    # No more than `broadcast_words` words can each make up more than that fraction of all.
-    frequent = F.col("count") > seen["words"] // broadcast_words
-    partial = materialize(_with_frequent_words(texts, counts.where(frequent)), "frequent-words")
-    rare = partial.select("row", F.explode("rare_words").alias("word")).join(counts.where(~frequent), "word")
-    rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.expr("sum(log10(count + 1)) AS rare_log_counts"))
-    n_tokens = F.col("n_words") + 1
-    log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts") + math.log10(n_ends + 1)
-    return partial.drop("rare_words").join(rare, "row", "left").select(
-        "document",
-        "held_out",
-        n_tokens.alias("n_tokens"),
-        (F.col("n_frequent") + F.zeroifnull("n_rare") + int(n_ends > 0)).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (log_counts - n_tokens * math.log10(train_tokens + n_distinct + 1)).alias("base_score"),
-    )
-
-
-def _tally_words(batches: Batches) -> Batches:
-    """Count words within a task, handing on the tally whenever it has grown to `WORD_TALLY_SIZE` words."""
-    hashes = counts = np.empty(0, np.int64)
-    for batch in portions(batches, "text"):
-        if len(hashes) >= WORD_TALLY_SIZE:
-            yield pa.record_batch({"word": hashes, "count": counts}).filter(counts > 0)
-            hashes = counts = np.empty(0, np.int64)
-        words = split_lowered(batch["text"])
-        hashes = np.concatenate([hashes, words.hashes()])
-        counts = np.concatenate([counts, np.bincount(words.codes, minlength=len(words.vocabulary))])
-        order = np.argsort(hashes, kind="stable")
-        runs = run_offsets(hashes[order])
-        hashes, counts = hashes[order[runs[:-1]]], row_sums(counts[order], runs)
-    yield pa.record_batch({"word": hashes, "count": counts}).filter(counts > 0)
-
-
-def _with_frequent_words(texts: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Each text's sums over the frequent words, the list of its other words, and a number for the row."""
-    table = frequent.toArrow().sort_by("word")
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (table["word"].to_numpy(), np.log10(table["count"].to_numpy() + 1))
-    )
-
-    def look_up(batches: Batches) -> Batches:
-        frequent_hashes, frequent_logs = shared.value
-        for batch in portions(batches, "text"):
-            words = split_lowered(batch["text"])
-            hashes = words.hashes()
-            found, positions = find_sorted(frequent_hashes, hashes)
-            log_counts = np.zeros(len(hashes))
-            log_counts[found] = frequent_logs[positions]
-            rare = np.flatnonzero(~found[words.codes])
-            rare_offsets = np.searchsorted(rare, words.offsets)
-            yield pa.record_batch(
-                {
-                    "document": batch["document"],
-                    "held_out": batch["held_out"],
-                    "n_words": np.diff(words.offsets),
-                    "n_frequent": np.diff(words.offsets - rare_offsets),
-                    "log_counts": row_sums(log_counts[words.codes], words.offsets),
-                    "rare_words": list_column(hashes[words.codes[rare]], rare_offsets),
-                }
-            )
-
-    schema = f"{_ROW}, n_words long, n_frequent long, log_counts double, rare_words array<long>"
-    return texts.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id())
+    kept = encoded.drop("ids").schema.toNullable().toDDL()
+    return encoded.mapInArrow(score, f"{kept}, n_subwords long, score double")

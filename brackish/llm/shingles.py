@@ -37,7 +37,7 @@ def shingle_sets(texts: pa.Array, n_words: int) -> ShingleSets:
     lengths = np.diff(words.offsets)
     starts = offsets_of(lengths + n_words - 1)
     padded = np.zeros(starts[-1] + n_words, np.int64)
-    padded[ranges(starts[:-1], lengths)] = words.hashes()[words.codes]
+    padded[ranges(starts[:-1], lengths)] = words.hashes[words.codes]
     combined = np.zeros(starts[-1], np.int64)
     for place, factor in enumerate(scramble(np.arange(n_words)) | 1):
         combined += padded[place : place + len(combined)] * factor

@@ -3,16 +3,17 @@
 import os
 from collections.abc import Callable
 from itertools import chain
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from brackish.llm.arrays import find_sorted, offsets_of, ranges
-from brackish.llm.words import split_words
+from brackish.llm.words import Words, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_IDS = 2**23
@@ -20,6 +21,8 @@ WORDS_PER_CALL = 256
 
 # A tokenizer that gives this text the ids of its words, one after another, ignores white space.
 _SPACING_PROBE = " A  b's,\tc.\r\n\n12 é ́ -\x0b-\x0c'll "
+# One whose model alone gives these their ids does nothing to words of small ASCII letters before the model sees them.
+_PLAIN_PROBES = ["a", "plain", "abcdefghijklmnopqrstuvwxyz"]
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -38,19 +41,22 @@ class SubwordEncoder:
         self._tokenizer.no_padding()
         whole, _ = self._encode_whole([_SPACING_PROBE])
         self._by_word = np.array_equal(whole, self._encode_whole(_SPACING_PROBE.split())[0])
+        self._keeps_plain = np.array_equal(self._encode_plain(_PLAIN_PROBES)[0], self._encode_whole(_PLAIN_PROBES)[0])
         self._forget()
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The flat ids and the offsets of the texts, without special tokens. Null counts as empty."""
+    def encode(self, texts: pa.Array, words: Words | None = None) -> Ragged:
+        """The texts' flat ids and offsets, without special tokens. Null is empty. Pass their `words` if at hand."""
         if not self._by_word:
             return self._encode_whole(texts.fill_null("").to_pylist())
         if len(self._ids) > REMEMBERED_IDS:
             self._forget()
-        words = split_words(texts)
-        hashes, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        known, _ = find_sorted(self._hashes, hashes)
-        self._learn(hashes[~known], words.vocabulary.take(first[~known]))
-        entries = self._entries[np.searchsorted(self._hashes, hashes)][inverse]
+        words = words or split_words(texts)
+        unseen = np.flatnonzero(~find_sorted(self._hashes, words.hashes)[0])
+        plain = pc.match_substring_regex(words.vocabulary.take(unseen), "^[a-z]+$").to_numpy(zero_copy_only=False)
+        plain = plain & self._keeps_plain
+        for chosen, encode in ((unseen[plain], self._encode_plain), (unseen[~plain], self._encode_words)):
+            self._learn(words.hashes[chosen], words.vocabulary.take(chosen), encode)
+        entries = self._entries[np.searchsorted(self._hashes, words.hashes)]
         starts, ends = self._offsets[entries], self._offsets[entries + 1]
         lengths = (ends - starts)[words.codes]
         return self._ids[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets]
@@ -59,11 +65,11 @@ class SubwordEncoder:
         self._hashes, self._entries = np.empty(0, np.int64), np.empty(0, np.int32)
         self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int32)
 
-    def _learn(self, hashes: np.ndarray, words: pa.Array) -> None:
+    def _learn(self, hashes: np.ndarray, words: pa.Array, encode: Callable[[list[str]], Ragged]) -> None:
         if not len(words):
             return
         words = words.to_numpy(zero_copy_only=False).tolist()
-        calls = [self._encode_words(words[at : at + WORDS_PER_CALL]) for at in range(0, len(words), WORDS_PER_CALL)]
+        calls = [encode(words[at : at + WORDS_PER_CALL]) for at in range(0, len(words), WORDS_PER_CALL)]
         ids, lengths = map(np.concatenate, zip(*calls))
         positions = np.searchsorted(self._hashes, hashes)
         self._entries = np.insert(self._entries, positions, len(self._hashes) + np.arange(len(hashes)))
@@ -78,6 +84,12 @@ class SubwordEncoder:
         token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
         return np.array(encoding.ids, np.uint32), np.diff(np.searchsorted(token_starts, word_starts))
 
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same from the tokenizer's model alone, which takes half the time."""
+        tokens = list(map(self._tokenizer.model.tokenize, words))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.uint32)
+        return ids, np.fromiter(map(len, tokens), np.int64)
+
     def _encode_whole(self, texts: list[str]) -> Ragged:
         ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(np.array([len(row) for row in ids]))
@@ -93,13 +105,13 @@ def vocabulary_size(definition: str) -> int:
     return max(Tokenizer.from_str(definition).get_vocab().values()) + 1
 
 
-def shared_encoder(spark: SparkSession, definition: str) -> Callable[[pa.Array], Ragged]:
+def shared_encoder(spark: SparkSession, definition: str) -> Callable[..., Ragged]:
     """`SubwordEncoder.encode` for use in tasks. A worker keeps its encoder with the broadcast, from task to task."""
     shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def encode(texts: pa.Array) -> Ragged:
+    def encode(texts: pa.Array, words: Words | None = None) -> Ragged:
         if "encoder" not in shared.value:
             shared.value["encoder"] = SubwordEncoder(shared.value["definition"])
-        return shared.value["encoder"].encode(texts)
+        return shared.value["encoder"].encode(texts, words)
 
     return encode

@@ -18,17 +18,16 @@ def word_count(text: Column | str) -> Column:
 
 
 class Words(NamedTuple):
-    """The words of some texts: `codes[offsets[i] : offsets[i + 1]]` are text i's positions in `vocabulary`."""
+    """The words of some texts: `codes[offsets[i] : offsets[i + 1]]` are text i's positions in `vocabulary`.
+
+    The vocabulary is in the order of its 64-bit `hashes`, which makes looking them up in other sorted hashes fast.
+    """
 
     vocabulary: pa.Array
+    hashes: np.ndarray
     codes: np.ndarray
     offsets: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each entry of the vocabulary."""
-        entries = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries)).view(np.int64)
-
 
 def split_words(texts: pa.Array) -> Words:
     """Split a column of texts into words. A null text has none."""
@@ -36,7 +35,12 @@ def split_words(texts: pa.Array) -> Words:
     encoded = pieces.flatten().dictionary_encode()
     codes, offsets = encoded.indices.to_numpy(), pieces.offsets.to_numpy().astype(np.int64)
     blanks = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
-    return Words(encoded.dictionary, np.delete(codes, blanks), offsets - np.searchsorted(blanks, offsets))
+    entries = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries)).view(np.int64)
+    order, ranks = np.argsort(hashes), np.empty(len(hashes), np.intp)
+    ranks[order] = np.arange(len(order))
+    codes, offsets = ranks.take(np.delete(codes, blanks)), offsets - np.searchsorted(blanks, offsets)
+    return Words(encoded.dictionary.take(order), hashes[order], codes, offsets)
 
 
 def split_lowered(texts: pa.Array) -> Words:

@@ -22,7 +22,7 @@ from tests.support import assert_same_rows, frame
 TOKENIZER = Tokenizer.from_str(tokenizer_definition())
 ENCODER = SubwordEncoder(tokenizer_definition())
 TEXTS = strategies.lists(
-    strategies.sampled_from([" ", "\n", "\x1c", "\u00a0", "'s", "\u0301", "İ", "Σ", "<|endoftext|>"])
+    strategies.sampled_from([" ", "\n", "\x1c", "\u00a0", "'s", "abz", "\u0301", "İ", "Σ", "<|endoftext|>"])
     | strategies.text(max_size=4)
 ).map("".join)
 

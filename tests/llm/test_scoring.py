@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brackish.llm import queries, scoring
+from brackish.llm import queries, scoring, word_counts
 from brackish.llm.attention import Architecture, untrained_model
 from brackish.session import session_settings
 from tests.llm.support import SMALL_BATCHES, document, sample_rows, table, words_of
@@ -84,14 +84,14 @@ def test_gradients_equal_finite_differences(model):
 
 
 def test_word_counts_are_exact_when_most_words_are_joined(spark, monkeypatch):
-    monkeypatch.setattr(scoring, "WORD_TALLY_SIZE", 50)
+    monkeypatch.setattr(word_counts, "WORD_TALLY_SIZE", 50)
     rng = random.Random(7)
     texts = [" ".join(f"W{int(rng.paretovariate(0.4))}" for _ in range(rng.randrange(40))) for _ in range(400)]
     rows = [document(*row) for row in enumerate([*texts, None, "", "É é\u00a0x\x0bw1 "])]
     rows += [rows[1], rows[3], document(None, "w1 w2")]
     docs = table(spark, rows, "documents").withColumn("held_out", F.expr("doc_id % 3 = 0"))
     with session_settings(spark, SMALL_BATCHES):
-        found = scoring.unigram_scores(docs, broadcast_words=40).select("document.doc_id", "*").drop("document")
+        found = scoring.score_documents(docs, broadcast_words=40).drop("score", "n_subwords")
         assert_same_rows(found, unigram_rows(rows, lambda doc_id: doc_id is not None and doc_id % 3 == 0))
 
 
