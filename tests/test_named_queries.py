@@ -1,6 +1,8 @@
 """Every named query whose result is fixed must equal its plain SQL statement, on ordinary, awkward and empty tables."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
@@ -16,10 +18,12 @@ QUERIES = named_queries()
 def row_counts(request, spark, sample_dir, awkward_dir, empty_dir):
     """The selected comparisons, started a few at a time: each is a chain of tiny jobs that leaves most cores idle."""
     folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    # All sessions share one catalog, so the runs that publish under the same names take turns.
+    turns = {"publish_catalog": threading.Lock()}
 
     def compare(name: str, tables: str, settings: dict[str, str] | None = None) -> int:
         session, folder = spark.newSession(), folders[tables]
-        with session_settings(session, settings or {}):
+        with session_settings(session, settings or {}), turns.get(name, nullcontext()):
             result = QUERIES[name](session, folder)
             return assert_matches_sql(result, folder, name) if has_plain_sql(name) else len(result.collect())
 
