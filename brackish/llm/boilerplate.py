@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brackish.llm.frames import attach, stored_lookup, unused_name, version_key
+from brackish.operators.costly import with_column_once
 from brackish.scratch import materialize
 
 SKETCH_BITS = 12
@@ -68,9 +69,8 @@ def remove_boilerplate(
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
     shortened = F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
     affected = F.col(positions).isNotNull()
-    return (
-        marked.withColumn(lines, F.when(affected, _lines()))
-        .withColumn("text", F.when(affected, shortened).otherwise(F.col("text")))
-        .withColumn(count_column, F.when(affected, F.size(positions)).otherwise(0).cast("long"))
-        .drop(positions, lines)
-    )
+    split = marked.withColumn(lines, F.when(affected, _lines()))
+    # As a plain column, a later filter on the text would copy the split into the loop over the lines.
+    cleaned = with_column_once(split, "text", F.when(affected, shortened).otherwise(F.col("text")))
+    n_removed = F.when(affected, F.size(positions)).otherwise(0).cast("long")
+    return cleaned.withColumn(count_column, n_removed).drop(positions, lines)
