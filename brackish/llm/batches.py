@@ -67,11 +67,16 @@ def _groups(batches: Batches, keys: Sequence[str]) -> Batches:
 
 
 def map_groups(
-    df: DataFrame, keys: Sequence[str], kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+    df: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: str,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Apply a kernel to each group of rows. The keys are integers, not null, and the caller bounds a group's size.
 
-    Unlike `applyInArrow`, this moves many small groups to and from Python in one batch.
+    Unlike `applyInArrow`, this moves many small groups to and from Python in one batch. With `n_tasks`, groups go to so
+    many tasks in turn by their first key; hashing would give some task several of a few large ones.
     """
 
     def apply(batches: Batches) -> Batches:
@@ -86,7 +91,8 @@ def map_groups(
         if held:
             yield pa.concat_batches(held)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
+    dealt = df.repartitionById(n_tasks, (df[keys[0]] % n_tasks).cast("int")) if n_tasks else df.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys).mapInArrow(apply, schema)
 
 
 def sum_over_partitions(df: DataFrame, kernel: Callable[[Batches], np.ndarray], length: int) -> np.ndarray:

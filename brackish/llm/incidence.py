@@ -29,6 +29,7 @@ from brackish.llm.batches import Batches, map_groups, portions
 from brackish.llm.shingles import shingle_sets
 from brackish.scratch import materialize_measured
 
+TEXT_PORTION_BYTES = 2**21
 BLOCK_ENTRIES = 2**21
 MIN_BLOCKS = 64
 HOT_SETS = 2000
@@ -47,15 +48,16 @@ def shingle_matrix(texts: DataFrame, n_words: int, hot_sets: int = HOT_SETS) ->
     profiles, measured = materialize_measured(
         _profiles(texts, n_words), "shingle-sets", entries=F.zeroifnull(F.sum("n_shingles"))
     )
-    n_blocks = max(MIN_BLOCKS, math.ceil(measured["entries"] / BLOCK_ENTRIES))
-    hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(profiles, hot_sets))
+    context, n_full_blocks = texts.sparkSession.sparkContext, math.ceil(measured["entries"] / BLOCK_ENTRIES)
+    n_blocks, n_tasks = max(n_full_blocks, MIN_BLOCKS), max(n_full_blocks, min(context.defaultParallelism, MIN_BLOCKS))
+    hot = context.broadcast(_hot_shingles(profiles, hot_sets))
 
     def deal(batches: Batches) -> Batches:
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", TEXT_PORTION_BYTES):
             yield _deal_entries(*shingle_sets(batch["text"], n_words).entries(), hot.value[0], n_blocks)
 
     parcels = texts.select("text").mapInArrow(deal, "block long, keys binary, sizes binary, shingles binary")
-    entries = map_groups(parcels, ["block"], lambda block: _reduce_block(block, *hot.value), _ENTRY)
+    entries = map_groups(parcels, ["block"], lambda block: _reduce_block(block, *hot.value), _ENTRY, n_tasks)
     return profiles.select("doc_id", "key", "n_shingles"), entries
 
 
@@ -63,7 +65,7 @@ def _profiles(texts: DataFrame, n_words: int) -> DataFrame:
     """Each text's key and size. The first row of a portion also lists the shingles that recur within the portion."""
 
     def profile(batches: Batches) -> Batches:
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", TEXT_PORTION_BYTES):
             sets = shingle_sets(batch["text"], n_words)
             shingles, counts = np.unique(sets.entries()[1], return_counts=True)
             recurring = counts > 2
@@ -112,7 +114,8 @@ def _reduce_block(parcels: pa.RecordBatch, hot: np.ndarray, hot_heights: np.ndar
     order = np.argsort(shingles)
     shingles = shingles[order]
     repeated = shingles[1:] == shingles[:-1]
-    wanted = np.append(repeated, False) | np.append(False, repeated) | find_sorted(hot, shingles)[0]
+    wanted = np.append(repeated, False) | np.append(False, repeated)
+    wanted[find_sorted(shingles, hot)[1]] = True
     runs = np.searchsorted(offsets_of(packed_values(parcels["sizes"], np.int32)[0]), order[wanted], "right") - 1
     keys, shingles = packed_values(parcels["keys"], np.int64)[0][runs], shingles[wanted]
 
