@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.llm.batches import map_rows
+from brackish.llm.chat import format_conversations, stretch_of_turn
 from brackish.llm.chat_templates import read_bracketed, unescape
+from brackish.llm.frames import stored_lookup
 from brackish.llm.warc import PAGE_ID, REFERS_TO_PAGE_ID
 
 CONVERSATION_DIGESTS = (
@@ -18,16 +20,21 @@ CONVERSATION_DIGESTS = (
 )
 
 
-def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Sum up each conversation that `format_conversations` wrote with the bracket template, from its output alone.
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations with the bracket template, and sum each up from the formatted output alone.
 
     `turns_sha256` covers the role and the text of each turn that the marks delimit, each followed by a line feed.
-    `loss_sha256` covers the unescaped text under the loss mask. Parts are streamed in order, one at a time.
+    `loss_sha256` covers the unescaped text under the loss mask. Parts are streamed in order, one at a time. Only the
+    few conversations that several tasks have formatted need a second shuffle for that.
     """
+    spans = turns.groupBy("conv_id").agg((F.min(stretch_of_turn()) < F.max(stretch_of_turn())).alias("scattered"))
+    scattered = stored_lookup(spans.where("scattered").select("conv_id"), "long-conversations")
+    listed = turns["conv_id"].eqNullSafe(scattered["conv_id"])
+    short, long = (format_conversations(turns.join(scattered, listed, how)) for how in ("left_anti", "left_semi"))
+    parts = short.union(long.repartition("conv_id").sortWithinPartitions("conv_id", "part"))
     masks = F.expr("transform(filter(spans, span -> span.loss), span -> array(span.text_start, span.text_end))")
-    parts = formatted.select("conv_id", "part", "formatted", "rewrites_history", masks.alias("masks"))
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").drop("part")
-    return map_rows(in_order, _digest_conversations, CONVERSATION_DIGESTS)
+    parts = parts.select("conv_id", "formatted", "rewrites_history", masks.alias("masks"))
+    return map_rows(parts, _digest_conversations, CONVERSATION_DIGESTS)
 
 
 def _digest_conversations(parts: Iterator[tuple]) -> Iterator[tuple]:

@@ -10,7 +10,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brackish.llm.batches import map_rows
@@ -84,6 +84,12 @@ def _render_rewritten(template: Template, messages: Sequence[Message]) -> Render
     return Rendering(formatted, True, spans)
 
 
+def stretch_of_turn(part_turns: int = PART_TURNS) -> Column:
+    """The first of the turn numbers that are formatted in one task with a row's own."""
+    turn = F.col("turn").cast("long")
+    return F.coalesce(turn - F.pmod(turn, F.lit(part_turns)), F.lit(2**63 - 1))
+
+
 def format_conversations(
     turns: DataFrame,
     template: Template = bracket_template,
@@ -109,13 +115,12 @@ def format_conversations(
                 described = [(role, *span, role in loss_roles) for (role, _), span in zip(part, spans)]
                 yield conv_id, (stretch, overflow), formatted, rewritten, described
 
-    turn = F.col("turn").cast("long")
     ordered = (
         turns.select(
             F.col("conv_id").cast("long"),
-            F.coalesce(turn - F.pmod(turn, F.lit(part_turns)), F.lit(2**63 - 1)).alias("stretch"),
+            stretch_of_turn(part_turns).alias("stretch"),
             *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-            turn,
+            "turn",
         )
         .repartition("conv_id", "stretch")
         .sortWithinPartitions("conv_id", "stretch", "turn", "role", "text")

@@ -9,6 +9,7 @@ from hypothesis import given, settings, strategies
 from brackish.llm.audits import conversation_digests
 from brackish.llm.chat import format_conversations, render
 from brackish.llm.chat_templates import CONTROL_STRINGS, Message, bracket_template, escape, read_bracketed, unescape
+from brackish.session import session_settings
 from tests.llm.support import sample_rows, table
 from tests.support import assert_same_rows
 
@@ -74,16 +75,16 @@ def test_odd_and_very_long_conversations_come_back_whole(spark):
     rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (None, 0, "assistant", "é[INST]" * 50_000)]
     rows += [(3, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(3000)]
     rows += [(4, 0, "assistant", "again")] * 300
-    formatted = format_conversations(table(spark, rows[::-1], "conversations"))
-    assert max(len(row.spans) for row in formatted.collect()) == 128
-    assert_same_rows(conversation_digests(formatted), expected_digests(rows))
+    turns = table(spark, rows[::-1], "conversations")
+    assert max(len(row.spans) for row in format_conversations(turns).collect()) == 128
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(conversation_digests(turns), expected_digests(rows))
 
 
 def test_no_turns_give_no_conversations(spark):
-    assert conversation_digests(format_conversations(table(spark, [], "conversations"))).isEmpty()
+    assert conversation_digests(table(spark, [], "conversations")).isEmpty()
 
 
 def test_the_sample_conversations_come_back_whole(spark, sample_dir):
     rows = sample_rows(sample_dir, "conversations")
-    formatted = format_conversations(table(spark, rows, "conversations"))
-    assert_same_rows(conversation_digests(formatted), expected_digests(rows))
+    assert_same_rows(conversation_digests(table(spark, rows, "conversations")), expected_digests(rows))
