@@ -1,5 +1,6 @@
 """Running numpy kernels over Arrow batches, in portions of bounded size."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -20,12 +21,20 @@ PYTHON_ROWS = 512
 SUMMING_TASKS = 16
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak while idle."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def portions(batches: Batches, column: str, size: int = PORTION_BYTES) -> Batches:
     """The same rows in batches that hold at most `size` bytes of a text or binary column, plus one whole row."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         bounds = run_offsets(starts // size).tolist()
         yield from (batch[start:end] for start, end in zip(bounds, bounds[1:]))
+    _release_memory()
 
 
 def map_rows(df: DataFrame, kernel: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -80,6 +89,10 @@ def map_groups(
     """
 
     def apply(batches: Batches) -> Batches:
+        yield from results(batches)
+        _release_memory()
+
+    def results(batches: Batches) -> Batches:
         held, n_bytes = [], 0
         for group in _groups(batches, keys):
             for result in kernel(group):

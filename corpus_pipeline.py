@@ -2,6 +2,7 @@
 
 Each stage takes `(spark, docs, sf_dir)`, and all but the last return the columns that they were given. A stage's result
 is stored in the shared checkpoint folder before the next one starts, so a lost executor costs a part of one stage.
+The stages that run Python lower the session's Arrow batch size, and leave it so.
 
 Odd rows: a text that is null or has no letter goes in the first stage, and so do all texts if no row has a language
 to learn from. A null source is a source like any other. Of repeated rows, one gets past the third stage. An empty
@@ -11,6 +12,7 @@ corpus gives an empty result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brackish.llm.batches import PORTION_BYTES
 from brackish.llm.boilerplate import remove_boilerplate
 from brackish.llm.frames import unused_name
 from brackish.llm.jaccard import drop_near_duplicates
@@ -22,8 +24,14 @@ from brackish.llm.words import WORD_PATTERN
 from brackish.scratch import materialize
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """By default Spark hands Python up to 64 MB of text at a time, of which both sides hold several copies."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(PORTION_BYTES))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages, and drop the documents that aren't mainly in one of them."""
+    _use_small_batches(spark)
     return train_identifier(docs).keep_recognised(docs)
 
 
@@ -36,6 +44,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -46,6 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every drawn copy of every document in sequences of 2,048 tokens."""
+    _use_small_batches(spark)
     return packing_layout(docs)
 
 
