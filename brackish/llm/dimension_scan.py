@@ -7,7 +7,7 @@ k-th best so far (Gao and Long, "High-Dimensional Approximate Nearest Neighbor S
 
 import numpy as np
 
-from brackish.llm.arrays import ranges, run_offsets
+from brackish.llm.arrays import owners_of, ranges, run_offsets
 from brackish.llm.vectors import paired_cosines, unit_rows
 
 # Covers the rounding of distances in single precision, so that a tie is never abandoned.
@@ -67,9 +67,11 @@ class DimensionScan:
         return 2 - 2 * self.scores[queries, -1]
 
     def _keep_nearest(self, queries: np.ndarray, candidates: np.ndarray, distances: np.ndarray) -> None:
+        # A query's pairs lie together, but the queries may come in any order.
         runs = run_offsets(queries)
-        kth = distances[np.lexsort([distances, queries])][np.minimum(runs[:-1] + self._k, runs[1:]) - 1]
-        contenders = np.flatnonzero(distances <= np.repeat(kth, np.diff(runs)) + 2 * DISTANCE_MARGIN)
+        run_of_pair = owners_of(np.diff(runs))
+        kth = distances[np.lexsort([distances, run_of_pair])][np.minimum(runs[:-1] + self._k, runs[1:]) - 1]
+        contenders = np.flatnonzero(distances <= kth[run_of_pair] + 2 * DISTANCE_MARGIN)
         steps = np.array_split(contenders, -(-len(contenders) * self._matrix.shape[1] // VALUES_PER_STEP))
         exact = [paired_cosines(self._matrix[queries[step]], self._matrix[candidates[step]]) for step in steps]
 
