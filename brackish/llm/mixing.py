@@ -24,6 +24,7 @@ from brackish.scratch import materialize, materialize_measured
 
 # Running sums are taken within this many ranges and then offset, so that a hot source is spread over as many groups.
 RANGE_BITS = 12
+MAX_EPOCHS = 3
 
 Weighting = Callable[[DataFrame], DataFrame]
 
@@ -79,9 +80,19 @@ class Mix:
         counted, copies = attach(docs, _document(), stored_lookup(self._copies(), "copies"))
         return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
+    def in_order(self, docs: DataFrame, position_column: str = "position") -> DataFrame:
+        """Like `apply`, but range-sorted into the order for training, which costs a shuffle of the drawn texts.
+
+        Each row gets its draw's position in `position_column`, which replaces a column of that name.
+        """
+        # A document is drawn once in an epoch at most, which bounds these lists.
+        by_document = self.draws.groupBy(_document().alias("key")).agg(F.collect_list("position").alias("at"))
+        placed, positions = attach(docs, _document(), stored_lookup(by_document, "positions", F.size("at") * 8))
+        return placed.withColumn(position_column, F.explode(positions)).drop(positions).orderBy(position_column)
+
 
 def mix_sources(
-    docs: DataFrame, weighting: Weighting, budget: int | None = None, max_epochs: int = 3, seed: int = 0
+    docs: DataFrame, weighting: Weighting, budget: int | None = None, max_epochs: int = MAX_EPOCHS, seed: int = 0
 ) -> Mix:
     """Mix documents `(doc_id, text, source)` to `budget` words, by default as many as they have.
 

@@ -72,6 +72,14 @@ def test_the_mixed_corpus_repeats_rows_as_drawn_without_python(spark, mix):
     assert not any(word in executed_plan(mix.report()) for word in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_the_ordered_corpus_has_the_same_rows_in_the_order_of_the_draws(spark, mix):
+    docs = table(spark, corpus(), "documents")
+    ordered = mix.in_order(docs, "words_before").collect()
+    assert_same_rows([row[:-1] for row in ordered], mix.apply(docs))
+    draws = list(dict.fromkeys((row.words_before, row.doc_id) for row in ordered))
+    assert draws == sorted(rows_of(mix.draws.select("position", "doc_id")))
+
+
 def test_the_mix_does_not_depend_on_order_or_partitioning(spark, mix):
     again = mix_sources(table(spark, corpus()[::-1], "documents").repartition(7), cyclic_weights())
     assert_same_rows(again.draws, mix.draws)
