@@ -16,6 +16,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # A kernel needs some twenty times the size of its input as working memory.
 PORTION_BYTES = 2**22
+# By default Spark hands Python up to 64 MB of text at a time, of which both sides hold several copies.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 OUTPUT_BATCHES = 256
 PYTHON_ROWS = 512
 SUMMING_TASKS = 16

@@ -14,6 +14,7 @@ from brackish.llm.frames import attach, stored_lookup, unused_name, version_key
 from brackish.operators.costly import with_column_once
 from brackish.scratch import materialize
 
+MIN_SITES = 5
 SKETCH_BITS = 12
 DOUBT_IN_STANDARD_ERRORS = 5
 
@@ -47,7 +48,7 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int =
 
 def remove_boilerplate(
     docs: DataFrame,
-    min_sites: int = 5,
+    min_sites: int = MIN_SITES,
     site: Column | str = "source",
     sketch_bits: int = SKETCH_BITS,
     count_column: str = "lines_removed",
