@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, and all but the last return the columns that they were given. A stage's result
 is stored in the shared checkpoint folder before the next one starts, so a lost executor costs a part of one stage.
-The stages that run Python lower the session's Arrow batch size, and leave it so.
+The stages that run Python lower the session's Arrow batch size, which has to last until their result is written. `run`
+puts it back afterwards.
 
 Odd rows: a text that is null or has no letter goes in the first stage, and so do all texts if no row has a language
 to learn from. A null source is a source like any other. Of repeated rows, one gets past the third stage. An empty
@@ -12,7 +13,7 @@ corpus gives an empty result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brackish.llm.batches import PORTION_BYTES
+from brackish.llm.batches import BATCH_BYTES_SETTING, PORTION_BYTES
 from brackish.llm.boilerplate import remove_boilerplate
 from brackish.llm.frames import unused_name
 from brackish.llm.jaccard import drop_near_duplicates
@@ -22,11 +23,11 @@ from brackish.llm.packing import packing_layout
 from brackish.llm.tables import read_corpus
 from brackish.llm.words import WORD_PATTERN
 from brackish.scratch import materialize
+from brackish.session import session_settings
 
 
 def _use_small_batches(spark: SparkSession) -> None:
-    """By default Spark hands Python up to 64 MB of text at a time, of which both sides hold several copies."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(PORTION_BYTES))
+    spark.conf.set(BATCH_BYTES_SETTING, str(PORTION_BYTES))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +72,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder."""
     docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with session_settings(spark, {BATCH_BYTES_SETTING: str(PORTION_BYTES)}):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs

@@ -4,7 +4,9 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from brackish.llm.batches import BATCH_BYTES_SETTING
 from brackish.scratch import materialize
+from brackish.session import session_settings
 from brackish.sources.tables import table_path
 from tests.llm.support import CLASHING_NAMES, document, table
 
@@ -35,6 +37,8 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark):
     assert {row[5:] for result in results[:-1] for row in result} == {CLASHING_NAMES}
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
+def test_an_empty_corpus_passes_through_all_stages_and_the_session_keeps_its_batch_size(spark, tmp_path):
     table(spark, [], "documents").write.parquet(table_path(str(tmp_path), "documents"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    with session_settings(spark, {BATCH_BYTES_SETTING: "32m"}):
+        assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "32m"
