@@ -32,6 +32,12 @@ def line_occurrences(docs: DataFrame, site: Column | str) -> DataFrame:
     return trimmed.withColumn("line", F.xxhash64("line"))
 
 
+def _one_site_per_text(occurrences: DataFrame) -> DataFrame:
+    """`(line, site)`, with all copies of a whole text credited to the same one of their sites."""
+    credited = occurrences.groupBy("document.text_hash", "line").agg(F.min("site").alias("site"))
+    return materialize(credited.select("line", "site"), "credited-lines")
+
+
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """The values of `line` that occur with at least `min_sites` values of `site`."""
     doubt = math.ceil(min_sites * DOUBT_IN_STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
@@ -52,6 +58,7 @@ def remove_boilerplate(
     site: Column | str = "source",
     sketch_bits: int = SKETCH_BITS,
     count_column: str = "lines_removed",
+    spare_mirrors: bool = False,
 ) -> DataFrame:
     """Remove from documents `(doc_id, text, ...)` every line that occurs on at least `min_sites` sites.
 
@@ -59,9 +66,13 @@ def remove_boilerplate(
     Lines end at a line feed and compare without the blanks, tabs and carriage returns around them. Blank lines stay. A
     null text stays null, and a text of boilerplate alone becomes empty. Null is one site. Repeated rows, null ids and
     texts of any length are cleaned like all others. Further columns may have any names; an empty table stays empty.
+
+    An article that enough sites mirror loses all its lines, in every copy. With `spare_mirrors`, the exact copies of a
+    whole text count as one site, which leaves it to document deduplication to keep one of them.
     """
     occurrences = materialize(line_occurrences(docs, site), "lines")
-    boilerplate = stored_lookup(widespread_lines(occurrences, min_sites, sketch_bits), "boilerplate")
+    counted = _one_site_per_text(occurrences) if spare_mirrors else occurrences
+    boilerplate = stored_lookup(widespread_lines(counted, min_sites, sketch_bits), "boilerplate")
     doomed = occurrences.join(boilerplate, "line", "left_semi").groupBy("document")
     doomed = stored_lookup(doomed.agg(F.collect_set("position").alias("at")), "doomed-lines", F.size("at") * 4)
 

@@ -94,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("boilerplate", _on_parquet(remove_boilerplate))
     option("--min-sites", type=int, default=MIN_SITES)
     option("--site", default="source", help="the column that names a document's site")
+    option("--spare-mirrors", action="store_true", help="count the exact copies of a whole text as one site")
 
     option = command("dedup", _on_parquet(jaccard.drop_near_duplicates))
     option("--threshold", type=float, default=jaccard.THRESHOLD, help="the least Jaccard similarity of a link")

@@ -30,6 +30,18 @@ def test_only_lines_of_enough_different_sites_go(spark, settings):
         assert_same_rows(remove_boilerplate(table(spark, rows, "documents"), min_sites=3), expected)
 
 
+@pytest.mark.parametrize("spare_mirrors, left, n_removed", [(False, "", 3), (True, "headline\nstory", 1)])
+def test_a_mirrored_article_can_be_spared_but_still_loses_its_boilerplate(spark, spare_mirrors, left, n_removed):
+    sites = ["a", "b", None]
+    rows = [document(doc_id, "headline\nHome\nstory", site) for doc_id, site in zip([1, 1, None], sites)]
+    rows += [document(doc_id, f"Home\nown {doc_id}", site) for doc_id, site in enumerate(sites, 2)]
+    rows += [document(5, None), document(6, "")]
+    cleaned = remove_boilerplate(table(spark, rows, "documents"), min_sites=3, spare_mirrors=spare_mirrors)
+    expected = [(doc_id, left, n_removed) for doc_id in (1, 1, None)]
+    expected += [(2, "own 2", 1), (3, "own 3", 1), (4, "own 4", 1), (5, None, 0), (6, "", 0)]
+    assert_same_rows(cleaned.select("doc_id", "text", "lines_removed"), expected)
+
+
 def test_lines_near_the_threshold_are_decided_exactly_despite_a_coarse_sketch(spark):
     occurrences = spark.range(1, 700).selectExpr("id AS line", "explode(sequence(id * 1000 + 1, id * 1001)) AS site")
     found = widespread_lines(occurrences.union(occurrences), min_sites=300, sketch_bits=6)
