@@ -37,10 +37,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, drop the documents left without words, and update `n_chars`."""
+    """Remove the lines that many sources share, drop the documents left without words, and update `n_chars`.
+
+    An article that many sources mirror exactly is not boilerplate: the next stage keeps one of its copies.
+    """
     count = unused_name(docs, "lines_removed")
-    cleaned = remove_boilerplate(docs, count_column=count).drop(count).where(F.col("text").rlike(WORD_PATTERN))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = remove_boilerplate(docs, count_column=count, spare_mirrors=True).drop(count)
+    return cleaned.where(F.col("text").rlike(WORD_PATTERN)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

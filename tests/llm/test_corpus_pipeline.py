@@ -23,13 +23,14 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark):
     rows = [document(number, f"{prose(number)}\n{NOTICE}", source) for number, source in enumerate(sources)]
     rows += [document(100, None), document(101, "12 34"), document(102, NOTICE, "a")]
     rows += [document(103, prose(1), "a"), document(104, f"{prose(2)} kakaka", "a"), rows[3]]
+    rows += [document(number, rows[5][1], mirror) for number, mirror in enumerate("bcde", 105)]
     docs, results = table(spark, rows, "documents"), []
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, "unused"), name)
         results.append(docs.collect())
 
     identified, stripped, distinct, mixed, packed = (Counter(row.doc_id for row in result) for result in results)
-    assert identified == Counter([*range(60), 3, 102, 103, 104])
+    assert identified == Counter([*range(60), 3, *range(102, 109)])
     assert stripped == identified - Counter([102]) and distinct == Counter(range(60))
     assert all(row.text == prose(row.doc_id) and row.n_chars == len(row.text) for row in results[3])
     assert Counter(row.source for row in results[3]) == {"a": 6, "b": 12, "c": 12, "d": 6, "e": 12, None: 12}
