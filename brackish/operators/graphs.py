@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.operators.sets import union_all
+from brackish.operators.sizes import cluster_by
 from brackish.scratch import materialize, materialize_measured
 
+# A node with more links than this has them dealt into several parts, so that a hub doesn't end up in one task.
+LINKS_PER_PART = 2**16
+
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow links `(node, successor)`, at most one per node, to the end of each chain.
@@ -90,16 +94,30 @@ def weighted_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.
     of the exact one.
 
     Undirected links give the iteration real eigenvalues within `damping` of zero, so Chebyshev's acceleration applies
-    (Golub and Varga, 1961). It about halves the number of passes over the links.
+    (Golub and Varga, 1961). It about halves the number of passes over the links. The links are partitioned once and
+    cached, so a pass shuffles only scores and their partial sums. A lost part is made again from the stored links.
     """
     edges = materialize(_both_ways(links.toDF("node", "other", "weight")), "links")
+    n_parts = F.ceil(F.count("*") / LINKS_PER_PART).alias("n_parts")
     nodes, totals = materialize_measured(
-        edges.groupBy("node").agg(F.sum("weight").alias("link_weight")), "nodes", mean=F.avg("link_weight")
+        edges.groupBy("node").agg(F.sum("weight").alias("link_weight"), n_parts), "nodes", mean=F.avg("link_weight")
     )
     if totals["mean"] is None:
-        return nodes.withColumn("score", F.lit(1.0))
+        return nodes.drop("n_parts").withColumn("score", F.lit(1.0))
+
+    hubs = materialize(nodes.where("n_parts > 1").selectExpr("node AS other", "n_parts"), "hubs")
+    parted = edges.join(hubs, "other", "left").withColumn("part", F.expr("pmod(xxhash64(node), coalesce(n_parts, 1))"))
+    parted = cluster_by(parted.drop("n_parts"), "other", "part").sortWithinPartitions("other", "part").cache()
+    try:
+        return _iterate_scores(parted, nodes, totals["mean"], damping, tolerance)
+    finally:
+        parted.unpersist()
+
 
-    floor, relative_weight = 1 - damping, F.col("link_weight") / totals["mean"]
+def _iterate_scores(
+    edges: DataFrame, nodes: DataFrame, mean_weight: float, damping: float, tolerance: float
+) -> DataFrame:
+    floor, relative_weight = 1 - damping, F.col("link_weight") / mean_weight
     score, earlier, implied = F.col("score"), F.col("earlier"), F.col("implied")
     # If no equation is off by more than misfit * floor * (1 + relative weight), then no score is off by more than
     # misfit * (exact score + relative weight). The leverage turns the second part into a share of the score.
@@ -109,14 +127,15 @@ def weighted_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.
     }
     # A node's own row is summed up with what its neighbours pass on, which spares a join.
     gathered = [
-        *(F.max(name).alias(name) for name in ("link_weight", "score", "earlier")),
+        *(F.max(name).alias(name) for name in ("link_weight", "n_parts", "score", "earlier")),
         (floor + damping * F.sum("passed_on")).alias("implied"),
     ]
 
     state, momentum = nodes.withColumns(dict.fromkeys(("score", "earlier"), floor + damping * relative_weight)), 1.0
     for iteration in itertools.count():
-        shares = state.selectExpr("node AS other", "score / link_weight AS share")
-        passed_on = edges.join(shares, "other").selectExpr("node", "share * weight AS passed_on")
+        shares = state.selectExpr("node AS other", "score / link_weight AS share", "n_parts")
+        shares = shares.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+        passed_on = edges.join(shares, ["other", "part"]).selectExpr("node", "share * weight AS passed_on")
         updated = union_all([passed_on, state], fill_missing=True).groupBy("node").agg(*gathered)
         state, found = materialize_measured(updated, "scores", **checks)
         if found["misfit"] * (1 + found["leverage"] * (1 + tolerance)) <= tolerance:

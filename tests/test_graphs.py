@@ -8,9 +8,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from brackish.operators import graphs
 from brackish.operators.graphs import connected_components, follow_chains, weighted_rank
 from brackish.operators.spatial import EARTH_RADIUS_KM, proximity_groups
-from tests.support import assert_same_rows, frame, rows_of
+from brackish.scratch import materialize_measured
+from brackish.session import session_settings
+from tests.support import AS_IF_HUGE, assert_same_rows, frame, rows_of
 
 
 def groups_by_flooding(nodes, links) -> set[frozenset]:
@@ -70,6 +73,29 @@ def test_every_rank_is_within_the_tolerance(spark):
     assert {node: score for node, _, score in rows_of(ranks)} == pytest.approx(exact_ranks(links), rel=0.01)
 
 
+def shuffled_columns(plan) -> set[str]:
+    children = map(plan.children().apply, range(plan.children().size()))
+    own = plan.schema().fieldNames() if plan.nodeName() == "Exchange" else []
+    return set(own).union(*map(shuffled_columns, children))
+
+
+def test_ranking_splits_a_hub_and_does_not_shuffle_the_links_in_each_pass(spark, monkeypatch):
+    shuffled = []
+
+    def watched(df, label, **aggregates):
+        if label == "scores":
+            shuffled.append(shuffled_columns(df._jdf.queryExecution().executedPlan().executedPlan()))
+        return materialize_measured(df, label, **aggregates)
+
+    monkeypatch.setattr(graphs, "materialize_measured", watched)
+    monkeypatch.setattr(graphs, "LINKS_PER_PART", 8)
+    links = [(0, leaf, leaf) for leaf in range(1, 40)] + [(node, node + 1, 3) for node in range(1, 39)]
+    with session_settings(spark, AS_IF_HUGE):
+        ranks = rows_of(weighted_rank(frame(spark, links, "a int, b int, weight bigint")))
+    assert {node: score for node, _, score in ranks} == pytest.approx(exact_ranks(links), rel=0.01)
+    assert shuffled[1:] and all("share" in columns and "weight" not in columns for columns in shuffled[1:])
+
+
 def kilometres_between(first, second) -> float:
     (north_1, east_1), (north_2, east_2) = (map(math.radians, place) for place in (first, second))
     across = math.cos(north_1) * math.cos(north_2) * math.sin((east_1 - east_2) / 2) ** 2
