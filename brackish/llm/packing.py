@@ -21,6 +21,8 @@ from brackish.scratch import materialize_measured
 
 CAPACITY = 2048
 POOL_PIECES = 8192
+# Smaller than the usual portion, since a worker also holds the tokenizer and the words that it remembers.
+TEXT_PORTION_BYTES = 2**20
 
 
 def cut_pieces(
@@ -35,7 +37,7 @@ def cut_pieces(
     encode = shared_encoder(docs.sparkSession, tokenizer_definition(tokenizer_file))
 
     def cut(batches: Batches) -> Batches:
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", TEXT_PORTION_BYTES):
             ids, offsets = encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
             n_pieces = -(-sizes // capacity)
