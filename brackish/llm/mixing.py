@@ -77,7 +77,7 @@ class Mix:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of the mixed corpus, with all their columns, each as often as it was drawn."""
-        counted, copies = attach(docs, _document(), stored_lookup(self._copies(), "copies"))
+        counted, copies = attach(docs, _document(), stored_lookup(self._copies(), "copies", _source_bytes()))
         return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
     def in_order(self, docs: DataFrame, position_column: str = "position") -> DataFrame:
@@ -87,7 +87,8 @@ class Mix:
         """
         # A document is drawn once in an epoch at most, which bounds these lists.
         by_document = self.draws.groupBy(_document().alias("key")).agg(F.collect_list("position").alias("at"))
-        placed, positions = attach(docs, _document(), stored_lookup(by_document, "positions", F.size("at") * 8))
+        by_document = stored_lookup(by_document, "positions", _source_bytes() + F.size("at") * 8)
+        placed, positions = attach(docs, _document(), by_document)
         return placed.withColumn(position_column, F.explode(positions)).drop(positions).orderBy(position_column)
 
 
@@ -132,6 +133,11 @@ def _document() -> Column:
     return F.struct("doc_id", "source")
 
 
+def _source_bytes() -> Column:
+    """The size of the source's name in a lookup that is keyed by document."""
+    return F.zeroifnull(F.octet_length("key.source"))
+
+
 def _sum_before(within: Sequence[str], order: Sequence[str]) -> Column:
     rows_so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(rows_so_far) - F.col("size")

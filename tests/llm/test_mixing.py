@@ -6,8 +6,9 @@ from fractions import Fraction
 
 import pytest
 
-from brackish.llm import queries
+from brackish.llm import frames, queries
 from brackish.llm.mixing import cyclic_weights, fixed_weights, mix_sources
+from brackish.session import session_settings
 from tests.llm.support import document, sample_rows, table, words_of
 from tests.support import assert_same_rows, executed_plan, rows_of
 
@@ -91,6 +92,15 @@ def test_a_budget_beyond_the_supply_takes_all_of_the_weighted_sources(spark):
     assert_same_rows(mixed.report().select("doc_id", "taken"), [(1, 400_000), (2, 4), (3, 0)])
 
 
+def test_long_source_names_count_towards_the_size_of_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "LOOKUP_BYTES", 10_000)
+    docs = table(spark, [document(number, "w", "s" * 2000) for number in range(10)], "documents")
+    mix = mix_sources(docs, cyclic_weights())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        plans = [executed_plan(mixed) for mixed in (mix.apply(docs), mix.in_order(docs))]
+    assert all("Join" in plan and "Broadcast" not in plan for plan in plans)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     assert mix_sources(table(spark, [], "documents"), cyclic_weights()).report().isEmpty()
 
