@@ -26,6 +26,8 @@ RESULT = "query_id long, rank int, vec_id long, score double"
 CENTROID_ITERATIONS = 8
 PRODUCT_CELLS = 2**21
 SCAN_ROWS = 256
+# Cosines that differ by less than this differ only by rounding.
+TIE_MARGIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -87,15 +89,18 @@ def measure_recall(
 ) -> float | None:
     """The share of true neighbours that a search has `found`, by brute force for a sample of its queries.
 
-    The seed should differ from the search's own, so that the sample isn't the one that it was calibrated on.
+    The seed should differ from the search's own, so that the sample isn't the one that it was calibrated on. A
+    neighbour counts if it is as near as the k-th true one, so it doesn't matter which of many copies was found.
     """
     vectors, queries, _, _ = _taking_part(vectors, queries)
     if not (n_queries := queries.count()):
         return None
     trial = _sample(queries, n_queries, sample_queries, seed)
     query_id = F.get(F.lit(trial["vec_id"].to_numpy()), F.col("query_id").cast("int")).alias("query_id")
-    true = _true_neighbours(vectors, trial, k).select(query_id, "vec_id")
-    return true.join(found, ["query_id", "vec_id"], "left").selectExpr("avg(int(rank IS NOT NULL))").first()[0]
+    true = _true_neighbours(vectors, trial, k).select(query_id, "score")
+    bars = true.groupBy("query_id").agg(F.count("*").alias("n_true"), (F.min("score") - TIE_MARGIN).alias("bar"))
+    hits = bars.join(found, "query_id", "left").groupBy("query_id", "n_true").agg(F.expr("count_if(score >= bar) AS n"))
+    return hits.selectExpr("sum(least(n, n_true)) / sum(n_true)").first()[0]
 
 
 def _taking_part(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:

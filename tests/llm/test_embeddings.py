@@ -9,11 +9,11 @@ from brackish.llm import queries
 from brackish.llm.dimension_scan import DimensionScan, critical_share, random_rotation
 from brackish.llm.embedding_dedup import embedding_components
 from brackish.llm.lattice import NEIGHBOURS, LatticeHash, nearest_lattice_points
-from brackish.llm.neighbours import SearchSettings, measure_recall, nearest_neighbours
+from brackish.llm.neighbours import RESULT, SearchSettings, measure_recall, nearest_neighbours
 from brackish.llm.vectors import unit_rows
 from brackish.session import session_settings
 from tests.llm.support import NO_BROADCASTS, SMALL_BATCHES, brute_force_links, sample_rows, table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 UNUSABLE = [None, [], [0.0] * 24, [None] + [1.0] * 23, [math.nan] * 24, [math.inf] + [1.0] * 23]
 
@@ -124,6 +124,13 @@ def test_with_few_candidates_a_query_gets_each_once(spark):
     assert_same_rows(found, [(0, 1, 2, 0.0), (0, 2, 3, 0.0), (0, 3, 1, -1.0)])
 
 
+def test_recall_accepts_any_of_equally_near_copies_but_nothing_further(spark):
+    rows = [(vec_id, [3.0, 4.0], 1) for vec_id in range(200)] + [(200, [1.0, 0.0], 1)]
+    embeddings = table(spark, rows, "embeddings")
+    found = frame(spark, [(0, 1, 77, 1.0), (0, 2, 123, 1.0), (1, 1, 88, 1.0), (1, 2, 200, 0.6)], RESULT)
+    assert measure_recall(embeddings, embeddings.where("vec_id < 3"), found, k=2) == 3 / 6
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = table(spark, [], "embeddings")
     assert embedding_components(empty).isEmpty() and nearest_neighbours(empty, empty).isEmpty()
