@@ -2,23 +2,35 @@
 
 Every word of every post is divided among the themes. An iteration divides it anew, by what the post's other words and
 the word's other uses say (Asuncion et al., "On Smoothing and Inference for Topic Models", 2009, where it is CVB0).
-Those divisions and the word-by-theme weights are tables, so neither the posts nor the vocabulary are limited.
+The divisions are many times the size of the text, so they stay cached where they are, in blocks of whole posts. Only
+each block's sums by word travel: to the shard of the vocabulary that adds them up, and back. There are more blocks and
+shards for more text, so neither the posts nor the vocabulary are limited.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+from operator import add, itemgetter
 
+import numpy as np
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brackish.operators.joins import with_lookup
-from brackish.scratch import materialize, materialize_measured
+from brackish.learning import theme_blocks
+from brackish.learning.theme_blocks import POST_PRIOR
+from brackish.scratch import materialize, materialize_measured, scratch_folder
+
+# The executors needn't have this package.
+cloudpickle.register_pickle_by_value(theme_blocks)
 
-# How many words of each theme a post is granted beforehand, and how many uses of each word a theme.
-POST_PRIOR, WORD_PRIOR = 0.1, 0.01
 # Before themes emerge, the words also move little, but ever more. So several calm iterations in a row are asked for.
 CALM_ITERATIONS = 5
 MAX_ITERATIONS = 200
+# The divisions are saved this often. A lost executor's blocks are computed again from the last saved ones.
+CHECKPOINT_ITERATIONS = 20
+# Each core gets a block if that leaves it the smaller number of words. No block has much more than the larger.
+MIN_BLOCK_WORDS, MAX_BLOCK_WORDS = 2**16, 2**21
 
 
 def word_bags(posts: DataFrame, tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -36,22 +48,20 @@ def theme_mixes(
     words move ever less, and by less than `tolerance` times their distance from an even division.
     """
     names = [f"theme_{number}" for number in range(themes)]
-    bags = materialize(bags, "word-bags")
-    uses = bags.selectExpr("row_no", "explode(words) AS word").groupBy("row_no", "word").agg(F.count("*").alias("n"))
+    bags, size = materialize_measured(bags, "word-bags", n_words=F.zeroifnull(F.sum(F.array_size("words"))))
+    n_busy = min(bags.sparkSession.sparkContext.defaultParallelism, size["n_words"] // MIN_BLOCK_WORDS)
+    n_blocks = max(1, n_busy, math.ceil(size["n_words"] / MAX_BLOCK_WORDS))
+    words = bags.repartition(n_blocks, "row_no").selectExpr("row_no", "explode(words) AS word")
+    uses = words.groupBy("row_no", "word").agg(F.count("*").alias("n"))
     # Drawing a theme for each whole word, or each whole post, would start next to a false resting point.
     drawn = F.pmod(F.xxhash64("row_no", "word", F.lit(seed)), F.lit(themes))
-    uses = materialize(uses.withColumns({name: (drawn == at).cast("double") for at, name in enumerate(names)}), "uses")
-    moved, n_calm = math.inf, 0
-    for _ in range(MAX_ITERATIONS):
-        uses, step = _divide_anew(uses, names)
-        n_calm = n_calm + 1 if step["moved"] <= min(moved, tolerance * step["uneven"]) else 0
-        if not (moved := step["moved"]) or n_calm == CALM_ITERATIONS:
-            break
-
-    sums = [F.zeroifnull(F.sum(F.col("n") * F.col(name))) + POST_PRIOR for name in names]
-    mixes = bags.select("row_no").join(uses, "row_no", "left").groupBy("row_no")
-    mixes = mixes.agg(F.array(*sums).alias("mix"), (F.zeroifnull(F.sum("n")) + themes * POST_PRIOR).alias("total"))
-    leaders = F.lit(_leading_words(uses, names, leading_words)).cast("array<array<string>>")
+    by_post, by_word = _train(uses.withColumn("drawn", drawn), n_blocks, names, tolerance)
+
+    sums = [F.zeroifnull(F.sum(name)) + POST_PRIOR for name in names]
+    total = F.zeroifnull(F.sum("n")) + themes * POST_PRIOR
+    mixes = bags.select("row_no").join(by_post, "row_no", "left").groupBy("row_no")
+    mixes = mixes.agg(F.array(*sums).alias("mix"), total.alias("total"))
+    leaders = F.lit(_leading_words(by_word, names, leading_words)).cast("array<array<string>>")
     return mixes.select("row_no", "total", F.posexplode("mix")).select(
         "row_no",
         (F.col("pos") + 1).alias("theme"),
@@ -60,45 +70,105 @@ def theme_mixes(
     )
 
 
-def _word_weights(uses: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict]:
-    """Each word's `n_uses` and how many of them each theme has, with the same for all words and their number."""
-    weights = uses.groupBy("word").agg(
-        F.sum("n").alias("n_uses"), *(F.expr(f"sum(n * {name}) AS word_{name}") for name in names)
+def _train(uses: DataFrame, n_blocks: int, names: Sequence[str], tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """Divide uses that are partitioned by post. Returns their sums by post, and those of each block by word."""
+    spark = uses.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+    cached = []
+
+    def cache(parts: RDD) -> RDD:
+        cached.append(parts.persist(StorageLevel.MEMORY_AND_DISK))
+        return parts
+
+    def summary() -> np.ndarray:
+        return blocks.values().map(theme_blocks.summary).fold(np.zeros(2 + len(names)), add)
+
+    def sums(owner: str, key: str) -> DataFrame:
+        rows = _combine(layouts, blocks, partial(theme_blocks.weight_rows, owner=owner)).flatMap(itemgetter(1))
+        schema = ", ".join([uses.select(key).schema.toDDL(), "n bigint", *(f"{name} double" for name in names)])
+        return materialize(spark.createDataFrame(rows, schema, verifySchema=False), f"themes-by-{owner}")
+
+    try:
+        layouts = cache(_layouts(uses, n_blocks))
+        shards = cache(_transpose(layouts.mapValues(itemgetter("words"))).mapValues(theme_blocks.number_words))
+        n_words = shards.values().keys().sum()
+        blocks = cache(layouts.mapValues(partial(theme_blocks.first_division, themes=len(names))))
+        _, _, *totals = summary()
+        moved_before, n_calm = math.inf, 0
+        for iteration in range(1, MAX_ITERATIONS + 1):
+            previous, blocks = blocks, cache(_divide_anew(blocks, shards, totals, n_words))
+            if iteration % CHECKPOINT_ITERATIONS == 0:
+                blocks.checkpoint()
+            moved, uneven, *totals = summary()
+            previous.unpersist()
+            n_calm = n_calm + 1 if moved <= min(moved_before, tolerance * uneven) else 0
+            if not (moved_before := moved) or n_calm == CALM_ITERATIONS:
+                break
+        return sums("post", "row_no"), sums("word", "word")
+    finally:
+        for parts in cached:
+            parts.unpersist()
+
+
+def _layouts(uses: DataFrame, n_blocks: int) -> RDD:
+    """Each partition of the uses as the layout of a numbered block. An empty partition makes no block."""
+
+    def lay_out(number: int, rows: Iterable[tuple]) -> list[tuple]:
+        layout = theme_blocks.lay_out(rows, n_blocks)
+        return [(number, layout)] if layout["posts"] else []
+
+    # The order makes a block that is computed again number its words as before.
+    rows = uses.withColumn("shard", F.pmod(F.xxhash64("word"), F.lit(n_blocks))).sortWithinPartitions("row_no", "word")
+    return rows.rdd.mapPartitionsWithIndex(lay_out).partitionBy(n_blocks)
+
+
+def _transpose(sent: RDD) -> RDD:
+    """Turn each sender's pieces by receiver into each receiver's pieces by sender, in the order of the senders."""
+
+    def address(numbered: tuple) -> list[tuple]:
+        sender, pieces = numbered
+        return [(receiver, (sender, piece)) for receiver, piece in pieces.items()]
+
+    def gather(received: Iterable[tuple]) -> Iterable[tuple]:
+        pieces = {}
+        for receiver, (sender, piece) in sorted(received, key=lambda addressed: addressed[1][0]):
+            pieces.setdefault(receiver, {})[sender] = piece
+        return pieces.items()
+
+    return sent.flatMap(address).partitionBy(sent.getNumPartitions()).mapPartitions(gather, preservesPartitioning=True)
+
+
+def _combine(left: RDD, right: RDD, how: Callable) -> RDD:
+    """Combine the one value that each side has for each number. Equally partitioned sides unite without a shuffle."""
+
+    def combined(both: Iterable[tuple]) -> list[tuple]:
+        pairs = {}
+        for number, value in both:
+            pairs.setdefault(number, []).append(value)
+        return [(number, how(*pair)) for number, pair in pairs.items()]
+
+    return left.union(right).mapPartitions(combined, preservesPartitioning=True)
+
+
+def _divide_anew(blocks: RDD, shards: RDD, totals: Sequence[float], n_words: int) -> RDD:
+    """One iteration, given each theme's number of uses and the size of the vocabulary."""
+    pooled = _combine(shards, _transpose(blocks.mapValues(theme_blocks.weights_by_shard)), theme_blocks.pool_weights)
+    return _combine(blocks, _transpose(pooled), partial(theme_blocks.divide_anew, totals=totals, n_words=n_words))
+
+
+def _word_weights(sums: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict]:
+    """Each word's `n_uses` and how many of them each theme has, with the same for all words."""
+    weights = sums.groupBy("word").agg(
+        F.sum("n").alias("n_uses"), *(F.sum(name).alias(f"word_{name}") for name in names)
     )
     totals = {column: F.zeroifnull(F.sum(column)) for column in weights.columns[1:]}
-    return materialize_measured(weights, "word-weights", n_words=F.count("*"), **totals)
-
-
-def _divide_anew(uses: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict]:
-    """One iteration, and how far it `moved` the words and how `uneven` it left them."""
-    weights, totals = _word_weights(uses, names)
-    in_post = {f"post_{name}": F.expr(f"sum(n * {name}) OVER (PARTITION BY row_no)") for name in names}
-    odds = {
-        f"odds_{name}": F.expr(f"(post_{name} - {name} + {POST_PRIOR}) * (word_{name} - {name} + {WORD_PRIOR})")
-        / (totals[f"word_{name}"] + totals["n_words"] * WORD_PRIOR - F.col(name))
-        for name in names
-    }
-    divided = (
-        with_lookup(uses, weights, ["word"], "n_uses")
-        .withColumns(in_post)
-        .withColumns(odds)
-        .withColumn("odds", F.expr(" + ".join(odds)))
-        .selectExpr(
-            "row_no",
-            "word",
-            "n",
-            *(f"odds_{name} / odds AS {name}" for name in names),
-            f"{' + '.join(f'abs(odds_{name} / odds - {name})' for name in names)} AS moved",
-        )
-    )
-    uneven = " + ".join(f"abs({name} - 1 / {len(names)})" for name in names)
-    moved, uneven = (F.expr(f"zeroifnull(sum(n * ({distance})))") for distance in ("moved", uneven))
-    return materialize_measured(divided, "uses", moved=moved, uneven=uneven)
+    return materialize_measured(weights, "word-weights", **totals)
 
 
-def _leading_words(uses: DataFrame, names: Sequence[str], n_words: int) -> list[list[str]]:
+def _leading_words(sums: DataFrame, names: Sequence[str], n_words: int) -> list[list[str]]:
     """Each theme's words by their uses times the logarithm of their lift, so a word that all themes use leads none."""
-    weights, totals = _word_weights(uses, names)
+    weights, totals = _word_weights(sums, names)
     shares = F.lit([totals[f"word_{name}"] / max(totals["n_uses"], 1) for name in names])
     by_theme = weights.select("word", "n_uses", F.posexplode(F.array(weights.columns[2:])).alias("theme", "weight"))
     lift = F.try_divide("weight", F.col("n_uses") * F.get(shares, "theme"))

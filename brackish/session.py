@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The theme model's checkpoints are of no use once it has made the next one.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs run many similar plans, whose generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the time to build a plan.

@@ -5,15 +5,18 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from brackish.learning import classifier, forecast, language_model, queries, regimes, saturation, tagger, topics
 from brackish.learning.evaluation import evaluation_table
 from brackish.learning.queries import CUTOFF
 from brackish.learning.tagged_terms import leading_terms
 from brackish.operators import joins
+from brackish.scratch import scratch_folder
 from brackish.session import session_settings
 from brackish.social.wordlists import WordLists
 from tests.support import AS_IF_HUGE, assert_same_rows, executed_plan, frame, oxygen, reading, rows_of
@@ -187,3 +190,47 @@ def test_a_post_of_rare_words_gets_its_theme_however_large_the_vocabulary(spark)
     mixes = topics.theme_mixes(frame(spark, bags, "row_no int, words array<string>"), themes=2)
     found = mixes.where("row_no < 0 AND share > 0.9").selectExpr("row_no", "left(leading_words[0], 1)")
     assert_same_rows(found, [(-2, "a"), (-1, "b")])
+
+
+def random_bags(spark, n_posts: int):
+    rng = random.Random(5)
+    bags = [(n, [f"w{rng.randrange(40)}" for _ in range(12)]) for n in range(n_posts)]
+    return frame(spark, bags, "row_no int, words array<string>")
+
+
+def test_an_iteration_of_the_theme_model_writes_no_table(spark, monkeypatch):
+    scratch = Path(scratch_folder(spark, "unused").removeprefix("file:")).parent
+
+    def n_tables(n_iterations: int) -> int:
+        monkeypatch.setattr(topics, "MAX_ITERATIONS", n_iterations)
+        earlier = set(scratch.iterdir())
+        topics.theme_mixes(random_bags(spark, 50), tolerance=0).collect()
+        return len(set(scratch.iterdir()) - earlier)
+
+    assert n_tables(4) == n_tables(1) > 0
+
+
+@pytest.mark.parametrize(("n_posts", "block_words"), [(60, 240), pytest.param(2, 6, id="empty blocks")])
+def test_themes_learned_in_blocks_are_those_of_all_posts_together(spark, monkeypatch, n_posts, block_words):
+    for name, value in {"MAX_BLOCK_WORDS": block_words, "MAX_ITERATIONS": 3, "CHECKPOINT_ITERATIONS": 2}.items():
+        monkeypatch.setattr(topics, name, value)
+    bags = random_bags(spark, n_posts)
+    uses = bags.selectExpr("row_no", "explode(words) AS word").selectExpr("*", "pmod(xxhash64(row_no, word, 1), 3)")
+    posts, words, drawn = map(np.array, zip(*rows_of(uses)))
+    division = np.eye(3)[drawn]
+    for _ in range(3):
+        in_post, in_word = ((owners[:, None] == owners) @ division - division for owners in (posts, words))
+        odds = (in_post + 0.1) * (in_word + 0.01) / (division.sum(axis=0) - division + 0.01 * len(set(words)))
+        division = odds / odds.sum(axis=1, keepdims=True)
+    mixes = [(n, at + 1, (division[posts == n, at].sum() + 0.1) / 12.3) for n in range(n_posts) for at in range(3)]
+    assert_same_rows(topics.theme_mixes(bags, themes=3).drop("leading_words"), mixes)
+
+
+def test_themes_do_not_depend_on_how_many_partitions_hold_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(topics, "MAX_ITERATIONS", 2)
+    bags = random_bags(spark, 30)
+    expected = rows_of(topics.theme_mixes(bags))
+    repartition, partition_by = type(bags).repartition, RDD.partitionBy
+    monkeypatch.setattr(type(bags), "repartition", lambda df, _, *key: repartition(df, 5, *key))
+    monkeypatch.setattr(RDD, "partitionBy", lambda pairs, _: partition_by(pairs, 3))
+    assert_same_rows(topics.theme_mixes(bags), expected)
