@@ -12,6 +12,7 @@ from brackish.functions.oxygen import OXYGEN, TEMPERATURE
 from brackish.functions.times import date_of, day_block
 from brackish.operators.fingerprints import FINGERPRINT, fingerprinted, restore_key, with_fingerprint
 from brackish.operators.sequences import carry_forward
+from brackish.operators.sizes import fits_broadcast, tasks_for
 from brackish.scratch import materialize
 
 BLOCK_DAYS = 14
@@ -93,7 +94,8 @@ def pair_oxygen_with_temperature(readings: DataFrame, max_age: timedelta = timed
 
     Among temperatures of one instant the greatest counts. Temperatures from days on which no oxygen reading could use
     them are left out first. The lookup then runs over distinct instants, and the oxygen readings are joined to it
-    afterwards, so copies of a reading never pile up in a window.
+    afterwards, so copies of a reading never pile up in a window. Every shuffle of readings has more tasks for more
+    readings, so what one task sorts or groups doesn't grow with the table.
     """
     series = ["waterbody", "station", "depth"]
     variable, time = F.col("variable"), F.col("timestamp")
@@ -103,12 +105,20 @@ def pair_oxygen_with_temperature(readings: DataFrame, max_age: timedelta = timed
 
     own_days, earliest_days = (F.xxhash64(*series, day_block(at, max_age.days + 1)) for at in (time, time - max_age))
     wanted = materialize(oxygen.select(F.explode(F.array(own_days, earliest_days)).alias("days")).distinct(), "days")
+    n_tasks, instant = tasks_for(readings, readings.count()), [*FINGERPRINT, "timestamp"]
+    temperature = F.when(variable == TEMPERATURE, F.col("value"))
+    points = usable.select(*instant, own_days.alias("days"), temperature.alias("temperature"))
+    if not fits_broadcast(wanted):
+        points, wanted = (side.repartition(n_tasks, "days") for side in (points, wanted))
+    # Few readings share an instant, so grouping before the shuffle would only hold a whole split in memory.
     instants = (
-        usable.join(wanted, own_days == F.col("days"), "left_semi")
-        .groupBy(*FINGERPRINT, time)
-        .agg(F.max(F.when(variable == TEMPERATURE, F.col("value"))).alias("temperature"))
+        points.join(wanted, "days", "left_semi")
+        .repartition(n_tasks, *instant)
+        .groupBy(*instant)
+        .agg(F.max("temperature").alias("temperature"))
     )
-    latest = carry_forward(instants, FINGERPRINT, "timestamp", "temperature", max_age)
+    latest = carry_forward(instants, FINGERPRINT, "timestamp", "temperature", max_age, n_tasks)
+    oxygen, latest = (side.repartition(n_tasks, *instant) for side in (oxygen, latest))
     # The lookup grows with the readings, yet is so narrow that Spark could take it for small enough to broadcast.
-    paired = oxygen.join(latest.hint("merge"), [*FINGERPRINT, "timestamp"])
+    paired = oxygen.join(latest.hint("merge"), instant)
     return paired.select(*series, "timestamp", "units", "oxygen", "temperature", "temperature_at")

@@ -107,17 +107,22 @@ def with_neighbours(
     return partly.where(~full | keep).withColumn("neighbourhood", mended).where(full & keep)
 
 
-def carry_forward(points: DataFrame, series: Sequence[str], time: str, value: str, max_age: timedelta) -> DataFrame:
+def carry_forward(
+    points: DataFrame, series: Sequence[str], time: str, value: str, max_age: timedelta, n_tasks: int | None = None
+) -> DataFrame:
     """As-of lookup: give each point the latest non-null `value` of its series that is at most `max_age` old.
 
     `time` is unique within a series. The result has the series, the time, the value, and the value's own time as
-    `<value>_at`. Blocks are whole days, and values near the end of a block are copied into the next one.
+    `<value>_at`. Blocks are whole days, and values near the end of a block are copied into the next one. They are
+    dealt out to `n_tasks` tasks, by default to as many as Spark chooses.
     """
     days = 4 * (max_age.days + 1)
     home, last_served = day_block(time, days), day_block(F.col(time) + F.lit(max_age), days)
     spills = F.isnotnull(value) & (last_served != home)
     served = F.when(spills, F.array(home, last_served)).otherwise(F.array(home))
     blocked = points.withColumn("_block", F.explode(served))
+    if n_tasks:
+        blocked = blocked.repartition(n_tasks, *series, "_block")
 
     so_far = Window.partitionBy(*series, "_block").orderBy(time).rowsBetween(*_SO_FAR)
     latest = F.last(value, ignorenulls=True).over(so_far)

@@ -1,9 +1,13 @@
 """Decisions that depend on how large a frame is. Sizes come from file listings, so asking for one runs no job."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 # One task gets through a table of up to this size sooner than Spark can schedule a shuffle.
 TINY_TABLE_BYTES = 2**19
+# One task sorts or groups this many readings in a few hundred megabytes.
+ROWS_PER_TASK = 2**20
 
 
 def fits_broadcast(df: DataFrame, widened: DataFrame | None = None) -> bool:
@@ -41,6 +45,14 @@ def cluster_by(df: DataFrame, *key: str) -> DataFrame:
     return df.repartition(_cores(df), *key) if _leaves_cores_idle(df) else df.repartition(*key)
 
 
+def tasks_for(df: DataFrame, n_rows: int) -> int:
+    """How many partitions give every core one, and none much more than `ROWS_PER_TASK` of so many rows.
+
+    Left to itself, Spark sizes a shuffle by its compressed bytes, and never beyond the session's number of partitions.
+    """
+    return max(_cores(df), math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def unsplit_if_tiny(table: DataFrame) -> DataFrame:
     """Read a tiny table as one partition, on which Spark plans groupings and windows without a shuffle."""
     tiny = input_bytes(table) <= TINY_TABLE_BYTES <= table.sparkSession._jconf.filesMaxPartitionBytes()

@@ -3,13 +3,15 @@
 import re
 
 from brackish.monitoring import queries as monitoring
+from brackish.monitoring.series import pair_oxygen_with_temperature
+from brackish.operators import sizes
 from brackish.session import session_settings
 from brackish.social import queries as social
 from brackish.social import mood, wordlists
 from brackish.sources.tables import read_table
 from brackish.warehouse import queries as warehouse
 from brackish.warehouse.staging import transformed_layer
-from tests.support import AS_IF_HUGE, NO_AUTOMATIC_BROADCAST, executed_plan
+from tests.support import AS_IF_HUGE, NO_AUTOMATIC_BROADCAST, executed_plan, frame, oxygen, reading
 
 
 def test_the_bay_comparison_is_one_filtered_scan_without_a_join(spark, awkward_dir):
@@ -24,6 +26,16 @@ def test_the_temperature_lookup_is_never_broadcast(spark, awkward_dir):
     assert re.findall(r"(\w+Join) .*Inner", plan) == ["SortMergeJoin"]
 
 
+def test_more_readings_are_paired_with_their_temperatures_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 10)
+    for n_tasks in (6, 12):
+        rows = [row for depth in range(5 * n_tasks) for row in (reading(depth=depth), oxygen(80, depth=depth))]
+        with session_settings(spark, AS_IF_HUGE):
+            plan = executed_plan(pair_oxygen_with_temperature(frame(spark, rows, "readings")))
+        assert set(re.findall(r"Exchange hashpartitioning.*, (\d+)\),", plan)) == {str(n_tasks)}
+        assert "coalesced" not in plan
+
+
 def test_word_lists_are_broadcast_only_while_they_are_small(spark, awkward_dir, monkeypatch):
     with session_settings(spark, NO_AUTOMATIC_BROADCAST):
         small = executed_plan(social.term_frequencies(spark, awkward_dir))
