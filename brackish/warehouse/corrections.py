@@ -1,15 +1,26 @@
-"""A table with one current value per reading, kept up to date with resent and recalibrated readings."""
+"""A table with one current value per reading, kept up to date with resent and recalibrated readings.
+
+The names in a reading's identity take many times the room of its time and value. So stored readings are shuffled with a
+fingerprint in place of those names, and to so many tasks that each can group or sort its share in memory.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.functions.nulls import filled
+from brackish.functions.times import day_block
+from brackish.operators.fingerprints import FINGERPRINT, fingerprinted, restore_key, with_fingerprint
 from brackish.operators.keys import last_per_key
+from brackish.operators.sizes import fits_broadcast, tasks_for
 from brackish.scratch import materialize
 from brackish.sources.keyed import KeyedTable
-from brackish.sources.store import Draft, TableStore
+from brackish.sources.store import Draft, StoredTables, TableStore
 
-READING_IDENTITY = ("waterbody", "station", "sensor", "depth", "variable", "units", "timestamp")
+_SERIES = ("waterbody", "station", "sensor", "depth", "variable", "units")
+READING_IDENTITY = (*_SERIES, "timestamp")
+_SHORT_IDENTITY = [*FINGERPRINT, "timestamp"]
+# A series is stored in runs of so many days, which compress far better than scattered readings.
+_RUN_DAYS = 14
 
 CURRENT_VALUES = KeyedTable("corrected/current_values", READING_IDENTITY)
 UNIDENTIFIED_READINGS = "rejected/unidentified_readings"
@@ -19,7 +30,40 @@ OUTCOMES = "reports/corrections"
 
 def _first_values(readings: DataFrame) -> DataFrame:
     """Where a reading was stored several times, its greatest value counts."""
-    return readings.where(filled(*READING_IDENTITY)).groupBy(*READING_IDENTITY).agg(F.max("value").alias("value"))
+    identified = readings.where(filled(*READING_IDENTITY)).select(*READING_IDENTITY, "value")
+    values = (
+        fingerprinted(identified, _SERIES)
+        .withColumn("run", day_block("timestamp", _RUN_DAYS))
+        .repartition(tasks_for(readings, readings.count()), *FINGERPRINT, "run")
+        .groupBy(*_SHORT_IDENTITY, "run")
+        .agg(F.max("value").alias("value"))
+        .drop("run")
+    )
+    return restore_key(values, identified, _SERIES)
+
+
+def _stored_values(store: StoredTables, asked: DataFrame) -> tuple[DataFrame, int]:
+    """Current values that include all those `asked` for, and the number of tasks that a join of the two needs.
+
+    They are picked out only by a broadcast: of the identities, or else of the runs in which those lie. A shuffle would
+    move the whole table, with all its names, to do so.
+    """
+    if fits_broadcast(asked):
+        return CURRENT_VALUES.read(store, keys=asked), tasks_for(asked, 2 * asked.count())
+    current, run = CURRENT_VALUES.read(store), F.xxhash64(*_SERIES, day_block("timestamp", _RUN_DAYS))
+    if fits_broadcast(runs := materialize(asked.select(run.alias("run")).distinct(), "runs")):
+        current = current.join(F.broadcast(runs), run == F.col("run"), "left_semi")
+    return current, tasks_for(asked, asked.count() + store.read(CURRENT_VALUES.name).count())
+
+
+def _join_stored(rows: DataFrame, current: DataFrame, how: str, n_tasks: int | None) -> DataFrame:
+    """Join rows by their identity to the current values, as `old_value` and `known`."""
+    stored = current.select(*READING_IDENTITY, F.col("value").alias("old_value"), F.lit(True).alias("known"))
+    rows, stored = with_fingerprint(rows, _SERIES), fingerprinted(stored.where(filled(*_SERIES)), _SERIES)
+    if n_tasks:
+        rows, stored = (side.repartition(n_tasks, *_SHORT_IDENTITY) for side in (rows, stored))
+    # Without their names the stored rows look so small that Spark could take them for fit to broadcast.
+    return rows.join(stored.hint("merge"), _SHORT_IDENTITY, how)
 
 
 def store_current_values(store: TableStore, readings: DataFrame) -> None:
@@ -33,8 +77,8 @@ def extend_current_values(draft: Draft, readings: DataFrame) -> None:
     """Add newly loaded source readings to the table, if there is one. Readings that it knows keep their value."""
     if CURRENT_VALUES.name in draft:
         values = materialize(_first_values(readings), "first-values")
-        unknown = values.join(CURRENT_VALUES.read(draft, keys=values), list(READING_IDENTITY), "left_anti")
-        CURRENT_VALUES.upsert(draft, unknown)
+        current, n_tasks = _stored_values(draft, values)
+        CURRENT_VALUES.upsert(draft, _join_stored(values, current, "left_anti", n_tasks).select(values.columns))
         draft.append(UNIDENTIFIED_READINGS, readings.where(~filled(*READING_IDENTITY)))
 
 
@@ -44,13 +88,12 @@ def latest_deliveries(delivered: DataFrame) -> DataFrame:
     return last_per_key(identified, READING_IDENTITY, ["file_id", "line_no"]).select(*READING_IDENTITY, "value")
 
 
-def correction_outcomes(current: DataFrame, latest: DataFrame) -> DataFrame:
+def correction_outcomes(current: DataFrame, latest: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """For each of the `latest_deliveries`: the reading's `old_value`, its `new_value`, and the `outcome`."""
-    stored = current.select(*READING_IDENTITY, F.col("value").alias("old_value"), F.lit(True).alias("known"))
     outcome = (
         F.when(F.isnull("known"), "inserted").when(F.equal_null("old_value", "value"), "unchanged").otherwise("updated")
     )
-    return latest.join(stored, list(READING_IDENTITY), "left").select(
+    return _join_stored(latest, current, "left", n_tasks).select(
         *READING_IDENTITY, "old_value", F.col("value").alias("new_value"), outcome.alias("outcome")
     )
 
@@ -61,10 +104,11 @@ def apply_corrections(store: TableStore, delivered: DataFrame) -> DataFrame:
     Only the changed readings are written, and the stored table isn't shuffled while the delivery is small.
     """
     latest = materialize(latest_deliveries(delivered), "corrections")
+    current, n_tasks = _stored_values(store, latest)
     with store.draft() as draft:
         outcomes = draft.replace_all(
             {
-                OUTCOMES: correction_outcomes(CURRENT_VALUES.read(store, keys=latest), latest),
+                OUTCOMES: correction_outcomes(current, latest, n_tasks),
                 UNIDENTIFIED_CORRECTIONS: delivered.where(~filled(*READING_IDENTITY)),
             }
         )[OUTCOMES]

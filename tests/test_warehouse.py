@@ -1,22 +1,25 @@
 """How a stored warehouse behaves over time: reruns, stops, increments, corrections and maintenance."""
 
+import re
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from brackish.operators import sizes
 from brackish.operators.integrity import IntegrityError
-from brackish.sources.store import TableStore
+from brackish.session import session_settings
+from brackish.sources.store import Draft, TableStore
 from brackish.warehouse import alerts, build, corrections, incremental, layers, maintenance, snapshot, views
 from brackish.warehouse.batch import Batch
 from brackish.warehouse.layers import read_warehouse
 from brackish.warehouse.recalibration import UNMATCHED, correct_warehouse
 from brackish.warehouse.staging import store_staged
 from tests.awkward import csv_field
-from tests.support import assert_same_rows, column, frame, oxygen, reading, rows_of
+from tests.support import AS_IF_HUGE, assert_same_rows, column, executed_plan, frame, oxygen, reading, rows_of
 
 READINGS = [
     reading(),
@@ -164,6 +167,38 @@ def test_repeating_corrections_leaves_the_table_unchanged(spark, store):
     assert store.read(corrections.UNIDENTIFIED_READINGS).count() == 1
 
 
+def test_current_values_are_shuffled_without_their_names_and_in_bounded_parts(spark, store, monkeypatch):
+    written, replace = {}, Draft.replace
+
+    def recording(draft: Draft, name: str, df):
+        written[name] = df
+        return replace(draft, name, df)
+
+    monkeypatch.setattr(Draft, "replace", recording)
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 10)
+    stored = frame(spark, [reading(depth=depth) for depth in range(60)], "readings")
+    resent = frame(spark, [reading(depth=depth, value=1) for depth in range(55, 65)], "readings")
+    with session_settings(spark, AS_IF_HUGE):
+        corrections.store_current_values(store, stored)
+        outcomes = corrections.apply_corrections(store, resent.selectExpr("*", "1 file_id", "1 line_no"))
+        for name, n_tasks in {corrections.CURRENT_VALUES.name: 6, corrections.OUTCOMES: 7}.items():
+            shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\),", executed_plan(written[name]))
+            assert not any("station" in key for key, _ in shuffles)
+            assert max(int(n) for _, n in shuffles) == n_tasks
+    assert column(outcomes, "outcome") == ["inserted"] * 5 + ["updated"] * 5
+
+
+def test_a_delivery_too_large_to_broadcast_meets_only_the_runs_that_it_touches(spark, store):
+    times = [datetime(2018, 6, 1) + timedelta(seconds=37 * n) for n in range(2000)]
+    stored = [reading(timestamp=time, depth=depth) for time in times[:1500] for depth in (2, 5)]
+    corrections.store_current_values(store, frame(spark, stored, "readings"))
+    resent = frame(spark, [reading(timestamp=time) for time in times], "readings")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert corrections._stored_values(store, resent)[0].count() == 1500
+        outcomes = corrections.apply_corrections(store, resent.selectExpr("*", "1 file_id", "1 line_no"))
+    assert column(outcomes, "outcome") == ["inserted"] * 500 + ["unchanged"] * 1500
+
+
 def test_a_failed_refresh_leaves_the_old_snapshot(spark, store):
     wide = views.wide_from_source(frame(spark, READINGS, "readings"))
     snapshot.define_snapshot(store, wide)
