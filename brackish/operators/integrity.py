@@ -1,6 +1,6 @@
 """Primary and foreign keys for tables that cannot enforce them: checks, and changes that cascade."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brackish.functions.nulls import filled
 from brackish.operators.sets import union_all
+from brackish.operators.sizes import unsplit_if_tiny
 from brackish.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
@@ -43,17 +44,13 @@ def orphan_rows(child: DataFrame, parent: DataFrame, on: Mapping[str, str]) -> D
 def key_faults(tables: Tables, model: KeyModel) -> DataFrame:
     """One row per table with null keys, repeated keys, or missing keys that other tables refer to, and their numbers.
 
-    All keys are checked with one scan of each table and no join. Sixty-four neighbouring keys share a bit mask, so
-    the shuffle is a small fraction of the keys, and a parent with very many children costs no more than any other.
+    Each key column is read once, and nothing is joined. Sixty-four neighbouring keys share a bit mask, so the shuffle
+    is a small fraction of the keys, and a parent with very many children costs no more than any other.
     """
-    uses = union_all(_key_uses(name, df, model[name]) for name, df in tables.items())
-    key, defines = F.col("key"), F.col("defines")
-    bit = F.expr("shiftleft(1L, int(key & 63))")
-    masks = uses.groupBy("table_name", F.shiftright(key, 6)).agg(
-        F.count_if(defines & key.isNull()).alias("n_null"),
-        F.count_if(defines & key.isNotNull()).alias("n_defined"),
-        F.bit_or(F.when(defines, bit).otherwise(0)).alias("defined"),
-        F.bit_or(F.when(~defines, bit).otherwise(0)).alias("referenced"),
+    uses = union_all(masks for name, df in tables.items() for masks in _key_masks(name, df, model[name]))
+    masks = uses.groupBy("table_name", "block").agg(
+        *(F.sum(name).alias(name) for name in ("n_null", "n_defined")),
+        *(F.bit_or(name).alias(name) for name in ("defined", "referenced")),
     )
     return (
         masks.groupBy("table_name")
@@ -66,10 +63,20 @@ def key_faults(tables: Tables, model: KeyModel) -> DataFrame:
     )
 
 
-def _key_uses(name: str, df: DataFrame, keys: TableKeys) -> DataFrame:
-    uses = [(name, keys.primary, True), *((parent, column, False) for column, parent in keys.foreign.items())]
-    rows = ", ".join(f"'{table}', bigint(`{column}`), {defines}" for table, column, defines in uses)
-    return df.selectExpr(f"stack({len(uses)}, {rows}) AS (table_name, key, defines)")
+def _key_masks(name: str, df: DataFrame, keys: TableKeys) -> Iterator[DataFrame]:
+    """The keys that a table defines, and those that it refers to, as bits within their `block` of 64."""
+    df, block, bit = unsplit_if_tiny(df), "shiftright(key, 6) AS block", "ifnull(shiftleft(1L, int(key & 63)), 0L)"
+    counts = ("count_if(key IS NULL) AS n_null", "count(key) AS n_defined", f"bit_or({bit}) AS defined")
+    defined = df.selectExpr(f"bigint(`{keys.primary}`) AS key").groupBy(F.expr(block)).agg(*map(F.expr, counts))
+    yield defined.selectExpr(f"'{name}' AS table_name", "*", "0L AS referenced")
+    if keys.foreign:
+        # Facts share few combinations of parents, so repeats go before each reference becomes a row of its own.
+        combinations = df.select(*keys.foreign).distinct()
+        rows = ", ".join(f"'{parent}', bigint(`{column}`)" for column, parent in keys.foreign.items())
+        references = combinations.selectExpr(f"stack({len(keys.foreign)}, {rows}) AS (table_name, key)")
+        yield references.selectExpr(
+            "table_name", block, "0L AS n_null", "0L AS n_defined", "0L AS defined", f"{bit} AS referenced"
+        )
 
 
 def require_integrity(tables: Tables, model: KeyModel) -> None:

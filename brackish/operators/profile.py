@@ -12,22 +12,19 @@ from brackish.operators.sets import union_all, union_labelled
 POSITION_BLOCK_BITS = 14
 
 
-def _tallies(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`(table_name, n)` with a one for every row of every table, and a zero so that an empty table appears too."""
-    ones = union_all(df.select(F.lit(name), F.lit(1)).toDF("table_name", "n") for name, df in tables.items())
-    zeros = ones.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(tables))), F.lit(0))
-    return ones.union(zeros)
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`(table_name, n_rows)` for every table, empty ones included, counted in a single stage."""
-    return _tallies(tables).groupBy("table_name").agg(F.sum("n").alias("n_rows"))
+    # Each row is tallied under its table's number, which is far quicker to hash than a name.
+    ones = union_all(df.selectExpr(f"{number} AS table_no", "1 AS n") for number, df in enumerate(tables.values()))
+    zeros = ones.sparkSession.range(0, len(tables), numPartitions=1).selectExpr("int(id)", "0")
+    counts = ones.union(zeros).groupBy("table_no").agg(F.sum("n").alias("n_rows"))
+    return counts.select(F.lit(list(tables))[F.col("table_no")].alias("table_name"), "n_rows")
 
 
 def reconcile_counts(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
     """`(table_name, n_before, n_after)` for two states of the same tables."""
-    tallies = union_labelled({"before": _tallies(before), "after": _tallies(after)}, "state")
-    counts = (F.expr(f"sum(if(state = '{state}', n, 0)) AS n_{state}") for state in ("before", "after"))
+    tallies = union_labelled({"before": row_counts(before), "after": row_counts(after)}, "state")
+    counts = (F.expr(f"sum(if(state = '{state}', n_rows, 0)) AS n_{state}") for state in ("before", "after"))
     return tallies.groupBy("table_name").agg(*counts)
 
 

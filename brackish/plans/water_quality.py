@@ -24,7 +24,7 @@ from brackish.warehouse.maintenance import apply_deletions, apply_rekeys
 from brackish.warehouse.model import CORE_TABLES, FLAG_TABLES, KEYS
 from brackish.warehouse.recalibration import correct_warehouse
 from brackish.warehouse.snapshot import read_snapshot, write_snapshot
-from brackish.warehouse.staging import transformed_layer
+from brackish.warehouse.staging import write_transformed
 
 DEPLOYMENT_REPORT = "reports/deployments_per_waterbody"
 BAY_REPORT = "reports/bay_temperature_by_depth"
@@ -57,7 +57,7 @@ def _rebuild(store: TableStore, load: Step, input_version: str | None) -> DataFr
 
     steps = {
         "load": start_over,
-        "stage": lambda draft: draft.replace_routed(transformed_layer(draft.read(layers.SOURCE_READINGS))),
+        "stage": lambda draft: write_transformed(draft, draft.read(layers.SOURCE_READINGS)),
         "normalise": lambda draft: write_warehouse(draft, Batch.from_staged(draft.read(layers.STAGED_READINGS))),
     }
     return _run_and_publish(store, steps, input_version, _refresh_snapshot_and_bay_report, _flag_low_oxygen)

@@ -31,7 +31,7 @@ from brackish.warehouse.layers import (
 )
 from brackish.warehouse.model import CORE_TABLES, FLAG_TABLES, KEYS, NATURAL_KEYS
 from brackish.warehouse.snapshot import extend_snapshot
-from brackish.warehouse.staging import transformed_layer
+from brackish.warehouse.staging import parsed_labels, transformed_layer
 from brackish.warehouse.views import wide_view
 
 
@@ -54,7 +54,8 @@ def _append_deliveries(draft: Draft, lines: DataFrame) -> DataFrame:
     accepted = accepted_lines(lines, draft.replace(REJECTED_LINES, rejected))
     added = draft.append_all({SOURCE_READINGS: typed_readings(accepted), LOADED_FILES: file_ids(accepted)})
     extend_current_values(draft, added[SOURCE_READINGS])
-    return draft.append_routed(transformed_layer(added[SOURCE_READINGS]))[STAGED_READINGS]
+    readings = added[SOURCE_READINGS]
+    return draft.append_routed(transformed_layer(readings, parsed_labels(readings)))[STAGED_READINGS]
 
 
 def append_staged(draft: Draft, staged: DataFrame) -> dict[str, DataFrame]:

@@ -1,5 +1,7 @@
 """Cleansing source readings: split the compound fields, and quarantine rows that the warehouse could not store."""
 
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +17,11 @@ from brackish.functions.readings import (
     split_sensor,
 )
 from brackish.functions.reuse import built_once
-from brackish.operators.costly import where_last, with_column_once
-from brackish.sources.store import Routed, TableStore
+from brackish.operators.costly import where_last
+from brackish.operators.sizes import fits_broadcast
+from brackish.parallel import in_parallel
+from brackish.scratch import materialize
+from brackish.sources.store import Draft, Routed, TableStore
 from brackish.sources.tables import READING_COLUMNS
 from brackish.warehouse.layers import QUARANTINE, STAGED_READINGS
 
@@ -47,6 +52,15 @@ class Rule(NamedTuple):
         """Whether a source row breaks this rule. A null value breaks none."""
         return F.isnotnull(self.column) & self.offends
 
+    @property
+    def flag(self) -> str:
+        """The name of a column in which `broken` can be noted."""
+        return f"_{self.column}_{self.reason}"
+
+    def flagged(self) -> Column:
+        """Whether a row is noted as breaking this rule; never null."""
+        return F.col(self.flag).eqNullSafe(True)
+
 
 @built_once
 def reading_rules() -> list[Rule]:
@@ -71,29 +85,38 @@ def is_faulty() -> Column:
 
 
 @built_once
-def _faults() -> Column:
+def _faults(broken: Callable[[Rule], Column]) -> Column:
     found = (
-        F.when(rule.broken(), F.expr(f"struct('{rule.column}' AS column_name, '{rule.reason}' AS reason)"))
+        F.when(broken(rule), F.expr(f"struct('{rule.column}' AS column_name, '{rule.reason}' AS reason)"))
         for rule in reading_rules()
     )
-    return F.array_compact(F.array(*found))
+    # Spark generates no code for `array_compact`, which would slow down every column that is selected beside this one.
+    return F.array_except(F.array(*found), F.array(F.lit(None)))
 
 
 @built_once
-def _staged_columns() -> list[Column | str]:
+def _label_parts() -> dict[str, dict[str, Column]]:
+    """The compound source columns, each with the staged columns into which it is split."""
     start, end = split_period(F.col("deployment_period"))
     model, serial = split_sensor(F.col("sensor"))
+    return {
+        "deployment_period": {"deployment_start": start, "deployment_end": end},
+        "sensor": {"sns_id": serial, "sns_name": model},
+    }
+
+
+@built_once
+def _staged_columns() -> list[Column | str]:
+    parts = {label: [part.alias(name) for name, part in named.items()] for label, named in _label_parts().items()}
     return [
         "waterbody",
         "station",
         null_sentinel(F.col("lease")).alias("lease"),
         "latitude",
         "longitude",
-        start.alias("deployment_start"),
-        end.alias("deployment_end"),
+        *parts["deployment_period"],
         "timestamp",
-        serial.alias("sns_id"),
-        model.alias("sns_name"),
+        *parts["sensor"],
         "depth",
         "variable",
         "value",
@@ -109,26 +132,55 @@ def stage(readings: DataFrame, *carried: str) -> DataFrame:
 
 def quarantine(readings: DataFrame) -> DataFrame:
     """The rows that `stage` leaves out, unchanged, with all their `faults` as `(column_name, reason)`."""
-    return readings.where(is_faulty()).withColumn("faults", _faults())
+    return readings.where(is_faulty()).withColumn("faults", _faults(Rule.broken))
 
 
-def transformed_layer(readings: DataFrame) -> Routed:
-    """The rows of `stage` and of `quarantine` from one scan, in which each row is judged once."""
-    faulty, staged = F.col("_faulty"), readings.select(_staged_columns()).columns
+def _with_parts(rows: DataFrame, label: str) -> DataFrame:
+    """Add the flags of a compound column's rules, and its parts where it breaks none."""
+    flags = {rule.flag: rule.broken() for rule in reading_rules() if rule.column == label}
+    sound = ~any_of(map(F.col, flags))
+    parts = {name: F.when(sound, part) for name, part in _label_parts()[label].items()}
+    return rows.withColumns(flags).withColumns(parts)
+
+
+def parsed_labels(readings: DataFrame) -> dict[str, DataFrame]:
+    """The distinct values of each compound column, checked and split. One with too many to broadcast is left out."""
+    parsed = {label: _with_parts(readings.select(label).distinct(), label) for label in _label_parts()}
+    stored = in_parallel(readings.sparkSession, [partial(materialize, df, label) for label, df in parsed.items()])
+    return {label: df for label, df in zip(parsed, stored) if fits_broadcast(df)}
+
+
+def transformed_layer(readings: DataFrame, parsed: Mapping[str, DataFrame] | None = None) -> Routed:
+    """The rows of `stage` and of `quarantine` from one scan, in which each row is judged once.
+
+    Columns that are in `parsed`, the `parsed_labels` of these readings, are looked up instead of parsed row by row.
+    """
+    rows, rules, labels, parsed = readings, reading_rules(), _label_parts(), parsed or {}
+    for label in labels:
+        rows = rows.join(F.broadcast(parsed[label]), label, "left") if label in parsed else _with_parts(rows, label)
+    judged = rows.withColumns({rule.flag: rule.broken() for rule in rules if rule.column not in labels})
+    judged = judged.withColumn("_faulty", any_of(rule.flagged() for rule in rules))
+    faulty, lease = F.col("_faulty"), F.col("lease")
     values = {
-        name: F.when(~faulty, value).otherwise(F.col(name) if name in readings.columns else None)
-        for name, value in zip(staged, _staged_columns())
-        if isinstance(value, Column)
+        # Both tables' files have all columns, but only the quarantine reads the unsplit ones.
+        **{label: F.when(faulty, F.col(label)) for label in labels},
+        "lease": F.when(faulty, lease).otherwise(null_sentinel(lease)),
+        "faults": F.when(faulty, _faults(Rule.flagged)),
+        "table_no": faulty.cast("int"),
     }
-    judged = with_column_once(readings, "_faulty", is_faulty())
-    rows = judged.withColumns({**values, "faults": F.when(faulty, _faults()), "table_no": faulty.cast("int")})
-    return Routed(rows.drop("_faulty"), {STAGED_READINGS: staged, QUARANTINE: [*readings.columns, "faults"]})
+    columns = {STAGED_READINGS: readings.select(_staged_columns()).columns, QUARANTINE: [*readings.columns, "faults"]}
+    return Routed(judged.withColumns(values).drop("_faulty", *(rule.flag for rule in rules)), columns)
+
+
+def write_transformed(draft: Draft, readings: DataFrame) -> None:
+    """Replace the transformed layer from stored readings, parsing each period and sensor label once."""
+    draft.replace_routed(transformed_layer(readings, parsed_labels(readings)))
 
 
 def store_staged(store: TableStore, readings: DataFrame) -> DataFrame:
-    """Replace the transformed layer and return its staged rows."""
+    """Replace the transformed layer from stored readings and return its staged rows."""
     with store.draft() as draft:
-        draft.replace_routed(transformed_layer(readings))
+        write_transformed(draft, readings)
     return store.read(STAGED_READINGS)
 
 
